@@ -25,6 +25,7 @@ MAX_STEPS = 200
 
 # The fit ends when a full Newton step promises less than this share of the loss.
 _TOLERANCE = 1e-8
+_NEGLIGIBLE_LOSS = 1e-22
 _LEAST_DAMPING = 1e-8
 _DAMPING_FACTOR = 10
 
@@ -60,7 +61,7 @@ def fit_huber(
     damping = 1 / _DAMPING_FACTOR**2
     for _ in range(MAX_STEPS):
         promised = best.descent @ best.step(_LEAST_DAMPING)
-        if promised <= _TOLERANCE * min(best.loss, threshold**2):
+        if promised <= max(_TOLERANCE * min(best.loss, threshold**2), _NEGLIGIBLE_LOSS):
             break
         trial = _measure(levels, scaling, best.coefficients + best.step(damping) * varies, threshold)
         # A huge surge can drown a gain in the loss; still going downhill proves one all the same.

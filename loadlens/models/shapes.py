@@ -44,7 +44,8 @@ def cluster_shapes(
     """Cluster `daily_shapes` by k-means, keeping the best of several starts.
 
     Returns the meters with their ``cluster`` and squared ``distance`` from its mean, and the
-    clusters with their ``mean_shape``. Clusters are numbered in order of their lowest meter id.
+    clusters with their ``mean_shape``. Clusters are numbered in order of their lowest meter id,
+    and are no more than there are distinct shapes.
     """
     # K-means draws its first centres per partition, so a repeatable fit needs a fixed layout.
     partitions = int(shapes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -54,7 +55,8 @@ def cluster_shapes(
         .sortWithinPartitions("meter_id")
         .withColumn("features", features)
     )
-    if points.isEmpty():
+    clusters = len(points.select("features").distinct().take(clusters))
+    if clusters < 2:
         labelled = points.withColumn("label", F.lit(0))
     else:
         labelled = _best_fit(points, clusters, range(seed, seed + starts)).transform(points)

@@ -19,15 +19,20 @@ from loadlens.sources.tables import read_as_stored, read_table
 log = logging.getLogger(__name__)
 
 
-def data_smoke_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows that cleaning leaves and their nulls, changing no stored table or model."""
-    processed = cleaning.processed(read_as_stored(spark, data_dir, "raw_readings"))
+def smoke_check(raw: DataFrame) -> DataFrame:
+    """Clean raw readings, log the resulting columns and ten rows, and count the nulls left."""
+    processed = cleaning.processed(raw)
     log.info("Processed columns: %s", ", ".join(processed.columns))
     checked = with_calendar(checkpointed(processed.select("date_time", *MEASURES)), "date_time")
     log.info("First rows:\n%s", preview(checked.select(*FEATURES, POWER)))
     return null_counts(checked, [*FEATURES, *MEASURES])
 
 
+def data_smoke_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the rows that cleaning leaves and their nulls, changing no stored table or model."""
+    return smoke_check(read_as_stored(spark, data_dir, "raw_readings"))
+
+
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, for each logger field, the values that are null, blank, marked, invalid or valid."""
     return quality.column_profile(read_table(spark, data_dir, "raw_readings"))

@@ -11,6 +11,9 @@ from loadlens.columns import FILE_HEADER
 
 FIELD_SEPARATOR = ";"
 
+# With a null token that no field holds, an absent field still reads as null, but "" as empty text.
+_NO_VALUE = "\0"
+
 
 @dataclass(frozen=True)
 class TextFormat:
@@ -48,7 +51,7 @@ def read_logger_text(
     Text without a ``meter_id`` column belongs to the one household ``meter_id``. Text without a
     ``line_id`` column has its lines numbered as they are read.
     """
-    reader = spark.read.options(**text_format.options(), enforceSchema=False)
+    reader = spark.read.options(**text_format.options(), enforceSchema=False, nullValue=_NO_VALUE)
     if not text_format.header:
         reader = reader.schema(", ".join(f"{field} string" for field in FILE_HEADER))
     text = reader.csv(path).withColumnsRenamed(FILE_HEADER)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from importlib import import_module
 from pathlib import Path
 
 import duckdb
@@ -50,3 +52,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             np.testing.assert_allclose(found, wanted, rtol=1e-9, atol=1e-9, err_msg=name)
         else:
             assert found.equals(wanted), f"values differ in {name}"
+
+
+def sql_of(job: Callable) -> str | None:
+    """The SQL that stands beside a job, if its result can be stated exactly."""
+    return getattr(import_module(f"{job.__module__}_sql"), job.__name__.upper(), None)
