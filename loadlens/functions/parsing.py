@@ -1,8 +1,7 @@
 """Strict readers for the text fields of a logger line. Unreadable text gives null, never an error.
 
-Spark's casts accept more than a logger writes ('1d', '0x1p3', 'NaN', ' 7:5:0'), so each field is
-matched against its pattern first. The patterns end in ``\\z`` because ``$`` would let a trailing
-line break through.
+Spark's casts accept more than a logger writes, such as '1d', '0x1p3', 'NaN' and ' 7:5:0', so each
+field's form is checked before it is cast.
 """
 
 from __future__ import annotations
@@ -13,9 +12,9 @@ from pyspark.sql import functions as F
 from loadlens.functions import ColumnOrName, as_column
 from loadlens.functions.numbers import finite_or_null
 
-# What a logger writes for a missing value, and its formats: decimal numbers, d/M/yyyy, HH:mm:ss.
+# What a logger writes for a missing value, and its formats d/M/yyyy and HH:mm:ss. The patterns end
+# in \z because $ would let a trailing line break through.
 MISSING_MARKER = "?"
-NUMBER_PATTERN = r"^ *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 DATE_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 TIME_PATTERN = r"^(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
@@ -26,9 +25,17 @@ def is_missing(text: ColumnOrName) -> Column:
 
 
 def parse_number(text: ColumnOrName) -> Column:
-    """A finite decimal number; sign, point, exponent and surrounding spaces are allowed."""
-    text = as_column(text)
-    return finite_or_null(F.when(text.rlike(NUMBER_PATTERN), text).try_cast("double"))
+    """A finite decimal number; sign, point, exponent and surrounding spaces are allowed.
+
+    Beyond those, the cast takes control characters at either end, a type suffix and hexadecimal
+    notation. Ruling these out directly costs a fraction of a regular expression.
+    """
+    number = F.trim(text)
+    starts_well = number >= "+"
+    ends_well = F.substring(number, -1, 1).between(".", "9")
+    is_hexadecimal = number.contains("x") | number.contains("X")
+    decimal = F.when(starts_well & ends_well & ~is_hexadecimal, number)
+    return finite_or_null(decimal.try_cast("double"))
 
 
 def is_clock_time(text: ColumnOrName) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from loadlens.columns import FEATURES, POWER
 from loadlens.errors import NothingToTrainOn
 from loadlens.operators.joins import lookup
-from loadlens.operators.moments import covariance_of, mean_of, pooled_moments
+from loadlens.operators.moments import mean_of, pooled_moments, variance_of
 from loadlens.sources.folders import checkpointed
 
 # Each value of each of these expressions gets a level of its own.
@@ -35,8 +35,8 @@ PRIOR_READINGS = 20
 
 
 def fit_curves(cells: DataFrame) -> PipelineModel:
-    """Fit on the cells' mean powers, weighted by their counts, which equals a fit on all readings."""
-    variance = covariance_of(POWER, POWER)
+    """Fit on the cells' mean powers, weighted by count, which equals a fit on all readings."""
+    variance = variance_of(POWER)
     means_only = cells.withColumn(variance, F.lit(0.0))
     pooled = pooled_moments(means_only, [], []).first()
     if pooled.readings == 0:
@@ -66,7 +66,8 @@ def fit_curves(cells: DataFrame) -> PipelineModel:
 
 
 def predict(readings: DataFrame, model: PipelineModel, cells: DataFrame) -> DataFrame:
-    """Add ``prediction``, running the model once per cell of the readings instead of once per row."""
+    """Add ``prediction``, running the model once per cell of the readings, not once per row."""
     cell = F.struct(*FEATURES).alias("_cell")
-    table = checkpointed(model.transform(cells.select(*FEATURES).distinct()).select(cell, "prediction"))
-    return lookup(readings.select("*", cell), table, "_cell", spread_by="reading_id").drop("_cell")
+    scored_cells = model.transform(cells.select(*FEATURES).distinct())
+    table = checkpointed(scored_cells.select(cell, "prediction"))
+    return lookup(readings.select("*", cell), table, "_cell").drop("_cell")

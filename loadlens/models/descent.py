@@ -4,12 +4,16 @@ This runs inside Spark tasks and imports nothing else from the library, so that
 executors that don't have the library installed.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 
 MAX_SWEEPS = 20_000
 TOLERANCE = 1e-12
 
+SOLUTION_TYPE = "struct<stds: array<double>, weights: array<double>, rmse: double>"
+
 
 def solve(covariance: np.ndarray, l1: np.ndarray, l2: np.ndarray) -> np.ndarray:
     """Per problem, the weights that minimise ``MSE/2 + l1 * sum|w| + l2 * sum(w^2)/2``.
@@ -35,15 +39,34 @@ def solve(covariance: np.ndarray, l1: np.ndarray, l2: np.ndarray) -> np.ndarray:
     return weights
 
 
-def solve_batch(covariance: pa.Array, l1: pa.Array, l2: pa.Array) -> pa.Array:
-    """`solve` over Arrow columns, giving each problem's ``weights`` and its ``rmse`` under them."""
-    size = len(covariance[0])
-    matrices = covariance.flatten().flatten().to_numpy().reshape(-1, size, size)
-    weights = solve(matrices, l1.to_numpy(), l2.to_numpy())
+def _reciprocal(values: np.ndarray) -> np.ndarray:
+    return np.divide(1, values, out=np.zeros_like(values), where=values > 0)
+
+
+def _as_lists(matrix: np.ndarray) -> pa.Array:
+    starts = np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32)
+    return pa.ListArray.from_arrays(starts, matrix.ravel())
+
+
+def solve_batch(
+    covariance: pa.Array, readings: pa.Array, penalty: pa.Array, l1_share: pa.Array
+) -> pa.Array:
+    """Standardise and `solve` problems that come as Arrow columns, giving `SOLUTION_TYPE`.
+
+    ``covariance`` holds each problem's matrix of population covariances, row after row.
+    """
+    size = math.isqrt(len(covariance[0]))
+    unscaled = covariance.flatten().to_numpy().reshape(-1, size, size)
+    spreads = np.sqrt(np.diagonal(unscaled, axis1=1, axis2=2))
+    counts = readings.to_numpy()
+    stds = spreads[:, :-1] * np.sqrt(counts / np.maximum(counts - 1, 1))[:, None]
+    scales = np.column_stack([_reciprocal(stds), np.ones(len(stds))])
+    scaled = unscaled * scales[:, :, None] * scales[:, None, :]
+
+    l1 = penalty.to_numpy() * l1_share.to_numpy()
+    weights = solve(scaled, l1, (penalty.to_numpy() - l1) * _reciprocal(spreads[:, -1]))
     residual = np.column_stack([weights, -np.ones(len(weights))])
-    mean_square = np.einsum("pi,pij,pj->p", residual, matrices, residual)
-    starts = np.arange(0, weights.size + 1, size - 1, dtype=np.int32)
+    rmse = np.sqrt(np.maximum(np.einsum("pi,pij,pj->p", residual, scaled, residual), 0))
     return pa.StructArray.from_arrays(
-        [pa.ListArray.from_arrays(starts, weights.ravel()), np.sqrt(np.maximum(mean_square, 0))],
-        ["weights", "rmse"],
+        [_as_lists(stds), _as_lists(weights), rmse], ["stds", "weights", "rmse"]
     )

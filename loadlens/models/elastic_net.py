@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from loadlens.columns import FEATURES, POWER
 from loadlens.errors import NothingToTrainOn
 from loadlens.models.linear import LinearModel, Term
-from loadlens.operators.moments import cell_moments, covariance_of, mean_of, pooled_moments
+from loadlens.operators.moments import cell_moments, mean_of, pooled_moments, variance_of
 from loadlens.sources.folders import checkpointed
 
 _TOLERANCE = 1e-12
@@ -50,15 +50,14 @@ def fit_scaling(cells: DataFrame) -> LinearModel:
 
     ``cells`` needs only the features and the number of ``readings`` for each combination.
     """
-    variances = [covariance_of(name, name) for name in FEATURES]
     moments = pooled_moments(cells, [], FEATURES, measures=())
-    pooled = moments.select("readings", *map(mean_of, FEATURES), *variances).first()
+    pooled = moments.select("readings", *map(mean_of, FEATURES), *map(variance_of, FEATURES)).head()
     if pooled.readings == 0:
         raise NothingToTrainOn((*FEATURES, POWER))
     to_sample = pooled.readings / max(pooled.readings - 1, 1)
     terms = tuple(
-        Term(name, pooled[mean_of(name)], math.sqrt(pooled[variance] * to_sample))
-        for name, variance in zip(FEATURES, variances, strict=True)
+        Term(name, pooled[mean_of(name)], math.sqrt(pooled[variance_of(name)] * to_sample))
+        for name in FEATURES
     )
     return LinearModel(0.0, terms, pooled.readings)
 
@@ -76,7 +75,7 @@ def fit(cells: DataFrame, settings: ElasticNet = ElasticNet()) -> LinearModel:
     """
     scaling = fit_scaling(cells)
     centre = F.col(mean_of(POWER))
-    deviation = F.sqrt(covariance_of(POWER, POWER))
+    deviation = F.sqrt(variance_of(POWER))
     points = (
         standardized(cells, scaling)
         .withColumn("weight", F.col("readings") / 2)

@@ -7,9 +7,10 @@ its size, and tasks solve those 6 x 6 problems in batches.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product, starmap
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.columns import FEATURES, POWER
@@ -33,7 +34,6 @@ def fit_groups(
     Returns the key, ``penalty``, ``l1_share``, ``readings``, the training ``rmse``, and
     ``intercept`` and ``terms`` in the layout of a saved model.
     """
-    to_sample = F.col("readings") / F.greatest(F.col("readings") - 1, F.lit(1))
     grid = [
         F.struct(
             F.lit(float(setting.penalty)).alias("penalty"),
@@ -41,51 +41,23 @@ def fit_groups(
         )
         for setting in settings
     ]
-    terms = [
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.col(mean_of(name)).alias("mean"),
-            F.col(f"std_{name}").alias("std"),
-            F.col("solution.weights")[index].alias("weight"),
-        )
-        for index, name in enumerate(FEATURES)
-    ]
+    covariance = F.array(*starmap(covariance_of, product((*FEATURES, POWER), repeat=2)))
+    solve = F.arrow_udf(descent.solve_batch, descent.SOLUTION_TYPE)
+    terms = F.arrays_zip(
+        F.lit(list(FEATURES)).alias("feature"),
+        F.array(*map(mean_of, FEATURES)).alias("mean"),
+        F.col("solution.stds").alias("std"),
+        F.col("solution.weights").alias("weight"),
+    )
+    intercept = F.col(mean_of(POWER)).alias("intercept")
     return (
         pooled_moments(cells, [key], FEATURES)
         .where(F.col("readings") >= min_readings)
-        .withColumns(
-            {f"std_{name}": F.sqrt(F.col(covariance_of(name, name)) * to_sample) for name in FEATURES}
-        )
         .select("*", F.inline(F.array(*grid)))
-        .withColumn("solution", _solution())
-        .select(
-            key,
-            "penalty",
-            "l1_share",
-            "readings",
-            "solution.rmse",
-            F.col(mean_of(POWER)).alias("intercept"),
-            F.array(*terms).alias("terms"),
-        )
-    )
-
-
-def _reciprocal(value: Column) -> Column:
-    return F.coalesce(F.try_divide(F.lit(1.0), value), F.lit(0.0))
-
-
-def _solution() -> Column:
-    scales = {name: _reciprocal(F.col(f"std_{name}")) for name in FEATURES} | {POWER: F.lit(1.0)}
-    scaled_covariance = F.array(
-        *(
-            F.array(*(F.col(covariance_of(a, b)) * scales[a] * scales[b] for b in scales))
-            for a in scales
-        )
+        .withColumn("solution", solve(covariance, "readings", "penalty", "l1_share"))
+        .withColumn("terms", terms)
+        .select(key, "penalty", "l1_share", "readings", "solution.rmse", intercept, "terms")
     )
-    l1 = F.col("penalty") * F.col("l1_share")
-    l2 = (F.col("penalty") - l1) * _reciprocal(F.sqrt(covariance_of(POWER, POWER)))
-    solver = F.arrow_udf(descent.solve_batch, "struct<weights: array<double>, rmse: double>")
-    return solver(scaled_covariance, l1, l2)
 
 
 def score_by_group(readings: DataFrame, models: DataFrame, key: str) -> DataFrame:
@@ -94,21 +66,18 @@ def score_by_group(readings: DataFrame, models: DataFrame, key: str) -> DataFram
     The models are broadcast, so ``key`` must be one that the calendar bounds, such as a fold or a
     year.
     """
-    slopes = {
-        name: F.col("terms")[index]["weight"] * _reciprocal(F.col("terms")[index]["std"])
-        for index, name in enumerate(FEATURES)
-    }
-    shift = sum(slopes[name] * F.col("terms")[index]["mean"] for index, name in enumerate(FEATURES))
+    slopes = F.expr("transform(terms, term -> coalesce(try_divide(term.weight, term.std), 0D))")
     lines = models.select(
         key,
         "penalty",
         "l1_share",
         "intercept",
         F.col("readings").alias("train_rows"),
-        (F.col("intercept") - shift).alias("offset"),
-        *(slope.alias(f"slope_{name}") for name, slope in slopes.items()),
+        F.col("terms.mean").alias("means"),
+        slopes.alias("slopes"),
     )
-    prediction = sum((F.col(f"slope_{name}") * F.col(name) for name in FEATURES), F.col("offset"))
+    effects = (f"slopes[{n}] * ({name} - means[{n}])" for n, name in enumerate(FEATURES))
+    prediction = F.expr(" + ".join(["intercept", *effects]))
     return readings.join(F.broadcast(lines), key).withColumn("prediction", prediction)
 
 

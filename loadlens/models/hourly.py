@@ -79,7 +79,8 @@ def fit_lagged(loads: DataFrame) -> DataFrame:
     years = cell_moments(examples, ["year"], _VARIABLES).withColumn(
         "is_test", F.col("year") == latest_year
     )
-    sides = {row.is_test: row for row in pooled_moments(years, ["is_test"], [], _VARIABLES).collect()}
+    both_sides = pooled_moments(years, ["is_test"], [], _VARIABLES)
+    sides = {row.is_test: row for row in both_sides.collect()}
     report = _least_squares(sides[False], sides[True]) if len(sides) == 2 else None
     return small_table(loads.sparkSession, [report] if report else [], _LAGGED_SCHEMA)
 

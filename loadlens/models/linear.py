@@ -7,23 +7,23 @@ vectors and no Python, and works on streams.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.columns import FEATURES
-from loadlens.errors import InputError
 from loadlens.sources.sinks import is_written, write_parquet
 from loadlens.sources.tables import SCHEMAS, small_table
 
 MODEL_SCHEMA = f"{SCHEMAS['saved_models']}, readings bigint"
 INTERCEPT = "intercept"
 
-# Models become part of the query plan, which suits a model history but not a table of any size.
-MAX_MODELS = 1000
+# Models become part of the generated code, so a long history is applied in several passes.
+MODELS_PER_PASS = 16
 
 
 @dataclass(frozen=True, order=True)
@@ -91,18 +91,23 @@ def term_table(spark: SparkSession, model: LinearModel | None) -> DataFrame:
     return small_table(spark, rows, schema)
 
 
+def _newest_first(saved: DataFrame) -> DataFrame:
+    return saved.orderBy(F.desc("saved_at"), F.desc("model_id"))
+
+
 def newest_model(saved: DataFrame) -> LinearModel | None:
     """The model saved last; of equals, the one with the highest id."""
-    row = saved.orderBy(F.desc("saved_at"), F.desc("model_id")).first()
+    row = _newest_first(saved).first()
     return None if row is None else LinearModel.from_row(row)
 
 
-def model_history(saved: DataFrame) -> list[LinearModel]:
-    """All saved models, oldest first."""
-    rows = saved.orderBy("saved_at", "model_id").take(MAX_MODELS + 1)
-    if len(rows) > MAX_MODELS:
-        raise InputError(f"More than {MAX_MODELS} saved models; pass them in portions")
-    return [LinearModel.from_row(row) for row in rows]
+def model_history(saved: DataFrame, portion: int = MODELS_PER_PASS) -> Iterator[list[LinearModel]]:
+    """All saved models, newest first, in portions. The last portion is short, and may be empty."""
+    for start in count(step=portion):
+        rows = _newest_first(saved).offset(start).take(portion)
+        yield [LinearModel.from_row(row) for row in rows]
+        if len(rows) < portion:
+            return
 
 
 def save_model(spark: SparkSession, model: LinearModel, path: str) -> None:

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from loadlens.columns import FEATURES, POWER
 from loadlens.models.elastic_net import fit_scaling
 from loadlens.models.linear import LinearModel
-from loadlens.sources.folders import checkpointed
+from loadlens.sources.folders import scratch_folder
+from loadlens.sources.sinks import write_parquet
 
 THRESHOLD_KW = 1.0
 MAX_STEPS = 200
@@ -41,7 +42,7 @@ class _Point:
     outlier_curvature: np.ndarray
 
     def step(self, damping: float) -> np.ndarray:
-        """Newton's step at damping 0; at 1, that of reweighted least squares, which always gains."""
+        """A Newton step at damping 0; at 1, a reweighted least-squares step that always gains."""
         curvature = self.inlier_curvature + damping * self.outlier_curvature
         return np.linalg.pinv(curvature, 1e-13, hermitian=True) @ self.descent
 
@@ -50,7 +51,12 @@ def fit_huber(
     readings: DataFrame, threshold: float = THRESHOLD_KW
 ) -> tuple[LinearModel, float] | None:
     """The model with the least mean Huber loss, and that loss; nothing without readings."""
-    levels = checkpointed(readings.groupBy(*FEATURES, POWER).agg(F.count("*").alias("readings")))
+    levels = readings.groupBy(*FEATURES, POWER).agg(F.count("*").alias("readings"))
+    with scratch_folder(readings.sparkSession) as folder:
+        return _minimise(write_parquet(levels, folder), threshold)
+
+
+def _minimise(levels: DataFrame, threshold: float) -> tuple[LinearModel, float] | None:
     typical = levels.agg(F.percentile_approx(POWER, 0.5, 100)).first()[0]
     if typical is None:
         return None
@@ -63,9 +69,10 @@ def fit_huber(
         promised = best.descent @ best.step(_LEAST_DAMPING)
         if promised <= max(_TOLERANCE * min(best.loss, threshold**2), _NEGLIGIBLE_LOSS):
             break
-        trial = _measure(levels, scaling, best.coefficients + best.step(damping) * varies, threshold)
+        step = best.step(damping) * varies
+        trial = _measure(levels, scaling, best.coefficients + step, threshold)
         # A huge surge can drown a gain in the loss; still going downhill proves one all the same.
-        if trial.loss < best.loss or trial.descent @ (trial.coefficients - best.coefficients) > 0:
+        if trial.loss < best.loss or trial.descent @ step > 0:
             best, damping = trial, max(damping / _DAMPING_FACTOR, _LEAST_DAMPING)
         elif damping < 1:
             damping = min(damping * _DAMPING_FACTOR, 1)

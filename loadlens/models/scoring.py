@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,9 +38,9 @@ def scored(readings: DataFrame, model: LinearModel | None) -> DataFrame:
     )
 
 
-def metrics(predictions: DataFrame) -> DataFrame:
-    """One row of `METRICS`, all from one pass."""
-    return predictions.agg(*error_metrics(POWER, "prediction", *METRICS))
+def metrics() -> list[Column]:
+    """Aggregates for the `METRICS` of scored readings."""
+    return error_metrics(POWER, "prediction", *METRICS)
 
 
 def axis_bounds() -> list[Column]:
@@ -90,11 +91,15 @@ def residuals_by(predictions: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def compare(readings: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
-    """The metrics of every model that has a finite intercept, from one pass over the readings."""
-    scores = [_score(model) for model in models if math.isfinite(model.intercept)]
+def compare(readings: DataFrame, history: Iterable[Sequence[LinearModel]]) -> DataFrame:
+    """The metrics of each model with a finite intercept, from one pass per portion of a history."""
+
+    def scored_by(models: Sequence[LinearModel]) -> DataFrame:
+        scores = [_score(model) for model in models if math.isfinite(model.intercept)]
+        return readings.select(POWER, F.inline(F.array(*scores).cast(f"array<{_SCORE_TYPE}>")))
+
     return (
-        readings.select(POWER, F.inline(F.array(*scores).cast(f"array<{_SCORE_TYPE}>")))
+        reduce(DataFrame.unionByName, map(scored_by, history))
         .groupBy("model_id")
         .agg(
             F.count("*").alias("readings"),
@@ -104,17 +109,19 @@ def compare(readings: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
     )
 
 
-def scored_as_of(readings: DataFrame, history: Sequence[LinearModel]) -> DataFrame:
-    """Score each reading with the model in force at its time, out of a history, oldest first.
+def scored_as_of(readings: DataFrame, history: Iterable[Sequence[LinearModel]]) -> DataFrame:
+    """Score each reading with the model in force at its time, out of a history, newest first.
 
     Readings older than every model are left out.
     """
-    newest_first = [
-        F.when(F.col("read_at") >= wall_clock(model.saved_at), _score(model))
-        for model in reversed(history)
-    ]
-    in_force = F.coalesce(*newest_first, F.lit(None).cast(_SCORE_TYPE))
-    return readings.select("*", F.inline(F.array(in_force))).where(F.isnotnull("model_id"))
+    result = scored(readings, None)
+    for models in filter(None, history):
+        applies = [F.col("read_at") >= wall_clock(model.saved_at) for model in models]
+        in_force = F.coalesce(*map(F.when, applies, map(_score, models)))
+        covered = readings.where(applies[-1]).select("*", F.inline(F.array(in_force)))
+        result = result.unionByName(covered)
+        readings = readings.where(~applies[-1])
+    return result
 
 
 def forecast_ahead(

@@ -19,7 +19,9 @@ from loadlens.models.linear import LinearModel
 from loadlens.sources.tables import small_table
 
 FOLDS = 5
-GRID = tuple(ElasticNet(penalty, share) for penalty in (0.01, 0.1, 1.0) for share in (0.0, 0.5, 1.0))
+PENALTIES = (0.01, 0.1, 1.0)
+L1_SHARES = (0.0, 0.5, 1.0)
+GRID = tuple(ElasticNet(penalty, share) for penalty in PENALTIES for share in L1_SHARES)
 
 _SCORES_SCHEMA = "penalty double, l1_share double, cv_rmse double, cv_mae double, is_best boolean"
 
@@ -54,7 +56,8 @@ def backtest(readings: DataFrame, settings: ElasticNet = ElasticNet()) -> DataFr
     cells = training_cells(readings)
     years = sorted(year for (year,) in cells.select("year").distinct().collect())
     later_years = F.filter(F.lit(years).cast("array<int>"), lambda year: year > F.col("year"))
-    models = fit_groups(cells.withColumn("test_year", F.explode(later_years)), "test_year", [settings])
+    histories = cells.withColumn("test_year", F.explode(later_years))
+    models = fit_groups(histories, "test_year", [settings])
     (baseline_rmse,) = error_metrics(POWER, "intercept", "rmse")
     return (
         score_by_group(readings.withColumn("test_year", F.col("year")), models, "test_year")

@@ -64,7 +64,11 @@ def cluster_shapes(
     mean_shape = F.array(*(F.avg(F.col("shape")[hour]) for hour in range(HOURS_PER_DAY)))
     types = checkpointed(
         labelled.groupBy("label")
-        .agg(F.min("meter_id").alias("first"), F.count("*").alias("meters"), mean_shape.alias("mean_shape"))
+        .agg(
+            F.min("meter_id").alias("first"),
+            F.count("*").alias("meters"),
+            mean_shape.alias("mean_shape"),
+        )
         .withColumn("cluster", F.row_number().over(Window.orderBy("first")) - 1)
     )
     squares = F.zip_with("shape", "mean_shape", lambda own, mean: (own - mean) * (own - mean))

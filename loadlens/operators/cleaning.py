@@ -6,13 +6,12 @@ Lines pass four stages in order, and the first that removes a line is the reason
 2. ``duplicate``: a remaining line with a lower id has the same meter, date text and time text;
 3. ``bad_power``: the power is no finite number;
 4. ``bad_time``: the date and time name no real moment.
-
-Duplicates are resolved by aggregation, so copies shrink to one row per task before the shuffle,
-however many there are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -21,6 +20,7 @@ from loadlens.functions import column_named
 from loadlens.functions.clock import month_start
 from loadlens.functions.parsing import is_missing, parse_date_time, parse_number
 from loadlens.operators.features import with_calendar
+from loadlens.operators.filters import first_per_key, where_computed
 from loadlens.operators.joins import lookup
 from loadlens.sources.folders import checkpointed
 
@@ -28,15 +28,14 @@ LINE_KEY = ("meter_id", "reading_date", "reading_time")
 AUDIT_COUNTS = ("raw_rows", "missing_power", "duplicates", "bad_power", "bad_time", "clean_rows")
 
 
-def _date_time() -> Column:
-    return parse_date_time("reading_date", "reading_time")
+def with_numbers(raw: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame:
+    """Turn text columns into numbers; what is unreadable becomes null."""
+    return raw.withColumns({name: parse_number(name) for name in columns})
 
 
-def typed(raw: DataFrame) -> DataFrame:
-    """Turn the measures into numbers and add ``date_time``; what is unreadable becomes null."""
-    return raw.withColumns({name: parse_number(name) for name in MEASURES}).withColumn(
-        "date_time", _date_time()
-    )
+def with_date_time(raw: DataFrame) -> DataFrame:
+    """Add ``date_time``, the wall-clock time of a line; null if it names no real moment."""
+    return raw.withColumn("date_time", parse_date_time("reading_date", "reading_time"))
 
 
 def _is_readable() -> Column:
@@ -44,37 +43,32 @@ def _is_readable() -> Column:
 
 
 def valid_lines(raw: DataFrame) -> DataFrame:
-    """The typed lines that have a power and a time, repeats included."""
-    return typed(raw).where(_is_readable())
+    """The lines that have a power and a ``date_time``, with numeric measures. Repeats stay."""
+    return where_computed(with_date_time(with_numbers(raw)), _is_readable())
 
 
 def invalid_lines(raw: DataFrame) -> DataFrame:
     """The lines that `valid_lines` leaves out, as written, with a ``reason``."""
-    return raw.withColumn("reason", _reason(F.lit(False))).where(F.isnotnull("reason"))
+    return _with_a_fault(raw, is_duplicate=F.lit(False))
 
 
-def _reason(is_duplicate: Column) -> Column:
-    return (
+def _with_a_fault(raw: DataFrame, is_duplicate: Column) -> DataFrame:
+    reason = (
         F.when(is_missing(POWER), "missing_power")
         .when(is_duplicate, "duplicate")
         .when(parse_number(POWER).isNull(), "bad_power")
-        .when(_date_time().isNull(), "bad_time")
+        .when(F.isnull("date_time"), "bad_time")
     )
+    judged = with_date_time(raw).withColumn("reason", reason).drop("date_time")
+    return where_computed(judged, F.isnotnull("reason"))
 
 
-def _first_lines(raw: DataFrame) -> DataFrame:
-    """Per key, the typed line that passes stages 1 and 2, and how many lines entered each."""
-    carried = [name for name in (*raw.columns, "date_time") if name not in LINE_KEY]
-    ranked = raw.withColumn("_rank", F.when(~is_missing(POWER), F.col("line_id")))
-    return (
-        typed(ranked)
-        .groupBy(*LINE_KEY)
-        .agg(
-            F.count("*").alias("_lines"),
-            F.count("_rank").alias("_with_power"),
-            *(F.min_by(column_named(name), "_rank").alias(name) for name in carried),
-        )
-    )
+def _first_lines(raw: DataFrame, numbers: Sequence[str]) -> DataFrame:
+    """Per key, the line that passes stages 1 and 2, and how many lines entered each of them."""
+    ranked = raw.withColumn("line_id", F.when(~is_missing(POWER), F.col("line_id")))
+    counts = (F.count("*").alias("_lines"), F.count("line_id").alias("_with_power"))
+    firsts = first_per_key(with_numbers(ranked, numbers), LINE_KEY, "line_id", *counts)
+    return with_date_time(firsts)
 
 
 def _late_stage_counts() -> list[Column]:
@@ -86,13 +80,17 @@ def _late_stage_counts() -> list[Column]:
     ]
 
 
-def clean(raw: DataFrame, audit: Observation | None = None) -> DataFrame:
-    """The typed lines that pass all stages, with ``date_time``; other columns ride along.
+def clean(
+    raw: DataFrame, audit: Observation | None = None, numbers: Sequence[str] = MEASURES
+) -> DataFrame:
+    """The lines that pass all stages, with ``date_time``, from one scan and one shuffle.
 
-    ``audit`` receives `AUDIT_COUNTS` from the first action on the result, without another pass.
-    They are taken after the shuffle, so tasks that rerun to restore shuffle files don't add twice.
+    Args:
+        audit: Receives `AUDIT_COUNTS` from the first action on the result. They are taken after
+            the shuffle, so tasks that rerun to restore shuffle files don't add twice.
+        numbers: The columns to turn into numbers, the power among them. Others ride along.
     """
-    lines = _first_lines(raw)
+    lines = _first_lines(raw, numbers)
     if audit is not None:
         lines = lines.observe(
             audit,
@@ -101,7 +99,8 @@ def clean(raw: DataFrame, audit: Observation | None = None) -> DataFrame:
             F.sum(F.greatest(F.col("_with_power") - 1, F.lit(0))).alias("duplicates"),
             *_late_stage_counts(),
         )
-    return lines.where(_is_readable()).select(*map(column_named, raw.columns), "date_time")
+    survivors = where_computed(lines, _is_readable())
+    return survivors.select(*map(column_named, raw.columns), "date_time")
 
 
 def processed(raw: DataFrame, audit: Observation | None = None) -> DataFrame:
@@ -109,13 +108,19 @@ def processed(raw: DataFrame, audit: Observation | None = None) -> DataFrame:
     return with_calendar(clean(raw, audit), "date_time")
 
 
+def clean_numbers(raw: DataFrame, numbers: Sequence[str]) -> DataFrame:
+    """`clean` for reports on a few numeric columns; no other text goes through the shuffle."""
+    return clean(raw.select("line_id", *LINE_KEY, *numbers), numbers=numbers)
+
+
 def audit_by_month(raw: DataFrame) -> DataFrame:
     """`AUDIT_COUNTS` per month of arrival. Duplicates are sought across all months."""
-    dated = raw.withColumn("received_month", month_start("received_at"))
+    month = month_start("received_at").alias("received_month")
+    dated = raw.select("line_id", *LINE_KEY, POWER, month)
     arrived = dated.groupBy("received_month").agg(
         F.count("*").alias("raw_rows"), F.count_if(is_missing(POWER)).alias("missing_power")
     )
-    kept = _first_lines(dated).groupBy("received_month").agg(*_late_stage_counts())
+    kept = _first_lines(dated, [POWER]).groupBy("received_month").agg(*_late_stage_counts())
     accounted = sum(map(F.col, ("missing_power", "bad_power", "bad_time", "clean_rows")))
     return (
         arrived.join(kept, "received_month", "left")
@@ -126,7 +131,7 @@ def audit_by_month(raw: DataFrame) -> DataFrame:
 
 
 def rejected_lines(raw: DataFrame) -> DataFrame:
-    """The lines that `clean` removes, as written, with ``reason`` and ``duplicate_of``."""
+    """The lines that `clean` removes, as written, with ``duplicate_of`` and ``reason``."""
     # As fields of a struct, null dates and times match each other in the join.
     key = F.struct(*LINE_KEY).alias("_key")
     has_power = ~is_missing(POWER)
@@ -137,11 +142,10 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
         .where(F.col("copies") > 1)
         .select(key, "_kept")
     )
-    is_duplicate = has_power & (F.col("line_id") > F.col("_kept"))
+    duplicate_of = F.when(has_power & (F.col("line_id") > F.col("_kept")), F.col("_kept"))
     return (
-        lookup(raw.select("*", key), repeated, "_key", spread_by="line_id")
-        .withColumn("reason", _reason(is_duplicate))
-        .withColumn("duplicate_of", F.when(is_duplicate, F.col("_kept")))
-        .where(F.isnotnull("reason"))
+        lookup(raw.select("*", key), repeated, "_key")
+        .withColumn("duplicate_of", duplicate_of)
         .drop("_key", "_kept")
+        .transform(_with_a_fault, F.isnotnull("duplicate_of"))
     )

@@ -1,0 +1,62 @@
+"""Cutting a growing table into batches by time of arrival, one per calendar year."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from datetime import datetime
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from loadlens.functions.clock import wall_clock
+
+DELIVERY = "delivery"
+
+
+def _as_name(moment: datetime) -> str:
+    return moment.isoformat(timespec="microseconds").replace(":", "")
+
+
+@dataclass(frozen=True, order=True)
+class Delivery:
+    """The rows received from ``since`` to ``until``, both included."""
+
+    since: datetime
+    until: datetime
+
+    @property
+    def label(self) -> str:
+        """Its start, which stays the same if more rows arrive before it has been merged."""
+        return _as_name(self.since)
+
+    @property
+    def name(self) -> str:
+        """Its end. Recorded when it is finished, this tells where the next delivery starts."""
+        return _as_name(self.until)
+
+    def holds(self) -> Column:
+        """Whether a row belongs to the delivery."""
+        return F.col("received_at").between(wall_clock(self.since), wall_clock(self.until))
+
+    def part_of(self, labelled_rows: DataFrame) -> DataFrame:
+        """Its share of `labelled` rows, or of anything made from them that kept the label."""
+        return labelled_rows.where(F.col(DELIVERY) == self.label).drop(DELIVERY)
+
+
+def pending_deliveries(rows: DataFrame, finished: Iterable[str]) -> list[Delivery]:
+    """Per year of ``received_at``, oldest first, what arrived after the ``finished`` deliveries."""
+    ends = sorted(map(datetime.fromisoformat, finished))
+    resume_at = {end.year: end + datetime.resolution for end in ends}
+    years = rows.groupBy(F.year("received_at")).agg(F.max("received_at")).collect()
+    deliveries = (Delivery(resume_at.get(year, datetime(year, 1, 1)), last) for year, last in years)
+    return sorted(delivery for delivery in deliveries if delivery.since <= delivery.until)
+
+
+def labelled(rows: DataFrame, deliveries: Sequence[Delivery]) -> DataFrame:
+    """The rows of one or more deliveries, with their label as `DELIVERY`, for one shared pass."""
+    in_any = reduce(or_, (delivery.holds() for delivery in deliveries))
+    label = F.coalesce(*(F.when(delivery.holds(), delivery.label) for delivery in deliveries))
+    return rows.where(in_any).withColumn(DELIVERY, label)

@@ -51,7 +51,7 @@ def _quantiles(value: ColumnOrName, shares: Mapping[str, float], accuracy: int)
 
 
 def summarise(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """One row per measure with the moments, extremes and approximate quartiles of its finite values."""
+    """Per measure: the moments, extremes and approximate quartiles of its finite values."""
 
     def summary(measure: str) -> Column:
         value = finite_or_null(measure)
@@ -94,15 +94,11 @@ def duration_curve(readings: DataFrame, group: str) -> DataFrame:
         .withColumn("slice", F.spark_partition_id())
     )
     whole_group = Window.partitionBy(group)
+    above = F.sum("in_slice").over(whole_group.orderBy("slice")) - F.col("in_slice")
     slices = (
         levels.groupBy(group, "slice")
         .agg(F.sum("at_level").alias("in_slice"))
-        .select(
-            group,
-            "slice",
-            (F.sum("in_slice").over(whole_group.orderBy("slice")) - F.col("in_slice")).alias("above"),
-            F.sum("in_slice").over(whole_group).alias("readings"),
-        )
+        .withColumns({"above": above, "readings": F.sum("in_slice").over(whole_group)})
     )
     in_slice = Window.partitionBy(group, "slice").orderBy(F.desc("power_kw"))
     first = whole_quotient(100 * (F.col("rank") - F.col("at_level")), "readings") + 1

@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from loadlens.functions import calendar
 
-CALENDAR_COLUMNS = ("hour", "day_of_week", "month", "year", "day_of_month", "is_peak_hour", "season")
+CALENDAR_COLUMNS = (
+    "hour",
+    "day_of_week",
+    "month",
+    "year",
+    "day_of_month",
+    "is_peak_hour",
+    "season",
+)
 LABEL_COLUMNS = ("day_name", "month_name", "period")
 
 

@@ -11,8 +11,7 @@ from loadlens.columns import POWER, SUB_METERS
 from loadlens.functions.calendar import in_peak
 from loadlens.functions.clock import SECONDS_PER_HOUR, seconds_between
 from loadlens.functions.numbers import finite_or_null, is_finite
-from loadlens.functions.parsing import parse_number
-from loadlens.operators.cleaning import processed
+from loadlens.operators.cleaning import clean_numbers
 from loadlens.operators.register import planned_interval, power_limits
 from loadlens.operators.timeline import runs, with_neighbours
 
@@ -91,8 +90,7 @@ def supply_by_month(readings: DataFrame) -> DataFrame:
 
 def circuit_energy_by_hour(raw: DataFrame) -> DataFrame:
     """The energy of the kitchen (1), laundry (2) and heating (3) circuits by hour of the day."""
-    # Parsing ahead of cleaning sends numbers through the shuffle instead of text.
-    lines = processed(raw.withColumns({name: parse_number(name) for name in SUB_METERS}))
+    lines = clean_numbers(raw, [POWER, *SUB_METERS]).withColumn("hour", F.hour("date_time"))
     energy = {name: F.coalesce(F.sum(name), F.lit(0.0)) / WATT_HOURS_PER_KWH for name in SUB_METERS}
     circuits = [
         F.struct(

@@ -11,37 +11,31 @@ from pyspark.sql import functions as F
 HOT_SHARE = 0.001
 SALTS = 512
 
+_PROBED_SHARE = 0.02
 _BYTES_PER_FIELD = 8
 _UNIT_PREFIXES = ("", "k", "m", "g", "t", "p")
 
 
 def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    key: str,
-    *,
-    spread_by: str,
-    how: str = "left",
-    traffic: DataFrame | None = None,
+    rows: DataFrame, table: DataFrame, key: str, traffic: DataFrame | None = None
 ) -> DataFrame:
-    """Join rows to a table that has one row per key.
+    """Left-join rows to a table that has one row per key.
 
     A table measured to fit the session's broadcast threshold is broadcast. A larger one is
     shuffled: the rows of each hot key are spread over `SALTS` tasks, and only the table rows of
     those keys are copied to meet them.
 
     Args:
-        spread_by: A column that varies among the rows of one key.
-        how: ``left`` or ``inner``.
         traffic: Where to look for hot keys, if not in ``rows``. A stream needs this.
     """
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, how)
+        return rows.join(F.broadcast(table), key, "left")
     is_hot = F.xxhash64(key).isin(_hot_key_hashes(rows if traffic is None else traffic, key))
     salts = F.when(is_hot, SALTS).otherwise(1).cast("bigint")
-    spread = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), salts))
+    # Salting by input partition also spreads identical rows, and is the same when a task reruns.
+    spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, [key, "_salt"], how).drop("_salt")
+    return spread.join(copied, [key, "_salt"], "left").drop("_salt")
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -60,6 +54,6 @@ def _broadcast_limit(spark: SparkSession) -> int:
 
 
 def _hot_key_hashes(rows: DataFrame, key: str) -> list[int]:
-    """At most ``1 / HOT_SHARE`` hashes, among them those of all hot keys."""
-    hashes = rows.select(F.xxhash64(key).alias("key_hash"))
+    """At most ``1 / HOT_SHARE`` hashes of frequent keys. A wrong guess costs time, never rows."""
+    hashes = rows.select(F.xxhash64(key).alias("key_hash")).sample(_PROBED_SHARE, seed=0)
     return hashes.freqItems(["key_hash"], HOT_SHARE).first()[0]

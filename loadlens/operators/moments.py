@@ -2,8 +2,8 @@
 
 The calendar features take at most 2,016 combinations a year, so the first step condenses any
 number of readings into a few thousand rows, mostly before the shuffle. Everything that a linear
-model or a correlation needs follows from those rows exactly. Both steps work on deviations from a
-mean, never on raw squares, and a constant variable gets a variance of exactly zero.
+model or a correlation needs follows from those rows exactly. Both steps work on deviations, never
+on raw squares, and a constant variable gets a variance of exactly zero.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations, combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadlens.columns import POWER
@@ -27,25 +27,21 @@ def covariance_of(first: str, second: str) -> str:
     return "cov_" + "_with_".join(sorted((first, second)))
 
 
-def _exact_if_constant(mean: Column, low: Column, high: Column) -> Column:
-    return F.when(low == high, low).otherwise(mean)
+def variance_of(variable: str) -> str:
+    """The name of the column that holds a variable's population variance."""
+    return covariance_of(variable, variable)
 
 
 def cell_moments(
     rows: DataFrame, keys: Sequence[str], measures: Sequence[str] = (POWER,)
 ) -> DataFrame:
-    """Per value of the keys: the number of ``readings``, and the measures' means and covariances."""
-    return rows.groupBy(*keys).agg(
-        F.count("*").alias("readings"),
-        *(
-            _exact_if_constant(F.avg(name), F.min(name), F.max(name)).alias(mean_of(name))
-            for name in measures
-        ),
-        *(
-            F.covar_pop(*pair).alias(covariance_of(*pair))
-            for pair in combinations_with_replacement(measures, 2)
-        ),
-    )
+    """Per value of the keys: the count of ``readings``, and the measures' means and covariances."""
+    means = [f"if(min({m}) = max({m}), min({m}), avg({m})) AS {mean_of(m)}" for m in measures]
+    covariances = [
+        f"covar_pop({a}, {b}) AS {covariance_of(a, b)}"
+        for a, b in combinations_with_replacement(measures, 2)
+    ]
+    return rows.groupBy(*keys).agg(*map(F.expr, ["count(*) AS readings", *means, *covariances]))
 
 
 def pooled_moments(
@@ -57,51 +53,41 @@ def pooled_moments(
     """Per value of the keys, the moments of features and measures over the cells' readings.
 
     The features must be among the keys of the cells. Without keys there is always one row.
+    Deviations are taken from the fullest cell, which cannot lie many spreads away from the mean.
     """
-    group = Window.partitionBy(*keys)
-    weight = F.col("readings").cast("double")
-    values = {name: F.col(name).cast("double") for name in features} | {
-        name: F.col(mean_of(name)) for name in measures
-    }
-    shared = cells.withColumn("_share", weight / F.sum(weight).over(group))
-    share = F.col("_share")
-    centred = shared.withColumns(
-        {
-            f"_centre_{name}": _exact_if_constant(
-                F.sum(share * value).over(group), F.min(value).over(group), F.max(value).over(group)
-            )
-            for name, value in values.items()
-        }
-    )
-    offsets = {name: value - F.col(f"_centre_{name}") for name, value in values.items()}
-
-    def covariance(first: str, second: str) -> Column:
-        product = offsets[first] * offsets[second]
-        if first in measures and second in measures:
-            product += F.col(covariance_of(first, second))
-        return F.sum(share * product).alias(covariance_of(first, second))
-
-    return centred.groupBy(*keys).agg(
-        F.coalesce(F.sum("readings"), F.lit(0)).alias("readings"),
-        *(F.first(f"_centre_{name}").alias(mean_of(name)) for name in values),
-        *(covariance(*pair) for pair in combinations_with_replacement(values, 2)),
-    )
+    columns = {name: name for name in features} | {name: mean_of(name) for name in measures}
+    fullest = F.max_by(F.struct(*columns.values()), "readings").over(Window.partitionBy(*keys))
+    offsets = {name: f"double({column} - _fullest.{column})" for name, column in columns.items()}
+
+    def average(expression: str) -> str:
+        return f"(sum(readings * ({expression})) / sum(readings))"
+
+    def covariance(a: str, b: str) -> str:
+        within_cell = covariance_of(a, b) if a in measures and b in measures else "0"
+        about_fullest = average(f"{offsets[a]} * {offsets[b]} + {within_cell}")
+        return f"{about_fullest} - {average(offsets[a])} * {average(offsets[b])}"
+
+    aggregates = [
+        "coalesce(sum(readings), 0) AS readings",
+        *(
+            f"first(_fullest.{column}) + {average(offsets[name])} AS {mean_of(name)}"
+            for name, column in columns.items()
+        ),
+        *(
+            f"{covariance(a, b)} AS {covariance_of(a, b)}"
+            for a, b in combinations_with_replacement(columns, 2)
+        ),
+    ]
+    return cells.withColumn("_fullest", fullest).groupBy(*keys).agg(*map(F.expr, aggregates))
 
 
 def correlations(rows: DataFrame, features: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """Pearson's coefficient for each pair of variables; null where either is constant."""
-    variables = sorted((*features, *measures))
-    spread = {name: F.sqrt(covariance_of(name, name)) for name in variables}
-    coefficients = F.array(
-        *(
-            F.try_divide(covariance_of(first, second), spread[first] * spread[second])
-            for first, second in combinations(variables, 2)
-        )
-    )
-    firsts, seconds = map(list, zip(*combinations(variables, 2), strict=True))
-    pairs = F.arrays_zip(F.lit(firsts), F.lit(seconds), coefficients)
-    return (
-        pooled_moments(cell_moments(rows, features, measures), [], features, measures)
-        .select("readings", F.inline(pairs).alias("variable_a", "variable_b", "correlation"))
-        .select("variable_a", "variable_b", "readings", "correlation")
-    )
+    pairs = [
+        f"'{a}', '{b}', readings, "
+        f"try_divide({covariance_of(a, b)}, sqrt({variance_of(a)}) * sqrt({variance_of(b)}))"
+        for a, b in combinations(sorted((*features, *measures)), 2)
+    ]
+    pooled = pooled_moments(cell_moments(rows, features, measures), [], features, measures)
+    stacked = pooled.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)})")
+    return stacked.toDF("variable_a", "variable_b", "readings", "correlation")

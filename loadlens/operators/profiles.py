@@ -38,7 +38,8 @@ def by_weekday(readings: DataFrame) -> DataFrame:
 def by_month(readings: DataFrame) -> DataFrame:
     """The profile over the months of the year, with their names."""
     name = calendar.month_name("month").alias("month_name")
-    return profile(readings, "month").select("month", name, "readings", "avg_power").orderBy("month")
+    months = profile(readings, "month")
+    return months.select("month", name, "readings", "avg_power").orderBy("month")
 
 
 def by_peak_period(rows: DataFrame) -> DataFrame:

@@ -9,46 +9,53 @@ from pyspark.sql import functions as F
 
 from loadlens.columns import FILE_HEADER, POWER
 from loadlens.functions import parsing, statistics
-from loadlens.functions.clock import (
-    MICROS_PER_SECOND,
-    day_of,
-    micros_between,
-    month_start,
-    seconds_between,
-)
+from loadlens.functions.clock import MICROS_PER_SECOND, micros_between, month_start, seconds_between
 from loadlens.functions.numbers import is_finite, whole_quotient
-from loadlens.operators.cleaning import typed, valid_lines
+from loadlens.operators.cleaning import valid_lines, with_date_time, with_numbers
 from loadlens.operators.readings import READING_KEY
 from loadlens.operators.register import planned_interval
-from loadlens.operators.timeline import runs, with_neighbours
+from loadlens.operators.timeline import runs, with_day, with_neighbours
+from loadlens.sources.tables import small_table
 
 # Bands of arrival delay, each with the number of seconds that a delay in it stays under.
 DELAY_BANDS = {"early": 0, "minute": 60, "hour": 3600, "day": 86400}
 
 
 def column_profile(raw: DataFrame) -> DataFrame:
-    """Per logger field, how many values are null, blank, marked missing, invalid and valid."""
-    validity = {
-        "reading_date": parsing.parse_date("reading_date").isNotNull(),
-        "reading_time": parsing.is_clock_time("reading_time"),
-    }
-
-    def counts(name: str) -> Column:
-        blank = F.count_if(F.trim(name) == "")
-        marker = F.count_if(F.trim(name) == parsing.MISSING_MARKER)
-        valid = F.count_if(validity.get(name, parsing.parse_number(name).isNotNull()))
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("total_rows"),
-            (F.count("*") - F.count(name)).alias("null_rows"),
-            blank.alias("blank_rows"),
-            marker.alias("marker_rows"),
-            (F.count(name) - blank - marker - valid).alias("invalid_rows"),
-            valid.alias("valid_rows"),
-        )
+    """Per logger field, how many values are null, blank, marked missing, invalid and valid.
 
-    fields = F.array(*map(counts, FILE_HEADER.values()))
-    return raw.agg(fields.alias("fields")).select(F.inline("fields"))
+    Fields repeat a few thousand values, so values are counted first and each is judged only once.
+    """
+    fields = list(FILE_HEADER.values())
+    every_field = small_table(
+        raw.sparkSession,
+        [{"column_name": name, "rows": 0} for name in fields],
+        "column_name string, text string, rows bigint",
+    )
+    is_valid = (
+        F.when(F.col("column_name") == "reading_date", parsing.parse_date("text").isNotNull())
+        .when(F.col("column_name") == "reading_time", parsing.is_clock_time("text"))
+        .otherwise(parsing.parse_number("text").isNotNull())
+    )
+    verdicts = {
+        "null_rows": F.isnull("text"),
+        "blank_rows": F.trim("text") == "",
+        "marker_rows": F.trim("text") == parsing.MISSING_MARKER,
+        "invalid_rows": ~parsing.is_missing("text") & ~is_valid,
+        "valid_rows": is_valid,
+    }
+    counts = [
+        F.sum(F.when(applies, F.col("rows")).otherwise(0)).alias(name)
+        for name, applies in verdicts.items()
+    ]
+    return (
+        raw.unpivot([], fields, "column_name", "text")
+        .groupBy("column_name", "text")
+        .agg(F.count("*").alias("rows"))
+        .unionByName(every_field)
+        .groupBy("column_name")
+        .agg(F.sum("rows").alias("total_rows"), *counts)
+    )
 
 
 def repeated_readings(raw: DataFrame) -> DataFrame:
@@ -76,7 +83,7 @@ def meter_scores(raw: DataFrame, meters: DataFrame) -> DataFrame:
     """Each meter's share of valid lines, silent meters and unregistered senders included."""
     valid_at = F.when(F.isnotnull(POWER), F.col("date_time")).alias("valid_at")
     senders = (
-        typed(raw)
+        with_date_time(with_numbers(raw, [POWER]))
         .groupBy("meter_id", valid_at)
         .agg(F.count("*").alias("lines"))
         .groupBy("meter_id")
@@ -106,8 +113,8 @@ def arrival_delays(feed: DataFrame) -> DataFrame:
         feed.groupBy("reading_id", "meter_id", "read_at", "received_at")
         .agg((F.count("*") - 1).alias("redeliveries"))
         .withColumn("delay", seconds_between("read_at", "received_at"))
-        .withColumns({"received_month": month_start("received_at"), "band": band.otherwise("later")})
-        .groupBy("received_month", "band")
+        .withColumn("band", band.otherwise("later"))
+        .groupBy(month_start("received_at").alias("received_month"), "band")
         .agg(
             F.count("*").alias("readings"),
             F.sum("redeliveries").alias("redeliveries"),
@@ -161,25 +168,30 @@ def outliers(readings: DataFrame, threshold: float = 3.0, min_readings: int = 20
     """Readings over ``threshold`` deviations away from their meter's mean in the same peak period.
 
     Means and deviations are pooled from daily summaries and handed back day by day, so the join
-    to the readings has no hot key.
+    to the readings has no hot key. Only days whose extremes are outliers take part in it.
     """
-    keys = ["meter_id", "is_peak_hour", "day"]
-    dated = readings.withColumn("day", day_of("read_at"))
-    group = Window.partitionBy("meter_id", "is_peak_hour")
+    keys = ["meter_id", "reading_day", "in_peak"]
+    dated = with_day(readings).withColumn("in_peak", F.col("is_peak_hour").eqNullSafe(1))
+    group = Window.partitionBy("meter_id", "in_peak")
     count = F.sum("readings").over(group)
     varies = F.min("min_power").over(group) < F.max("max_power").over(group)
     squares = F.sum(statistics.squares_about("usual_power")).over(group)
     spread = F.when((count >= min_readings) & varies, statistics.sample_stddev(squares, count))
-    usual = (
+
+    def z_score(power: str) -> Column:
+        return F.try_divide(F.col(power) - F.col("usual_power"), F.col("spread"))
+
+    unusual_days = (
         dated.groupBy(*keys)
         .agg(*statistics.power_summary(POWER))
         .withColumn("usual_power", statistics.pooled_mean(group))
-        .select(*keys, "usual_power", spread.alias("spread"))
+        .withColumn("spread", spread)
+        .where((z_score("min_power") < -threshold) | (z_score("max_power") > threshold))
+        .select(*keys, "usual_power", "spread")
     )
-    z_score = F.try_divide(F.col(POWER) - F.col("usual_power"), F.col("spread"))
     return (
-        dated.join(usual, keys)
-        .select(*READING_KEY, POWER, "usual_power", z_score.alias("z_score"))
+        dated.join(unusual_days, keys)
+        .select(*READING_KEY, POWER, "usual_power", z_score(POWER).alias("z_score"))
         .where(F.abs("z_score") > threshold)
     )
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from loadlens.columns import POWER
 from loadlens.functions.clock import hour_start
 from loadlens.functions.numbers import finite_or_null, is_finite
+from loadlens.operators.filters import first_per_key
 
 READING_KEY = ("meter_id", "read_at")
 
@@ -32,17 +33,8 @@ def once_per_id(feed: DataFrame) -> DataFrame:
 
 
 def once_per_time(feed: DataFrame) -> DataFrame:
-    """One usable row per meter and time: the first received, which has the lowest id.
-
-    One ``min_by`` per column keeps this a hash aggregate that merges copies before the shuffle,
-    and lets Spark drop the columns that nothing reads later.
-    """
-    others = [name for name in feed.columns if name not in READING_KEY]
-    return (
-        usable(feed)
-        .groupBy(*READING_KEY)
-        .agg(*(F.min_by(name, "reading_id").alias(name) for name in others))
-    )
+    """One usable row per meter and time: the first received, which has the lowest id."""
+    return first_per_key(usable(feed), READING_KEY, "reading_id")
 
 
 def resample_hourly(readings: DataFrame) -> DataFrame:

@@ -49,7 +49,9 @@ def earliest_readings(feed: DataFrame, count: int = SCATTER_POINTS) -> DataFrame
     return early.orderBy("read_at", "reading_id").limit(count)
 
 
-def uniform_sample(feed: DataFrame, count: int = DISTRIBUTION_POINTS, seed: int = SEED) -> DataFrame:
+def uniform_sample(
+    feed: DataFrame, count: int = DISTRIBUTION_POINTS, seed: int = SEED
+) -> DataFrame:
     """Exactly ``count`` distinct readings (all, if fewer), with their ``position`` by id.
 
     The sample is the readings with the lowest draws. Only rows below a cut are shuffled; the cut

@@ -18,7 +18,17 @@ from pyspark.sql import functions as F
 from loadlens.columns import POWER
 from loadlens.functions.clock import day_of, time_of_day
 
-_METER_DAY = ["meter_id", "_day"]
+_METER_DAY = ["meter_id", "reading_day"]
+
+
+def with_day(rows: DataFrame) -> DataFrame:
+    """Add ``reading_day``, by which rows are summarised and joined to their summaries.
+
+    The filter drops nothing. Spark would add it to one side of such a join only, and the two sides
+    could then no longer share one scan and one deduplication.
+    """
+    dated = rows.withColumn("reading_day", day_of("read_at"))
+    return dated.where(F.isnotnull("meter_id") & F.isnotnull("reading_day"))
 
 
 def with_neighbours(
@@ -42,14 +52,12 @@ def with_neighbours(
     offered = {"at": F.col("read_at")} | {name: F.col(name) for name in columns}
     if eligible is not None:
         offered = {name: F.when(eligible, value) for name, value in offered.items()}
-    dated = rows.withColumns(
-        {"_day": day_of("read_at")} | {f"_own_{name}": value for name, value in offered.items()}
-    )
+    dated = with_day(rows).withColumns({f"_own_{name}": value for name, value in offered.items()})
 
     def nearest(direction: str, column: str, order: WindowSpec) -> Column:
         return F.expr(f"{direction}({column}) IGNORE NULLS").over(order)
 
-    by_day = Window.partitionBy("meter_id").orderBy("_day")
+    by_day = Window.partitionBy("meter_id").orderBy("reading_day")
     days = (
         dated.groupBy(*_METER_DAY)
         .agg(
@@ -77,7 +85,6 @@ def with_neighbours(
         dated.join(days, _METER_DAY, "left")
         .withColumns(neighbours)
         .drop(*(f"_own_{name}" for name in offered))
-        .withColumnRenamed("_day", "reading_day")
     )
 
 
@@ -128,9 +135,10 @@ def runs(
         is_close = F.col(start) - F.lag(end).over(order) <= F.lit(max_gap)
         return is_close & (F.col("state") == F.lag("state").over(order))
 
-    dated = readings.withColumn("_day", day_of("read_at"))
+    dated = with_day(readings)
     if per_meter is not None:
-        dated = dated.join(dated.select(*_METER_DAY).distinct().join(per_meter, "meter_id"), _METER_DAY)
+        days = dated.select(*_METER_DAY).distinct()
+        dated = dated.join(days.join(per_meter, "meter_id"), _METER_DAY)
 
     in_day = Window.partitionBy(*_METER_DAY).orderBy("read_at")
     pieces = (
@@ -146,10 +154,11 @@ def runs(
     # the pieces between them are complete, and stay apart in the lane of their day.
     at_edge = F.col("_starts_day") | F.col("_ends_day")
     in_lane = Window.partitionBy("meter_id", "_lane").orderBy("start_at")
+    crosses_midnight = F.col("_starts_day") & continues("start_at", "end_at", in_lane)
     return (
         pieces.where(at_edge | keep)
-        .withColumn("_lane", F.when(~at_edge, F.col("_day")))
-        .transform(_numbered, F.col("_starts_day") & continues("start_at", "end_at", in_lane), in_lane)
+        .withColumn("_lane", F.when(~at_edge, F.col("reading_day")))
+        .transform(_numbered, crosses_midnight, in_lane)
         .groupBy("meter_id", "_lane", "_run", "state")
         .agg(*_span_of_spans())
         .where(keep)
@@ -182,9 +191,11 @@ def trailing_day_mean(readings: DataFrame) -> DataFrame:
     nothing, so a surge cannot spoil the precision of later windows.
     """
     is_lent = F.col("_lent") == 1
-    copies = readings.select(
-        "meter_id", "read_at", POWER, F.explode(F.lit([0, 1])).alias("_lent")
-    ).withColumns({"_day": F.date_add(day_of("read_at"), "_lent"), "_clock": time_of_day("read_at")})
+    copies = (
+        readings.select("meter_id", "read_at", POWER, F.explode(F.lit([0, 1])).alias("_lent"))
+        .withColumn("reading_day", F.date_add(day_of("read_at"), "_lent"))
+        .withColumn("_clock", time_of_day("read_at"))
+    )
 
     running = Window.partitionBy(*_METER_DAY).rowsBetween(Window.unboundedPreceding, 0)
     today = running.orderBy("_clock")
@@ -196,5 +207,5 @@ def trailing_day_mean(readings: DataFrame) -> DataFrame:
         copies.withColumns({"window_readings": count, "_total": total})
         .where(~is_lent)
         .withColumn("window_avg_power", F.col("_total") / F.col("window_readings"))
-        .drop("_lent", "_day", "_clock", "_total")
+        .drop("_lent", "reading_day", "_clock", "_total")
     )

@@ -6,42 +6,20 @@ portions the new rows come.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.columns import POWER
-from loadlens.functions.clock import wall_clock
 from loadlens.functions.numbers import is_finite
 from loadlens.operators.cleaning import valid_lines
 from loadlens.operators.features import with_calendar
 from loadlens.operators.readings import READING_KEY, once_per_id, once_per_time
 
 
-def yearly_deliveries(rows: DataFrame, finished: Iterable[str]) -> Iterator[tuple[str, DataFrame]]:
-    """The named batches still to be merged: one per year of ``received_at``, oldest first.
-
-    A batch is named for its last arrival. If a year has grown since its ``finished`` batches, its
-    next batch holds the rows that arrived after them.
-    """
-    merged_until = {moment.year: moment for moment in sorted(map(datetime.fromisoformat, finished))}
-    received_at = F.col("received_at")
-    for year, last in sorted(rows.groupBy(F.year(received_at)).agg(F.max(received_at)).collect()):
-        if year not in merged_until:
-            is_new = received_at >= wall_clock(datetime(year, 1, 1))
-        elif merged_until[year] < last:
-            is_new = received_at > wall_clock(merged_until[year])
-        else:
-            continue
-        name = last.isoformat(timespec="microseconds").replace(":", "")
-        yield name, rows.where(is_new & (received_at <= wall_clock(last)))
-
-
-def delivered_readings(raw: DataFrame) -> DataFrame:
-    """The valid lines in the layout of the stored readings table."""
-    return valid_lines(raw).select("meter_id", "date_time", "line_id", POWER, "received_at")
+def delivered_readings(raw: DataFrame, *carried: str) -> DataFrame:
+    """The valid lines in the layout of the stored readings table, plus the ``carried`` columns."""
+    lines = valid_lines(raw)
+    return lines.select("meter_id", "date_time", "line_id", POWER, "received_at", *carried)
 
 
 def latest_deliveries(delivered: DataFrame) -> DataFrame:
@@ -117,8 +95,8 @@ def current_readings(versions: DataFrame) -> DataFrame:
     )
 
 
-def monthly_totals(feed: DataFrame) -> DataFrame:
-    """Peak and off-peak totals per month of reading, with the latest year of arrival among them."""
+def monthly_totals(feed: DataFrame, *keys: str) -> DataFrame:
+    """Peak and off-peak totals per month of reading (and ``keys``), with the last arrival year."""
     singles = with_calendar(once_per_id(feed)).withColumns(
         {
             "readings": F.lit(1),
@@ -127,12 +105,12 @@ def monthly_totals(feed: DataFrame) -> DataFrame:
             "last_batch": F.year("received_at"),
         }
     )
-    return summed_totals(singles)
+    return summed_totals(singles, *keys)
 
 
-def summed_totals(totals: DataFrame) -> DataFrame:
+def summed_totals(totals: DataFrame, *keys: str) -> DataFrame:
     """Add up `monthly_totals` of separate sets of readings."""
-    return totals.groupBy("year", "month", "is_peak_hour").agg(
+    return totals.groupBy(*keys, "year", "month", "is_peak_hour").agg(
         F.sum("readings").alias("readings"),
         F.sum("total_power").alias("total_power"),
         (F.sum("total_power") / F.sum("readings")).alias("avg_power"),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.columns import FILE_HEADER, REQUIRED_HEADER
+from loadlens.operators.filters import where_computed
 from loadlens.sources.text import FIELD_SEPARATOR
 
 ACCEPTED = "ok"
@@ -21,7 +22,8 @@ _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 def _opened(files: DataFrame) -> DataFrame:
     """Add each file's ``_lines`` (header first), its ``_header`` fields and `CHECK_COLUMNS`."""
     content = F.coalesce("content", F.lit(""))
-    text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
+    is_marked = content.startswith(_BYTE_ORDER_MARK)
+    text = F.when(is_marked, F.substr(content, F.lit(2))).otherwise(content)
     lines = F.filter(F.split(text, r"\r?\n"), lambda line: F.trim(line) != "")
     header = F.coalesce(F.split(F.get("_lines", 0), FIELD_SEPARATOR), F.array())
     ragged = F.filter(
@@ -55,9 +57,7 @@ def checked_files(files: DataFrame) -> DataFrame:
 
 def refused_files(files: DataFrame) -> DataFrame:
     """The files that are not accepted, whole, with `CHECK_COLUMNS` to say why."""
-    # A filter would be pushed below the projections and split the content once per mention.
-    refusal = F.when(F.col("status") != ACCEPTED, F.array(F.struct(*CHECK_COLUMNS)))
-    return _opened(files).select(*files.columns, F.inline(refusal))
+    return where_computed(checked_files(files), F.col("status") != ACCEPTED)
 
 
 def accepted_lines(files: DataFrame) -> DataFrame:
@@ -67,7 +67,9 @@ def accepted_lines(files: DataFrame) -> DataFrame:
         (F.array_position("_header", field) - 1).cast("int").alias(name)
         for field, name in FILE_HEADER.items()
     ]
-    values = [F.nullif(F.get("fields", name), F.lit("")).alias(name) for name in FILE_HEADER.values()]
+    values = [
+        F.nullif(F.get("fields", name), F.lit("")).alias(name) for name in FILE_HEADER.values()
+    ]
     return (
         _opened(files)
         .select("file_id", "meter_id", data_lines.alias("lines"), *positions)

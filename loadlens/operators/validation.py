@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.columns import FILE_HEADER, REQUIRED_HEADER
 from loadlens.errors import InputError
 
+NULL_COUNT_SCHEMA = "column_name string, total_rows bigint, null_rows bigint"
+
 
 def validate_raw(raw: DataFrame) -> DataFrame:
     """Pass raw readings through, or fail if required columns are missing or there are no rows."""
@@ -30,8 +32,8 @@ def table_shape(rows: DataFrame) -> DataFrame:
     return rows.agg(F.count("*").alias("rows"), F.lit(len(rows.columns)).alias("columns"))
 
 
-def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per column with its number of nulls, from a single pass, also over an empty table."""
+def null_counts(columns: Sequence[str]) -> Column:
+    """An aggregate for ``agg`` or ``observe``: an array with a `NULL_COUNT_SCHEMA` per column."""
     per_column = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -40,7 +42,7 @@ def null_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         )
         for name in columns
     ]
-    return rows.agg(F.array(*per_column).alias("counts")).select(F.inline("counts"))
+    return F.array(*per_column).alias("null_counts")
 
 
 def preview(rows: DataFrame, count: int = 10) -> str:

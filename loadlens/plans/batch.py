@@ -10,6 +10,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from loadlens.columns import POWER
 from loadlens.concurrency import run_together
@@ -27,9 +28,10 @@ from loadlens.sources.text import TextFormat, read_logger_text
 log = logging.getLogger(__name__)
 
 _AUDIT_SCHEMA = ", ".join(f"{name} bigint" for name in cleaning.AUDIT_COUNTS)
-_SUMMARY_SCHEMA = (
-    f"raw_rows bigint, clean_rows bigint, train_rows bigint, test_rows bigint, {scoring.METRICS_SCHEMA}"
-)
+_LINE_SCHEMA = "axis_min double, axis_max double"
+_SUMMARY_SCHEMA = f"""
+    raw_rows bigint, clean_rows bigint, train_rows bigint, test_rows bigint,
+    {scoring.METRICS_SCHEMA}"""
 
 
 @dataclass(frozen=True)
@@ -60,38 +62,51 @@ def build_processed(spark: SparkSession, config: BatchConfig) -> tuple[DataFrame
 
 
 def export_evaluation(test: DataFrame, outputs: Outputs) -> dict[str, float | None]:
-    """Write the metrics (JSON) and the predictions (CSV) of scored test rows; return the metrics."""
-    metrics, _ = run_together(
-        test.sparkSession,
-        lambda: write_json(scoring.metrics(test), outputs.metrics).first().asDict(),
-        lambda: write_csv(test.select(POWER, "prediction"), outputs.predictions),
+    """Write the predictions of scored test rows as CSV, and the metrics of that very pass as JSON.
+
+    Returns the metrics, the number of ``test_rows`` and the `scoring.axis_bounds`.
+    """
+    evaluation = Observation()
+    observed = test.select(POWER, "prediction").observe(
+        evaluation, F.count("*").alias("test_rows"), *scoring.metrics(), *scoring.axis_bounds()
     )
-    log.info("Held-out errors: %s", metrics)
-    return metrics
+    write_csv(observed, outputs.predictions)
+    results = evaluation.get
+    write_json(small_table(test.sparkSession, [results], scoring.METRICS_SCHEMA), outputs.metrics)
+    log.info("Held out: %s", results)
+    return results
 
 
 def run_batch(spark: SparkSession, config: BatchConfig) -> DataFrame:
     """Run every stage, replacing all earlier outputs, and return one row that sums up the run."""
     outputs = Outputs(config.out_dir)
     readings, audit = build_processed(spark, config)
-
-    is_test = config.holdout.is_test(("meter_id", "date_time"))
-    fitted = elastic_net.fit(elastic_net.training_cells(readings.where(~is_test)), config.model)
-    save_model(spark, fitted, outputs.model)
-    test = scoring.scored(readings.where(is_test), load_model(spark, outputs.model))
-
     reports = {
         "audit": small_table(spark, [audit], _AUDIT_SCHEMA),
         "charts/hourly": profiles.by_hour(readings),
         "charts/peak": profiles.by_peak_period(readings),
-        "charts/actual_vs_predicted": scoring.density(test),
-        "charts/identity_line": test.agg(*scoring.axis_bounds()),
     }
-    metrics, _ = run_together(
+    evaluation, _ = run_together(
         spark,
-        lambda: export_evaluation(test, outputs),
+        lambda: _train_and_test(readings, config),
         lambda: write_reports(spark, reports, outputs.root),
     )
-    sides = {"train_rows": fitted.readings, "test_rows": audit["clean_rows"] - fitted.readings}
-    summary = small_table(spark, [audit | sides | metrics], _SUMMARY_SCHEMA)
+    summary = small_table(spark, [audit | evaluation], _SUMMARY_SCHEMA)
     return write_json(summary, outputs.path("summary"))
+
+
+def _train_and_test(readings: DataFrame, config: BatchConfig) -> dict[str, float | None]:
+    spark, outputs = readings.sparkSession, Outputs(config.out_dir)
+    is_test = config.holdout.is_test(("meter_id", "date_time"))
+    fitted = elastic_net.fit(elastic_net.training_cells(readings.where(~is_test)), config.model)
+    save_model(spark, fitted, outputs.model)
+
+    test = scoring.scored(readings.where(is_test), load_model(spark, outputs.model))
+    evaluation, _ = run_together(
+        spark,
+        lambda: export_evaluation(test, outputs),
+        lambda: write_json(scoring.density(test), outputs.path("charts", "actual_vs_predicted")),
+    )
+    line = small_table(spark, [evaluation], _LINE_SCHEMA)
+    write_json(line, outputs.path("charts", "identity_line"))
+    return evaluation | {"train_rows": fitted.readings}

@@ -5,34 +5,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadlens.concurrency import run_together
 from loadlens.operators import cleaning, updates
+from loadlens.operators.deliveries import DELIVERY, labelled, pending_deliveries
 from loadlens.operators.readings import resample_hourly
 from loadlens.plans.inputs import readings_by_time
-from loadlens.sources.folders import checkpointed
+from loadlens.sources.folders import checkpointed, scratch_folder
 from loadlens.sources.merged import MergedTable, reduce_with
 from loadlens.sources.outputs import Outputs
-from loadlens.sources.sinks import write_parquet
+from loadlens.sources.sinks import write_parquet, write_partitions
 from loadlens.sources.tables import read_table
 
 
 def upsert_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge each year's raw deliveries into a readings table, where a resent reading wins.
 
-    Invalid lines replace nothing; they go to a quarantine folder per batch.
+    Invalid lines replace nothing; they go to a quarantine table. All pending deliveries are parsed
+    together, and then merged and recorded one by one.
     """
     outputs = Outputs.of(spark, "upsert_deliveries", out_dir)
     raw = read_table(spark, data_dir, "raw_readings")
     schema = updates.delivered_readings(raw).schema
     table = MergedTable.by_month(spark, outputs.path("delivered_readings"), schema, "date_time")
-    for batch, lines in updates.yearly_deliveries(raw, table.finished_batches()):
-        write_parquet(cleaning.invalid_lines(lines), outputs.path("invalid_lines", f"batch={batch}"))
-        table.merge(batch, updates.delivered_readings(lines), reduce_with(updates.latest_deliveries))
+    pending = pending_deliveries(raw, table.finished_batches())
+    if not pending:
+        return table.read()
+
+    lines = labelled(raw, pending)
+    invalid, quarantine = cleaning.invalid_lines(lines), outputs.path("invalid_lines")
+    latest_wins = reduce_with(updates.latest_deliveries)
+    with scratch_folder(spark) as inbox:
+        readings, _ = run_together(
+            spark,
+            lambda: write_parquet(updates.delivered_readings(lines, DELIVERY), inbox, DELIVERY),
+            lambda: write_partitions(invalid, quarantine, DELIVERY, keep_others=True),
+        )
+        for delivery in pending:
+            table.merge(delivery.name, delivery.part_of(readings), latest_wins)
     return table.read()
 
 
 def merge_corrections(table: MergedTable, batch: str, corrections: DataFrame) -> None:
     """Apply a batch of corrections to a table of versions; applying any twice changes nothing."""
-    table.merge(batch, updates.corrected_versions(corrections), reduce_with(updates.latest_versions))
+    versions = updates.corrected_versions(corrections)
+    table.merge(batch, versions, reduce_with(updates.latest_versions))
 
 
 def apply_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -42,10 +58,14 @@ def apply_corrections(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     outputs = Outputs.of(spark, "apply_corrections", out_dir)
     corrections = read_table(spark, data_dir, "reading_corrections")
+    unusable = updates.unusable_corrections(corrections)
     metered = updates.metered_versions(read_table(spark, data_dir, "meter_feed"))
     table = MergedTable.by_month(spark, outputs.path("reading_versions"), metered.schema, "read_at")
-    table.rebuild(metered)
-    write_parquet(updates.unusable_corrections(corrections), outputs.path("unusable_corrections"))
+    run_together(
+        spark,
+        lambda: table.rebuild("feed", metered),
+        lambda: write_parquet(unusable, outputs.path("unusable_corrections")),
+    )
     merge_corrections(table, "corrections", corrections)
     return updates.current_readings(table.read())
 
@@ -62,9 +82,10 @@ def refresh_monthly_totals(
     schema = updates.monthly_totals(feed).schema
     first_day = F.make_date("year", "month", F.lit(1))
     table = MergedTable.by_month(spark, outputs.path("monthly_totals"), schema, first_day)
-    for batch, arrivals in updates.yearly_deliveries(feed, table.finished_batches()):
-        totals = checkpointed(updates.monthly_totals(arrivals))
-        table.merge(batch, totals, reduce_with(updates.summed_totals))
+    if pending := pending_deliveries(feed, table.finished_batches()):
+        totals = checkpointed(updates.monthly_totals(labelled(feed, pending), DELIVERY))
+        for delivery in pending:
+            table.merge(delivery.name, delivery.part_of(totals), reduce_with(updates.summed_totals))
     return table.read()
 
 

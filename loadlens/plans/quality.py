@@ -4,28 +4,35 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from loadlens.columns import FEATURES, MEASURES, POWER
 from loadlens.operators import cleaning, quality
 from loadlens.operators.features import with_calendar
-from loadlens.operators.validation import null_counts, preview
+from loadlens.operators.validation import NULL_COUNT_SCHEMA, null_counts, preview
 from loadlens.plans.inputs import readings_by_time
-from loadlens.sources.folders import checkpointed
 from loadlens.sources.outputs import Outputs
 from loadlens.sources.sinks import write_parquet
-from loadlens.sources.tables import read_as_stored, read_table
+from loadlens.sources.tables import read_as_stored, read_table, small_table
 
 log = logging.getLogger(__name__)
 
 
 def smoke_check(raw: DataFrame) -> DataFrame:
-    """Clean raw readings, log the resulting columns and ten rows, and count the nulls left."""
-    processed = cleaning.processed(raw)
-    log.info("Processed columns: %s", ", ".join(processed.columns))
-    checked = with_calendar(checkpointed(processed.select("date_time", *MEASURES)), "date_time")
-    log.info("First rows:\n%s", preview(checked.select(*FEATURES, POWER)))
-    return null_counts(checked, [*FEATURES, *MEASURES])
+    """Clean raw readings, log the resulting columns and ten rows, and count the nulls left.
+
+    Finding the ten earliest rows takes a pass over all of them, in which the nulls are counted.
+    """
+    log.info("Processed columns: %s", ", ".join(cleaning.processed(raw).columns))
+    counts = Observation()
+    earliest_first = (
+        with_calendar(cleaning.clean_numbers(raw, MEASURES), "date_time")
+        .observe(counts, null_counts([*FEATURES, *MEASURES]))
+        .orderBy("date_time", "meter_id")
+    )
+    log.info("First rows:\n%s", preview(earliest_first.select(*FEATURES, POWER)))
+    rows = [row.asDict() for row in counts.get["null_counts"]]
+    return small_table(raw.sparkSession, rows, NULL_COUNT_SCHEMA)
 
 
 def data_smoke_check(spark: SparkSession, data_dir: str) -> DataFrame:

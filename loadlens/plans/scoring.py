@@ -69,7 +69,9 @@ def model_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.residuals_by(predictions, *keys).select(*keys, "readings", "bias", "rmse", "mae")
 
 
-def week_ahead_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def week_ahead_forecast(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store a forecast of each meter's next 168 hours, at that household's own level."""
     outputs = Outputs.of(spark, "week_ahead_forecast", out_dir)
     readings = readings_with_repeats(spark, data_dir)

@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 
 from loadlens.columns import FEATURES, MEASURES, POWER
 from loadlens.concurrency import run_together
-from loadlens.models import curves, elastic_net, grouped, hourly, scoring, selection, shapes, spark_ml
+from loadlens.models import (
+    curves,
+    elastic_net,
+    grouped,
+    hourly,
+    scoring,
+    selection,
+    shapes,
+    spark_ml,
+)
 from loadlens.models.linear import load_model, save_model, term_table
 from loadlens.models.robust import fit_huber
 from loadlens.operators.features import CALENDAR_COLUMNS, LABEL_COLUMNS, with_calendar, with_labels
@@ -137,7 +146,7 @@ def meter_models(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Fit the calendar model for each household on its own, and store all models in one table."""
     outputs = Outputs.of(spark, "meter_models", out_dir)
     models = grouped.fit_households(readings_by_time(spark, data_dir))
-    weights = [F.col("terms.weight")[index].alias(f"w_{name}") for index, name in enumerate(FEATURES)]
+    weights = [F.col("terms.weight")[n].alias(f"w_{name}") for n, name in enumerate(FEATURES)]
     stored = write_parquet(models, outputs.path("meter_models"))
     return stored.select("meter_id", "readings", "intercept", *weights, "rmse")
 
@@ -148,11 +157,13 @@ def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lagged_hourly_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict an hour from the hour before and the same hour a day before; test on the last year."""
+    """Predict an hour's load from those 1 and 24 hours before; test that on the latest year."""
     return hourly.fit_lagged(hourly_loads(readings_by_time(spark, data_dir)))
 
 
-def load_shape_clusters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def load_shape_clusters(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Sort households into four types of daily load curve, and store each type's mean shape."""
     outputs = Outputs.of(spark, "load_shape_clusters", out_dir)
     members, types = shapes.cluster_shapes(shapes.daily_shapes(readings_by_time(spark, data_dir)))

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import posixpath
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them in the shared folder, safe from executor loss."""
+    """Compute condensed rows once and keep them in the shared folder, safe from executor loss."""
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
@@ -62,13 +66,25 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def has_entries(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder exists and holds anything."""
+    file_system, location = _locate(spark, folder)
+    return file_system.exists(location) and len(file_system.listStatus(location)) > 0
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, and its folder if need be."""
     file_system, location = _locate(spark, path)
     file_system.create(location).close()
 
 
-def discard_scratch(spark: SparkSession, folder: str) -> None:
-    """Remove a scratch folder. Only for one that the caller has just written itself."""
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str | None = None) -> Iterator[str]:
+    """A new folder under ``parent``, or the shared folder, that is removed when the block ends.
+
+    After an error it stays, so that a later run can pick up what it holds.
+    """
+    folder = posixpath.join(parent or shared_folder(spark), f"scratch-{uuid.uuid4().hex}")
+    yield folder
     file_system, location = _locate(spark, folder)
     file_system.delete(location, True)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from loadlens.functions import ColumnOrName
 from loadlens.functions.clock import month_number
 from loadlens.sources import folders
-from loadlens.sources.sinks import is_written, write_parquet
+from loadlens.sources.sinks import is_written, write_parquet, write_partitions
 from loadlens.sources.tables import small_table
 
 # Takes the stored rows of the touched partitions and a batch; returns those partitions' new rows.
@@ -30,9 +30,9 @@ _STAGED = "_staged"
 class MergedTable:
     """Plain Parquet at ``path``, updated by one writer through dynamic partition overwrite.
 
-    Only the partitions that a batch touches are read and rewritten. Overwriting them is not
-    atomic, so their new rows are staged first: after a stop, the next merge publishes the staged
-    rows again instead of merging into half-replaced partitions.
+    Only the partitions that a batch touches are listed, read and rewritten. Overwriting them is
+    not atomic, so their new rows are staged first: after a stop, the next merge publishes the
+    staged rows again instead of merging into half-replaced partitions.
 
     Attributes:
         schema: The table's columns, without the partition column.
@@ -61,24 +61,28 @@ class MergedTable:
         bucket = F.pmod(F.xxhash64("meter_id"), buckets).cast("int")
         return cls(spark, path, schema, "meter_bucket", bucket)
 
-    def read(self, partitions: Sequence[int] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The stored rows, of all partitions or of those given."""
-        if not folders.exists(self.spark, self.path):
+        prefix = f"{self.partition_name}="
+        stored = [
+            self._inside(name)
+            for name in folders.list_names(self.spark, self.path)
+            if name.startswith(prefix)
+            and (partitions is None or int(name.removeprefix(prefix)) in partitions)
+        ]
+        if not stored:
             return small_table(self.spark, [], self.schema)
-        stored_schema = StructType(list(self.schema)).add(self.partition_name, "integer")
-        stored = self.spark.read.schema(stored_schema).parquet(self.path)
-        if partitions is not None:
-            stored = stored.where(F.col(self.partition_name).isin(list(partitions)))
-        return stored.drop(self.partition_name)
+        return self.spark.read.schema(self.schema).parquet(*stored)
 
     def finished_batches(self) -> list[str]:
         """The names of the batches that have been merged, once a stopped merge is completed."""
         self._resume()
         return folders.list_names(self.spark, self._inside(_FINISHED))
 
-    def rebuild(self, rows: DataFrame) -> None:
-        """Start the table afresh from these rows, forgetting all batches."""
-        self._write(rows, "static")
+    def rebuild(self, batch: str, rows: DataFrame) -> None:
+        """Start the table afresh with these rows as its only batch."""
+        self._write(rows, keep_others=False)
+        self._finish(batch)
 
     def merge(self, batch: str, changes: DataFrame, combine: Combine) -> None:
         """Merge a batch, unless it is already finished.
@@ -89,36 +93,40 @@ class MergedTable:
         self._resume()
         if self._is_finished(batch):
             return
-        touched = [value for (value,) in changes.select(self.partition_value).distinct().collect()]
-        staging = self._inside(_STAGED, batch)
-        write_parquet(combine(self.read(touched), changes).select(*self.schema.names), staging)
-        self._publish(batch)
-        folders.discard_scratch(self.spark, staging)
+        if not folders.has_entries(self.spark, self._inside(_FINISHED)):
+            # A stop cannot lose anything yet, so the first batch needs no staging.
+            self.rebuild(batch, combine(self.read([]), changes))
+            return
+        touched = {value for (value,) in changes.select(self.partition_value).distinct().collect()}
+        with folders.scratch_folder(self.spark, self._inside(_STAGED)) as staging:
+            write_parquet(combine(self.read(touched), changes), posixpath.join(staging, batch))
+            self._publish(staging, batch)
 
     def _is_finished(self, batch: str) -> bool:
         return folders.exists(self.spark, self._inside(_FINISHED, batch))
 
-    def _resume(self) -> None:
-        """Publish the batch, if any, that an earlier run staged in full but did not finish."""
-        for batch in folders.list_names(self.spark, self._inside(_STAGED)):
-            if not self._is_finished(batch) and is_written(self.spark, self._inside(_STAGED, batch)):
-                self._publish(batch)
-
-    def _publish(self, batch: str) -> None:
-        staged = self.spark.read.schema(self.schema).parquet(self._inside(_STAGED, batch))
-        self._write(staged, "dynamic")
+    def _finish(self, batch: str) -> None:
         folders.touch(self.spark, self._inside(_FINISHED, batch))
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+    def _resume(self) -> None:
+        """Publish the batch, if any, that an earlier run staged in full but did not finish."""
+        for attempt in folders.list_names(self.spark, self._inside(_STAGED)):
+            staging = self._inside(_STAGED, attempt)
+            for batch in folders.list_names(self.spark, staging):
+                is_staged = is_written(self.spark, posixpath.join(staging, batch))
+                if is_staged and not self._is_finished(batch):
+                    self._publish(staging, batch)
+
+    def _publish(self, staging: str, batch: str) -> None:
+        staged = self.spark.read.schema(self.schema).parquet(posixpath.join(staging, batch))
+        self._write(staged, keep_others=True)
+        self._finish(batch)
+
+    def _write(self, rows: DataFrame, keep_others: bool) -> None:
         """Rebalancing gives a small partition one file and splits a large one among many tasks."""
-        (
-            rows.withColumn(self.partition_name, self.partition_value)
-            .hint("rebalance", self.partition_name)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", overwrite_mode)
-            .partitionBy(self.partition_name)
-            .parquet(self.path)
-        )
+        placed = rows.select(*self.schema.names, self.partition_value.alias(self.partition_name))
+        balanced = placed.hint("rebalance", self.partition_name)
+        write_partitions(balanced, self.path, self.partition_name, keep_others=keep_others)
 
     def _inside(self, *names: str) -> str:
         return posixpath.join(self.path, *names)

@@ -13,10 +13,16 @@ from loadlens.concurrency import run_together
 from loadlens.sources.folders import exists
 
 
+def write_partitions(rows: DataFrame, path: str, *partition_by: str, keep_others: bool) -> None:
+    """Replace the partitions of a Parquet table that occur in the rows, or else the whole table."""
+    mode = "dynamic" if keep_others else "static"
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
+    writer.partitionBy(*partition_by).parquet(path)
+
+
 def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Store a table and return it as read back, so that later steps start from the files."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    write_partitions(rows, path, *partition_by, keep_others=False)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.to(rows.schema.toNullable())
 
@@ -36,7 +42,9 @@ def write_reports(
     spark: SparkSession, reports: Mapping[str, DataFrame], folder: str
 ) -> dict[str, DataFrame]:
     """`write_json` for several small results side by side, each under its name in ``folder``."""
-    writes = (partial(write_json, rows, posixpath.join(folder, name)) for name, rows in reports.items())
+    writes = [
+        partial(write_json, rows, posixpath.join(folder, name)) for name, rows in reports.items()
+    ]
     return dict(zip(reports, run_together(spark, *writes), strict=True))
 
 

@@ -64,8 +64,18 @@ def read_logger_text(
     )
 
 
-def write_logger_text(raw: DataFrame, path: str, text_format: TextFormat = TextFormat()) -> None:
-    """Write raw readings as logger text, for instance quarantined lines that need repair."""
+def write_logger_text(
+    raw: DataFrame, path: str, text_format: TextFormat = TextFormat(), lines_per_file: int = 0
+) -> None:
+    """Write raw readings as logger text, for instance quarantined lines that need repair.
+
+    A task starts a new file after ``lines_per_file`` lines, unless that is 0.
+    """
     header = {name: field for field, name in FILE_HEADER.items()}
-    options = {**text_format.options(), "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-    raw.withColumnsRenamed(header).write.mode("overwrite").options(**options).csv(path)
+    (
+        raw.withColumnsRenamed(header)
+        .write.mode("overwrite")
+        .options(**text_format.options(), maxRecordsPerFile=lines_per_file)
+        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        .csv(path)
+    )

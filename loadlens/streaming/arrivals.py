@@ -28,6 +28,7 @@ def first_arrivals(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.mapInArrow(thin, rows.schema).dropDuplicates(list(keys))
 
 
-def new_readings(feed: DataFrame) -> DataFrame:
-    """Each usable reading once: its id, meter, time and power."""
-    return first_arrivals(usable(feed).select("reading_id", *READING_KEY, POWER), "reading_id")
+def new_readings(feed: DataFrame, *carried: str) -> DataFrame:
+    """Each usable reading once: its id, meter, time and power, and the ``carried`` columns."""
+    readings = usable(feed).select("reading_id", *READING_KEY, POWER, *carried)
+    return first_arrivals(readings, "reading_id")

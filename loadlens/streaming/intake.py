@@ -25,7 +25,8 @@ def stream_clean_readings(
     """Append each valid raw line, once per meter, date and time, to a processed table."""
     job = StreamJob(spark, "stream_clean_readings", out_dir, options)
     lines = first_arrivals(valid_lines(job.read(data_dir, "raw_readings")), *LINE_KEY)
-    stored = job.append(with_calendar(lines, "date_time"), job.outputs.path("live_processed"), "year")
+    processed = with_calendar(lines, "date_time")
+    stored = job.append(processed, job.outputs.path("live_processed"), "year")
     return stored.select(*LINE_KEY, "line_id", POWER, "date_time", *CALENDAR_COLUMNS)
 
 

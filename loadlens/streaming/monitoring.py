@@ -28,11 +28,10 @@ ALERT_WINDOW = "60 minutes"
 ALERT_STEP = "15 minutes"
 
 
-def _registered_readings(job: StreamJob, data_dir: str, meters: DataFrame, how: str) -> DataFrame:
-    """New readings joined to the register as it stands when the job starts."""
+def _with_register(stream: DataFrame, meters: DataFrame, data_dir: str) -> DataFrame:
+    """Join the register as it stands when the job starts; busy meters show in the feed so far."""
     so_far = read_table(meters.sparkSession, data_dir, "meter_feed")
-    readings = new_readings(job.read(data_dir, "meter_feed"))
-    return lookup(readings, meters, "meter_id", spread_by="reading_id", how=how, traffic=so_far)
+    return lookup(stream, meters, "meter_id", traffic=so_far)
 
 
 def stream_hourly_load(
@@ -46,7 +45,7 @@ def stream_hourly_load(
     meters = read_table(spark, data_dir, "meters")
     districts = meters.select("meter_id", register.category("district").alias("district"))
     hours = (
-        _registered_readings(job, data_dir, districts, "left")
+        _with_register(new_readings(job.read(data_dir, "meter_feed")), districts, data_dir)
         .fillna({"district": register.UNKNOWN})
         .groupBy("district", hour_start("read_at").alias("hour_start"))
         .agg(
@@ -130,13 +129,17 @@ def stream_overload_alerts(
     out_dir: str | None = None,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Keep an alert for each sliding hour in which a household repeatedly exceeded its limit."""
+    """Keep an alert for each sliding hour in which a household repeatedly exceeded its limit.
+
+    Overloads are picked out before copies are, so the state holds no other readings.
+    """
     job = StreamJob(spark, "stream_overload_alerts", out_dir, options)
     limits = register.power_limits(read_table(spark, data_dir, "meters"))
     window_start = F.window("read_at", ALERT_WINDOW, ALERT_STEP)["start"].alias("window_start")
     alerts = (
-        _registered_readings(job, data_dir, limits, "inner")
+        _with_register(usable(job.read(data_dir, "meter_feed")), limits, data_dir)
         .where(F.col(POWER) > F.col("contract_kw"))
+        .transform(new_readings, "contract_kw")
         .groupBy("meter_id", window_start)
         .agg(
             F.count("*").alias("overloads"),

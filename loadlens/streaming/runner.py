@@ -72,7 +72,8 @@ class StreamJob:
 
     def append(self, rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
         """Append a stream to a Parquet table, and return the table."""
-        self._run(rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by))
+        writer = rows.writeStream.format("parquet").option("path", path)
+        self._run(writer.partitionBy(*partition_by))
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def merge(self, changes: DataFrame, table: MergedTable, combine: Combine) -> DataFrame:

@@ -120,8 +120,10 @@ def _corrections(rng: random.Random, feed: list[dict]) -> list[dict]:
 def _forecasts(rng: random.Random, feed: list[dict]) -> list[dict]:
     targets = rng.sample([row for row in feed if row["read_at"]], 80)
     stuck = [row for row in feed if row["meter_id"] == 7][:5]
-    issues = [(rng.choice(["north", "North ", "south"]), row) for row in rng.choices(targets, k=300)]
-    issues += [("stuck only", row) for row in stuck] + [("unmatched", reading(0, "2030-05-05", 0))] * 5
+    accounts = ["north", "North ", "south"]
+    issues = [(rng.choice(accounts), row) for row in rng.choices(targets, k=300)]
+    issues += [("stuck only", row) for row in stuck]
+    issues += [("unmatched", reading(0, "2030-05-05", 0))] * 5
     return [
         {
             "forecast_id": forecast_id,

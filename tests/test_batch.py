@@ -26,8 +26,9 @@ from tests.rows import HEADER, at, values
 def household_lines(count: int) -> list[str]:
     """One household's made-up readings: no ids, and more power in the evening."""
     moments = (at("2006-12-16 17:24") + n * timedelta(minutes=97) for n in range(count))
+    other_fields = "0.4;234.8;18.4;0;1;17"
     return [
-        f"{moment.day}/{moment.month}/{moment:%Y;%H:%M:%S};{1 + moment.hour / 8};0.4;234.8;18.4;0;1;17"
+        f"{moment.day}/{moment.month}/{moment:%Y;%H:%M:%S};{1 + moment.hour / 8};{other_fields}"
         for moment in moments
     ]
 
@@ -107,7 +108,8 @@ def test_dashboard_with_and_without_a_model(spark, small_dir, out_dir):
 
     save_model(spark, LinearModel(1.25, ()), Outputs(out_dir).model)
     dashboard_refresh(spark, small_dir, out_dir)
-    assert {point["predicted"] for point in json_rows(out_dir, "dashboard", "predictions")} == {1.25}
+    points = json_rows(out_dir, "dashboard", "predictions")
+    assert {point["predicted"] for point in points} == {1.25}
 
 
 def test_other_columns_ride_along(spark, text_file, out_dir):

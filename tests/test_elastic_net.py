@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 
 from loadlens.columns import FEATURES, POWER
-from loadlens.errors import InputError, NothingToTrainOn
+from loadlens.errors import NothingToTrainOn
 from loadlens.models import linear, scoring, spark_ml
 from loadlens.models.elastic_net import ElasticNet
 from loadlens.models.linear import load_model
@@ -17,7 +17,7 @@ from loadlens.sources.outputs import Outputs
 from loadlens.streaming.prediction import stream_model_refit
 from tests.brute_force import ElasticNetProblem, metrics, rmse, rows_of
 from tests.files import csv_rows, json_rows
-from tests.rows import at, frame, reading, saved_model
+from tests.rows import at, reading
 
 
 def every(step: timedelta, powers) -> list[dict]:
@@ -37,7 +37,8 @@ def assert_solves(terms, problem: ElasticNetProblem) -> None:
     weights = terms.toPandas().set_index("term")
     assert set(weights.readings) == {len(problem.train)}
     assert weights.weight["intercept"] == pytest.approx(problem.intercept, rel=1e-10)
-    np.testing.assert_allclose(weights.weight[list(FEATURES)], problem.weights, rtol=1e-3, atol=1e-5)
+    found = weights.weight[list(FEATURES)]
+    np.testing.assert_allclose(found, problem.weights, rtol=1e-3, atol=1e-5)
 
 
 def test_fit_matches_brute_force(spark, awkward_dir):
@@ -173,17 +174,11 @@ def test_spark_ml_model_survives_storage_and_conversion(spark, small_dir, out_di
         name: evaluator.evaluate(model.transform(usable), {evaluator.metricName: name})
         for name in scoring.METRICS
     }
-    found = scoring.metrics(scoring.scored(usable, spark_ml.to_linear_model(model))).first()
+    found = scoring.scored(usable, spark_ml.to_linear_model(model)).agg(*scoring.metrics()).first()
     assert found.asDict() == pytest.approx(expected)
     assert found.r2 > 0.9
 
 
-def test_an_endless_model_history_is_refused(spark):
-    rows = [saved_model(n, "2023-01-01", 1.0) for n in range(linear.MAX_MODELS + 1)]
-    with pytest.raises(InputError, match="saved models"):
-        linear.model_history(frame(spark, "saved_models", rows))
-
-
 @pytest.mark.parametrize("settings", [{"penalty": -1}, {"l1_share": 1.5}, {"max_iterations": 0}])
 def test_settings_out_of_range(settings):
     with pytest.raises(ValueError):

@@ -23,12 +23,15 @@ def evaluate(spark, expression, kind: str, inputs: list) -> list:
 
 def test_numbers(spark):
     numbers = {"1.5": 1.5, " +1.500 ": 1.5, "-2": -2, "3.": 3, ".5": 0.5, "2.5E-1": 0.25}
-    others = ["", "?", ".", "NaN", "Infinity", "1e999", "1,5", "2 kW", "1d", "0x1p3", "1\n", "١", None]
+    others = [None, "", "?", ".", "--", "NaN", "Infinity", "-inf", "1e999", "1e", "1,5", "2 kW"]
+    others += ["1d", "1.F", "0x1p3", "-0X.8P1", "1\n", "\t1", " \0 1", "1/", "1_0", "١"]
     found = evaluate(spark, parsing.parse_number("value"), "string", [*numbers, *others])
     assert found == [*numbers.values(), *[None] * len(others)]
 
 
 def python_number(text: str) -> float | None:
+    if not text.isprintable():
+        return None
     try:
         return float(text) if math.isfinite(float(text)) else None
     except ValueError:
@@ -36,7 +39,7 @@ def python_number(text: str) -> float | None:
 
 
 @FEW_LARGE_EXAMPLES
-@given(st.lists(st.text("0129.+-eE d", max_size=6), min_size=100, max_size=300))
+@given(st.lists(st.text("0129.+-eE dFxXp/\t\n", max_size=6), min_size=100, max_size=300))
 def test_numbers_agree_with_python(spark, texts):
     found = evaluate(spark, parsing.parse_number("value"), "string", texts)
     assert found == [python_number(text) for text in texts]
@@ -59,7 +62,8 @@ def test_dates_and_times(spark):
     times = ["24:00:00", "12:60:00", "12:00:60", "7:05:00", "12:00", "12:00:00 ", "12:00:00Z", ""]
     unreal = [f"{date}|12:00:00" for date in dates] + [f"1/1/2007|{time}" for time in times]
     fields = F.split("value", re.escape("|"))
-    found = evaluate(spark, parsing.parse_date_time(fields[0], fields[1]), "string", [*real, *unreal])
+    parsed = parsing.parse_date_time(fields[0], fields[1])
+    found = evaluate(spark, parsed, "string", [*real, *unreal])
     assert found == [*real.values(), *[None] * len(unreal)]
 
 

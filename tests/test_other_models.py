@@ -55,7 +55,8 @@ def test_robust_fit_reaches_the_least_loss(spark, tables, case):
     loss = huber_loss(power - inputs @ weights)
     assert list(terms.loss) == pytest.approx([loss] * 6)
     assert set(terms.readings) == {len(rows)}
-    assert loss <= huber_loss(power - inputs @ huber_coefficients(inputs, power)) * (1 + 1e-6) + 1e-18
+    least_loss = huber_loss(power - inputs @ huber_coefficients(inputs, power))
+    assert loss <= least_loss * (1 + 1e-6) + 1e-18
     assert not weights[~inputs.any(axis=0)].any()
 
 
@@ -192,7 +193,8 @@ def test_clusters_are_settled_and_near_the_best(spark, request, out_dir, folder)
     distances = ((shapes.to_numpy()[:, None] - means) ** 2).sum(axis=2)
     np.testing.assert_allclose(found.distance, distances.min(axis=1), atol=1e-12)
     stored = spark.read.parquet(Outputs(out_dir).path("cluster_shapes"))
-    np.testing.assert_allclose([shape for _, shape in values(stored, "cluster", "mean_shape")], means)
+    stored_means = [shape for _, shape in values(stored, "cluster", "mean_shape")]
+    np.testing.assert_allclose(stored_means, means)
     if folder == "small_dir":
         assert found.distance.sum() <= 1.5 * least_cluster_cost(shapes.to_numpy(), 4)
 
