@@ -4,8 +4,9 @@ POWER = "global_active_power"
 MEASURES = (POWER, "global_reactive_power", "voltage", "global_intensity")
 SUB_METERS = ("sub_metering_1", "sub_metering_2", "sub_metering_3")
 
-# The inputs of the power models.
+# The inputs of the power models, and all columns that a batch run can be told to use instead.
 FEATURES = ("hour", "day_of_week", "month", "year", "is_peak_hour")
+POSSIBLE_FEATURES = (*FEATURES, "day_of_month", *(name for name in MEASURES if name != POWER))
 
 # The header of a logger file, and the column each of its fields is stored under.
 FILE_HEADER = {

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 
 class InputError(ValueError):
-    """The input cannot be processed, for instance because it is empty or lacks columns."""
+    """The input or the settings cannot be used, for instance because columns are missing."""
 
 
 class NothingToTrainOn(InputError):

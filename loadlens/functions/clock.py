@@ -7,7 +7,7 @@ the library uses these functions instead.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,9 +37,18 @@ def time_of_day(time: ColumnOrName) -> Column:
     return as_column(time) - day_of(time).cast("timestamp_ntz")
 
 
+def time_window(time: ColumnOrName, length: timedelta, step: timedelta | None = None) -> Column:
+    """The ``start`` and ``end`` of the window that holds a time. Rows without a time are dropped.
+
+    With a ``step``, windows overlap, and a row is repeated for each that holds it.
+    """
+    durations = (f"{span.total_seconds():.0f} seconds" for span in (length, step or length))
+    return F.window(time, *durations)
+
+
 def hour_start(time: ColumnOrName) -> Column:
-    """The time cut down to the hour. Like any time window, it drops rows whose time is null."""
-    return F.window(time, "1 hour")["start"]
+    """The time cut down to the hour. Rows without a time are dropped."""
+    return time_window(time, timedelta(hours=1))["start"]
 
 
 def month_start(time: ColumnOrName) -> Column:
@@ -52,6 +61,11 @@ def month_number(time: ColumnOrName) -> Column:
     return F.year(time) * 100 + F.month(time)
 
 
+def day_number(time: ColumnOrName) -> Column:
+    """The day as an integer such as 20230415, for use as a partition value."""
+    return month_number(time).cast("bigint") * 100 + F.dayofmonth(time)
+
+
 def hour_number(time: ColumnOrName) -> Column:
     """Whole hours from 1970 to a time on the hour, so that consecutive hours differ by one."""
     return whole_quotient(as_column(time) - wall_clock(_EPOCH), F.expr("INTERVAL 1 HOUR"))

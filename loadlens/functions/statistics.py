@@ -25,14 +25,31 @@ def error_metrics(actual: ColumnOrName, predicted: ColumnOrName, *names: str) ->
     return [metrics[name].alias(name) for name in names]
 
 
-def power_summary(power: ColumnOrName) -> list[Column]:
-    """Aggregates of a subgroup from which those of any union of subgroups follow exactly."""
+def power_totals(power: ColumnOrName) -> list[Column]:
+    """Aggregates for the count, sum and greatest power of a group of readings."""
     return [
         F.count(power).alias("readings"),
         F.sum(power).alias("total_power"),
+        F.max(power).alias("max_power"),
+    ]
+
+
+def summed_power_totals() -> list[Column]:
+    """Aggregates that add up rows of `power_totals`, and give the mean over all their readings."""
+    return [
+        F.sum("readings").alias("readings"),
+        F.sum("total_power").alias("total_power"),
+        (F.sum("total_power") / F.sum("readings")).alias("avg_power"),
+        F.max("max_power").alias("max_power"),
+    ]
+
+
+def power_summary(power: ColumnOrName) -> list[Column]:
+    """`power_totals` with variance and least power; those of a union of groups follow exactly."""
+    return [
+        *power_totals(power),
         F.var_pop(power).alias("power_variance"),
         F.min(power).alias("min_power"),
-        F.max(power).alias("max_power"),
     ]
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.columns import FEATURES, POWER
-from loadlens.errors import NothingToTrainOn
+from loadlens.errors import InputError, NothingToTrainOn
 from loadlens.models.linear import LinearModel, Term
 from loadlens.operators.moments import cell_moments, mean_of, pooled_moments, variance_of
 from loadlens.sources.folders import checkpointed
@@ -37,7 +37,7 @@ class ElasticNet:
 
     def __post_init__(self) -> None:
         if self.penalty < 0 or not 0 <= self.l1_share <= 1 or self.max_iterations < 1:
-            raise ValueError(f"Settings out of range: {self}")
+            raise InputError(f"Settings out of range: {self}")
 
 
 def training_cells(readings: DataFrame, *keys: str) -> DataFrame:

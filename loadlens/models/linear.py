@@ -7,7 +7,7 @@ vectors and no Python, and works on streams.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 from itertools import count
@@ -15,7 +15,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from loadlens.columns import FEATURES
+from loadlens.columns import FEATURES, POSSIBLE_FEATURES
 from loadlens.sources.sinks import is_written, write_parquet
 from loadlens.sources.tables import SCHEMAS, small_table
 
@@ -36,9 +36,9 @@ class Term:
     weight: float = 0.0
 
     def is_sound(self) -> bool:
-        """Whether the feature is known and all numbers are finite."""
+        """Whether all its numbers are there and finite."""
         numbers = (self.mean, self.std, self.weight)
-        return self.feature in FEATURES and all(n is not None and math.isfinite(n) for n in numbers)
+        return all(number is not None and math.isfinite(number) for number in numbers)
 
     def scaled(self) -> Column:
         """The standardised feature; 0 if it was constant."""
@@ -56,10 +56,10 @@ class LinearModel:
     saved_at: datetime | None = None
 
     @classmethod
-    def from_row(cls, row: Row) -> LinearModel:
-        """Read a stored model, leaving out terms that are not sound."""
+    def from_row(cls, row: Row, features: Collection[str] = FEATURES) -> LinearModel:
+        """Read a stored model, leaving out terms that are not sound or name other features."""
         terms = (Term(**term.asDict()) for term in row.terms if term is not None)
-        sound = tuple(term for term in terms if term.is_sound())
+        sound = tuple(term for term in terms if term.feature in features and term.is_sound())
         return cls(row.intercept, sound, row.asDict().get("readings"), row.model_id, row.saved_at)
 
     def with_weights(self, intercept: float, weights: Sequence[float]) -> LinearModel:
@@ -117,7 +117,8 @@ def save_model(spark: SparkSession, model: LinearModel, path: str) -> None:
 
 
 def load_model(spark: SparkSession, path: str) -> LinearModel | None:
-    """The model stored at ``path``, if any."""
+    """The model that `save_model` stored at ``path``, if any."""
     if not is_written(spark, path):
         return None
-    return newest_model(spark.read.schema(MODEL_SCHEMA).parquet(path))
+    (row,) = spark.read.schema(MODEL_SCHEMA).parquet(path).take(1)
+    return LinearModel.from_row(row, POSSIBLE_FEATURES)

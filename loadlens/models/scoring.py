@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from loadlens.functions.clock import hour_start, wall_clock
 from loadlens.functions.statistics import error_metrics
 from loadlens.models.linear import LinearModel
 from loadlens.operators.features import with_calendar
+from loadlens.operators.filters import where_computed
 
 METRICS = ("rmse", "r2", "mae")
 METRICS_SCHEMA = ", ".join(f"{name} double" for name in METRICS)
@@ -72,14 +74,16 @@ def density(predictions: DataFrame, cells_per_kw: int = CELLS_PER_KW) -> DataFra
 
     Values so large that a cell has no 64-bit number, or that are not finite, cannot be placed.
     """
-    axes = {
-        "actual_cell": F.col(POWER) * cells_per_kw,
-        "predicted_cell": F.col("prediction") * cells_per_kw,
-    }
-    for place in axes.values():
-        predictions = predictions.where((place >= -_CELL_LIMIT) & (place < _CELL_LIMIT))
-    cells = [F.floor(place).alias(name) for name, place in axes.items()]
-    return predictions.groupBy(*cells).agg(F.count("*").alias("readings"))
+    places = predictions.select(
+        (F.col(POWER) * cells_per_kw).alias("actual_cell"),
+        (F.col("prediction") * cells_per_kw).alias("predicted_cell"),
+    )
+    fits = [(F.col(axis) >= -_CELL_LIMIT) & (F.col(axis) < _CELL_LIMIT) for axis in places.columns]
+    return (
+        where_computed(places, reduce(and_, fits))
+        .groupBy(*(F.floor(axis).alias(axis) for axis in places.columns))
+        .agg(F.count("*").alias("readings"))
+    )
 
 
 def residuals_by(predictions: DataFrame, *keys: str) -> DataFrame:

@@ -25,6 +25,11 @@ from loadlens.operators.joins import lookup
 from loadlens.sources.folders import checkpointed
 
 LINE_KEY = ("meter_id", "reading_date", "reading_time")
+
+# The same key behind the time that its texts name. Spark sorts by the first column before it looks
+# at the others, which is far quicker if that column tells most rows apart.
+TIMED_LINE_KEY = ("date_time", *LINE_KEY)
+
 AUDIT_COUNTS = ("raw_rows", "missing_power", "duplicates", "bad_power", "bad_time", "clean_rows")
 
 
@@ -67,8 +72,8 @@ def _first_lines(raw: DataFrame, numbers: Sequence[str]) -> DataFrame:
     """Per key, the line that passes stages 1 and 2, and how many lines entered each of them."""
     ranked = raw.withColumn("line_id", F.when(~is_missing(POWER), F.col("line_id")))
     counts = (F.count("*").alias("_lines"), F.count("line_id").alias("_with_power"))
-    firsts = first_per_key(with_numbers(ranked, numbers), LINE_KEY, "line_id", *counts)
-    return with_date_time(firsts)
+    parsed = with_date_time(with_numbers(ranked, numbers))
+    return first_per_key(parsed, TIMED_LINE_KEY, "line_id", *counts)
 
 
 def _late_stage_counts() -> list[Column]:

@@ -1,4 +1,4 @@
-"""Cutting a growing table into batches by time of arrival, one per calendar year."""
+"""Cutting a growing table into batches by time of arrival."""
 
 from __future__ import annotations
 
@@ -55,6 +55,14 @@ def pending_deliveries(rows: DataFrame, finished: Iterable[str]) -> list[Deliver
     return sorted(delivery for delivery in deliveries if delivery.since <= delivery.until)
 
 
+def backlog(rows: DataFrame, finished: Iterable[str]) -> Delivery | None:
+    """All that arrived after the ``finished`` deliveries as a single one, if there is any."""
+    resume_at = (datetime.fromisoformat(name) + datetime.resolution for name in finished)
+    since = max(resume_at, default=datetime.min)
+    (until,) = rows.agg(F.max("received_at")).first()
+    return Delivery(since, until) if until is not None and since <= until else None
+
+
 def labelled(rows: DataFrame, deliveries: Sequence[Delivery]) -> DataFrame:
     """The rows of one or more deliveries, with their label as `DELIVERY`, for one shared pass."""
     in_any = reduce(or_, (delivery.holds() for delivery in deliveries))

@@ -22,6 +22,13 @@ def outcomes(readings: DataFrame) -> DataFrame:
     return readings.select("reading_id", "meter_id", F.col("read_at").alias("target_at"), POWER)
 
 
+def paired_errors(forecasts: DataFrame, measured: DataFrame) -> DataFrame:
+    """Power minus forecast, for each forecast and each of the `outcomes` that it foretold."""
+    error_kw = (F.col(POWER) - F.col("forecast_kw")).alias("error_kw")
+    pairs = forecasts.join(measured, list(TARGET_KEY))
+    return pairs.select("forecast_id", "reading_id", "forecaster", *TARGET_KEY, error_kw)
+
+
 def accuracy(forecasts: DataFrame, readings: DataFrame) -> DataFrame:
     """Each forecaster's errors, judged on their last word for each reading.
 
@@ -31,7 +38,7 @@ def accuracy(forecasts: DataFrame, readings: DataFrame) -> DataFrame:
     last_word = F.max_by("forecast_kw", F.struct("issued_at", "forecast_id")).alias("forecast_kw")
     return (
         timely(forecasts)
-        .groupBy("forecaster", *TARGET_KEY)
+        .groupBy("target_at", "meter_id", "forecaster")
         .agg(last_word)
         .join(outcomes(readings), list(TARGET_KEY), "left")
         .groupBy("forecaster")

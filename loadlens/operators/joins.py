@@ -16,26 +16,22 @@ _BYTES_PER_FIELD = 8
 _UNIT_PREFIXES = ("", "k", "m", "g", "t", "p")
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, key: str, traffic: DataFrame | None = None
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Left-join rows to a table that has one row per key.
 
     A table measured to fit the session's broadcast threshold is broadcast. A larger one is
     shuffled: the rows of each hot key are spread over `SALTS` tasks, and only the table rows of
-    those keys are copied to meet them.
-
-    Args:
-        traffic: Where to look for hot keys, if not in ``rows``. A stream needs this.
+    those keys are copied to meet them. Unique keys split evenly among the tasks, so each task
+    hashes its share of the table, and the rows need no sorting.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, "left")
-    is_hot = F.xxhash64(key).isin(_hot_key_hashes(rows if traffic is None else traffic, key))
+    is_hot = F.xxhash64(key).isin(_hot_key_hashes(rows, key))
     salts = F.when(is_hot, SALTS).otherwise(1).cast("bigint")
     # Salting by input partition also spreads identical rows, and is the same when a task reruns.
     spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, [key, "_salt"], "left").drop("_salt")
+    return spread.join(copied.hint("shuffle_hash"), [key, "_salt"], "left").drop("_salt")
 
 
 def fits_broadcast(table: DataFrame) -> bool:

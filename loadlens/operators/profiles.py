@@ -6,7 +6,7 @@ bounds the size of every result, so each task passes a handful of partial sums t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadlens.columns import POWER
@@ -16,10 +16,10 @@ from loadlens.functions.numbers import finite_or_null
 MONTHS_PER_YEAR = len(calendar.MONTH_NAMES)
 
 
-def profile(readings: DataFrame, *keys: str) -> DataFrame:
-    """The number of readings and their mean power for each value of the keys."""
+def profile(readings: DataFrame, *keys: str, power: str = POWER) -> DataFrame:
+    """The number of readings and their mean ``power`` for each value of the keys."""
     return readings.groupBy(*keys).agg(
-        F.count(POWER).alias("readings"), F.avg(POWER).alias("avg_power")
+        F.count(power).alias("readings"), F.avg(power).alias("avg_power")
     )
 
 
@@ -59,12 +59,13 @@ def by_peak_period(rows: DataFrame) -> DataFrame:
 
 def by_season(readings: DataFrame) -> DataFrame:
     """Each season's mean power, and its percentage of the sum of the (at most four) means."""
+    return _with_season_shares(profile(readings, "season"))
+
+
+def _with_season_shares(seasons: DataFrame) -> DataFrame:
     all_seasons = F.sum("avg_power").over(Window.partitionBy())
-    return (
-        profile(readings, "season")
-        .withColumn("share_percent", F.try_divide(100 * F.col("avg_power"), all_seasons))
-        .orderBy(calendar.season_position("season"))
-    )
+    share = F.try_divide(100 * F.col("avg_power"), all_seasons)
+    return seasons.withColumn("share_percent", share).orderBy(calendar.season_position("season"))
 
 
 def hour_by_weekday(readings: DataFrame) -> DataFrame:
@@ -122,6 +123,24 @@ def panels(cells: DataFrame) -> DataFrame:
     )
 
 
+def cards(all_panels: DataFrame) -> DataFrame:
+    """The `headline` of the readings behind some `panels`, without another pass over them."""
+    total = F.coalesce(F.sum("total_power"), F.lit(0.0))
+    as_they_are = ("avg_power", "min_power", "max_power", "stddev_power")
+    return all_panels.where(F.col("panel") == "total").agg(
+        F.coalesce(F.sum("readings"), F.lit(0)).alias("total_records"),
+        total.alias("total_power"),
+        (total / 1000).alias("total_power_thousands"),
+        *(F.first(name).alias(name) for name in as_they_are),
+    )
+
+
+def season_pie(all_panels: DataFrame) -> DataFrame:
+    """`by_season` for the readings behind some `panels`, without another pass over them."""
+    seasons = all_panels.where(F.col("panel") == "season").withColumnRenamed("label", "season")
+    return _with_season_shares(seasons.select("season", "readings", "avg_power"))
+
+
 def drill_down(readings: DataFrame) -> DataFrame:
     """Totals by year, season and peak period with every subtotal, marked ``All``.
 
@@ -130,16 +149,11 @@ def drill_down(readings: DataFrame) -> DataFrame:
     dimensions = ("year_label", "season", "period")
     return (
         readings.groupBy("year", "season", "is_peak_hour")
-        .agg(*statistics.power_summary(POWER))
+        .agg(*statistics.power_totals(POWER))
         .withColumn("year_label", F.col("year").cast("string"))
         .withColumn("period", calendar.period_name("is_peak_hour"))
         .cube(*dimensions)
-        .agg(
-            F.sum("readings").alias("readings"),
-            F.sum("total_power").alias("total_power"),
-            (F.sum("total_power") / F.sum("readings")).alias("avg_power"),
-            F.max("max_power").alias("max_power"),
-        )
+        .agg(*statistics.summed_power_totals())
         .fillna(calendar.ALL, subset=list(dimensions))
     )
 
@@ -148,7 +162,7 @@ def monthly_trend(readings: DataFrame) -> DataFrame:
     """Each month's mean power beside those of exactly one and twelve calendar months earlier."""
     months = (
         readings.groupBy("year", "month", "meter_id")
-        .agg(*statistics.power_summary(POWER))
+        .agg(*statistics.power_totals(POWER))
         .groupBy("year", "month")
         .agg(
             F.sum("readings").alias("readings"),
@@ -159,7 +173,7 @@ def monthly_trend(readings: DataFrame) -> DataFrame:
     # Twelve rows a year pass through this unpartitioned window.
     in_order = Window.orderBy(F.col("year") * MONTHS_PER_YEAR + F.col("month"))
 
-    def months_ago(count: int):
+    def months_ago(count: int) -> Column:
         return F.first("avg_power").over(in_order.rangeBetween(-count, -count))
 
     return months.withColumns(

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadlens.errors import InputError
 from loadlens.functions.numbers import uniform_draw
 from loadlens.operators.readings import READING_KEY, once_per_id, usable
 from loadlens.sources.folders import checkpointed
@@ -31,7 +32,7 @@ class Holdout:
 
     def __post_init__(self) -> None:
         if not 0 <= self.test_share < 1:
-            raise ValueError(f"test_share must be at least 0 and below 1, not {self.test_share}")
+            raise InputError(f"test_share must be at least 0 and below 1, not {self.test_share}")
 
     def is_test(self, keys: Sequence[str] = READING_KEY) -> Column:
         """Whether a row is held out. Rows with equal keys share a side, so copies cannot leak."""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from loadlens.columns import POWER
 from loadlens.functions.clock import day_of, time_of_day
+from loadlens.functions.statistics import power_totals, summed_power_totals
 
 _METER_DAY = ["meter_id", "reading_day"]
 
@@ -90,24 +91,13 @@ def with_neighbours(
 
 def span_of_readings() -> list[Column]:
     """Aggregates that describe a stretch of readings as a span."""
-    return [
-        F.min("read_at").alias("start_at"),
-        F.max("read_at").alias("end_at"),
-        F.count("*").alias("readings"),
-        F.sum(POWER).alias("total_power"),
-        F.max(POWER).alias("max_power"),
-    ]
+    ends = [F.min("read_at").alias("start_at"), F.max("read_at").alias("end_at")]
+    return ends + power_totals(POWER)
 
 
 def _span_of_spans() -> list[Column]:
-    return [
-        F.min("start_at").alias("start_at"),
-        F.max("end_at").alias("end_at"),
-        F.sum("readings").alias("readings"),
-        F.sum("total_power").alias("total_power"),
-        (F.sum("total_power") / F.sum("readings")).alias("avg_power"),
-        F.max("max_power").alias("max_power"),
-    ]
+    ends = [F.min("start_at").alias("start_at"), F.max("end_at").alias("end_at")]
+    return ends + summed_power_totals()
 
 
 def _numbered(rows: DataFrame, continues: Column, order: WindowSpec) -> DataFrame:

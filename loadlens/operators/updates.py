@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from loadlens.columns import POWER
 from loadlens.functions.numbers import is_finite
+from loadlens.functions.statistics import summed_power_totals
 from loadlens.operators.cleaning import valid_lines
 from loadlens.operators.features import with_calendar
-from loadlens.operators.readings import READING_KEY, once_per_id, once_per_time
+from loadlens.operators.readings import READING_KEY, once_per_id, usable
 
 
 def delivered_readings(raw: DataFrame, *carried: str) -> DataFrame:
@@ -26,7 +27,7 @@ def latest_deliveries(delivered: DataFrame) -> DataFrame:
     """Per meter and time, the line that arrived last; of equals, the one with the highest id."""
     latest = F.max(F.struct("received_at", "line_id", POWER)).alias("latest")
     return (
-        delivered.groupBy("meter_id", "date_time")
+        delivered.groupBy("date_time", "meter_id")
         .agg(latest)
         .select("meter_id", "date_time", "latest.*")
     )
@@ -53,10 +54,10 @@ def unusable_corrections(corrections: DataFrame) -> DataFrame:
 
 def metered_versions(feed: DataFrame) -> DataFrame:
     """The meters' own readings as versions that any correction overrides."""
-    return once_per_time(feed).select(
+    return usable(feed).select(
         *READING_KEY,
         POWER,
-        F.lit(True).alias("metered"),
+        "reading_id",
         F.lit(None).cast("timestamp_ntz").alias("issued_at"),
         F.lit(None).cast("bigint").alias("correction_id"),
     )
@@ -64,22 +65,28 @@ def metered_versions(feed: DataFrame) -> DataFrame:
 
 def corrected_versions(corrections: DataFrame) -> DataFrame:
     """The usable corrections as versions of a reading. A deletion is a version without power."""
-    power = F.when(_change_kind() == "replace", F.col(POWER)).alias(POWER)
     return corrections.where(_correction_fault().isNull()).select(
-        *READING_KEY, power, F.lit(False).alias("metered"), "issued_at", "correction_id"
+        *READING_KEY,
+        F.when(_change_kind() == "replace", F.col(POWER)).alias(POWER),
+        F.lit(None).cast("bigint").alias("reading_id"),
+        "issued_at",
+        "correction_id",
     )
 
 
 def latest_versions(versions: DataFrame) -> DataFrame:
-    """Per meter and time, the version issued last.
+    """Per meter and time, the correction issued last, or else the reading with the lowest id.
 
-    Deletions stay as rows, so that an older replacement delivered later cannot undo them.
+    That id stays with a corrected reading, to show that the meter sent one. Deletions stay as rows,
+    so that an older replacement delivered later cannot undo them.
     """
-    latest = F.max(F.struct("issued_at", "correction_id", POWER)).alias("latest")
+    lowest_id_last = F.bitwise_not("reading_id").alias("rank")
+    latest = F.max(F.struct("issued_at", "correction_id", lowest_id_last, POWER)).alias("latest")
     return (
-        versions.groupBy(*READING_KEY)
-        .agg(F.bool_or("metered").alias("metered"), latest)
-        .select(*READING_KEY, "metered", "latest.*")
+        versions.groupBy("read_at", "meter_id")
+        .agg(F.min("reading_id").alias("reading_id"), latest)
+        .select(*READING_KEY, "reading_id", "latest.*")
+        .drop("rank")
     )
 
 
@@ -87,7 +94,7 @@ def current_readings(versions: DataFrame) -> DataFrame:
     """The `latest_versions` that are not deleted, with their ``origin``."""
     origin = (
         F.when(F.isnull("correction_id"), "meter")
-        .when(F.col("metered"), "replaced")
+        .when(F.isnotnull("reading_id"), "replaced")
         .otherwise("inserted")
     )
     return versions.where(F.isnotnull(POWER)).select(
@@ -111,9 +118,5 @@ def monthly_totals(feed: DataFrame, *keys: str) -> DataFrame:
 def summed_totals(totals: DataFrame, *keys: str) -> DataFrame:
     """Add up `monthly_totals` of separate sets of readings."""
     return totals.groupBy(*keys, "year", "month", "is_peak_hour").agg(
-        F.sum("readings").alias("readings"),
-        F.sum("total_power").alias("total_power"),
-        (F.sum("total_power") / F.sum("readings")).alias("avg_power"),
-        F.max("max_power").alias("max_power"),
-        F.max("last_batch").alias("last_batch"),
+        *summed_power_totals(), F.max("last_batch").alias("last_batch")
     )

@@ -62,6 +62,21 @@ def refused_files(files: DataFrame) -> DataFrame:
 
 def accepted_lines(files: DataFrame) -> DataFrame:
     """One row per data line of each accepted file: untrimmed text, null where a field is empty."""
+    return _numbered_lines(files).drop("received_at", "line_number")
+
+
+def as_raw_readings(files: DataFrame) -> DataFrame:
+    """`accepted_lines` ready for cleaning, under a ``line_id`` that sorts them by arrival.
+
+    It is a struct of the file's ``received_at``, its ``file_id``, and the ``line_number`` among the
+    file's data lines, counted from 1.
+    """
+    line_id = F.struct("received_at", "file_id", "line_number").alias("line_id")
+    return _numbered_lines(files).select(line_id, "meter_id", *FILE_HEADER.values())
+
+
+def _numbered_lines(files: DataFrame) -> DataFrame:
+    source = ("file_id", "meter_id", "received_at")
     data_lines = F.when(F.col("status") == ACCEPTED, F.slice("_lines", 2, F.size("_lines")))
     positions = [
         (F.array_position("_header", field) - 1).cast("int").alias(name)
@@ -70,13 +85,14 @@ def accepted_lines(files: DataFrame) -> DataFrame:
     values = [
         F.nullif(F.get("fields", name), F.lit("")).alias(name) for name in FILE_HEADER.values()
     ]
+    # Before a plain explode Spark would add a filter on the lines, and split each file again for it.
     return (
         _opened(files)
-        .select("file_id", "meter_id", data_lines.alias("lines"), *positions)
-        .withColumn("line", F.explode_outer("lines"))
+        .select(*source, data_lines.alias("lines"), *positions)
+        .select("*", F.posexplode_outer("lines").alias("index", "line"))
         .where(F.isnotnull("line"))
         .withColumn("fields", F.split("line", FIELD_SEPARATOR))
-        .select("file_id", "meter_id", *values)
+        .select(*source, (F.col("index") + 1).alias("line_number"), *values)
     )
 
 
@@ -93,3 +109,12 @@ def intake_ledger(files: DataFrame) -> DataFrame:
             F.max("received_at").alias("last_received_at"),
         )
     )
+
+
+def summed_ledger(entries: DataFrame) -> DataFrame:
+    """Add up the `intake_ledger` entries of separate sets of files."""
+    counts = ("accepted_files", "refused_files", "stored_lines")
+    return entries.groupBy("meter_id").agg(
+        *(F.sum(name).alias(name) for name in counts),
+        F.max("last_received_at").alias("last_received_at"),
+    )

@@ -7,17 +7,19 @@ starts from the stored table.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from loadlens.columns import POWER
+from loadlens.columns import FEATURES, POSSIBLE_FEATURES, POWER
 from loadlens.concurrency import run_together
-from loadlens.models import elastic_net, scoring
+from loadlens.errors import InputError
+from loadlens.models import elastic_net, scoring, spark_ml
 from loadlens.models.elastic_net import ElasticNet
 from loadlens.models.linear import load_model, save_model
 from loadlens.operators import cleaning, profiles
+from loadlens.operators.readings import complete
 from loadlens.operators.sampling import Holdout
 from loadlens.operators.validation import validate_raw
 from loadlens.sources.outputs import Outputs
@@ -36,13 +38,24 @@ _SUMMARY_SCHEMA = f"""
 
 @dataclass(frozen=True)
 class BatchConfig:
-    """Everything that a batch run depends on: a file or folder of text, and where results go."""
+    """Everything that a batch run depends on.
+
+    Attributes:
+        input_path: A file or folder of logger text.
+        out_dir: Where the results go.
+        features: What power is predicted from. Readings that lack one are left out of the model.
+    """
 
     input_path: str
     out_dir: str
     text_format: TextFormat = TextFormat()
     holdout: Holdout = Holdout()
     model: ElasticNet = ElasticNet()
+    features: tuple[str, ...] = FEATURES
+
+    def __post_init__(self) -> None:
+        if not self.features or not set(self.features) <= set(POSSIBLE_FEATURES):
+            raise InputError(f"Choose the features from {', '.join(POSSIBLE_FEATURES)}")
 
 
 def store_processed(raw: DataFrame, outputs: Outputs) -> tuple[DataFrame, dict[str, int]]:
@@ -78,7 +91,14 @@ def export_evaluation(test: DataFrame, outputs: Outputs) -> dict[str, float | No
 
 
 def run_batch(spark: SparkSession, config: BatchConfig) -> DataFrame:
-    """Run every stage, replacing all earlier outputs, and return one row that sums up the run."""
+    """Run every stage, replacing all earlier outputs, and return one row that sums up the run.
+
+    The row has the numbers of raw, clean, training and test rows, and the test rows' RMSE, R² and
+    MAE.
+
+    Raises:
+        InputError: The text is empty, lacks required columns or leaves nothing to train on.
+    """
     outputs = Outputs(config.out_dir)
     readings, audit = build_processed(spark, config)
     reports = {
@@ -97,11 +117,12 @@ def run_batch(spark: SparkSession, config: BatchConfig) -> DataFrame:
 
 def _train_and_test(readings: DataFrame, config: BatchConfig) -> dict[str, float | None]:
     spark, outputs = readings.sparkSession, Outputs(config.out_dir)
+    frame = complete(readings, config.features)
     is_test = config.holdout.is_test(("meter_id", "date_time"))
-    fitted = elastic_net.fit(elastic_net.training_cells(readings.where(~is_test)), config.model)
+    fitted = _fit(frame.where(~is_test), config)
     save_model(spark, fitted, outputs.model)
 
-    test = scoring.scored(readings.where(is_test), load_model(spark, outputs.model))
+    test = scoring.scored(frame.where(is_test), load_model(spark, outputs.model))
     evaluation, _ = run_together(
         spark,
         lambda: export_evaluation(test, outputs),
@@ -110,3 +131,11 @@ def _train_and_test(readings: DataFrame, config: BatchConfig) -> dict[str, float
     line = small_table(spark, [evaluation], _LINE_SCHEMA)
     write_json(line, outputs.path("charts", "identity_line"))
     return evaluation | {"train_rows": fitted.readings}
+
+
+def _fit(train: DataFrame, config: BatchConfig) -> LinearModel:
+    """Readings condense into cells under the usual features; under others every row is fitted."""
+    if config.features == FEATURES:
+        return elastic_net.fit(elastic_net.training_cells(train), config.model)
+    fitted = spark_ml.fit(train, config.features, POWER, config.model)
+    return replace(spark_ml.to_linear_model(fitted), readings=train.count())

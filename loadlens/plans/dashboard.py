@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadlens.concurrency import run_together
 from loadlens.models import scoring
 from loadlens.models.linear import load_model
 from loadlens.operators import profiles
@@ -12,31 +13,55 @@ from loadlens.operators.distribution import histogram
 from loadlens.operators.sampling import SCATTER_POINTS
 from loadlens.plans.batch import store_processed
 from loadlens.sources.outputs import Outputs
-from loadlens.sources.sinks import is_written, read_json, write_reports
+from loadlens.sources.sinks import is_written, read_json, write_json, write_reports
 from loadlens.sources.tables import read_as_stored
 
 
+def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean and store the raw readings, rebuild all dashboard data, and return its panels.
+
+    Every panel is answered from the one stored table, so they all describe the same readings. The
+    result has a row per panel (hour, weekday, month, period, season, total) and label, with the
+    count, total, mean, extremes and deviation of power. `publish` lists what is written.
+    """
+    outputs = Outputs.of(spark, "dashboard_refresh", out_dir)
+    readings, _ = store_processed(read_as_stored(spark, data_dir, "raw_readings"), outputs)
+    return publish(readings, outputs)
+
+
 def publish(readings: DataFrame, outputs: Outputs) -> DataFrame:
     """Write all dashboard data from the processed readings, and return the calendar panels.
 
-    The model and the metrics of a batch run are used if they lie in the same output folder.
+    The folder ``dashboard`` receives ``panels``, ``cards``, ``seasons``, ``distribution`` and
+    ``predictions``. The model of a batch run is used, and its ``metrics`` are passed on, if they
+    lie in the same output folder.
     """
+    spark = readings.sparkSession
+    panels, _ = run_together(
+        spark,
+        lambda: _publish_panels(readings, outputs),
+        lambda: write_reports(spark, _other_reports(readings, outputs), outputs.path("dashboard")),
+    )
+    return panels
+
+
+def _publish_panels(readings: DataFrame, outputs: Outputs) -> DataFrame:
+    cells = profiles.panel_cells(readings)
+    panels = write_json(profiles.panels(cells), outputs.path("dashboard", "panels"))
+    views = {"cards": profiles.cards(panels), "seasons": profiles.season_pie(panels)}
+    write_reports(readings.sparkSession, views, outputs.path("dashboard"))
+    return panels
+
+
+def _other_reports(readings: DataFrame, outputs: Outputs) -> dict[str, DataFrame]:
     spark = readings.sparkSession
     first = readings.orderBy("date_time", "line_id").limit(SCATTER_POINTS)
     scatter = scoring.scatter_points(first, load_model(spark, outputs.model))
     reports = {
-        "panels": profiles.panels(profiles.panel_cells(readings)),
         "distribution": histogram(readings),
         "predictions": scatter.select("actual", "predicted", "line_min", "line_max"),
     }
     if is_written(spark, outputs.metrics):
         metrics = read_json(spark, outputs.metrics, scoring.METRICS_SCHEMA)
         reports["metrics"] = metrics.withColumn("r2_percent", 100 * F.col("r2"))
-    return write_reports(spark, reports, outputs.path("dashboard"))["panels"]
-
-
-def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean and store the raw readings, rebuild all dashboard data, and return its panels."""
-    outputs = Outputs.of(spark, "dashboard_refresh", out_dir)
-    readings, _ = store_processed(read_as_stored(spark, data_dir, "raw_readings"), outputs)
-    return publish(readings, outputs)
+    return reports

@@ -6,9 +6,12 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadlens.columns import MEASURES
 from loadlens.concurrency import run_together
 from loadlens.operators import uploads
+from loadlens.operators.features import CALENDAR_COLUMNS
 from loadlens.operators.validation import table_shape
+from loadlens.plans.batch import store_processed
 from loadlens.sources.outputs import Outputs
 from loadlens.sources.sinks import write_json, write_parquet
 from loadlens.sources.tables import read_table
@@ -17,7 +20,12 @@ log = logging.getLogger(__name__)
 
 
 def validate_reading_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each uploaded file whether it is empty or lacks columns, and how large it is."""
+    """Tell for each uploaded file whether it is empty or lacks columns, and how large it is.
+
+    This is what a sender needs to hear in order to fix an upload. Each file gets a ``status``
+    (``ok``, ``empty`` or ``missing_columns``), its numbers of header columns and data lines, the
+    number of lines whose fields don't match the header's, and the required columns that it lacks.
+    """
     files = read_table(spark, data_dir, "reading_files")
     return uploads.checked_files(files).select("file_id", *uploads.CHECK_COLUMNS)
 
@@ -25,7 +33,12 @@ def validate_reading_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_reading_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the lines of all sound uploads as one text table, and report the refused files."""
+    """Store the lines of all sound uploads as one text table, and report the refused files.
+
+    Loggers order their columns differently, so each file is read by its own header. Values stay as
+    written, and repeated lines stay repeated. Returns ``ingested_lines``; its size is in
+    ``ingestion_report``, and the refused files with their missing columns in ``refusal_report``.
+    """
     outputs = Outputs.of(spark, "ingest_reading_files", out_dir)
     files = read_table(spark, data_dir, "reading_files")
     refusals = uploads.refused_files(files).drop("content")
@@ -37,3 +50,20 @@ def ingest_reading_files(
     shape = write_json(table_shape(lines), outputs.path("ingestion_report")).first()
     log.info("Stored %d rows in %d columns; refused %d files", shape.rows, shape.columns, refused)
     return lines
+
+
+def process_reading_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Clean the lines of all sound uploads into the processed table.
+
+    This is the batch run's cleaning for households that upload files, and the dashboard can be
+    published from its folder. Of lines with the same meter, date and time, the one that arrived
+    first is kept, so a file uploaded twice adds nothing. Returns the typed readings with their
+    calendar features, each with the file and the number of the data line that it came from.
+    """
+    outputs = Outputs.of(spark, "process_reading_files", out_dir)
+    raw = uploads.as_raw_readings(read_table(spark, data_dir, "reading_files"))
+    stored, _ = store_processed(raw, outputs)
+    source = ("line_id.file_id", "line_id.line_number", "meter_id")
+    return stored.select(*source, *MEASURES, "date_time", *CALENDAR_COLUMNS)

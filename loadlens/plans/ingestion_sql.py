@@ -1,6 +1,7 @@
 """The results of `loadlens.plans.ingestion` in DuckDB's SQL."""
 
-from loadlens.columns import FILE_HEADER
+from loadlens.columns import FILE_HEADER, MEASURES, POWER
+from loadlens.plans.inputs_sql import REAL_DATE, REAL_TIME, calendar, number
 
 CHECKED_FILES = r"""
 WITH split AS (
@@ -35,3 +36,21 @@ INGEST_READING_FILES = f"""{CHECKED_FILES}
 SELECT file_id, meter_id, {_FIELDS}
 FROM (SELECT file_id, meter_id, header, unnest(body) AS line FROM checked WHERE status = 'ok')
 """
+
+PROCESS_READING_FILES = f"""{CHECKED_FILES},
+fields AS (
+    SELECT file_id, line_number, meter_id, received_at, {_FIELDS}
+    FROM (SELECT file_id, meter_id, received_at, header, unnest(body) AS line,
+                 generate_subscripts(body, 1)::INT AS line_number
+          FROM checked WHERE status = 'ok')),
+firsts AS (
+    SELECT *, {number(POWER)} AS power, ({REAL_DATE}) + ({REAL_TIME}) AS date_time
+    FROM fields WHERE trim({POWER}, ' ') NOT IN ('', '?')
+    QUALIFY row_number() OVER (PARTITION BY meter_id, reading_date, reading_time
+                               ORDER BY received_at, file_id, line_number) = 1)
+SELECT * EXCLUDE (day_name, month_name, period) FROM (
+    SELECT file_id, line_number, meter_id,
+           {", ".join(f"{number(name)} AS {name}" for name in MEASURES)},
+           date_time, {calendar("date_time")}
+    FROM firsts WHERE power IS NOT NULL AND date_time IS NOT NULL)
+"""

@@ -1,13 +1,19 @@
-"""Jobs that keep stored tables current. Each can be stopped, and rerun on the same folder."""
+"""Jobs that keep stored tables current. Each can be stopped, and rerun on the same folder.
+
+A rerun takes up the rows received after the last finished batch. That relies on ``received_at``
+being stamped on arrival, and on a redelivery keeping the stamp of its first receipt.
+"""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.concurrency import run_together
 from loadlens.operators import cleaning, updates
-from loadlens.operators.deliveries import DELIVERY, labelled, pending_deliveries
+from loadlens.operators.deliveries import DELIVERY, backlog, labelled, pending_deliveries
 from loadlens.operators.readings import resample_hourly
 from loadlens.plans.inputs import readings_by_time
 from loadlens.sources.folders import checkpointed, scratch_folder
@@ -16,12 +22,17 @@ from loadlens.sources.outputs import Outputs
 from loadlens.sources.sinks import write_parquet, write_partitions
 from loadlens.sources.tables import read_table
 
+# Marks the batches of the versions table that came from the feed rather than from corrections.
+_FROM_FEED = "feed-"
+
 
 def upsert_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge each year's raw deliveries into a readings table, where a resent reading wins.
 
-    Invalid lines replace nothing; they go to a quarantine table. All pending deliveries are parsed
-    together, and then merged and recorded one by one.
+    Loggers resend a line to put it right, so per meter and moment ``delivered_readings`` keeps the
+    valid line that arrived last, however its date was spelt. Invalid lines replace nothing; they go
+    to ``invalid_lines`` with the reason. All pending deliveries are parsed together, and then merged
+    and recorded one by one. Returns the table.
     """
     outputs = Outputs.of(spark, "upsert_deliveries", out_dir)
     raw = read_table(spark, data_dir, "raw_readings")
@@ -45,37 +56,60 @@ def upsert_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None =
     return table.read()
 
 
-def merge_corrections(table: MergedTable, batch: str, corrections: DataFrame) -> None:
-    """Apply a batch of corrections to a table of versions; applying any twice changes nothing."""
-    versions = updates.corrected_versions(corrections)
-    table.merge(batch, versions, reduce_with(updates.latest_versions))
-
-
 def apply_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the feed's readings, then merge hand-entered replacements and deletions into them.
 
-    Corrections that cannot be applied are quarantined with their fault.
+    Per meter and time, the correction issued last applies, even if its reading arrives after it.
+    ``reading_versions`` holds the outcome, and ``unusable_corrections`` those without a time, a
+    known kind or a value. Returns the readings that are not deleted, with their ``origin``
+    (``meter``, ``replaced`` or ``inserted``) and the correction that applied.
     """
     outputs = Outputs.of(spark, "apply_corrections", out_dir)
+    feed = read_table(spark, data_dir, "meter_feed")
     corrections = read_table(spark, data_dir, "reading_corrections")
     unusable = updates.unusable_corrections(corrections)
-    metered = updates.metered_versions(read_table(spark, data_dir, "meter_feed"))
-    table = MergedTable.by_month(spark, outputs.path("reading_versions"), metered.schema, "read_at")
+    table = versions_table(feed, outputs.path("reading_versions"))
     run_together(
         spark,
-        lambda: table.rebuild("feed", metered),
+        lambda: merge_feed(table, feed),
         lambda: write_parquet(unusable, outputs.path("unusable_corrections")),
     )
-    merge_corrections(table, "corrections", corrections)
+    merge_corrections(table, corrections)
     return updates.current_readings(table.read())
 
 
+def versions_table(feed: DataFrame, path: str) -> MergedTable:
+    """The table of the latest version of each of a feed's readings."""
+    schema = updates.metered_versions(feed).schema
+    return MergedTable.by_month(feed.sparkSession, path, schema, "read_at")
+
+
+def merge_feed(table: MergedTable, feed: DataFrame) -> None:
+    """Add to a `versions_table` the readings that were received since it last took any."""
+    finished = [name for name in table.finished_batches() if name.startswith(_FROM_FEED)]
+    if delivery := backlog(feed, [name.removeprefix(_FROM_FEED) for name in finished]):
+        versions = updates.metered_versions(feed.where(delivery.holds()))
+        table.merge(_FROM_FEED + delivery.name, versions, reduce_with(updates.latest_versions))
+
+
+def merge_corrections(table: MergedTable, corrections: DataFrame) -> None:
+    """Apply corrections to a `versions_table`. Those already in force rewrite nothing."""
+    latest = updates.latest_versions(updates.corrected_versions(corrections))
+    in_force = table.read().where(F.isnotnull("correction_id"))
+    changes = checkpointed(latest.join(in_force, "correction_id", "left_anti"))
+    if not changes.isEmpty():
+        batch = f"corrections-{uuid.uuid4().hex}"
+        table.merge(batch, changes, reduce_with(updates.latest_versions))
+
+
 def refresh_monthly_totals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Add each year's arrivals to the stored monthly totals, rewriting only the months they touch.
 
-    A redelivery keeps the time of its first receipt, so all copies of a reading share a batch.
+    A late reading is added to the month in which it was taken, so ``monthly_totals`` always equals
+    a computation over all history without repeating one. Returns that table: per month and peak
+    flag, the count, total, mean and greatest power, and the last year in which a reading arrived.
     """
     outputs = Outputs.of(spark, "refresh_monthly_totals", out_dir)
     feed = read_table(spark, data_dir, "meter_feed")
@@ -90,7 +124,12 @@ def refresh_monthly_totals(
 
 
 def hourly_resample(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store readings of mixed intervals as one row per meter and hour."""
+    """Store readings of mixed intervals as one row per meter and hour.
+
+    Meters report every 1 to 60 minutes; ``hourly_readings`` makes them comparable, at a fraction of
+    the size. An hour has its number of readings, their mean, extreme, first and last power, and
+    their mean voltage. Hours without readings are absent.
+    """
     outputs = Outputs.of(spark, "hourly_resample", out_dir)
     hours = resample_hourly(readings_by_time(spark, data_dir))
     by_year = hours.withColumn("year", F.year("hour_start"))

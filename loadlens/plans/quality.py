@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from loadlens.columns import FEATURES, MEASURES, POWER
-from loadlens.operators import cleaning, quality
+from loadlens.operators import cleaning, quality, repairs
 from loadlens.operators.features import with_calendar
 from loadlens.operators.validation import NULL_COUNT_SCHEMA, null_counts, preview
 from loadlens.plans.inputs import readings_by_time
@@ -60,6 +60,20 @@ def quarantine_raw_readings(
     return stored.select("line_id", *cleaning.LINE_KEY, POWER, "reason", "duplicate_of")
 
 
+def repair_raw_readings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Recover the readings that cleaning loses only because of how their line is written.
+
+    A decimal comma, a ``kW`` after the power, a date with the year first, an hour of one digit and
+    padding around date or time leave no doubt about what was meant. ``repaired_readings`` gets one
+    row per meter and moment that such a line supplies and no valid line does.
+    """
+    outputs = Outputs.of(spark, "repair_raw_readings", out_dir)
+    recovered = repairs.recovered_readings(read_table(spark, data_dir, "raw_readings"))
+    return write_parquet(recovered, outputs.path("repaired_readings"))
+
+
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the readings sent more than once, under any date spelling, and compare their values."""
     return quality.repeated_readings(read_table(spark, data_dir, "raw_readings"))

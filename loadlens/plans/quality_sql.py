@@ -43,6 +43,24 @@ SELECT line_id, meter_id, reading_date, reading_time, global_active_power, reaso
 FROM judged WHERE reason IS NOT NULL
 """
 
+REPAIR_RAW_READINGS = rf"""{SHARED},
+respelt AS (
+    SELECT line_id, meter_id, power IS NULL AS power_repaired, date_time IS NULL AS time_repaired,
+           regexp_replace(regexp_replace(trim(global_active_power, ' '), ' ?kW$', ''),
+                          '^([+-]?[0-9]+),([0-9]+)$', '\1.\2') AS power_text,
+           regexp_replace(trim(reading_date, ' '), '^([0-9]+)-([0-9]+)-([0-9]+)$', '\3/\2/\1')
+               AS reading_date,
+           regexp_replace(trim(reading_time, ' '), '^([0-9]:)', '0\1') AS reading_time
+    FROM lines WHERE power IS NULL OR date_time IS NULL),
+repaired AS (
+    SELECT meter_id, ({REAL_DATE}) + ({REAL_TIME}) AS date_time, line_id,
+           {number("power_text")} AS global_active_power, power_repaired, time_repaired
+    FROM respelt)
+SELECT * FROM repaired ANTI JOIN valid USING (meter_id, date_time)
+WHERE date_time IS NOT NULL AND global_active_power IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY meter_id, date_time ORDER BY line_id) = 1
+"""
+
 DUPLICATE_CONFLICTS = f"""{SHARED}
 SELECT meter_id, date_time, count(*) AS copies, count(DISTINCT reading_date) AS date_spellings,
        min(line_id) AS first_line_id, min(power) AS min_power, max(power) AS max_power,

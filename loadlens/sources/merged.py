@@ -3,110 +3,73 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from loadlens.functions import ColumnOrName
-from loadlens.functions.clock import month_number
 from loadlens.sources import folders
-from loadlens.sources.sinks import is_written, write_parquet, write_partitions
-from loadlens.sources.tables import small_table
+from loadlens.sources.partitioned import PartitionedTable
+from loadlens.sources.sinks import is_written, write_partitions
 
 # Takes the stored rows of the touched partitions and a batch; returns those partitions' new rows.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
-METER_BUCKETS = 16
-
 # Spark skips names that start with an underscore, so these folders don't show in the table.
 _FINISHED = "_finished"
 _STAGED = "_staged"
+_REACHED = "_reached"
 
 
-@dataclass(frozen=True, eq=False)
-class MergedTable:
-    """Plain Parquet at ``path``, updated by one writer through dynamic partition overwrite.
+class MergedTable(PartitionedTable):
+    """A table that one writer updates through dynamic partition overwrite.
 
     Only the partitions that a batch touches are listed, read and rewritten. Overwriting them is
     not atomic, so their new rows are staged first: after a stop, the next merge publishes the
     staged rows again instead of merging into half-replaced partitions.
-
-    Attributes:
-        schema: The table's columns, without the partition column.
-        partition_name: The name of the partition column.
-        partition_value: How a row's partition, an integer, follows from its columns.
     """
 
-    spark: SparkSession
-    path: str
-    schema: StructType
-    partition_name: str
-    partition_value: Column
-
-    @classmethod
-    def by_month(
-        cls, spark: SparkSession, path: str, schema: StructType, time: ColumnOrName
-    ) -> MergedTable:
-        """A table of dated rows, of which a batch mostly touches the latest months."""
-        return cls(spark, path, schema, "year_month", month_number(time))
-
-    @classmethod
-    def by_meter(
-        cls, spark: SparkSession, path: str, schema: StructType, buckets: int = METER_BUCKETS
-    ) -> MergedTable:
-        """A table that keeps all rows of a meter in one partition."""
-        bucket = F.pmod(F.xxhash64("meter_id"), buckets).cast("int")
-        return cls(spark, path, schema, "meter_bucket", bucket)
-
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The stored rows, of all partitions or of those given."""
-        prefix = f"{self.partition_name}="
-        stored = [
-            self._inside(name)
-            for name in folders.list_names(self.spark, self.path)
-            if name.startswith(prefix)
-            and (partitions is None or int(name.removeprefix(prefix)) in partitions)
-        ]
-        if not stored:
-            return small_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*stored)
-
     def finished_batches(self) -> list[str]:
         """The names of the batches that have been merged, once a stopped merge is completed."""
         self._resume()
         return folders.list_names(self.spark, self._inside(_FINISHED))
 
-    def rebuild(self, batch: str, rows: DataFrame) -> None:
-        """Start the table afresh with these rows as its only batch."""
-        self._write(rows, keep_others=False)
-        self._finish(batch)
-
-    def merge(self, batch: str, changes: DataFrame, combine: Combine) -> None:
+    def merge(
+        self, batch: str, changes: DataFrame, combine: Combine, reach: Column | None = None
+    ) -> None:
         """Merge a batch, unless it is already finished.
 
-        ``changes`` is read twice, first for its partitions. ``combine`` must keep rows within
-        those partitions and leave none of them empty.
+        Args:
+            changes: The batch. It is read twice, first to find the partitions that it touches.
+            combine: Must keep rows in their partitions, unless ``reach`` is given.
+            reach: For changes that can absorb rows of other partitions: the earliest partition
+                that a change may affect. All partitions from there on are then combined.
         """
         self._resume()
         if self._is_finished(batch):
             return
         if not folders.has_entries(self.spark, self._inside(_FINISHED)):
             # A stop cannot lose anything yet, so the first batch needs no staging.
-            self.rebuild(batch, combine(self.read([]), changes))
+            self._write(combine(self.read([]), changes), keep_others=False)
+            self._finish(batch)
             return
-        touched = {value for (value,) in changes.select(self.partition_value).distinct().collect()}
         with folders.scratch_folder(self.spark, self._inside(_STAGED)) as staging:
-            write_parquet(combine(self.read(touched), changes), posixpath.join(staging, batch))
+            if reach is None:
+                touched = self.partitions_of(changes)
+            else:
+                touched = self._note_reached(staging, changes.agg(F.min(reach)).first()[0])
+            combined = combine(self.read(touched), changes)
+            write_partitions(combined, posixpath.join(staging, batch), keep_others=False)
             self._publish(staging, batch)
 
-    def _is_finished(self, batch: str) -> bool:
-        return folders.exists(self.spark, self._inside(_FINISHED, batch))
-
-    def _finish(self, batch: str) -> None:
-        folders.touch(self.spark, self._inside(_FINISHED, batch))
+    def _note_reached(self, staging: str, earliest: int | None) -> set[int]:
+        """The stored partitions from ``earliest`` on, noted because they may lose all their rows."""
+        if earliest is None:
+            return set()
+        reached = {partition for partition in self.stored_partitions() if partition >= earliest}
+        for partition in reached:
+            folders.touch(self.spark, posixpath.join(staging, _REACHED, str(partition)))
+        return reached
 
     def _resume(self) -> None:
         """Publish the batch, if any, that an earlier run staged in full but did not finish."""
@@ -120,16 +83,20 @@ class MergedTable:
     def _publish(self, staging: str, batch: str) -> None:
         staged = self.spark.read.schema(self.schema).parquet(posixpath.join(staging, batch))
         self._write(staged, keep_others=True)
+        if reached := folders.list_names(self.spark, posixpath.join(staging, _REACHED)):
+            for emptied in set(map(int, reached)) - self.partitions_of(staged):
+                write_partitions(self.read([]), self._folder_of(emptied), keep_others=False)
         self._finish(batch)
 
     def _write(self, rows: DataFrame, keep_others: bool) -> None:
-        """Rebalancing gives a small partition one file and splits a large one among many tasks."""
-        placed = rows.select(*self.schema.names, self.partition_value.alias(self.partition_name))
-        balanced = placed.hint("rebalance", self.partition_name)
-        write_partitions(balanced, self.path, self.partition_name, keep_others=keep_others)
+        placed = self._placed(rows)
+        write_partitions(placed, self.path, self.partition_name, keep_others=keep_others)
 
-    def _inside(self, *names: str) -> str:
-        return posixpath.join(self.path, *names)
+    def _is_finished(self, batch: str) -> bool:
+        return folders.exists(self.spark, self._inside(_FINISHED, batch))
+
+    def _finish(self, batch: str) -> None:
+        folders.touch(self.spark, self._inside(_FINISHED, batch))
 
 
 def replace_by(*keys: str) -> Combine:

@@ -4,6 +4,8 @@ A job is a function ``(spark, data_dir, out_dir=None, options=StreamOptions()) -
 works off whatever has arrived and returns its stored result. Run again on the same ``out_dir``, it
 resumes where it stopped, and neither loses nor doubles rows.
 
-Readings arrive up to a year late and all of them count, so no job sets a watermark. State therefore
-grows with the keys seen, and is kept in RocksDB rather than on the heap.
+Readings arrive up to a year late and all of them count, so no watermark could ever free a state
+store. The jobs therefore use one only for aggregates that the calendar bounds. Whatever grows with
+the readings, such as the ids seen so far, lies in Parquet tables by month, and a batch reads only
+the months that it concerns.
 """

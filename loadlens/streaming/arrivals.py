@@ -1,34 +1,65 @@
-"""Deduplication of streams, however far apart the copies arrive."""
+"""Telling a stream's new readings from redeliveries, however far apart the copies arrive.
+
+Copies within a batch shrink before the shuffle, so a sender stuck in a retry loop floods no task.
+Copies of earlier batches are found in a table of what the stream has taken in so far.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import posixpath
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loadlens.columns import POWER
+from loadlens.functions.clock import day_number
 from loadlens.operators.readings import READING_KEY, usable
+from loadlens.sources.appended import BATCH, AppendedTable
+from loadlens.sources.partitioned import PartitionedTable
+from loadlens.sources.sinks import write_parquet
+from loadlens.streaming.runner import StreamJob
+
+
+def reading_stream(job: StreamJob, data_dir: str) -> DataFrame:
+    """The feed's usable rows, repeats included: id, meter, time, power and first receipt."""
+    feed = usable(job.read(data_dir, "meter_feed"))
+    return feed.select("reading_id", *READING_KEY, POWER, "received_at")
+
+
+def _unseen(batch: DataFrame, seen: DataFrame) -> DataFrame:
+    return batch.dropDuplicates(["reading_id"]).join(seen, "reading_id", "left_anti")
 
 
-def first_arrivals(rows: DataFrame, *keys: str) -> DataFrame:
-    """The first row to arrive for each value of the keys.
+class ArrivalLog(PartitionedTable):
+    """Each reading once, in a folder per batch that is filed under the batch's latest receipt.
 
-    On a stream, ``dropDuplicates`` shuffles every copy to its key's task. Thinning the copies
-    within each Arrow batch first keeps a sender stuck in a retry loop from flooding that task.
+    A redelivery keeps the time of its first receipt, so its original can only lie in a batch filed
+    under that day or a later one. However old its readings are, a batch looks back only as far as
+    its redeliveries do.
     """
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table({key: batch[key] for key in keys} | {"_row": np.arange(len(batch))})
-            firsts = numbered.group_by(list(keys), use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].combine_chunks())
+    @classmethod
+    def at(cls, spark: SparkSession, path: str, schema: StructType) -> ArrivalLog:
+        """The log of rows that have ``reading_id`` and ``received_at`` among their columns."""
+        return cls(spark, path, schema, "received_until", day_number("received_at"))
 
-    return rows.mapInArrow(thin, rows.schema).dropDuplicates(list(keys))
+    def take_in(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store and return a batch's new readings; the same ones if the batch is run again."""
+        day, reading_id = self.partition_value, F.col("reading_id")
+        extent = batch.agg(F.min(day), F.max(day), F.min(reading_id), F.max(reading_id))
+        first_day, last_day, lowest_id, highest_id = extent.first()
+        seen = self.read([])
+        if first_day is None:
+            return seen
+        if recent := [self._folder_of(day) for day in self.stored_partitions() if day >= first_day]:
+            is_earlier = F.col(BATCH) < batch_id
+            seen = self._scan(recent).where(is_earlier & reading_id.between(lowest_id, highest_id))
+        folder = posixpath.join(self._folder_of(last_day), f"{BATCH}={batch_id}")
+        return write_parquet(_unseen(batch, seen), folder)
 
 
-def new_readings(feed: DataFrame, *carried: str) -> DataFrame:
-    """Each usable reading once: its id, meter, time and power, and the ``carried`` columns."""
-    readings = usable(feed).select("reading_id", *READING_KEY, POWER, *carried)
-    return first_arrivals(readings, "reading_id")
+def new_readings(table: AppendedTable, batch_id: int, batch: DataFrame) -> DataFrame:
+    """`ArrivalLog.take_in` for a table that a job also searches by the time of its readings."""
+    table.append(batch_id, _unseen(batch, table.earlier_matches(batch_id, batch, "reading_id")))
+    return table.read_batch(batch_id)

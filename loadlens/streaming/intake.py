@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loadlens.columns import POWER
 from loadlens.concurrency import run_together
-from loadlens.operators import uploads
-from loadlens.operators.cleaning import LINE_KEY, valid_lines
+from loadlens.operators import cleaning, uploads
+from loadlens.operators.cleaning import LINE_KEY, TIMED_LINE_KEY
 from loadlens.operators.features import CALENDAR_COLUMNS, with_calendar
+from loadlens.operators.filters import first_per_key
+from loadlens.sources.appended import BATCH, AppendedTable
 from loadlens.sources.merged import MergedTable, reduce_with
 from loadlens.sources.sinks import write_parquet
-from loadlens.streaming.arrivals import first_arrivals
-from loadlens.streaming.runner import StreamJob, StreamOptions
+from loadlens.streaming.runner import StreamJob, StreamOptions, merge_batch
 
 
 def stream_clean_readings(
@@ -22,19 +22,25 @@ def stream_clean_readings(
     out_dir: str | None = None,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Append each valid raw line, once per meter, date and time, to a processed table."""
+    """Append each valid raw line, once per meter, date and time, to a processed table.
+
+    This keeps typed readings with calendar features current between batch runs. Of several lines
+    with the same meter, date text and time text, the first to arrive is kept; within a batch, that
+    with the lowest id. ``live_processed`` holds all columns, the result those that models need.
+    """
     job = StreamJob(spark, "stream_clean_readings", out_dir, options)
-    lines = first_arrivals(valid_lines(job.read(data_dir, "raw_readings")), *LINE_KEY)
-    processed = with_calendar(lines, "date_time")
-    stored = job.append(processed, job.outputs.path("live_processed"), "year")
-    return stored.select(*LINE_KEY, "line_id", POWER, "date_time", *CALENDAR_COLUMNS)
+    lines = cleaning.valid_lines(job.read(data_dir, "raw_readings"))
+    schema = with_calendar(lines, "date_time").schema
+    table = AppendedTable.by_month(spark, job.outputs.path("live_processed"), schema, "date_time")
 
+    def append_unseen(batch: DataFrame, batch_id: int) -> None:
+        firsts = first_per_key(batch, TIMED_LINE_KEY, "line_id")
+        seen = table.earlier_matches(batch_id, batch, "meter_id")
+        unseen = firsts.join(seen, list(TIMED_LINE_KEY), "left_anti")
+        table.append(batch_id, with_calendar(unseen, "date_time"))
 
-def _summed_ledger(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("meter_id").agg(
-        *(F.sum(name).alias(name) for name in ("accepted_files", "refused_files", "stored_lines")),
-        F.max("last_received_at").alias("last_received_at"),
-    )
+    job.for_each_batch(lines, append_unseen)
+    return table.read().select(*LINE_KEY, "line_id", POWER, "date_time", *CALENDAR_COLUMNS)
 
 
 def stream_file_intake(
@@ -43,7 +49,12 @@ def stream_file_intake(
     out_dir: str | None = None,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Store the lines of sound uploads, quarantine the others, and keep a ledger per meter."""
+    """Store the lines of sound uploads, quarantine the others, and keep a ledger per meter.
+
+    Lines go to ``uploaded_lines``, and refused files, whole and with the reason, to
+    ``refused_files``. The result is the ``intake_ledger``, which shows whose uploads keep failing:
+    files accepted and refused, lines stored, and the last arrival.
+    """
     job = StreamJob(spark, "stream_file_intake", out_dir, options)
     files = job.read(data_dir, "reading_files")
     schema = uploads.intake_ledger(files).schema
@@ -51,14 +62,14 @@ def stream_file_intake(
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
         def store(rows: DataFrame, table: str) -> None:
-            write_parquet(rows, job.outputs.path(table, f"batch={batch_id}"))
+            write_parquet(rows, job.outputs.path(table, f"{BATCH}={batch_id}"))
 
         entries = uploads.intake_ledger(batch)
         run_together(
             spark,
             lambda: store(uploads.accepted_lines(batch), "uploaded_lines"),
             lambda: store(uploads.refused_files(batch), "refused_files"),
-            lambda: ledger.merge(str(batch_id), entries, reduce_with(_summed_ledger)),
+            lambda: merge_batch(ledger, batch_id, entries, reduce_with(uploads.summed_ledger)),
         )
 
     job.for_each_batch(files, take_in)

@@ -2,36 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadlens.columns import POWER
-from loadlens.functions.clock import hour_start
-from loadlens.functions.numbers import finite_or_null
-from loadlens.operators import profiles, register, timeline
+from loadlens.functions.clock import month_number
+from loadlens.operators import monitoring, profiles
 from loadlens.operators.features import with_calendar
-from loadlens.operators.joins import lookup
+from loadlens.operators.monitoring import ALERT_KEY, ALERT_WINDOW, SESSION_GAP
 from loadlens.operators.readings import usable
-from loadlens.sources.merged import MergedTable, replace_by
+from loadlens.sources.appended import AppendedTable
+from loadlens.sources.merged import MergedTable, reduce_with, replace_by
 from loadlens.sources.sinks import is_written, read_json, write_json
 from loadlens.sources.tables import read_table, small_table
-from loadlens.streaming.arrivals import new_readings
-from loadlens.streaming.runner import StreamJob, StreamOptions
-
-SESSION_GAP = timedelta(hours=2)
-
-# An alert needs this many overloads in a window of this length; windows start at every step.
-ALERT_OVERLOADS = 2
-ALERT_WINDOW = "60 minutes"
-ALERT_STEP = "15 minutes"
-
-
-def _with_register(stream: DataFrame, meters: DataFrame, data_dir: str) -> DataFrame:
-    """Join the register as it stands when the job starts; busy meters show in the feed so far."""
-    so_far = read_table(meters.sparkSession, data_dir, "meter_feed")
-    return lookup(stream, meters, "meter_id", traffic=so_far)
+from loadlens.streaming.arrivals import ArrivalLog, new_readings, reading_stream
+from loadlens.streaming.runner import StreamJob, StreamOptions, merge_batch
 
 
 def stream_hourly_load(
@@ -40,22 +24,28 @@ def stream_hourly_load(
     out_dir: str | None = None,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Keep each district's load per clock hour current, late readings included."""
+    """Keep each district's load per clock hour current, late readings included.
+
+    Each batch's new readings are added to their hours in ``hourly_load``, so grid operators see an
+    hour fill up as its stragglers come in. A redelivery is not counted again. The result has the
+    number of readings and their mean and greatest power per district and hour.
+    """
     job = StreamJob(spark, "stream_hourly_load", out_dir, options)
-    meters = read_table(spark, data_dir, "meters")
-    districts = meters.select("meter_id", register.category("district").alias("district"))
-    hours = (
-        _with_register(new_readings(job.read(data_dir, "meter_feed")), districts, data_dir)
-        .fillna({"district": register.UNKNOWN})
-        .groupBy("district", hour_start("read_at").alias("hour_start"))
-        .agg(
-            F.count("*").alias("readings"),
-            F.avg(POWER).alias("avg_power"),
-            F.max(POWER).alias("max_power"),
-        )
-    )
-    table = MergedTable.by_month(spark, job.outputs.path("hourly_load"), hours.schema, "hour_start")
-    return job.merge(hours, table, replace_by("district", "hour_start"))
+    readings = reading_stream(job, data_dir)
+    counted = ArrivalLog.at(spark, job.own_path("counted_readings"), readings.schema)
+
+    def hours_of(rows: DataFrame) -> DataFrame:
+        return monitoring.district_hours(rows, read_table(spark, data_dir, "meters"))
+
+    schema = hours_of(readings).schema
+    table = MergedTable.by_month(spark, job.outputs.path("hourly_load"), schema, "hour_start")
+
+    def add_hours(batch: DataFrame, batch_id: int) -> None:
+        hours = hours_of(counted.take_in(batch, batch_id))
+        merge_batch(table, batch_id, hours, reduce_with(monitoring.summed_district_hours))
+
+    job.for_each_batch(readings, add_hours)
+    return table.read().drop("total_power")
 
 
 def stream_dashboard_profiles(
@@ -64,7 +54,12 @@ def stream_dashboard_profiles(
     out_dir: str | None = None,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Publish the dashboard's calendar panels after each batch, from a state of fixed size."""
+    """Publish the dashboard's calendar panels after each batch, from a state of fixed size.
+
+    The panels (hour, weekday, month, peak period, season and total) go to
+    ``dashboard/live_panels`` as JSON, so that a page can stay current without a full refresh. Every
+    usable row counts, as often as it was delivered. The result has one row per panel and label.
+    """
     job = StreamJob(spark, "stream_dashboard_profiles", out_dir, options)
     path = job.outputs.path("dashboard", "live_panels")
     cells = profiles.panel_cells(with_calendar(usable(job.read(data_dir, "meter_feed"))))
@@ -72,7 +67,7 @@ def stream_dashboard_profiles(
     def panels(all_cells: DataFrame) -> DataFrame:
         return profiles.panels(all_cells).drop("total_power")
 
-    job.for_each_batch(cells, lambda all_cells, _: write_json(panels(all_cells), path), "complete")
+    job.for_each_total(cells, lambda all_cells, _: write_json(panels(all_cells), path))
     no_panels = panels(small_table(spark, [], cells.schema))
     return read_json(spark, path, no_panels.schema) if is_written(spark, path) else no_panels
 
@@ -83,30 +78,22 @@ def stream_latest_reading(
     out_dir: str | None = None,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Keep each meter's most recent reading; one that arrives late never displaces a newer one."""
-    job = StreamJob(spark, "stream_latest_reading", out_dir, options)
-    voltage = finite_or_null("voltage").alias("voltage")
-    reading = F.struct("reading_id", "read_at", POWER, voltage, "received_at")
-    latest_then_lowest_id = F.struct("read_at", F.bitwise_not("reading_id"))
-    latest = (
-        usable(job.read(data_dir, "meter_feed"))
-        .groupBy("meter_id")
-        .agg(F.max_by(reading, latest_then_lowest_id).alias("latest"))
-        .select("meter_id", "latest.*")
-    )
-    table = MergedTable.by_meter(spark, job.outputs.path("latest_readings"), latest.schema)
-    return job.merge(latest, table, replace_by("meter_id"))
+    """Keep each meter's most recent reading; one that arrives late never displaces a newer one.
 
+    ``latest_readings`` answers what a household draws now, and since when a meter has been silent,
+    without a scan of the feed. Of readings taken at the same time, that with the lowest id counts.
+    """
+    job = StreamJob(spark, "stream_latest_reading", out_dir, options)
+    readings = usable(job.read(data_dir, "meter_feed"))
+    schema = monitoring.latest_readings(readings).schema
+    table = MergedTable.by_meter(spark, job.outputs.path("latest_readings"), schema)
 
-def _short_spans(readings: DataFrame) -> DataFrame:
-    """Readings condensed per stretch of `SESSION_GAP`, within which no session can end."""
-    stretch = F.window("read_at", f"{SESSION_GAP.total_seconds():.0f} seconds")
-    return readings.groupBy("meter_id", stretch).agg(*timeline.span_of_readings()).drop("window")
-
+    def keep_latest(batch: DataFrame, batch_id: int) -> None:
+        candidates = monitoring.latest_readings(batch)
+        merge_batch(table, batch_id, candidates, reduce_with(monitoring.latest_readings))
 
-def _extended_sessions(sessions: DataFrame, readings: DataFrame) -> DataFrame:
-    spans = sessions.drop("avg_power").unionByName(_short_spans(readings))
-    return timeline.join_spans(spans, SESSION_GAP)
+    job.for_each_batch(readings.select(schema.names), keep_latest)
+    return table.read()
 
 
 def stream_recording_sessions(
@@ -115,12 +102,26 @@ def stream_recording_sessions(
     out_dir: str | None = None,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Track the periods in which each meter reported, joining those that a late reading bridges."""
+    """Track the periods in which each meter reported, joining those that a late reading bridges.
+
+    A pause of over two hours ends a session, so ``sessions`` shows which periods a meter's data
+    covers: each one's start, end, number of readings, and mean and greatest power. The table is
+    laid out by the month in which sessions end; those that ended before a batch's earliest reading
+    could reach them are left as they are.
+    """
     job = StreamJob(spark, "stream_recording_sessions", out_dir, options)
-    readings = new_readings(job.read(data_dir, "meter_feed"))
-    schema = timeline.join_spans(_short_spans(readings), SESSION_GAP).schema
-    table = MergedTable.by_meter(spark, job.outputs.path("sessions"), schema)
-    return job.merge(readings, table, _extended_sessions).drop("total_power")
+    readings = reading_stream(job, data_dir)
+    counted = ArrivalLog.at(spark, job.own_path("counted_readings"), readings.schema)
+    schema = monitoring.recording_sessions(readings).schema
+    table = MergedTable.by_month(spark, job.outputs.path("sessions"), schema, "end_at")
+    reach = month_number(F.col("start_at") - F.lit(SESSION_GAP))
+
+    def add_sessions(batch: DataFrame, batch_id: int) -> None:
+        sessions = monitoring.recording_sessions(counted.take_in(batch, batch_id))
+        merge_batch(table, batch_id, sessions, reduce_with(monitoring.joined_sessions), reach)
+
+    job.for_each_batch(readings, add_sessions)
+    return table.read().drop("total_power")
 
 
 def stream_overload_alerts(
@@ -131,22 +132,29 @@ def stream_overload_alerts(
 ) -> DataFrame:
     """Keep an alert for each sliding hour in which a household repeatedly exceeded its limit.
 
-    Overloads are picked out before copies are, so the state holds no other readings.
+    One surge is no cause for alarm, so an alert takes two readings above the agreed highest power
+    within an hour that starts on a quarter hour. All such readings are kept in ``overloads``. The
+    windows that new ones fall into are counted again from there and upserted into ``alerts``.
     """
     job = StreamJob(spark, "stream_overload_alerts", out_dir, options)
-    limits = register.power_limits(read_table(spark, data_dir, "meters"))
-    window_start = F.window("read_at", ALERT_WINDOW, ALERT_STEP)["start"].alias("window_start")
-    alerts = (
-        _with_register(usable(job.read(data_dir, "meter_feed")), limits, data_dir)
-        .where(F.col(POWER) > F.col("contract_kw"))
-        .transform(new_readings, "contract_kw")
-        .groupBy("meter_id", window_start)
-        .agg(
-            F.count("*").alias("overloads"),
-            F.max(POWER).alias("max_power"),
-            F.max("contract_kw").alias("contract_kw"),
-        )
-        .where(F.col("overloads") >= ALERT_OVERLOADS)
-    )
-    table = MergedTable.by_month(spark, job.outputs.path("alerts"), alerts.schema, "window_start")
-    return job.merge(alerts, table, replace_by("meter_id", "window_start"))
+    readings = reading_stream(job, data_dir)
+    limited = readings.withColumn("contract_kw", F.lit(None).cast("double"))
+    history = AppendedTable.by_month(spark, job.outputs.path("overloads"), limited.schema, "read_at")
+    schema = monitoring.alerts(limited).schema
+    table = MergedTable.by_month(spark, job.outputs.path("alerts"), schema, "window_start")
+
+    def raise_alerts(batch: DataFrame, batch_id: int) -> None:
+        overloads = monitoring.overloads(batch, read_table(spark, data_dir, "meters"))
+        alerts = _alerts_around(new_readings(history, batch_id, overloads), history)
+        merge_batch(table, batch_id, alerts, replace_by(*ALERT_KEY))
+
+    job.for_each_batch(readings, raise_alerts)
+    return table.read()
+
+
+def _alerts_around(overloads: DataFrame, history: AppendedTable) -> DataFrame:
+    """The alerts of the windows that hold any of these overloads, counted over the history."""
+    ends = F.array(F.col("read_at") - F.lit(ALERT_WINDOW), F.col("read_at") + F.lit(ALERT_WINDOW))
+    nearby = history.read(history.partitions_of(overloads.select(F.explode(ends).alias("read_at"))))
+    windows = monitoring.overload_windows(overloads)
+    return monitoring.alerts(nearby).join(windows, list(ALERT_KEY), "left_semi")

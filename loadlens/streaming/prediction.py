@@ -8,16 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.columns import FEATURES, POWER
+from loadlens.concurrency import run_together
 from loadlens.models import elastic_net
 from loadlens.models.linear import load_model, newest_model, save_model, term_table
 from loadlens.models.scoring import scored
 from loadlens.operators.features import with_calendar
-from loadlens.operators.forecasts import TARGET_KEY, outcomes, timely
+from loadlens.operators.forecasts import outcomes, paired_errors, timely
 from loadlens.operators.moments import cell_moments
-from loadlens.operators.readings import READING_KEY, usable
+from loadlens.operators.readings import READING_KEY
+from loadlens.sources.appended import AppendedTable
 from loadlens.sources.sinks import write_parquet
-from loadlens.sources.tables import read_table, small_table
-from loadlens.streaming.arrivals import new_readings
+from loadlens.sources.tables import read_table
+from loadlens.streaming.arrivals import ArrivalLog, new_readings, reading_stream
 from loadlens.streaming.runner import StreamJob, StreamOptions
 
 
@@ -27,16 +29,22 @@ def stream_score_readings(
     out_dir: str | None = None,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Log the newest saved model's prediction and residual for each reading as it arrives."""
+    """Log the newest saved model's prediction and residual for each reading as it arrives.
+
+    ``live_predictions`` has one row per reading id, so that a household which leaves its usual
+    pattern shows at once. The model is the newest when the job starts. While there is none the feed
+    stays unread, and is scored in full by the first run that finds one.
+    """
     job = StreamJob(spark, "stream_score_readings", out_dir, options)
     model = newest_model(read_table(spark, data_dir, "saved_models"))
-    readings = with_calendar(new_readings(job.read(data_dir, "meter_feed")))
     residual = (F.col(POWER) - F.col("prediction")).alias("residual")
-    predictions = scored(readings, model).select("reading_id", *READING_KEY, "prediction", residual)
-    if model is None:
-        # The feed stays unread, so that it is scored in full once there is a model.
-        return small_table(spark, [], predictions.schema)
-    return job.append(predictions, job.outputs.path("live_predictions"))
+    predictions = scored(with_calendar(reading_stream(job, data_dir)), model).select(
+        "reading_id", *READING_KEY, "prediction", residual, "received_at"
+    )
+    table = ArrivalLog.at(spark, job.outputs.path("live_predictions"), predictions.schema)
+    if model is not None:
+        job.for_each_batch(predictions, table.take_in)
+    return table.read().drop("received_at")
 
 
 def stream_forecast_errors(
@@ -44,22 +52,39 @@ def stream_forecast_errors(
     data_dir: str,
     out_dir: str | None = None,
     options: StreamOptions = StreamOptions(),
-    salts: int = 4,
 ) -> DataFrame:
     """Log each forecast's error once it and its reading have both arrived, in either order.
 
-    Readings of one meter and time under many ids are spread over ``salts`` tasks, at the price of
-    keeping each forecast that often. The number must stay the same when the job is resumed.
+    ``forecast_errors`` gives forecasters their feedback: one row per timely forecast and reading of
+    the same meter and time, with power minus forecast. Either side may wait for the other for any
+    length of time, so both are stored by the month they concern, and a batch is joined to those
+    months only. A pair is logged by the batch that brings its second half.
     """
     job = StreamJob(spark, "stream_forecast_errors", out_dir, options)
-    forecasts = timely(job.read(data_dir, "issued_forecasts"))
-    readings = outcomes(new_readings(job.read(data_dir, "meter_feed")))
-    pairs = forecasts.withColumn("salt", F.explode(F.lit(list(range(salts))))).join(
-        readings.withColumn("salt", F.pmod(F.hash("reading_id"), salts)), [*TARGET_KEY, "salt"]
-    )
-    error_kw = (F.col(POWER) - F.col("forecast_kw")).alias("error_kw")
-    errors = pairs.select("forecast_id", "reading_id", "forecaster", *TARGET_KEY, error_kw)
-    return job.append(errors, job.outputs.path("forecast_errors"))
+    forecasts = timely(job.read(data_dir, "issued_forecasts")).drop("issued_at")
+    readings = outcomes(reading_stream(job, data_dir))
+
+    def by_target(path: str, rows: DataFrame) -> AppendedTable:
+        return AppendedTable.by_month(spark, path, rows.schema, "target_at")
+
+    foretold = by_target(job.own_path("forecasts"), forecasts)
+    measured = by_target(job.own_path("readings"), readings)
+    errors = by_target(job.outputs.path("forecast_errors"), paired_errors(forecasts, readings))
+
+    def pair(batch: DataFrame, batch_id: int) -> None:
+        arrived, _ = run_together(
+            spark,
+            lambda: new_readings(measured, batch_id, batch.where(F.isnotnull("reading_id"))),
+            lambda: foretold.append(batch_id, batch.where(F.isnotnull("forecast_id"))),
+        )
+        issued = foretold.read_batch(batch_id)
+        known = measured.earlier_matches(batch_id, issued, "meter_id").unionByName(arrived)
+        waiting = foretold.earlier_matches(batch_id, arrived, "meter_id")
+        pairs = paired_errors(issued, known).unionByName(paired_errors(waiting, arrived))
+        errors.append(batch_id, pairs)
+
+    job.for_each_batch(forecasts.unionByName(readings, allowMissingColumns=True), pair)
+    return errors.read()
 
 
 def stream_model_refit(
@@ -70,16 +95,17 @@ def stream_model_refit(
 ) -> DataFrame:
     """Refit and store the calendar model after each batch, exactly as a fit on all rows so far.
 
-    The state is the model's training cells, which the calendar bounds.
+    This keeps ``model`` current without reading any reading twice: the state is the model's
+    training cells, which the calendar bounds. The result is the last model's weight per term.
     """
     job = StreamJob(spark, "stream_model_refit", out_dir, options)
-    cells = cell_moments(with_calendar(usable(job.read(data_dir, "meter_feed"))), FEATURES)
+    cells = cell_moments(with_calendar(reading_stream(job, data_dir)), FEATURES)
 
     def refit(all_cells: DataFrame, batch_id: int) -> None:
-        stored = write_parquet(all_cells, job.outputs.path("training_cells"))
+        stored = write_parquet(all_cells, job.own_path("training_cells"))
         if not stored.isEmpty():
             model = replace(elastic_net.fit(stored), model_id=batch_id)
             save_model(spark, model, job.outputs.model)
 
-    job.for_each_batch(cells, refit, "complete")
+    job.for_each_total(cells, refit)
     return term_table(spark, load_model(spark, job.outputs.model)).drop("mean", "std")

@@ -1,29 +1,30 @@
-"""What all streaming jobs share: sources, triggers, state settings and exactly-once sinks."""
+"""What all streaming jobs share: sources, triggers, checkpoints and merging into tables."""
 
 from __future__ import annotations
 
+import logging
 import posixpath
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from loadlens.sources import folders
 from loadlens.sources.merged import Combine, MergedTable
 from loadlens.sources.outputs import Outputs
-from loadlens.sources.sinks import write_parquet
 from loadlens.sources.tables import SCHEMAS, table_path
 
-# Applied to a job's own query, and only where the session has no setting of its own.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+log = logging.getLogger(__name__)
+
+# Takes a batch and its number. After a stop, it may be called again with the same batch.
+BatchHandler = Callable[[DataFrame, int], object]
+
+# Each partition of a state store commits files after every batch. A state of some thousand rows
+# needs few of them, however many partitions the session's other shuffles have.
+SMALL_STATE_PARTITIONS = 8
+
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # By default the file source skips files that are a week older than the newest it has seen.
 _ANY_FILE_AGE = "36500d"
@@ -36,7 +37,7 @@ class StreamOptions:
     Attributes:
         max_bytes_per_batch: Splits a backlog into batches of about this size.
         max_files_per_batch: Splits it by number of files instead.
-        interval: Keep running and look for input this often, such as ``"1 minute"``. By default a
+        interval: Keep running and look for input this often, such as ``"1 hour"``. By default a
             job stops once it has caught up.
     """
 
@@ -51,68 +52,71 @@ class StreamJob:
     def __init__(
         self, spark: SparkSession, name: str, out_dir: str | None, options: StreamOptions
     ) -> None:
+        self.spark = spark
         self.outputs = Outputs.of(spark, name, out_dir)
-        self._spark = spark
+        self._name = name
         self._options = options
-        self._checkpoint = self.outputs.path("progress", name, "checkpoint")
-        self._latest_batch = self.outputs.path("progress", name, "latest_batch")
+
+    def own_path(self, name: str) -> str:
+        """Where the job keeps something that only it needs, in order to resume."""
+        return self.outputs.path("progress", self._name, name)
 
     def read(self, data_dir: str, table: str) -> DataFrame:
         """An input table as a stream under its declared schema; new files are new input."""
         path = table_path(data_dir, table)
-        if folders.is_file(self._spark, path):
+        if folders.is_file(self.spark, path):
             # The file source takes a folder or a pattern, but not a single file.
             path = posixpath.join(data_dir, "{" + posixpath.basename(path) + "}")
-        reader = self._spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", _ANY_FILE_AGE)
+        reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", _ANY_FILE_AGE)
         if self._options.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self._options.max_files_per_batch)
         else:
             reader = reader.option("maxBytesPerTrigger", self._options.max_bytes_per_batch)
         return reader.parquet(path)
 
-    def append(self, rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
-        """Append a stream to a Parquet table, and return the table."""
-        writer = rows.writeStream.format("parquet").option("path", path)
-        self._run(writer.partitionBy(*partition_by))
-        return self._spark.read.schema(rows.schema).parquet(path)
+    def for_each_batch(self, rows: DataFrame, handle: BatchHandler) -> None:
+        """Run a stream that keeps no state, handing the rows of each batch to ``handle``."""
+        _await(self._start(rows, handle, "append"))
 
-    def merge(self, changes: DataFrame, table: MergedTable, combine: Combine) -> DataFrame:
-        """Merge the rows that each batch adds or changes into a table, and return the table."""
-
-        def merge_batch(batch: DataFrame, batch_id: int) -> None:
-            # Written down first, so that the stateful part of the query runs once per batch.
-            write_parquet(batch, self._latest_batch)
-            stored = self._spark.read.schema(batch.schema).parquet(self._latest_batch)
-            table.merge(str(batch_id), stored, combine)
-
-        self.for_each_batch(changes, merge_batch, "update")
-        return table.read()
+    def for_each_total(self, totals: DataFrame, handle: BatchHandler) -> None:
+        """Run a small streaming aggregate, handing all its rows to ``handle`` after each batch."""
+        # A query copies the session's settings as it starts, so they can be restored at once.
+        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
+        self.spark.conf.set(_SHUFFLE_PARTITIONS, min(int(usual), SMALL_STATE_PARTITIONS))
+        try:
+            query = self._start(totals, handle, "complete")
+        finally:
+            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+        _await(query)
 
-    def for_each_batch(
-        self, rows: DataFrame, write: Callable[[DataFrame, int], None], mode: str = "append"
-    ) -> None:
-        """Hand each batch to ``write``, which must bear being called again with the same batch."""
-        self._run(rows.writeStream.outputMode(mode).foreachBatch(write))
+    def _start(self, rows: DataFrame, handle: BatchHandler, mode: str) -> StreamingQuery:
+        def handle_and_log(batch: DataFrame, batch_id: int) -> None:
+            handle(batch, batch_id)
+            log.info("%s finished batch %d", self._name, batch_id)
 
-    def _run(self, writer: DataStreamWriter) -> None:
         interval = self._options.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with self._state_settings():
-            query = writer.trigger(**trigger).start(checkpointLocation=self._checkpoint)
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
-
-    @contextmanager
-    def _state_settings(self) -> Iterator[None]:
-        """A query copies the session's settings as it starts, so they can be restored at once."""
-        conf = self._spark.conf
-        added = [key for key in STATE_SETTINGS if conf.get(key, None) is None]
-        for key in added:
-            conf.set(key, STATE_SETTINGS[key])
-        try:
-            yield
-        finally:
-            for key in added:
-                conf.unset(key)
+        writer = rows.writeStream.outputMode(mode).foreachBatch(handle_and_log).trigger(**trigger)
+        return writer.start(checkpointLocation=self.own_path("checkpoint"))
+
+
+def _await(query: StreamingQuery) -> None:
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+def merge_batch(
+    table: MergedTable,
+    batch_id: int,
+    summary: DataFrame,
+    combine: Combine,
+    reach: Column | None = None,
+) -> None:
+    """`MergedTable.merge` for the summary of a batch, which is cached so as to be computed once."""
+    summary.persist()
+    try:
+        table.merge(str(batch_id), summary, combine, reach)
+    finally:
+        summary.unpersist()

@@ -3,18 +3,21 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from loadlens.columns import POWER
 from loadlens.jobs import all_jobs
 from loadlens.operators.cleaning import LINE_KEY
 from loadlens.plans.ingestion_sql import INGEST_READING_FILES, VALIDATE_READING_FILES
 from loadlens.plans.training import elastic_net_fit
+from loadlens.sources.merged import MergedTable
 from loadlens.sources.outputs import Outputs
 from loadlens.streaming import intake, monitoring, prediction
-from loadlens.streaming.runner import STATE_SETTINGS, StreamOptions
+from loadlens.streaming.runner import SMALL_STATE_PARTITIONS, StreamOptions
 from tests import awkward
 from tests.brute_force import rows_of
 from tests.compare import assert_same_rows, query, sql_of
+from tests.files import data_files
 from tests.rows import add_file, at, reading, values
 
 STATIC_TABLES = ("meters", "saved_models")
@@ -90,7 +93,58 @@ def test_a_late_reading_joins_two_sessions(spark, tables, out_dir):
     assert [tuple(row) for row in job(spark, data_dir, out_dir).collect()] == [joined]
 
 
-def test_a_stream_leaves_the_session_as_it_was(spark, empty_dir):
+@pytest.mark.parametrize("is_stopped", [False, True])
+def test_a_session_that_outlasts_its_month_leaves_it(spark, tables, out_dir, is_stopped):
+    job = monitoring.stream_recording_sessions
+    feed = [reading(1, "2021-06-01 12:00", 1.0), reading(2, "2021-12-31 23:00", 2.0)]
+    data_dir = tables(meter_feed=feed)
+    job(spark, data_dir, out_dir)
+    june = data_files(out_dir, "sessions", "year_month=202106")
+    add_file(data_dir, "meter_feed", [reading(3, "2022-01-01 01:00", 4.0)])
+    if is_stopped:
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
+            # This fails after January has been written, and before December is emptied.
+            patch.setattr(MergedTable, "partitions_of", lambda *_: 1 / 0)
+            job(spark, data_dir, out_dir)
+    job(spark, data_dir, out_dir)
+    stored = spark.read.parquet(Outputs(out_dir).path("sessions"))
+    assert values(stored, "year_month", "readings") == [(202106, 1), (202201, 2)]
+    assert data_files(out_dir, "sessions", "year_month=202106") == june
+
+
+def test_an_alert_spans_batches_and_months(spark, tables, out_dir):
+    job = monitoring.stream_overload_alerts
+    meters = [{"meter_id": 1, "contract_kw": 3.0}]
+    data_dir = tables(meter_feed=[reading(1, "2022-01-01 00:20", 5.0)], meters=meters)
+    add_file(data_dir, "meter_feed", [reading(1, "2022-01-01 00:20", 5.0)])
+    assert job(spark, data_dir, out_dir, StreamOptions(max_files_per_batch=1)).isEmpty()
+    add_file(data_dir, "meter_feed", [reading(2, "2021-12-31 23:40", 4.0)])
+    alerts = values(job(spark, data_dir, out_dir), "window_start", "overloads", "max_power")
+    assert alerts == [(at("2021-12-31 23:30"), 2, 5.0)]
+
+
+def test_a_batch_looks_back_only_as_far_as_its_redeliveries(spark, tables, out_dir):
+    job = monitoring.stream_hourly_load
+    data_dir = tables(meter_feed=[reading(1, "2021-06-01 12:00", 1.0)])
+    job(spark, data_dir, out_dir)
+    late = reading(2, "2021-06-01 12:30", 3.0, received_at=at("2022-05-01"))
+    add_file(data_dir, "meter_feed", [late])
+    job(spark, data_dir, out_dir)
+
+    # Made-up garbage in the first batch's files fails any later batch that opens them.
+    first_batch = list(Path(out_dir).glob("progress/*/*/received_until=20210601/*/*.parquet"))
+    assert first_batch
+    for file in first_batch:
+        file.write_text("not parquet")
+    add_file(data_dir, "meter_feed", [late, late | {"reading_id": 0, POWER: 5.0}])
+    assert values(job(spark, data_dir, out_dir), "readings", "avg_power") == [(3, 3.0)]
+
+
+def test_a_stream_leaves_the_session_as_it_was(spark, configure, empty_dir, out_dir):
+    configure("spark.sql.shuffle.partitions", "200")
     assert intake.stream_clean_readings(spark, empty_dir).isEmpty()
-    assert [spark.conf.get(key, None) for key in STATE_SETTINGS] == [None] * len(STATE_SETTINGS)
+    assert monitoring.stream_dashboard_profiles(spark, empty_dir, out_dir).isEmpty()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
     assert spark.streams.active == []
+    stores = Path(out_dir).glob("progress/*/checkpoint/state/0/[0-9]*")
+    assert len(list(stores)) == SMALL_STATE_PARTITIONS
