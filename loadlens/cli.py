@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from loadlens.columns import FEATURES
 from loadlens.errors import InputError
 from loadlens.jobs import all_jobs
 from loadlens.models.elastic_net import ElasticNet
@@ -38,6 +39,7 @@ def _batch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         _text_format(args),
         Holdout(args.test_share, args.seed),
         ElasticNet(args.penalty, args.l1_share, args.max_iterations),
+        tuple(args.features.split(",")),
     )
     return run_batch(spark, config)
 
@@ -67,13 +69,16 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="Spark master; by default that of spark-submit")
+    common.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     common.add_argument("--show", type=int, default=50, help="how many result rows to print")
     common.add_argument("--save", metavar="PATH", help="also store the whole result as Parquet")
 
     text = argparse.ArgumentParser(add_help=False, parents=[common])
     text.add_argument("input_path", help="a file or folder of logger text")
-    text.add_argument("--separator", default=TextFormat.separator)
-    text.add_argument("--no-header", dest="header", action="store_false")
+    text.add_argument("--separator", default=TextFormat.separator, help="between fields (;)")
+    text.add_argument("--no-header", dest="header", action="store_false", help="use the usual one")
     text.add_argument("--multi-line", action="store_true", help="quoted fields may span lines")
 
     parser = argparse.ArgumentParser(prog="loadlens", description=__doc__)
@@ -81,11 +86,15 @@ def _parser() -> argparse.ArgumentParser:
 
     batch = commands.add_parser("batch", parents=[text], help="clean text, train, evaluate, export")
     batch.add_argument("out_dir", help="where the results go; earlier ones are replaced")
-    batch.add_argument("--test-share", type=float, default=Holdout.test_share)
-    batch.add_argument("--seed", type=int, default=Holdout.seed)
-    batch.add_argument("--penalty", type=float, default=ElasticNet.penalty)
-    batch.add_argument("--l1-share", type=float, default=ElasticNet.l1_share)
-    batch.add_argument("--max-iterations", type=int, default=ElasticNet.max_iterations)
+    for flag, default, purpose in (
+        ("--test-share", Holdout.test_share, "the share of the readings to hold out"),
+        ("--seed", Holdout.seed, "decides which readings are held out"),
+        ("--penalty", ElasticNet.penalty, "how strongly the weights are shrunk"),
+        ("--l1-share", ElasticNet.l1_share, "from 0 for ridge to 1 for lasso"),
+        ("--max-iterations", ElasticNet.max_iterations, "the most steps the solver may take"),
+    ):
+        batch.add_argument(flag, type=type(default), default=default, help=f"{purpose} ({default})")
+    batch.add_argument("--features", default=",".join(FEATURES), help="the model's input columns")
     batch.set_defaults(action=_batch)
 
     smoke = commands.add_parser("smoke", parents=[text], help="check what cleaning leaves of text")
@@ -102,22 +111,30 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--interval", help="keep a stream running, looking for input this often")
     run.set_defaults(action=_run)
 
-    commands.add_parser("jobs", help="list the jobs")
+    jobs = commands.add_parser("jobs", help="list the jobs, or describe one")
+    jobs.add_argument("job", nargs="?", choices=all_jobs(), metavar="job")
     return parser
 
 
+def _description(job_name: str | None) -> str:
+    if job_name:
+        return inspect.getdoc(all_jobs()[job_name])
+    summaries = {name: inspect.getdoc(job).splitlines()[0] for name, job in all_jobs().items()}
+    return "\n".join(f"{name:27}{summary}" for name, summary in summaries.items())
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status."""
     args = _parser().parse_args(argv)
     if args.command == "jobs":
-        for name, job in all_jobs().items():
-            print(f"{name:27}{inspect.getdoc(job).splitlines()[0]}")
+        print(_description(args.job))
         return 0
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     log.setLevel(logging.INFO)
+    settings = {key: value for key, _, value in (pair.partition("=") for pair in args.conf)}
     try:
-        result = args.action(build_session(master=args.master), args)
+        result = args.action(build_session(master=args.master, settings=settings), args)
         if args.save:
             result = write_parquet(result, args.save)
         result.show(args.show, truncate=False)

@@ -37,6 +37,11 @@ def time_of_day(time: ColumnOrName) -> Column:
     return as_column(time) - day_of(time).cast("timestamp_ntz")
 
 
+def minute_of_day(time: ColumnOrName) -> Column:
+    """Whole minutes since midnight."""
+    return whole_quotient(time_of_day(time), F.expr("INTERVAL 1 MINUTE"))
+
+
 def time_window(time: ColumnOrName, length: timedelta, step: timedelta | None = None) -> Column:
     """The ``start`` and ``end`` of the window that holds a time. Rows without a time are dropped.
 

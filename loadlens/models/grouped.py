@@ -66,19 +66,20 @@ def score_by_group(readings: DataFrame, models: DataFrame, key: str) -> DataFram
     The models are broadcast, so ``key`` must be one that the calendar bounds, such as a fold or a
     year.
     """
-    slopes = F.expr("transform(terms, term -> coalesce(try_divide(term.weight, term.std), 0D))")
-    lines = models.select(
-        key,
-        "penalty",
-        "l1_share",
-        "intercept",
-        F.col("readings").alias("train_rows"),
-        F.col("terms.mean").alias("means"),
-        slopes.alias("slopes"),
+    # Each coefficient gets a column of its own, so that no reading has to unpack the terms.
+    terms = {name: F.col("terms")[position] for position, name in enumerate(FEATURES)}
+    means = {f"_mean_{name}": term["mean"] for name, term in terms.items()}
+    slopes = {
+        f"_slope_{name}": F.coalesce(F.try_divide(term["weight"], term["std"]), F.lit(0.0))
+        for name, term in terms.items()
+    }
+    lines = models.withColumns(means | slopes).withColumnRenamed("readings", "train_rows")
+    effects = (F.col(f"_slope_{name}") * (F.col(name) - F.col(f"_mean_{name}")) for name in terms)
+    return (
+        readings.join(F.broadcast(lines.drop("terms", "rmse")), key)
+        .withColumn("prediction", sum(effects, F.col("intercept")))
+        .drop(*means, *slopes)
     )
-    effects = (f"slopes[{n}] * ({name} - means[{n}])" for n, name in enumerate(FEATURES))
-    prediction = F.expr(" + ".join(["intercept", *effects]))
-    return readings.join(F.broadcast(lines), key).withColumn("prediction", prediction)
 
 
 def fit_households(readings: DataFrame, settings: ElasticNet = ElasticNet()) -> DataFrame:

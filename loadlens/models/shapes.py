@@ -13,6 +13,7 @@ from loadlens.concurrency import run_together
 from loadlens.functions.clock import HOURS_PER_DAY
 from loadlens.operators.profiles import profile
 from loadlens.operators.sampling import SEED
+from loadlens.session import shuffle_partitions
 from loadlens.sources.folders import checkpointed
 
 CLUSTERS = 4
@@ -48,7 +49,7 @@ def cluster_shapes(
     and are no more than there are distinct shapes.
     """
     # K-means draws its first centres per partition, so a repeatable fit needs a fixed layout.
-    partitions = int(shapes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(shapes.sparkSession)
     features = array_to_vector(F.transform("shape", lambda value: F.round(value, _SHAPE_DECIMALS)))
     points = checkpointed(
         shapes.repartition(partitions, "meter_id")

@@ -58,14 +58,15 @@ def invalid_lines(raw: DataFrame) -> DataFrame:
 
 
 def _with_a_fault(raw: DataFrame, is_duplicate: Column) -> DataFrame:
+    parsed = with_date_time(raw).withColumn("_power", parse_number(POWER))
     reason = (
         F.when(is_missing(POWER), "missing_power")
         .when(is_duplicate, "duplicate")
-        .when(parse_number(POWER).isNull(), "bad_power")
-        .when(F.isnull("date_time"), "bad_time")
+        .when(F.isnull("_power"), "bad_power")
+        .otherwise("bad_time")
     )
-    judged = with_date_time(raw).withColumn("reason", reason).drop("date_time")
-    return where_computed(judged, F.isnotnull("reason"))
+    faulty = where_computed(parsed, is_duplicate | F.isnull("_power") | F.isnull("date_time"))
+    return faulty.withColumn("reason", reason).drop("_power", "date_time")
 
 
 def _first_lines(raw: DataFrame, numbers: Sequence[str]) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from loadlens.functions.clock import wall_clock
 
+ARRIVAL_YEAR = "arrival_year"
 DELIVERY = "delivery"
 
 
@@ -41,9 +42,9 @@ class Delivery:
         """Whether a row belongs to the delivery."""
         return F.col("received_at").between(wall_clock(self.since), wall_clock(self.until))
 
-    def part_of(self, labelled_rows: DataFrame) -> DataFrame:
-        """Its share of `labelled` rows, or of anything made from them that kept the label."""
-        return labelled_rows.where(F.col(DELIVERY) == self.label).drop(DELIVERY)
+    def part_of(self, rows: DataFrame) -> DataFrame:
+        """Its share of `rows_of` yearly deliveries, or of anything that kept their year."""
+        return rows.where(F.col(ARRIVAL_YEAR) == self.since.year).drop(ARRIVAL_YEAR)
 
 
 def pending_deliveries(rows: DataFrame, finished: Iterable[str]) -> list[Delivery]:
@@ -63,8 +64,13 @@ def backlog(rows: DataFrame, finished: Iterable[str]) -> Delivery | None:
     return Delivery(since, until) if until is not None and since <= until else None
 
 
-def labelled(rows: DataFrame, deliveries: Sequence[Delivery]) -> DataFrame:
-    """The rows of one or more deliveries, with their label as `DELIVERY`, for one shared pass."""
+def rows_of(rows: DataFrame, deliveries: Sequence[Delivery]) -> DataFrame:
+    """The rows of one or more yearly deliveries, with their `ARRIVAL_YEAR`, for one shared pass."""
     in_any = reduce(or_, (delivery.holds() for delivery in deliveries))
+    return rows.where(in_any).withColumn(ARRIVAL_YEAR, F.year("received_at"))
+
+
+def labelled(rows: DataFrame, deliveries: Sequence[Delivery]) -> DataFrame:
+    """`rows_of` deliveries under their label, as `DELIVERY`, instead of their year."""
     label = F.coalesce(*(F.when(delivery.holds(), delivery.label) for delivery in deliveries))
-    return rows.where(in_any).withColumn(DELIVERY, label)
+    return rows.withColumn(DELIVERY, label).drop(ARRIVAL_YEAR)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadlens.functions import ColumnOrName, column_named
+from loadlens.session import shuffle_partitions
 
 
 def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
@@ -36,3 +38,21 @@ def first_per_key(
         return groups.agg(first, *counts).select("*", "_first.*").drop("_first")
     # Column by column it is a hash aggregate, from which Spark drops what nothing reads later.
     return groups.agg(*(F.min_by(column_named(name), rank).alias(name) for name in others), *counts)
+
+
+def first_rows(rows: DataFrame, count: int, *order: ColumnOrName) -> DataFrame:
+    """The first ``count`` rows in an order that has no ties.
+
+    With a plain limit, every task would send that many rows to a single one. Here they first meet
+    in heats, so that no task hears from more than the square root of all tasks.
+    """
+    heats = math.isqrt(shuffle_partitions(rows.sparkSession))
+    place = F.row_number().over(Window.partitionBy("_heat").orderBy(*order))
+    return (
+        rows.withColumn("_heat", F.spark_partition_id() % heats)
+        .withColumn("_place", place)
+        .where(F.col("_place") <= count)
+        .drop("_heat", "_place")
+        .orderBy(*order)
+        .limit(count)
+    )

@@ -11,6 +11,7 @@ from loadlens.columns import POWER, SUB_METERS
 from loadlens.functions.calendar import in_peak
 from loadlens.functions.clock import SECONDS_PER_HOUR, seconds_between
 from loadlens.functions.numbers import finite_or_null, is_finite
+from loadlens.operators.blocks import WHOLE_DAYS, Blocks
 from loadlens.operators.cleaning import clean_numbers
 from loadlens.operators.register import planned_interval, power_limits
 from loadlens.operators.timeline import runs, with_neighbours
@@ -40,7 +41,7 @@ def summaries(readings: DataFrame) -> DataFrame:
     )
 
 
-def energy_by_day(readings: DataFrame, meters: DataFrame) -> DataFrame:
+def energy_by_day(readings: DataFrame, meters: DataFrame, blocks: Blocks = WHOLE_DAYS) -> DataFrame:
     """Kilowatt-hours per meter and day.
 
     A reading lasts until the next one, but no longer than its meter's interval, so gaps add no
@@ -49,7 +50,7 @@ def energy_by_day(readings: DataFrame, meters: DataFrame) -> DataFrame:
     intervals = meters.select("meter_id", "interval_seconds")
     energy = F.col(POWER) * F.col("seconds") / SECONDS_PER_HOUR
     return (
-        with_neighbours(readings, per_meter=intervals)
+        with_neighbours(readings, blocks, per_meter=intervals)
         .withColumn("seconds", F.least(seconds_between("read_at", "after_at"), planned_interval()))
         .groupBy("meter_id", "reading_day")
         .agg(
@@ -62,11 +63,14 @@ def energy_by_day(readings: DataFrame, meters: DataFrame) -> DataFrame:
 
 
 def overload_episodes(
-    readings: DataFrame, meters: DataFrame, max_gap: timedelta = timedelta(hours=1)
+    readings: DataFrame,
+    meters: DataFrame,
+    blocks: Blocks = WHOLE_DAYS,
+    max_gap: timedelta = timedelta(hours=1),
 ) -> DataFrame:
     """The unbroken stretches in which a household drew more than its agreed highest power."""
     is_high = F.col(POWER) > F.col("contract_kw")
-    episodes = runs(readings, is_high, max_gap, keep=F.col("state"), per_meter=power_limits(meters))
+    episodes = runs(readings, is_high, max_gap, F.col("state"), blocks, power_limits(meters))
     return episodes.select("meter_id", "start_at", "end_at", "readings", "avg_power", "max_power")
 
 

@@ -27,10 +27,11 @@ def lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, "left")
     is_hot = F.xxhash64(key).isin(_hot_key_hashes(rows, key))
-    salts = F.when(is_hot, SALTS).otherwise(1).cast("bigint")
-    # Salting by input partition also spreads identical rows, and is the same when a task reruns.
-    spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    # The input partition also spreads identical rows. Both parts are the same when a task reruns.
+    salt = F.pmod(F.xxhash64(F.struct("*"), F.spark_partition_id()), SALTS).cast("int")
+    spread = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+    last_salt = F.when(is_hot, SALTS - 1).otherwise(0)
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return spread.join(copied.hint("shuffle_hash"), [key, "_salt"], "left").drop("_salt")
 
 

@@ -71,9 +71,14 @@ def joined_sessions(sessions: DataFrame) -> DataFrame:
 
 
 def overloads(readings: DataFrame, meters: DataFrame) -> DataFrame:
-    """The readings above their meter's agreed highest power, with that ``contract_kw``."""
-    limited = lookup(readings, power_limits(meters), "meter_id")
-    return limited.where(F.col(POWER) > F.col("contract_kw"))
+    """The readings above their meter's agreed highest power, with that ``contract_kw``.
+
+    Most readings lie below even the lowest limit, and need not meet the register at all.
+    """
+    limits = power_limits(meters)
+    (lowest_limit,) = limits.agg(F.min("contract_kw")).first()
+    candidates = readings.where(F.col(POWER) > F.lit(lowest_limit))
+    return lookup(candidates, limits, "meter_id").where(F.col(POWER) > F.col("contract_kw"))
 
 
 def overload_windows(overloaded: DataFrame) -> DataFrame:

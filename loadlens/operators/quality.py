@@ -11,10 +11,11 @@ from loadlens.columns import FILE_HEADER, POWER
 from loadlens.functions import parsing, statistics
 from loadlens.functions.clock import MICROS_PER_SECOND, micros_between, month_start, seconds_between
 from loadlens.functions.numbers import is_finite, whole_quotient
+from loadlens.operators.blocks import WHOLE_DAYS, Blocks
 from loadlens.operators.cleaning import valid_lines, with_date_time, with_numbers
 from loadlens.operators.readings import READING_KEY
 from loadlens.operators.register import planned_interval
-from loadlens.operators.timeline import runs, with_day, with_neighbours
+from loadlens.operators.timeline import runs, with_neighbours
 from loadlens.sources.tables import small_table
 
 # Bands of arrival delay, each with the number of seconds that a delay in it stays under.
@@ -124,13 +125,13 @@ def arrival_delays(feed: DataFrame) -> DataFrame:
     )
 
 
-def gaps(readings: DataFrame, meters: DataFrame) -> DataFrame:
+def gaps(readings: DataFrame, meters: DataFrame, blocks: Blocks = WHOLE_DAYS) -> DataFrame:
     """The pairs of consecutive readings that lie further apart than their meter's interval."""
     intervals = meters.select("meter_id", "interval_seconds")
     interval = planned_interval() * MICROS_PER_SECOND
     length = micros_between("read_at", "after_at")
     return (
-        with_neighbours(readings, per_meter=intervals)
+        with_neighbours(readings, blocks, per_meter=intervals)
         .where(length > interval)
         .select(
             "meter_id",
@@ -142,7 +143,9 @@ def gaps(readings: DataFrame, meters: DataFrame) -> DataFrame:
     )
 
 
-def filled_holes(feed: DataFrame, max_span: timedelta = timedelta(hours=6)) -> DataFrame:
+def filled_holes(
+    feed: DataFrame, blocks: Blocks = WHOLE_DAYS, max_span: timedelta = timedelta(hours=6)
+) -> DataFrame:
     """The times that a meter reported without a usable power, with a power interpolated in time.
 
     ``filled_power`` is null unless there are readings on both sides, at most ``max_span`` apart.
@@ -158,20 +161,22 @@ def filled_holes(feed: DataFrame, max_span: timedelta = timedelta(hours=6)) -> D
     estimate = F.col("before_power") + (F.col("after_power") - F.col("before_power")) * progress
     filled_power = F.when(span <= F.lit(max_span), estimate).alias("filled_power")
     return (
-        with_neighbours(moments, ["power"], eligible=F.isnotnull("power"))
+        with_neighbours(moments, blocks, ["power"], eligible=F.isnotnull("power"))
         .where(F.isnull("power"))
         .select(*READING_KEY, "before_at", "after_at", filled_power)
     )
 
 
-def outliers(readings: DataFrame, threshold: float = 3.0, min_readings: int = 20) -> DataFrame:
+def outliers(
+    readings: DataFrame, blocks: Blocks = WHOLE_DAYS, threshold: float = 3.0, min_readings: int = 20
+) -> DataFrame:
     """Readings over ``threshold`` deviations away from their meter's mean in the same peak period.
 
-    Means and deviations are pooled from daily summaries and handed back day by day, so the join
-    to the readings has no hot key. Only days whose extremes are outliers take part in it.
+    Means and deviations are pooled from the summaries of `Blocks` and handed back block by block,
+    so the join to the readings has no hot key. Only blocks whose extremes are outliers take part.
     """
-    keys = ["meter_id", "reading_day", "in_peak"]
-    dated = with_day(readings).withColumn("in_peak", F.col("is_peak_hour").eqNullSafe(1))
+    keys = [*blocks.key, "in_peak"]
+    placed = blocks.assign(readings).withColumn("in_peak", F.col("is_peak_hour").eqNullSafe(1))
     group = Window.partitionBy("meter_id", "in_peak")
     count = F.sum("readings").over(group)
     varies = F.min("min_power").over(group) < F.max("max_power").over(group)
@@ -181,8 +186,8 @@ def outliers(readings: DataFrame, threshold: float = 3.0, min_readings: int = 20
     def z_score(power: str) -> Column:
         return F.try_divide(F.col(power) - F.col("usual_power"), F.col("spread"))
 
-    unusual_days = (
-        dated.groupBy(*keys)
+    unusual_blocks = (
+        placed.groupBy(*keys)
         .agg(*statistics.power_summary(POWER))
         .withColumn("usual_power", statistics.pooled_mean(group))
         .withColumn("spread", spread)
@@ -190,17 +195,20 @@ def outliers(readings: DataFrame, threshold: float = 3.0, min_readings: int = 20
         .select(*keys, "usual_power", "spread")
     )
     return (
-        dated.join(unusual_days, keys)
+        placed.join(unusual_blocks, keys)
         .select(*READING_KEY, POWER, "usual_power", z_score(POWER).alias("z_score"))
         .where(F.abs("z_score") > threshold)
     )
 
 
 def stuck_runs(
-    readings: DataFrame, min_readings: int = 6, max_gap: timedelta = timedelta(hours=2)
+    readings: DataFrame,
+    blocks: Blocks = WHOLE_DAYS,
+    min_readings: int = 6,
+    max_gap: timedelta = timedelta(hours=2),
 ) -> DataFrame:
     """The stretches in which a meter repeated one power value at least ``min_readings`` times."""
-    found = runs(readings, F.col(POWER), max_gap, keep=F.col("readings") >= min_readings)
+    found = runs(readings, F.col(POWER), max_gap, F.col("readings") >= min_readings, blocks)
     return found.select(
         "meter_id", "start_at", "end_at", "readings", F.col("state").alias("stuck_power")
     )

@@ -22,11 +22,11 @@ DATE_REPAIRS = {r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z": "$3/$2/$1"}
 TIME_REPAIRS = {r"^([0-9]:)": "0$1"}
 
 
-def _respelt(field: str, repairs: Mapping[str, str]) -> Column:
+def _respelt(field: str, repairs: Mapping[str, str], needed: str) -> Column:
     text = F.trim(field)
     for pattern, replacement in repairs.items():
         text = F.regexp_replace(text, pattern, replacement)
-    return text
+    return F.when(F.col(needed), text)
 
 
 def recovered_readings(raw: DataFrame) -> DataFrame:
@@ -34,20 +34,18 @@ def recovered_readings(raw: DataFrame) -> DataFrame:
 
     Each has the id and power of its lowest such line, and flags for the fields that were repaired.
     """
-    as_written = raw.withColumns(
-        {"_power": parse_number(POWER), "_time": parse_date_time("reading_date", "reading_time")}
-    )
-    power = parse_number(_respelt(POWER, POWER_REPAIRS))
-    time = parse_date_time(
-        _respelt("reading_date", DATE_REPAIRS), _respelt("reading_time", TIME_REPAIRS)
-    )
-    lines = as_written.select(
-        "meter_id",
-        F.coalesce("_time", time).alias("date_time"),
-        "line_id",
-        F.coalesce("_power", power).alias(POWER),
-        F.isnull("_power").alias("power_repaired"),
-        F.isnull("_time").alias("time_repaired"),
+    power, time = parse_number(POWER), parse_date_time("reading_date", "reading_time")
+    respelt_fields = {
+        POWER: _respelt(POWER, POWER_REPAIRS, needed="power_repaired"),
+        "reading_date": _respelt("reading_date", DATE_REPAIRS, needed="time_repaired"),
+        "reading_time": _respelt("reading_time", TIME_REPAIRS, needed="time_repaired"),
+    }
+    lines = (
+        raw.withColumns({"_power": power, "_time": time})
+        .withColumns({"power_repaired": F.isnull("_power"), "time_repaired": F.isnull("_time")})
+        .withColumns(respelt_fields)
+        .withColumns({POWER: F.coalesce("_power", power), "date_time": F.coalesce("_time", time)})
+        .select("meter_id", "date_time", "line_id", POWER, "power_repaired", "time_repaired")
     )
     readable = where_computed(lines, F.isnotnull("date_time") & F.isnotnull(POWER))
     is_only_source = F.bool_and(F.col("power_repaired") | F.col("time_repaired")).alias("_needed")

@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadlens.errors import InputError
+from loadlens.functions.clock import day_of
 from loadlens.functions.numbers import uniform_draw
+from loadlens.operators.filters import first_rows
 from loadlens.operators.readings import READING_KEY, once_per_id, usable
 from loadlens.sources.folders import checkpointed
 
@@ -19,6 +21,7 @@ SEED = 42
 SCATTER_POINTS = 1000
 DISTRIBUTION_POINTS = 5000
 
+_MASK_BITS = 64
 _SPARE_FACTOR = 2
 _WIDENING_FACTOR = 8
 
@@ -42,12 +45,21 @@ class Holdout:
 def earliest_readings(feed: DataFrame, count: int = SCATTER_POINTS) -> DataFrame:
     """The first ``count`` distinct readings by time, then by id.
 
-    They lie within the first ``count`` minutes that have any, so only those are deduplicated.
+    Only the days that can hold them are deduplicated. A day has at least as many readings as its
+    ids have remainders modulo 64, and those can be counted in the bits of a single number.
     """
-    minutes = usable(feed).select(F.window("read_at", "1 minute")["end"].alias("end")).distinct()
-    horizon = minutes.orderBy("end").limit(count).agg(F.max("end")).scalar()
-    early = once_per_id(feed.where(F.col("read_at") < horizon))
-    return early.orderBy("read_at", "reading_id").limit(count)
+    remainder = F.pmod("reading_id", _MASK_BITS).cast("int")
+    remainders = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), remainder))
+    last_day = (
+        usable(feed)
+        .groupBy(day_of("read_at").alias("day"))
+        .agg(F.bit_count(remainders).alias("at_least"))
+        .withColumn("before", F.sum("at_least").over(Window.orderBy("day")) - F.col("at_least"))
+        .where(F.col("before") < count)
+        .agg(F.max("day"))
+    )
+    early = once_per_id(feed.where(day_of("read_at") <= last_day.scalar()))
+    return first_rows(early, count, "read_at", "reading_id")
 
 
 def uniform_sample(

@@ -1,8 +1,8 @@
 """Operators over each meter's readings in time order, without a window over a whole meter.
 
-One meter may hold a third of all rows, so no task may have to sort one. Rows are ordered within a
-meter's day instead. What must cross midnight travels in one or two summary rows per day, and only
-those, a few hundred per meter and year, meet in a window by meter.
+One meter may hold a third of all rows, so no task may have to sort one. Rows are ordered within
+`Blocks` instead. What must cross from one block to the next travels in one or two summary rows per
+block, and only those, whose number the calendar bounds, meet in a window by meter.
 
 All operators expect one row per ``meter_id`` and ``read_at``.
 """
@@ -18,22 +18,12 @@ from pyspark.sql import functions as F
 from loadlens.columns import POWER
 from loadlens.functions.clock import day_of, time_of_day
 from loadlens.functions.statistics import power_totals, summed_power_totals
-
-_METER_DAY = ["meter_id", "reading_day"]
-
-
-def with_day(rows: DataFrame) -> DataFrame:
-    """Add ``reading_day``, by which rows are summarised and joined to their summaries.
-
-    The filter drops nothing. Spark would add it to one side of such a join only, and the two sides
-    could then no longer share one scan and one deduplication.
-    """
-    dated = rows.withColumn("reading_day", day_of("read_at"))
-    return dated.where(F.isnotnull("meter_id") & F.isnotnull("reading_day"))
+from loadlens.operators.blocks import WHOLE_DAYS, Blocks
 
 
 def with_neighbours(
     rows: DataFrame,
+    blocks: Blocks = WHOLE_DAYS,
     columns: Sequence[str] = (),
     eligible: Column | None = None,
     per_meter: DataFrame | None = None,
@@ -41,26 +31,26 @@ def with_neighbours(
     """Add the same meter's nearest earlier and later row, however far away.
 
     Their times become ``before_at`` and ``after_at``, and their ``columns`` become
-    ``before_<column>`` and ``after_<column>``. The row's own day is added as ``reading_day``;
-    grouping by meter and that day costs no further shuffle.
+    ``before_<column>`` and ``after_<column>``. The row's own day is added as ``reading_day``.
 
     Args:
         eligible: Which rows may serve as neighbours; all by default. In those, ``columns`` must
             not be null.
         per_meter: A table with one row per meter, whose columns are added too (null if it lacks
-            the meter). It is joined to the day summaries, where no meter is hot.
+            the meter). It is joined to the block summaries, where no meter is hot.
     """
     offered = {"at": F.col("read_at")} | {name: F.col(name) for name in columns}
     if eligible is not None:
         offered = {name: F.when(eligible, value) for name, value in offered.items()}
-    dated = with_day(rows).withColumns({f"_own_{name}": value for name, value in offered.items()})
+    placed = blocks.assign(rows).withColumns({f"_own_{name}": offered[name] for name in offered})
 
     def nearest(direction: str, column: str, order: WindowSpec) -> Column:
         return F.expr(f"{direction}({column}) IGNORE NULLS").over(order)
 
-    by_day = Window.partitionBy("meter_id").orderBy("reading_day")
-    days = (
-        dated.groupBy(*_METER_DAY)
+    # Each block learns the last offer before it and the first one after it.
+    across = Window.partitionBy("meter_id").orderBy(*blocks.order)
+    surroundings = (
+        placed.groupBy(*blocks.key)
         .agg(
             F.min("_own_at").alias("_first_at"),
             F.max("_own_at").alias("_last_at"),
@@ -68,22 +58,23 @@ def with_neighbours(
             *(F.max_by(name, "_own_at").alias(f"_last_{name}") for name in columns),
         )
         .select(
-            *_METER_DAY,
-            *(nearest("lag", f"_last_{name}", by_day).alias(f"before_{name}") for name in offered),
-            *(nearest("lead", f"_first_{name}", by_day).alias(f"after_{name}") for name in offered),
+            *blocks.key,
+            *(nearest("lag", f"_last_{name}", across).alias(f"before_{name}") for name in offered),
+            *(nearest("lead", f"_first_{name}", across).alias(f"after_{name}") for name in offered),
         )
     )
     if per_meter is not None:
-        days = days.join(per_meter, "meter_id", "left")
+        surroundings = surroundings.join(per_meter, "meter_id", "left")
 
-    in_day = Window.partitionBy(*_METER_DAY).orderBy("read_at")
+    # A row falls back on those only if its own block has no neighbour for it.
+    within = Window.partitionBy(*blocks.key).orderBy("read_at")
     neighbours = {
-        f"{side}_{name}": F.coalesce(nearest(direction, f"_own_{name}", in_day), f"{side}_{name}")
+        f"{side}_{name}": F.coalesce(nearest(direction, f"_own_{name}", within), f"{side}_{name}")
         for side, direction in (("before", "lag"), ("after", "lead"))
         for name in offered
     }
     return (
-        dated.join(days, _METER_DAY, "left")
+        placed.join(surroundings, blocks.key, "left")
         .withColumns(neighbours)
         .drop(*(f"_own_{name}" for name in offered))
     )
@@ -111,6 +102,7 @@ def runs(
     state: Column,
     max_gap: timedelta,
     keep: Column,
+    blocks: Blocks = WHOLE_DAYS,
     per_meter: DataFrame | None = None,
 ) -> DataFrame:
     """Spans of consecutive readings with an equal ``state``, each within ``max_gap`` of the last.
@@ -125,30 +117,30 @@ def runs(
         is_close = F.col(start) - F.lag(end).over(order) <= F.lit(max_gap)
         return is_close & (F.col("state") == F.lag("state").over(order))
 
-    dated = with_day(readings)
+    placed = blocks.assign(readings)
     if per_meter is not None:
-        days = dated.select(*_METER_DAY).distinct()
-        dated = dated.join(days.join(per_meter, "meter_id"), _METER_DAY)
+        in_use = placed.select(*blocks.key).distinct()
+        placed = placed.join(in_use.join(per_meter, "meter_id"), blocks.key)
 
-    in_day = Window.partitionBy(*_METER_DAY).orderBy("read_at")
+    within = Window.partitionBy(*blocks.key).orderBy("read_at")
     pieces = (
-        dated.withColumn("state", state)
-        .withColumn("_ends_day", F.lead("read_at").over(in_day).isNull())
-        .transform(_numbered, continues("read_at", "read_at", in_day), in_day)
-        .groupBy(*_METER_DAY, "_run", "state")
-        .agg(*span_of_readings(), F.bool_or("_ends_day").alias("_ends_day"))
-        .withColumn("_starts_day", F.col("_run") == 1)
+        placed.withColumn("state", state)
+        .withColumn("_ends_block", F.lead("read_at").over(within).isNull())
+        .transform(_numbered, continues("read_at", "read_at", within), within)
+        .groupBy(*blocks.key, "_run", "state")
+        .agg(*span_of_readings(), F.bool_or("_ends_block").alias("_ends_block"))
+        .withColumn("_starts_block", F.col("_run") == 1)
     )
 
-    # Only a day's first and last piece can be part of a longer run. They share the null lane;
-    # the pieces between them are complete, and stay apart in the lane of their day.
-    at_edge = F.col("_starts_day") | F.col("_ends_day")
+    # Only a block's first and last piece can be part of a longer run. They share the null lane;
+    # the pieces between them are complete, and stay apart in the lane of their block.
+    at_edge = F.col("_starts_block") | F.col("_ends_block")
     in_lane = Window.partitionBy("meter_id", "_lane").orderBy("start_at")
-    crosses_midnight = F.col("_starts_day") & continues("start_at", "end_at", in_lane)
+    crosses_border = F.col("_starts_block") & continues("start_at", "end_at", in_lane)
     return (
         pieces.where(at_edge | keep)
-        .withColumn("_lane", F.when(~at_edge, F.col("reading_day")))
-        .transform(_numbered, crosses_midnight, in_lane)
+        .withColumn("_lane", F.when(~at_edge, F.struct(*blocks.order)))
+        .transform(_numbered, crosses_border, in_lane)
         .groupBy("meter_id", "_lane", "_run", "state")
         .agg(*_span_of_spans())
         .where(keep)
@@ -172,7 +164,7 @@ def join_spans(spans: DataFrame, max_gap: timedelta) -> DataFrame:
     )
 
 
-def trailing_day_mean(readings: DataFrame) -> DataFrame:
+def trailing_day_mean(readings: DataFrame, blocks: Blocks = WHOLE_DAYS) -> DataFrame:
     """Each reading with the count and mean power of its meter's 24 hours up to it.
 
     Those hours are the start of its own day and the rest of the day before. Each reading is lent
@@ -180,22 +172,44 @@ def trailing_day_mean(readings: DataFrame) -> DataFrame:
     That takes linear time, where a sliding frame would add up every window anew, and it subtracts
     nothing, so a surge cannot spoil the precision of later windows.
     """
-    is_lent = F.col("_lent") == 1
-    copies = (
-        readings.select("meter_id", "read_at", POWER, F.explode(F.lit([0, 1])).alias("_lent"))
-        .withColumn("reading_day", F.date_add(day_of("read_at"), "_lent"))
-        .withColumn("_clock", time_of_day("read_at"))
+    twice = readings.select("meter_id", "read_at", POWER, F.explode(F.lit([0, 1])).alias("_lent"))
+    copies = blocks.assign(twice, F.date_add(day_of("read_at"), "_lent"))
+    copies = copies.withColumn("_clock", time_of_day("read_at"))
+    count = 1 + _day_before(F.lit(1), blocks.key, "_clock")
+    total = F.col(POWER) + _day_before(F.col(POWER), blocks.key, "_clock")
+    if blocks.split_days:
+        copies = copies.join(_rest_of_split_days(copies, blocks), blocks.key, "left")
+        count += F.coalesce("_outside_readings", F.lit(0))
+        total += F.coalesce("_outside_power", F.lit(0))
+    mean = (F.col("_total") / F.col("window_readings")).alias("window_avg_power")
+    return (
+        copies.withColumns({"window_readings": count, "_total": total})
+        .where(F.col("_lent") == 0)
+        .select("meter_id", "read_at", POWER, "window_readings", mean)
     )
 
-    running = Window.partitionBy(*_METER_DAY).rowsBetween(Window.unboundedPreceding, 0)
-    today = running.orderBy("_clock")
-    yesterday = running.orderBy(F.desc("_clock"), "_lent")
-    own, lent = F.when(~is_lent, F.col(POWER)), F.when(is_lent, F.col(POWER))
-    count = F.count(own).over(today) + F.count(lent).over(yesterday)
-    total = F.sum(own).over(today) + F.coalesce(F.sum(lent).over(yesterday), F.lit(0.0))
+
+def _day_before(value: Column, group: Sequence[str], clock: str) -> Column:
+    """The sum over a group's own rows of an earlier ``clock`` and its lent rows of a later one."""
+    is_lent = F.col("_lent") == 1
+    so_far = Window.partitionBy(*group).rowsBetween(Window.unboundedPreceding, -1)
+    today = F.sum(F.when(~is_lent, value)).over(so_far.orderBy(clock))
+    yesterday = F.sum(F.when(is_lent, value)).over(so_far.orderBy(F.desc(clock), "_lent"))
+    return F.coalesce(today, F.lit(0)) + F.coalesce(yesterday, F.lit(0))
+
+
+def _rest_of_split_days(copies: DataFrame, blocks: Blocks) -> DataFrame:
+    """For each minute of a split day, what the other minutes add to its readings' windows."""
+    *day, minute = blocks.key
+    outside = {
+        "_outside_readings": _day_before(F.col("readings"), day, minute),
+        "_outside_power": _day_before(F.col("total_power"), day, minute),
+    }
     return (
-        copies.withColumns({"window_readings": count, "_total": total})
-        .where(~is_lent)
-        .withColumn("window_avg_power", F.col("_total") / F.col("window_readings"))
-        .drop("_lent", "reading_day", "_clock", "_total")
+        copies.where(blocks.is_split())
+        .groupBy(*blocks.key, "_lent")
+        .agg(*power_totals(POWER))
+        .withColumns(outside)
+        .where(F.col("_lent") == 0)
+        .select(*blocks.key, *outside)
     )

@@ -85,7 +85,7 @@ def _numbered_lines(files: DataFrame) -> DataFrame:
     values = [
         F.nullif(F.get("fields", name), F.lit("")).alias(name) for name in FILE_HEADER.values()
     ]
-    # Before a plain explode Spark would add a filter on the lines, and split each file again for it.
+    # Before a plain explode Spark adds a filter on the lines, and splits each file again for it.
     return (
         _opened(files)
         .select(*source, data_lines.alias("lines"), *positions)

@@ -1,4 +1,8 @@
-"""Jobs that describe single households, and their districts and kinds of dwelling."""
+"""Jobs that describe single households, and their districts and kinds of dwelling.
+
+Unless a job says otherwise, it counts one usable reading per meter and time. A district or dwelling
+that the register does not name is ``unknown``.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadlens.operators import households, segments
 from loadlens.operators.distribution import power_quantiles
 from loadlens.operators.timeline import trailing_day_mean
-from loadlens.plans.inputs import readings_by_time, readings_with_repeats
+from loadlens.plans.inputs import feed_blocks, readings_by_time, readings_with_repeats
 from loadlens.sources.tables import read_table
 
 
@@ -16,51 +20,100 @@ def _readings_and_meters(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 
 
 def meter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each household's own headline statistics, with peak against off-peak."""
+    """Each household's own headline statistics, with peak against off-peak.
+
+    This is the dashboard in one row per meter: the number and time span of its readings, the mean,
+    extremes and deviation of its power, when it first drew the most, and its means in and out of
+    peak hours.
+    """
     return households.summaries(readings_by_time(spark, data_dir))
 
 
 def daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kilowatt-hours per meter and day, and the part of them used in peak hours."""
-    return households.energy_by_day(*_readings_and_meters(spark, data_dir))
+    """Kilowatt-hours per meter and day, and the part of them used in peak hours.
+
+    Meters report power, but bills and savings are about energy. A reading lasts until the next, at
+    most for its meter's interval (60 seconds if the register has none), so gaps add nothing.
+    ``covered_seconds`` tells how much of the day the figure rests on.
+    """
+    readings, meters = _readings_and_meters(spark, data_dir)
+    return households.energy_by_day(readings, meters, feed_blocks(spark, data_dir))
 
 
 def rolling_power(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each reading beside its meter's mean power over the 24 hours up to it."""
-    return trailing_day_mean(readings_by_time(spark, data_dir))
+    """Each reading beside its meter's mean power over the 24 hours up to it.
+
+    The mean over a whole day smooths out the daily cycle and leaves the trend. The window goes by
+    time, whatever the meter's interval; a reading exactly 24 hours earlier lies outside it.
+    """
+    return trailing_day_mean(readings_by_time(spark, data_dir), feed_blocks(spark, data_dir))
 
 
 def high_load_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unbroken stretches in which a household drew more than its agreed highest power."""
-    return households.overload_episodes(*_readings_and_meters(spark, data_dir))
+    """The unbroken stretches in which a household drew more than its agreed highest power.
+
+    Long or frequent episodes mean that the agreed power is too low for the household. An episode
+    ends at a reading within the limit or at a pause of over an hour, and is returned with its
+    start, end, number of readings, and mean and greatest power. Meters without a limit have none.
+    """
+    readings, meters = _readings_and_meters(spark, data_dir)
+    return households.overload_episodes(readings, meters, feed_blocks(spark, data_dir))
 
 
 def approx_base_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each household's always-on load (10th percentile) and near-maximum (99th) per year."""
+    """Each household's always-on load (10th percentile) and near-maximum (99th) per year.
+
+    Unlike the least and the greatest power, these don't move with a single faulty value. Every
+    usable row counts, repeats included. A percentile is off by at most a thousandth of the meter's
+    readings in rank.
+    """
     shares = {"base_kw": 0.1, "high_kw": 0.99}
     return power_quantiles(readings_with_repeats(spark, data_dir), ["meter_id", "year"], shares)
 
 
 def supply_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Voltage range and excursions, highest current and power factor per meter and month."""
+    """Voltage range and excursions, highest current and power factor per meter and month.
+
+    This points to weak spots in the grid. An excursion is a voltage below 207 V or above 253 V. The
+    power factor comes from the summed active and reactive power of the readings in which the
+    household drew power.
+    """
     return households.supply_by_month(readings_by_time(spark, data_dir))
 
 
 def sub_meter_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The energy and share of the three metered circuits for each hour of the day."""
+    """The energy and share of the three metered circuits for each hour of the day.
+
+    This shows whether the kitchen (1), the laundry (2) or the heating (3) is behind a peak. Only
+    raw lines carry these values, so the job cleans those. A circuit's unreadable value leaves the
+    other two in the count.
+    """
     return households.circuit_energy_by_hour(read_table(spark, data_dir, "raw_readings"))
 
 
 def dwelling_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical weekday and weekend load curves for each kind of dwelling."""
+    """Typical weekday and weekend load curves for each kind of dwelling.
+
+    A curve can stand in for a household of that kind without a meter. It is the mean of the
+    households' own hourly means, so one that reports every minute weighs no more than any other.
+    """
     return segments.dwelling_curves(*_readings_and_meters(spark, data_dir))
 
 
 def top_peak_meters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten households of each district that draw most in peak hours."""
+    """The ten households of each district that draw most in peak hours.
+
+    They have the most load to shift, so an offer to do that goes to them first. Households are
+    ranked by their mean power in peak hours; of equals, the lower meter id comes first.
+    """
     return segments.heaviest_at_peak(*_readings_and_meters(spark, data_dir))
 
 
 def district_peak_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each district's hour of highest combined demand in every month."""
+    """Each district's hour of highest combined demand in every month.
+
+    A district's lines must carry this demand: the sum of its households' mean power in one clock
+    hour. ``sum_of_peaks_kw`` adds up each household's own highest hour of the month, and so shows
+    how much is saved because they don't all peak together.
+    """
     return segments.district_peaks(*_readings_and_meters(spark, data_dir))

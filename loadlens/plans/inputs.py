@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loadlens.operators.blocks import Blocks
 from loadlens.operators.features import with_calendar
 from loadlens.operators.readings import once_per_id, once_per_time, usable
 from loadlens.sources.tables import read_table
@@ -22,3 +23,8 @@ def readings_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def readings_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """One usable reading per meter and time."""
     return with_calendar(once_per_time(read_table(spark, data_dir, "meter_feed")))
+
+
+def feed_blocks(spark: SparkSession, data_dir: str) -> Blocks:
+    """How jobs that go through the readings in time order divide them among tasks."""
+    return Blocks.fitting(read_table(spark, data_dir, "meter_feed"))

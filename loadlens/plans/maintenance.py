@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.concurrency import run_together
-from loadlens.operators import cleaning, updates
-from loadlens.operators.deliveries import DELIVERY, backlog, labelled, pending_deliveries
+from loadlens.operators import cleaning, deliveries, updates
+from loadlens.operators.deliveries import ARRIVAL_YEAR, DELIVERY, pending_deliveries
 from loadlens.operators.readings import resample_hourly
 from loadlens.plans.inputs import readings_by_time
 from loadlens.sources.folders import checkpointed, scratch_folder
@@ -31,7 +31,7 @@ def upsert_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Loggers resend a line to put it right, so per meter and moment ``delivered_readings`` keeps the
     valid line that arrived last, however its date was spelt. Invalid lines replace nothing; they go
-    to ``invalid_lines`` with the reason. All pending deliveries are parsed together, and then merged
+    to ``invalid_lines`` with the reason. All pending deliveries are parsed together, then merged
     and recorded one by one. Returns the table.
     """
     outputs = Outputs.of(spark, "upsert_deliveries", out_dir)
@@ -42,13 +42,15 @@ def upsert_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None =
     if not pending:
         return table.read()
 
-    lines = labelled(raw, pending)
-    invalid, quarantine = cleaning.invalid_lines(lines), outputs.path("invalid_lines")
+    lines = deliveries.rows_of(raw, pending)
+    valid = updates.delivered_readings(lines, ARRIVAL_YEAR)
+    invalid = deliveries.labelled(cleaning.invalid_lines(lines), pending)
+    quarantine = outputs.path("invalid_lines")
     latest_wins = reduce_with(updates.latest_deliveries)
     with scratch_folder(spark) as inbox:
         readings, _ = run_together(
             spark,
-            lambda: write_parquet(updates.delivered_readings(lines, DELIVERY), inbox, DELIVERY),
+            lambda: write_parquet(valid, inbox, ARRIVAL_YEAR),
             lambda: write_partitions(invalid, quarantine, DELIVERY, keep_others=True),
         )
         for delivery in pending:
@@ -87,7 +89,7 @@ def versions_table(feed: DataFrame, path: str) -> MergedTable:
 def merge_feed(table: MergedTable, feed: DataFrame) -> None:
     """Add to a `versions_table` the readings that were received since it last took any."""
     finished = [name for name in table.finished_batches() if name.startswith(_FROM_FEED)]
-    if delivery := backlog(feed, [name.removeprefix(_FROM_FEED) for name in finished]):
+    if delivery := deliveries.backlog(feed, [name.removeprefix(_FROM_FEED) for name in finished]):
         versions = updates.metered_versions(feed.where(delivery.holds()))
         table.merge(_FROM_FEED + delivery.name, versions, reduce_with(updates.latest_versions))
 
@@ -117,7 +119,8 @@ def refresh_monthly_totals(
     first_day = F.make_date("year", "month", F.lit(1))
     table = MergedTable.by_month(spark, outputs.path("monthly_totals"), schema, first_day)
     if pending := pending_deliveries(feed, table.finished_batches()):
-        totals = checkpointed(updates.monthly_totals(labelled(feed, pending), DELIVERY))
+        arrivals = deliveries.rows_of(feed, pending)
+        totals = checkpointed(updates.monthly_totals(arrivals, ARRIVAL_YEAR))
         for delivery in pending:
             table.merge(delivery.name, delivery.part_of(totals), reduce_with(updates.summed_totals))
     return table.read()

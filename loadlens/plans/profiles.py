@@ -1,4 +1,8 @@
-"""Jobs that describe consumption over the calendar, all households together."""
+"""Jobs that describe consumption over the calendar, all households together.
+
+Unless a job says otherwise, it counts every usable row of the feed as often as it was delivered,
+and its means are unweighted.
+"""
 
 from __future__ import annotations
 
@@ -14,79 +18,144 @@ from loadlens.sources.tables import read_table
 
 
 def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean power for each hour of the day."""
+    """Mean power for each hour of the day.
+
+    This is the daily load curve, which shows when demand peaks. Hours that have readings are listed
+    in order, each with its number of readings.
+    """
     return profiles.by_hour(readings_with_repeats(spark, data_dir))
 
 
 def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean power for each day of the week."""
+    """Mean power for each day of the week.
+
+    This shows how weekends differ from working days. Days are listed from Sunday (1) to Saturday
+    (7), each with its name and its number of readings.
+    """
     return profiles.by_weekday(readings_with_repeats(spark, data_dir))
 
 
 def monthly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean power for each month of the year, all years together."""
+    """Mean power for each month of the year, all years together.
+
+    This shows the heating season. Months are listed in order, each with its name and its number of
+    readings.
+    """
     return profiles.by_month(readings_with_repeats(spark, data_dir))
 
 
 def peak_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean power and numbers of records in and out of peak hours."""
+    """Mean power and numbers of records in and out of peak hours.
+
+    This is the comparison behind a time-of-use tariff. ``records`` counts all rows that have a
+    time, and ``readings`` those among them with a finite power, from which the mean is taken.
+    """
     timed = read_table(spark, data_dir, "meter_feed").where(F.isnotnull("read_at"))
     return profiles.by_peak_period(with_calendar(timed))
 
 
 def season_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean power for each season, and its slice of the seasonal pie."""
+    """Mean power for each season, and its slice of the seasonal pie.
+
+    A slice is the season's percentage of the sum of the seasonal means, so a season with more
+    readings does not look larger for that. It is null if the means add up to zero.
+    """
     return profiles.by_season(readings_with_repeats(spark, data_dir))
 
 
 def hour_weekday_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean power as a grid of hours by weekdays."""
+    """Mean power as a grid of hours by weekdays.
+
+    This shows what the hourly and the weekday profile hide, such as later mornings at weekends.
+    There is a row per hour and a column per day, ``sun`` to ``sat``; cells without readings are
+    null.
+    """
     return profiles.hour_by_weekday(readings_with_repeats(spark, data_dir))
 
 
 def headline_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's cards: count, total, mean, extremes and spread of power."""
+    """The dashboard's cards: count, total, mean, extremes and spread of power.
+
+    There is always one row. Without readings, the count and the totals are 0 and the rest is null.
+    The spread is the sample standard deviation, and the total is also given in thousands.
+    """
     return profiles.headline(readings_with_repeats(spark, data_dir))
 
 
 def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Power by year, season and peak period, with all subtotals."""
+    """Power by year, season and peak period, with all subtotals.
+
+    A report can drill down from the grand total without another pass over the feed. Each reading id
+    counts once. A dimension that a subtotal leaves out shows ``All``.
+    """
     return profiles.drill_down(readings_by_id(spark, data_dir))
 
 
 def year_over_year_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's mean power against the month before and the same month a year earlier."""
+    """Each month's mean power against the month before and the same month a year earlier.
+
+    Comparing like months tells a change in consumption from the course of the seasons. Each reading
+    id counts once, and ``meters`` shows how many households stand behind a mean. A comparison is
+    null if the earlier month has no readings.
+    """
     return profiles.monthly_trend(readings_by_id(spark, data_dir))
 
 
 def power_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distribution of power over all readings, in 50 equal bins."""
+    """The distribution of power over all readings, in 50 equal bins.
+
+    The bins span from the least to the greatest power, so the chart covers every reading at any
+    size of data. Each bin that is not empty is returned with its two ends and its count.
+    """
     return distribution.histogram(readings_with_repeats(spark, data_dir))
 
 
 def distribution_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable uniform sample of 5,000 power values, for charts that want single values."""
+    """A repeatable uniform sample of 5,000 power values, for charts that want single values.
+
+    Readings are drawn without replacement, each id with the same chance, and a rerun draws the same
+    ones. ``position`` numbers them in order of their id.
+    """
     sample = uniform_sample(read_table(spark, data_dir, "meter_feed"))
     return sample.select("position", "reading_id", POWER)
 
 
 def load_duration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per season, the exact power that each percentage of the readings reaches."""
+    """Per season, the exact power that each percentage of the readings reaches.
+
+    Planners read from this curve for what share of the time a given load has to be carried. Each
+    season has 100 rows, from the power of its highest percent of readings down to its least. There
+    is one reading per meter and time, and nothing is interpolated.
+    """
     return distribution.duration_curve(readings_by_time(spark, data_dir), "season")
 
 
 def measure_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, mean, deviation, extremes and approximate quartiles of each measure."""
+    """Count, mean, deviation, extremes and approximate quartiles of each measure.
+
+    This is a first look at a feed, so rows count even without a time. Each measure is summarised
+    over its own finite values. A quartile is one of those values, off by at most a ten-thousandth
+    of them in rank; everything else is exact.
+    """
     return distribution.summarise(read_table(spark, data_dir, "meter_feed"), MEASURES)
 
 
 def approx_hourly_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 5th, 50th and 95th percentile of power for each season and hour of the day."""
+    """The 5th, 50th and 95th percentile of power for each season and hour of the day.
+
+    The bands show how widely households scatter around the daily load curve. A percentile is one of
+    the group's values, off by at most a thousandth of them in rank.
+    """
     shares = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
     readings = readings_with_repeats(spark, data_dir)
     return distribution.power_quantiles(readings, ["season", "hour"], shares)
 
 
 def approx_active_meters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many meters reported, and in how many hours, per month, year and overall."""
+    """Estimate how many meters reported, and in how many hours, per month, year and overall.
+
+    This tracks how much of the fleet the feed covers, without the shuffle that exact distinct
+    counts need. ``period`` is a month (``2023-04``), a year or ``All``. The estimates have a
+    standard error of 0.8%; ``readings`` is exact.
+    """
     return distribution.active_meters(readings_with_repeats(spark, data_dir))

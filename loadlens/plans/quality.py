@@ -10,7 +10,7 @@ from loadlens.columns import FEATURES, MEASURES, POWER
 from loadlens.operators import cleaning, quality, repairs
 from loadlens.operators.features import with_calendar
 from loadlens.operators.validation import NULL_COUNT_SCHEMA, null_counts, preview
-from loadlens.plans.inputs import readings_by_time
+from loadlens.plans.inputs import feed_blocks, readings_by_time
 from loadlens.sources.outputs import Outputs
 from loadlens.sources.sinks import write_parquet
 from loadlens.sources.tables import read_as_stored, read_table, small_table
@@ -32,28 +32,47 @@ def smoke_check(raw: DataFrame) -> DataFrame:
     )
     log.info("First rows:\n%s", preview(earliest_first.select(*FEATURES, POWER)))
     rows = [row.asDict() for row in counts.get["null_counts"]]
+    if rows[0]["total_rows"] == 0:
+        log.warning("Cleaning leaves no rows, so there would be nothing to train on")
     return small_table(raw.sparkSession, rows, NULL_COUNT_SCHEMA)
 
 
 def data_smoke_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows that cleaning leaves and their nulls, changing no stored table or model."""
+    """Count the rows that cleaning leaves and their nulls, changing no stored table or model.
+
+    Run this before training. It logs the processed columns and ten rows, and returns a row for each
+    of the five features and four measures. Features and power must show no nulls.
+    """
     return smoke_check(read_as_stored(spark, data_dir, "raw_readings"))
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, for each logger field, the values that are null, blank, marked, invalid or valid."""
+    """Count, for each logger field, the values that are null, blank, marked, invalid or valid.
+
+    This shows which fields the loggers get wrong, and how. Every line counts, and each field is
+    judged on its own by the rules of cleaning, so its five counts add up to the number of lines.
+    """
     return quality.column_profile(read_table(spark, data_dir, "raw_readings"))
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the lines that each cleaning stage removes, by the month in which they arrived."""
+    """Count the lines that each cleaning stage removes, by the month in which they arrived.
+
+    A stage whose count jumps marks the month in which a fault began. A line counts at the first
+    stage that removes it, so the four stages and the clean rows add up to the raw rows.
+    """
     return cleaning.audit_by_month(read_table(spark, data_dir, "raw_readings"))
 
 
 def quarantine_raw_readings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store every line that cleaning removes, whole and with the reason, for repair and replay."""
+    """Store every line that cleaning removes, whole and with the reason, for repair and replay.
+
+    Together with the processed table, ``rejected_lines`` accounts for every line received. A
+    duplicate names the line that was kept in its place. The result has the fields that cleaning
+    judged, as they were written.
+    """
     outputs = Outputs.of(spark, "quarantine_raw_readings", out_dir)
     rejected = cleaning.rejected_lines(read_as_stored(spark, data_dir, "raw_readings"))
     stored = write_parquet(rejected, outputs.path("rejected_lines"))
@@ -75,36 +94,72 @@ def repair_raw_readings(
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the readings sent more than once, under any date spelling, and compare their values."""
+    """Find the readings sent more than once, under any date spelling, and compare their values.
+
+    Cleaning keeps the first of several copies, which matters only where they disagree. Each meter
+    and moment with two or more valid lines is returned with the number of copies and of date
+    spellings, the first line, the range of the power, and whether it is ``conflicting``.
+    """
     return quality.repeated_readings(read_table(spark, data_dir, "raw_readings"))
 
 
 def meter_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each meter's raw lines, and show silent meters and unregistered senders."""
+    """Score each meter's raw lines, and show silent meters and unregistered senders.
+
+    This tells field staff which meters to visit. Every meter that is registered or has sent a line
+    gets a row, with its numbers of lines, valid lines and distinct moments, and the span of those.
+    """
     raw = read_table(spark, data_dir, "raw_readings")
     return quality.meter_scores(raw, read_table(spark, data_dir, "meters"))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how late and how often again readings arrive, month by month."""
+    """Show how late and how often again readings arrive, month by month.
+
+    This tells how long a result must stay open for stragglers. Readings are banded by their delay:
+    ``early``, under a ``minute``, ``hour`` or ``day``, ``later``, or ``no_time``. Each month of
+    arrival and band has its readings, redeliveries, meters and greatest delay.
+    """
     return quality.arrival_delays(read_table(spark, data_dir, "meter_feed"))
 
 
 def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stretches in which a meter owed readings and delivered no usable one."""
-    return quality.gaps(readings_by_time(spark, data_dir), read_table(spark, data_dir, "meters"))
+    """List the stretches in which a meter owed readings and delivered no usable one.
+
+    Totals that span a gap are too low. A gap lies between two consecutive readings that are further
+    apart than the meter's interval (60 seconds if the register has none), and is returned with its
+    length and the number of readings missed.
+    """
+    meters = read_table(spark, data_dir, "meters")
+    return quality.gaps(readings_by_time(spark, data_dir), meters, feed_blocks(spark, data_dir))
 
 
 def fill_missing_power(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Interpolate missing power values between a meter's readings on either side."""
-    return quality.filled_holes(read_table(spark, data_dir, "meter_feed"))
+    """Interpolate missing power values between a meter's readings on either side.
+
+    This is for uses that need an unbroken series. Each moment that a meter reported without a
+    usable power gets a row, with the times of the nearest readings. Its power is interpolated
+    linearly if those lie at most six hours apart, and is null otherwise.
+    """
+    feed = read_table(spark, data_dir, "meter_feed")
+    return quality.filled_holes(feed, feed_blocks(spark, data_dir))
 
 
 def unusual_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag readings over three deviations from their meter's usual peak or off-peak power."""
-    return quality.outliers(readings_by_time(spark, data_dir))
+    """Flag readings over three deviations from their meter's usual peak or off-peak power.
+
+    Judging each household by its own habits finds surges that a fixed limit would miss in a small
+    flat. A period with fewer than 20 readings is not judged. Each flagged reading comes with the
+    usual power and its z-score.
+    """
+    return quality.outliers(readings_by_time(spark, data_dir), feed_blocks(spark, data_dir))
 
 
 def stuck_meter_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stretches in which a meter sent the same power six times or more in a row."""
-    return quality.stuck_runs(readings_by_time(spark, data_dir))
+    """Find the stretches in which a meter sent the same power six times or more in a row.
+
+    Real consumption never holds still to the watt, yet cleaning lets such values through. A pause
+    of over two hours ends a stretch. Each is returned with its start, end, number of readings and
+    power.
+    """
+    return quality.stuck_runs(readings_by_time(spark, data_dir), feed_blocks(spark, data_dir))

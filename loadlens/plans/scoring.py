@@ -1,4 +1,9 @@
-"""Jobs that apply saved models, and judge them and issued forecasts against the readings."""
+"""Jobs that apply saved models, and judge them and issued forecasts against the readings.
+
+The newest model is the one saved last; of equals, that with the highest id. Unless a job says
+otherwise, it counts every usable row of the feed, and returns no rows if no model is saved. An
+error is the actual power minus the predicted one.
+"""
 
 from __future__ import annotations
 
@@ -27,7 +32,12 @@ def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_with_saved_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Score every reading with the newest model, and export actual against predicted as CSV."""
+    """Score every reading with the newest model, and export actual against predicted as CSV.
+
+    The model is applied with the scaling that it was trained under; nothing is refitted.
+    ``scored_readings`` is for tools outside Spark. The result also has the ids of the reading and
+    the model.
+    """
     outputs = Outputs.of(spark, "score_with_saved_model", out_dir)
     predictions = _predictions(spark, data_dir)
     write_csv(predictions.select(POWER, "prediction"), outputs.path("scored_readings"))
@@ -37,7 +47,12 @@ def score_with_saved_model(
 def evaluate_saved_models(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Measure every saved model on the current readings, and publish the metrics as JSON."""
+    """Measure every saved model on the current readings, and publish the metrics as JSON.
+
+    Models from different runs can only be compared on the same readings. ``saved_model_metrics``
+    has each one's RMSE, MAE and R², and the range that a scatter's axes must span. Models without a
+    finite intercept are left out.
+    """
     outputs = Outputs.of(spark, "evaluate_saved_models", out_dir)
     history = model_history(read_table(spark, data_dir, "saved_models"))
     metrics = scoring.compare(readings_with_repeats(spark, data_dir), history)
@@ -45,24 +60,41 @@ def evaluate_saved_models(
 
 
 def prediction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first 1,000 readings with their predictions, for the actual-against-predicted scatter."""
+    """The first 1,000 readings with their predictions, for the actual-against-predicted scatter.
+
+    Readings are taken in order of time, then id, each id once. ``line_min`` and ``line_max`` are
+    the ends of the line on which perfect predictions lie. Without a saved model, the actual power
+    stands in for the prediction.
+    """
     sample = with_calendar(earliest_readings(read_table(spark, data_dir, "meter_feed")))
     points = scoring.scatter_points(sample, _newest_model(spark, data_dir))
     return points.select("reading_id", "read_at", "actual", "predicted", "line_min", "line_max")
 
 
 def prediction_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Actual against predicted power of all readings, as counts in cells of 0.125 kW."""
+    """Actual against predicted power of all readings, as counts in cells of 0.125 kW.
+
+    A scatter shows only a sample; this grid shows every reading and is as quick to draw at any size
+    of data. A cell's number is eight times its lower edge in kW. Empty cells are absent.
+    """
     return scoring.density(_predictions(spark, data_dir))
 
 
 def residual_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest model's errors by month and hour, to show where it is too high or too low."""
+    """The newest model's errors by month and hour, to show where it is too high or too low.
+
+    A pattern in ``bias``, the mean error, is something that the model has failed to learn. Each
+    month of the year and hour of the day also has its number of readings, mean power, MAE and RMSE.
+    """
     return scoring.residuals_by(_predictions(spark, data_dir), "month", "hour")
 
 
 def model_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly errors of whichever model was in force, to show when retraining was due."""
+    """The monthly errors of whichever model was in force, to show when retraining was due.
+
+    Each reading is scored by the newest model that had been saved when it was taken; readings older
+    than all models are left out. A month in which the model changed has a row for each.
+    """
     history = model_history(read_table(spark, data_dir, "saved_models"))
     predictions = scoring.scored_as_of(readings_with_repeats(spark, data_dir), history)
     keys = ("year", "month", "model_id")
@@ -72,7 +104,11 @@ def model_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def week_ahead_forecast(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store a forecast of each meter's next 168 hours, at that household's own level."""
+    """Store a forecast of each meter's next 168 hours, at that household's own level.
+
+    The newest model gives the course over the week, and the meter's mean error so far shifts it up
+    or down. ``week_ahead`` starts for each meter with the clock hour after its last reading.
+    """
     outputs = Outputs.of(spark, "week_ahead_forecast", out_dir)
     readings = readings_with_repeats(spark, data_dir)
     forecast = scoring.forecast_ahead(readings, _newest_model(spark, data_dir))
@@ -80,6 +116,11 @@ def week_ahead_forecast(
 
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each outside forecaster by the same metrics as the library's own models."""
+    """Judge each outside forecaster by the same metrics as the library's own models.
+
+    Only forecasts issued before their target count, and of several for one reading only the last.
+    They are matched to the one reading of that meter and time. Each forecaster gets the number of
+    forecasts and of matches, and the bias, RMSE, MAE and R² of those. No saved model is needed.
+    """
     issued = read_table(spark, data_dir, "issued_forecasts")
     return forecasts.accuracy(issued, readings_by_time(spark, data_dir))

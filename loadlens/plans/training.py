@@ -1,4 +1,8 @@
-"""Jobs that prepare features, and fit, tune and test models of power."""
+"""Jobs that prepare features, and fit, tune and test models of power.
+
+The *calendar model* is an elastic net of power on five standardised features: hour, weekday, month,
+year and peak flag (see `loadlens.models.elastic_net`).
+"""
 
 from __future__ import annotations
 
@@ -34,13 +38,23 @@ _HOLDOUT_COLUMNS = ("reading_id", POWER, "is_test", "prediction")
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calendar parts, peak flag, season and display labels of every timed row of the feed."""
+    """The calendar parts, peak flag, season and display labels of every timed row of the feed.
+
+    These are the columns by which all profiles group and from which all models predict, for use in
+    other tools. Rows keep their ``reading_id``, count whatever their measures, and stay repeated if
+    they are.
+    """
     timed = read_table(spark, data_dir, "meter_feed").where(F.isnotnull("read_at"))
     return with_labels(with_calendar(timed)).select("reading_id", *CALENDAR_COLUMNS, *LABEL_COLUMNS)
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign readings to an 80/20 split that holds as rows are reordered or added."""
+    """Assign readings to an 80/20 split that holds as rows are reordered or added.
+
+    The side follows from a hash of the meter and the time. Models trained on different days can
+    therefore be tested on the same readings, and a reading sent again under a new id cannot leak
+    from one side to the other. Each usable reading id gets one row.
+    """
     side = F.when(Holdout().is_test(), "test").otherwise("train")
     return readings_by_id(spark, data_dir).select("reading_id", *READING_KEY, side.alias("split"))
 
@@ -48,7 +62,12 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def standardize_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """The five features, centred and scaled, beside the power; the scaling is stored for reuse."""
+    """The five features, centred and scaled, beside the power; the scaling is stored for reuse.
+
+    This is the input for any model that needs its features on one scale. ``z_<feature>`` is the
+    distance from the mean in sample deviations, or 0 for a constant feature. Every usable row
+    counts, and the job fails if there is none. The means and deviations go to ``scaling``.
+    """
     outputs = Outputs.of(spark, "standardize_features", out_dir)
     readings = readings_with_repeats(spark, data_dir)
     scaling = elastic_net.fit_scaling(profile(readings, *FEATURES))
@@ -58,13 +77,23 @@ def standardize_features(
 
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate the five features and the four measures with each other."""
+    """Correlate the five features and the four measures with each other.
+
+    This shows which variables carry information about power, and which only repeat each other. Each
+    of the 36 pairs gets its Pearson coefficient over the rows in which all four measures are
+    finite; it is null if either variable is constant.
+    """
     readings = complete(readings_with_repeats(spark, data_dir), MEASURES)
     return correlations(readings, FEATURES, MEASURES)
 
 
 def elastic_net_fit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit and store the calendar model on all readings, and show its scaling and weights."""
+    """Fit and store the calendar model on all readings, and show its scaling and weights.
+
+    This is the fit to put into use once a test has shown the settings to be sound. Every usable row
+    counts, and the job fails if there is none. The result is ``model`` as read back: a row per
+    feature, whose weight is in kW per standard deviation, and one for the intercept.
+    """
     outputs = Outputs.of(spark, "elastic_net_fit", out_dir)
     cells = elastic_net.training_cells(readings_with_repeats(spark, data_dir))
     save_model(spark, elastic_net.fit(cells), outputs.model)
@@ -81,7 +110,13 @@ def _split_readings(spark: SparkSession, data_dir: str, outputs: Outputs) -> Dat
 def train_and_score_holdout(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Train and store the calendar model on four fifths of the readings; test it on the rest."""
+    """Train and store the calendar model on four fifths of the readings; test it on the rest.
+
+    The held-out readings shape neither the scaling nor the weights, so their errors are those to
+    expect on new readings. Beside ``model``, they are written to ``metrics`` and ``predictions``.
+    Returns every reading, one per meter and time, with its side and the reloaded model's
+    prediction.
+    """
     outputs = Outputs.of(spark, "train_and_score_holdout", out_dir)
     readings = _split_readings(spark, data_dir, outputs)
     cells = elastic_net.training_cells(readings.where(~F.col("is_test")))
@@ -92,44 +127,61 @@ def train_and_score_holdout(
 
 
 def spark_ml_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train the calendar model as a Spark ML model folder, reload it, and test it."""
-    outputs = Outputs.of(spark, "spark_ml_holdout", out_dir)
+    """Train the calendar model as a Spark ML model folder, reload it, and test it.
+
+    This is `train_and_score_holdout` for applications that load a ``PipelineModel``. It gives the
+    same columns, and writes its model, metrics and predictions to the folder ``spark_ml``.
+    """
+    outputs = Outputs.of(spark, "spark_ml_holdout", out_dir).within("spark_ml")
     readings = _split_readings(spark, data_dir, outputs)
-    own = Outputs(outputs.path("spark_ml"))
-    spark_ml.save(spark_ml.fit(readings.where(~F.col("is_test"))), own.model)
-    model = spark_ml.to_linear_model(spark_ml.load(spark, own.model))
+    spark_ml.save(spark_ml.fit(readings.where(~F.col("is_test"))), outputs.model)
+    model = spark_ml.to_linear_model(spark_ml.load(spark, outputs.model))
     predictions = scoring.scored(readings, model)
-    export_evaluation(predictions.where("is_test"), own)
+    export_evaluation(predictions.where("is_test"), outputs)
     return predictions.select(*_HOLDOUT_COLUMNS)
 
 
 def nonlinear_power_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Learn curved daily and seasonal patterns from the same five features, and test them."""
-    outputs = Outputs.of(spark, "nonlinear_power_model", out_dir)
+    """Learn curved daily and seasonal patterns from the same five features, and test them.
+
+    A straight line in the hour cannot rise in the morning and again in the evening; a level per
+    hour can. The split and the columns are those of `train_and_score_holdout`, so the two can be
+    compared. The model, its metrics and its predictions go to the folder ``curves``.
+    """
+    outputs = Outputs.of(spark, "nonlinear_power_model", out_dir).within("curves")
     readings = _split_readings(spark, data_dir, outputs)
     cells = elastic_net.training_cells(readings, "is_test")
     model = curves.fit_curves(cells.where(~F.col("is_test")))
     predictions = curves.predict(readings, model, cells)
-    own = Outputs(outputs.path("curves"))
     run_together(
         spark,
-        lambda: spark_ml.save(model, own.model),
-        lambda: export_evaluation(predictions.where("is_test"), own),
+        lambda: spark_ml.save(model, outputs.model),
+        lambda: export_evaluation(predictions.where("is_test"), outputs),
     )
     return predictions.select(*_HOLDOUT_COLUMNS)
 
 
 def robust_power_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the calendar model under the Huber loss, so that surges and faults don't pull it."""
+    """Fit the calendar model under the Huber loss, so that surges and faults don't pull it.
+
+    Errors above 1 kW count linearly instead of squared, and there is no penalty. Weights far from
+    those of `elastic_net_fit` suggest that outliers drive that fit. Every usable row counts. Each
+    term is returned with the mean loss reached.
+    """
     model, loss = fit_huber(readings_with_repeats(spark, data_dir)) or (None, None)
     mean_loss = F.lit(loss).cast("double").alias("loss")
     return term_table(spark, model).select("term", "weight", mean_loss, "readings")
 
 
 def tune_elastic_net(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Choose the penalty and the L1 share by cross-validation, and store the best model."""
+    """Choose the penalty and the L1 share by cross-validation, and store the best model.
+
+    Nine settings are tried on five folds. A fold holds whole days, because neighbouring readings
+    are too alike to test each other. Every usable row counts. Each setting is returned with its
+    held-out RMSE and MAE; the best is refitted on all rows and stored as ``model``.
+    """
     outputs = Outputs.of(spark, "tune_elastic_net", out_dir)
     scores, best = selection.tune(readings_with_repeats(spark, data_dir))
     if best is not None:
@@ -138,12 +190,22 @@ def tune_elastic_net(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict each year from the years before it, and compare with predicting their mean."""
+    """Predict each year from the years before it, and compare with predicting their mean.
+
+    A random split lets the model see the very weeks on which it is tested; this test does not.
+    Every usable row counts. Each year but the first gets the model's RMSE and MAE, and the
+    ``baseline_rmse`` that the model must beat to be of any use.
+    """
     return selection.backtest(readings_with_repeats(spark, data_dir))
 
 
 def meter_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Fit the calendar model for each household on its own, and store all models in one table."""
+    """Fit the calendar model for each household on its own, and store all models in one table.
+
+    Habits differ more between households than one shared model can show. Each meter with at least
+    50 readings, one per time, gets a row in ``meter_models`` with its own scaling. The result has
+    the intercept, the standardised weights and the RMSE on those same readings.
+    """
     outputs = Outputs.of(spark, "meter_models", out_dir)
     models = grouped.fit_households(readings_by_time(spark, data_dir))
     weights = [F.col("terms.weight")[n].alias(f"w_{name}") for n, name in enumerate(FEATURES)]
@@ -152,19 +214,35 @@ def meter_models(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def next_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each household's last 24 hours from its daily pattern before them."""
+    """Forecast each household's last 24 hours from its daily pattern before them.
+
+    This tests a day-ahead forecast on the most recent day there is. Meters need 48 earlier hours
+    with readings. Each held-out hour is returned with its actual mean power, the forecast, and the
+    meter's earlier mean as a baseline.
+    """
     return hourly.forecast_last_day(hourly_loads(readings_by_time(spark, data_dir)))
 
 
 def lagged_hourly_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict an hour's load from those 1 and 24 hours before; test that on the latest year."""
+    """Predict an hour's load from those 1 and 24 hours before; test that on the latest year.
+
+    This measures what recent load adds to the calendar. One least-squares model, which also knows
+    the peak flag, serves all households. The single row has its coefficients and its test RMSE
+    beside that of repeating the previous hour. There is no row if the fit is not unique.
+    """
     return hourly.fit_lagged(hourly_loads(readings_by_time(spark, data_dir)))
 
 
 def load_shape_clusters(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Sort households into four types of daily load curve, and store each type's mean shape."""
+    """Sort households into four types of daily load curve, and store each type's mean shape.
+
+    Curves are divided by their own mean, ``level_kw``, so the types tell when households use power,
+    not how much. Only meters with readings in all 24 hours of the day and a positive level take
+    part. Each is returned with its type and its squared distance from that type's shape in
+    ``cluster_shapes``.
+    """
     outputs = Outputs.of(spark, "load_shape_clusters", out_dir)
     members, types = shapes.cluster_shapes(shapes.daily_shapes(readings_by_time(spark, data_dir)))
     write_parquet(types, outputs.path("cluster_shapes"))

@@ -1,4 +1,4 @@
-"""A Spark session for the command line. Library functions take any session they are given."""
+"""The command line's Spark session, and settings read from whichever session a job is given."""
 
 from __future__ import annotations
 
@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Adaptive execution sizes the shuffles, so no partition count is pinned here.
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -27,3 +29,8 @@ def build_session(
     spark = builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
     spark.sparkContext.setLogLevel(log_level)
     return spark
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles, before adaptive execution merges any."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))

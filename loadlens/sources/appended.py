@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from loadlens.sources import folders
 from loadlens.sources.partitioned import PartitionedTable
@@ -28,12 +30,14 @@ class AppendedTable(PartitionedTable):
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows that one batch stored."""
-        paths = (
-            posixpath.join(self._folder_of(partition), f"{BATCH}={batch_id}")
-            for partition in self.stored_partitions()
-        )
-        written = [path for path in paths if folders.exists(self.spark, path)]
-        return self._scan(written).select(self.schema.names)
+        paths = (posixpath.join(folder, f"{BATCH}={batch_id}") for folder in self._folders())
+        return self._scan([path for path in paths if folders.exists(self.spark, path)], self.schema)
+
+    def read_earlier(self, batch_id: int, partitions: Collection[int]) -> DataFrame:
+        """The rows that the batches before this one stored in some partitions."""
+        numbered = StructType([*self.schema.fields, StructField(BATCH, LongType())])
+        rows = self._scan(self._folders(partitions), numbered)
+        return rows.where(F.col(BATCH) < batch_id).drop(BATCH)
 
     def earlier_matches(self, batch_id: int, rows: DataFrame, key: str) -> DataFrame:
         """The rows of earlier batches that may share a partition and the id ``key`` with ``rows``.
@@ -45,11 +49,4 @@ class AppendedTable(PartitionedTable):
             return self.read([])
         extent = rows.agg(F.collect_set(self.partition_value), F.min(key), F.max(key))
         partitions, lowest, highest = extent.first()
-        shared = self.stored_partitions().intersection(partitions)
-        if not shared:
-            return self.read([])
-        return (
-            self._scan([self._folder_of(partition) for partition in shared])
-            .where((F.col(BATCH) < batch_id) & F.col(key).between(lowest, highest))
-            .select(self.schema.names)
-        )
+        return self.read_earlier(batch_id, partitions).where(F.col(key).between(lowest, highest))

@@ -63,7 +63,7 @@ class MergedTable(PartitionedTable):
             self._publish(staging, batch)
 
     def _note_reached(self, staging: str, earliest: int | None) -> set[int]:
-        """The stored partitions from ``earliest`` on, noted because they may lose all their rows."""
+        """The stored partitions from ``earliest`` on, noted because they may be emptied."""
         if earliest is None:
             return set()
         reached = {partition for partition in self.stored_partitions() if partition >= earliest}

@@ -31,6 +31,10 @@ class Outputs:
         """A result that belongs to one job."""
         return posixpath.join(self.root, *names)
 
+    def within(self, folder: str) -> Outputs:
+        """The same layout in a subfolder, for a model that must not replace the usual one."""
+        return Outputs(self.path(folder))
+
     @property
     def processed(self) -> str:
         """Parquet: cleaned readings with calendar features, partitioned by year."""

@@ -52,9 +52,7 @@ class PartitionedTable:
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The stored rows, of all partitions or of those given. No other folders are listed."""
-        stored = self.stored_partitions()
-        wanted = stored if partitions is None else stored.intersection(partitions)
-        return self._scan([self._folder_of(value) for value in wanted]).select(self.schema.names)
+        return self._scan(self._folders(partitions), self.schema)
 
     def stored_partitions(self) -> set[int]:
         """The partitions that have a folder."""
@@ -66,12 +64,16 @@ class PartitionedTable:
         """The partitions in which these rows belong."""
         return {value for (value,) in rows.select(self.partition_value).distinct().collect()}
 
-    def _scan(self, paths: Collection[str]) -> DataFrame:
-        """The rows in some of the table's folders, with their partition columns if there are any."""
+    def _folders(self, partitions: Collection[int] | None = None) -> list[str]:
+        stored = self.stored_partitions()
+        wanted = stored if partitions is None else stored.intersection(partitions)
+        return [self._folder_of(partition) for partition in sorted(wanted)]
+
+    def _scan(self, paths: Collection[str], schema: StructType) -> DataFrame:
         if not paths:
-            return small_table(self.spark, [], self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*sorted(paths))
+            return small_table(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*paths).select(schema.names)
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         """Rows ready to be written: a small partition gets one file, a large one many tasks."""

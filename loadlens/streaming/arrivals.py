@@ -16,7 +16,6 @@ from loadlens.columns import POWER
 from loadlens.functions.clock import day_number
 from loadlens.operators.readings import READING_KEY, usable
 from loadlens.sources.appended import BATCH, AppendedTable
-from loadlens.sources.partitioned import PartitionedTable
 from loadlens.sources.sinks import write_parquet
 from loadlens.streaming.runner import StreamJob
 
@@ -31,7 +30,7 @@ def _unseen(batch: DataFrame, seen: DataFrame) -> DataFrame:
     return batch.dropDuplicates(["reading_id"]).join(seen, "reading_id", "left_anti")
 
 
-class ArrivalLog(PartitionedTable):
+class ArrivalLog(AppendedTable):
     """Each reading once, in a folder per batch that is filed under the batch's latest receipt.
 
     A redelivery keeps the time of its first receipt, so its original can only lie in a batch filed
@@ -46,15 +45,14 @@ class ArrivalLog(PartitionedTable):
 
     def take_in(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Store and return a batch's new readings; the same ones if the batch is run again."""
-        day, reading_id = self.partition_value, F.col("reading_id")
-        extent = batch.agg(F.min(day), F.max(day), F.min(reading_id), F.max(reading_id))
-        first_day, last_day, lowest_id, highest_id = extent.first()
-        seen = self.read([])
+        day = self.partition_value
+        extent = batch.agg(F.min(day), F.max(day), F.min("reading_id"), F.max("reading_id"))
+        first_day, last_day, lowest, highest = extent.first()
         if first_day is None:
-            return seen
-        if recent := [self._folder_of(day) for day in self.stored_partitions() if day >= first_day]:
-            is_earlier = F.col(BATCH) < batch_id
-            seen = self._scan(recent).where(is_earlier & reading_id.between(lowest_id, highest_id))
+            return self.read([])
+        recent = [filed_on for filed_on in self.stored_partitions() if filed_on >= first_day]
+        in_range = F.col("reading_id").between(lowest, highest)
+        seen = self.read_earlier(batch_id, recent).where(in_range)
         folder = posixpath.join(self._folder_of(last_day), f"{BATCH}={batch_id}")
         return write_parquet(_unseen(batch, seen), folder)
 

@@ -139,7 +139,8 @@ def stream_overload_alerts(
     job = StreamJob(spark, "stream_overload_alerts", out_dir, options)
     readings = reading_stream(job, data_dir)
     limited = readings.withColumn("contract_kw", F.lit(None).cast("double"))
-    history = AppendedTable.by_month(spark, job.outputs.path("overloads"), limited.schema, "read_at")
+    history_path = job.outputs.path("overloads")
+    history = AppendedTable.by_month(spark, history_path, limited.schema, "read_at")
     schema = monitoring.alerts(limited).schema
     table = MergedTable.by_month(spark, job.outputs.path("alerts"), schema, "window_start")
 

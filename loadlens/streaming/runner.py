@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from loadlens.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from loadlens.sources import folders
 from loadlens.sources.merged import Combine, MergedTable
 from loadlens.sources.outputs import Outputs
@@ -24,8 +25,6 @@ BatchHandler = Callable[[DataFrame, int], object]
 # needs few of them, however many partitions the session's other shuffles have.
 SMALL_STATE_PARTITIONS = 8
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-
 # By default the file source skips files that are a week older than the newest it has seen.
 _ANY_FILE_AGE = "36500d"
 
@@ -81,12 +80,12 @@ class StreamJob:
     def for_each_total(self, totals: DataFrame, handle: BatchHandler) -> None:
         """Run a small streaming aggregate, handing all its rows to ``handle`` after each batch."""
         # A query copies the session's settings as it starts, so they can be restored at once.
-        usual = self.spark.conf.get(_SHUFFLE_PARTITIONS)
-        self.spark.conf.set(_SHUFFLE_PARTITIONS, min(int(usual), SMALL_STATE_PARTITIONS))
+        usual = shuffle_partitions(self.spark)
+        self.spark.conf.set(SHUFFLE_PARTITIONS, min(usual, SMALL_STATE_PARTITIONS))
         try:
             query = self._start(totals, handle, "complete")
         finally:
-            self.spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+            self.spark.conf.set(SHUFFLE_PARTITIONS, usual)
         _await(query)
 
     def _start(self, rows: DataFrame, handle: BatchHandler, mode: str) -> StreamingQuery:

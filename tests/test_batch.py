@@ -2,6 +2,7 @@
 
 import logging
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -11,6 +12,7 @@ from loadlens.columns import POWER
 from loadlens.errors import InputError, NothingToTrainOn
 from loadlens.jobs import all_jobs
 from loadlens.models.linear import LinearModel, load_model, save_model
+from loadlens.operators import cleaning, profiles
 from loadlens.plans.batch import BatchConfig, build_processed, run_batch
 from loadlens.plans.dashboard import dashboard_refresh
 from loadlens.plans.quality_sql import CLEANING_AUDIT
@@ -112,6 +114,28 @@ def test_dashboard_with_and_without_a_model(spark, small_dir, out_dir):
     assert {point["predicted"] for point in points} == {1.25}
 
 
+@pytest.mark.parametrize("folder", ["small_dir", "empty_dir"])
+def test_cards_and_pie_equal_a_pass_over_the_readings(spark, request, out_dir, folder):
+    data_dir = request.getfixturevalue(folder)
+    dashboard_refresh(spark, data_dir, out_dir)
+    readings = cleaning.processed(read_table(spark, data_dir, "raw_readings"))
+    for name, report in {"cards": profiles.headline, "seasons": profiles.by_season}.items():
+        expected = [pytest.approx(row.asDict()) for row in report(readings).collect()]
+        assert json_rows(out_dir, "dashboard", name) == expected
+
+
+def test_a_run_with_other_features(spark, text_file, out_dir):
+    currents = {minute: minute % 17 + 1 for minute in range(60)}
+    lines = [f"1/1/2021;00:{n:02}:00;{0.23 * amps};0;230;{amps}" for n, amps in currents.items()]
+    path = text_file(HEADER, *lines, "1/1/2021;01:00:00;9;0;230;?")
+    settings = ["--penalty", "0", "--features"]
+    assert cli.main(["batch", path, out_dir, *settings, "global_intensity,day_of_month"]) == 0
+    (summary,) = json_rows(out_dir, "summary")
+    assert (summary["clean_rows"], summary["train_rows"] + summary["test_rows"]) == (61, 60)
+    assert summary["rmse"] == pytest.approx(0, abs=1e-6)
+    assert cli.main(["batch", path, out_dir, *settings, "season"]) == 1
+
+
 def test_other_columns_ride_along(spark, text_file, out_dir):
     path = text_file(f"{HEADER};Firmware v1.2", f"{household_lines(1)[0]};beta")
     stored, _ = build_processed(spark, BatchConfig(path, out_dir))
@@ -167,3 +191,11 @@ def test_any_job_runs_from_the_command_line(spark, small_dir, out_dir, capsys):
     assert cli.main(["run", "hourly_profile", small_dir, "--save", out_dir]) == 0
     assert spark.read.parquet(out_dir).count() == 24
     assert cli.main(["run", "hourly_profile", small_dir, "--interval", "1 minute"]) == 1
+
+
+def test_every_job_explains_itself(capsys):
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    for name in all_jobs():
+        assert cli.main(["jobs", name]) == 0
+        summary, _, details = capsys.readouterr().out.partition("\n\n")
+        assert summary and details and f"`{name}`" in catalogue

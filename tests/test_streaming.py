@@ -18,7 +18,7 @@ from tests import awkward
 from tests.brute_force import rows_of
 from tests.compare import assert_same_rows, query, sql_of
 from tests.files import data_files
-from tests.rows import add_file, at, reading, values
+from tests.rows import add_file, at, reading, saved_model, values
 
 STATIC_TABLES = ("meters", "saved_models")
 STREAMS = [job for name, job in all_jobs().items() if name.startswith("stream_")]
@@ -140,6 +140,13 @@ def test_a_batch_looks_back_only_as_far_as_its_redeliveries(spark, tables, out_d
     assert values(job(spark, data_dir, out_dir), "readings", "avg_power") == [(3, 3.0)]
 
 
+def test_a_first_batch_that_stopped_before_it_wrote_a_file(spark, tables, out_dir):
+    Path(out_dir, "live_predictions/received_until=20210601/batch=0/_temporary").mkdir(parents=True)
+    feed, models = [reading(1, "2021-06-01 12:00", 3.0)], [saved_model(1, "2021-01-01", 1.0)]
+    data_dir = tables(meter_feed=feed, saved_models=models)
+    assert values(prediction.stream_score_readings(spark, data_dir, out_dir), "residual") == [2.0]
+
+
 def test_a_stream_leaves_the_session_as_it_was(spark, configure, empty_dir, out_dir):
     configure("spark.sql.shuffle.partitions", "200")
     assert intake.stream_clean_readings(spark, empty_dir).isEmpty()
