@@ -1,12 +1,14 @@
 """Judging the calendar model on readings that it has not seen.
 
-Both methods scan the readings twice, however many models they try: once for the cells that all
+All methods scan the readings twice, however many models they try: once for the cells that all
 fits share, and once for the errors.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from loadlens.functions.statistics import error_metrics
 from loadlens.models.elastic_net import ElasticNet, fit, training_cells
 from loadlens.models.grouped import fit_groups, score_by_group
 from loadlens.models.linear import LinearModel
+from loadlens.models.scoring import compare
 from loadlens.sources.tables import small_table
 
 FOLDS = 5
@@ -24,6 +27,8 @@ L1_SHARES = (0.0, 0.5, 1.0)
 GRID = tuple(ElasticNet(penalty, share) for penalty in PENALTIES for share in L1_SHARES)
 
 _SCORES_SCHEMA = "penalty double, l1_share double, cv_rmse double, cv_mae double, is_best boolean"
+_VERDICT_SCHEMA = """
+    role string, readings bigint, rmse double, mae double, r2 double, is_chosen boolean"""
 
 
 def tune(
@@ -68,3 +73,22 @@ def backtest(readings: DataFrame, settings: ElasticNet = ElasticNet()) -> DataFr
             baseline_rmse.alias("baseline_rmse"),
         )
     )
+
+
+def challenge(
+    train: DataFrame, test: DataFrame, incumbent: LinearModel | None
+) -> tuple[DataFrame, LinearModel]:
+    """Fit a challenger, and return both models' test metrics and the model to use from now on.
+
+    The incumbent stays unless the challenger has the lower RMSE, or is alone in having one.
+    """
+    models = {"challenger": fit(training_cells(train))}
+    if incumbent is not None:
+        models = {"incumbent": incumbent} | models
+    roles = list(models)
+    numbered = [replace(models[role], model_id=number) for number, role in enumerate(roles)]
+    scores = {roles[row.model_id]: row.asDict() for row in compare(test, [numbered]).collect()}
+    errors = {role: score["rmse"] for role, score in scores.items() if math.isfinite(score["rmse"])}
+    chosen = min(roles, key=lambda role: errors.get(role, math.inf))
+    rows = [scores.get(role, {}) | {"role": role, "is_chosen": role == chosen} for role in roles]
+    return small_table(train.sparkSession, rows, _VERDICT_SCHEMA), models[chosen]

@@ -174,7 +174,8 @@ def trailing_day_mean(readings: DataFrame, blocks: Blocks = WHOLE_DAYS) -> DataF
     """
     twice = readings.select("meter_id", "read_at", POWER, F.explode(F.lit([0, 1])).alias("_lent"))
     copies = blocks.assign(twice, F.date_add(day_of("read_at"), "_lent"))
-    copies = copies.withColumn("_clock", time_of_day("read_at"))
+    # Shuffling here, rather than at the windows, leaves their helper columns out of the shuffle.
+    copies = copies.repartition(*blocks.key).withColumn("_clock", time_of_day("read_at"))
     count = 1 + _day_before(F.lit(1), blocks.key, "_clock")
     total = F.col(POWER) + _day_before(F.col(POWER), blocks.key, "_clock")
     if blocks.split_days:

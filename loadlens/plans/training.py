@@ -21,7 +21,7 @@ from loadlens.models import (
     shapes,
     spark_ml,
 )
-from loadlens.models.linear import load_model, save_model, term_table
+from loadlens.models.linear import load_model, newest_model, save_model, term_table
 from loadlens.models.robust import fit_huber
 from loadlens.operators.features import CALENDAR_COLUMNS, LABEL_COLUMNS, with_calendar, with_labels
 from loadlens.operators.moments import correlations
@@ -31,7 +31,7 @@ from loadlens.operators.sampling import Holdout
 from loadlens.plans.batch import export_evaluation
 from loadlens.plans.inputs import readings_by_id, readings_by_time, readings_with_repeats
 from loadlens.sources.outputs import Outputs
-from loadlens.sources.sinks import write_parquet
+from loadlens.sources.sinks import write_json, write_parquet
 from loadlens.sources.tables import read_table
 
 _HOLDOUT_COLUMNS = ("reading_id", POWER, "is_test", "prediction")
@@ -126,6 +126,24 @@ def train_and_score_holdout(
     return predictions.select(*_HOLDOUT_COLUMNS)
 
 
+def challenge_saved_model(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Retrain the calendar model, but put it into use only if it beats the newest saved one.
+
+    This makes retraining safe to schedule. Both are measured on the readings held out from the new
+    fit, and the one with the lower RMSE is stored as ``model``. The result, also written to
+    ``model_verdict``, has the metrics of the ``incumbent``, if any, and of the ``challenger``.
+    """
+    outputs = Outputs.of(spark, "challenge_saved_model", out_dir)
+    readings = _split_readings(spark, data_dir, outputs)
+    train, test = readings.where(~F.col("is_test")), readings.where("is_test")
+    incumbent = newest_model(read_table(spark, data_dir, "saved_models"))
+    verdict, chosen = selection.challenge(train, test, incumbent)
+    save_model(spark, chosen, outputs.model)
+    return write_json(verdict, outputs.path("model_verdict"))
+
+
 def spark_ml_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train the calendar model as a Spark ML model folder, reload it, and test it.
 

@@ -8,10 +8,12 @@ from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-# Adaptive execution sizes the shuffles, so no partition count is pinned here.
+# Adaptive execution sizes the shuffles, so no partition count is pinned here. Jobs that work in
+# batches repeat more generated classes than Spark keeps by default.
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

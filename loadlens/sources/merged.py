@@ -29,6 +29,10 @@ class MergedTable(PartitionedTable):
     staged rows again instead of merging into half-replaced partitions.
     """
 
+    def has_batches(self) -> bool:
+        """Whether any batch has been merged."""
+        return folders.has_entries(self.spark, self._inside(_FINISHED))
+
     def finished_batches(self) -> list[str]:
         """The names of the batches that have been merged, once a stopped merge is completed."""
         self._resume()
@@ -40,7 +44,7 @@ class MergedTable(PartitionedTable):
         """Merge a batch, unless it is already finished.
 
         Args:
-            changes: The batch. It is read twice, first to find the partitions that it touches.
+            changes: The batch. Unless it is the first, it is read twice: once for its partitions.
             combine: Must keep rows in their partitions, unless ``reach`` is given.
             reach: For changes that can absorb rows of other partitions: the earliest partition
                 that a change may affect. All partitions from there on are then combined.
@@ -48,7 +52,7 @@ class MergedTable(PartitionedTable):
         self._resume()
         if self._is_finished(batch):
             return
-        if not folders.has_entries(self.spark, self._inside(_FINISHED)):
+        if not self.has_batches():
             # A stop cannot lose anything yet, so the first batch needs no staging.
             self._write(combine(self.read([]), changes), keep_others=False)
             self._finish(batch)

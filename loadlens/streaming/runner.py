@@ -113,8 +113,9 @@ def merge_batch(
     combine: Combine,
     reach: Column | None = None,
 ) -> None:
-    """`MergedTable.merge` for the summary of a batch, which is cached so as to be computed once."""
-    summary.persist()
+    """`MergedTable.merge` for the summary of a batch, cached where the merge will read it twice."""
+    if table.has_batches():
+        summary.persist()
     try:
         table.merge(str(batch_id), summary, combine, reach)
     finally:

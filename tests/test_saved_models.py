@@ -1,17 +1,20 @@
-"""Scoring with no saved model, and with more of them than one pass takes."""
+"""Scoring with no saved model or with more than one pass takes, and replacing the newest."""
 
 from datetime import timedelta
+from math import nan
 
 import pytest
 
 from loadlens.columns import POWER
-from loadlens.models.linear import MODELS_PER_PASS
-from loadlens.plans import scoring
+from loadlens.models.linear import MODELS_PER_PASS, load_model
+from loadlens.plans import scoring, training
+from loadlens.sources.outputs import Outputs
 from loadlens.streaming.prediction import stream_score_readings
 from tests import awkward
+from tests.brute_force import ElasticNetProblem, metrics, rows_of
 from tests.compare import assert_same_rows, query, sql_of
 from tests.files import csv_rows
-from tests.rows import at, saved_model
+from tests.rows import at, reading, saved_model, values
 
 
 @pytest.mark.parametrize("job", [scoring.evaluate_saved_models, scoring.model_drift_by_month])
@@ -49,3 +52,26 @@ def test_scores_are_exported_under_a_header(spark, awkward_dir, out_dir):
     exported = csv_rows(out_dir, "scored_readings")
     assert list(exported.columns) == [POWER, "prediction"]
     assert sorted(exported.prediction) == pytest.approx(sorted(scored.prediction))
+
+
+@pytest.mark.parametrize(
+    ("intercept", "winner"),
+    [(0.0, "incumbent"), (5.0, "challenger"), (nan, "challenger"), (None, "challenger")],
+    ids=["exact", "too high", "broken", "none saved"],
+)
+def test_retraining_keeps_the_better_model(spark, tables, out_dir, intercept, winner):
+    moments = [at("2023-01-01") + timedelta(hours=n) for n in range(300)]
+    feed = [reading(n, moment, float(moment.hour)) for n, moment in enumerate(moments)]
+    feed += [feed[0], reading(-1, None, 1.0), reading(-2, moments[1], nan)]
+    incumbent = saved_model(7, "2022-01-01", intercept, ("hour", 0.0, 1.0, 1.0))
+    data_dir = tables(meter_feed=feed, saved_models=[] if intercept is None else [incumbent])
+    verdict = training.challenge_saved_model(spark, data_dir, out_dir)
+    assert values(verdict.where("is_chosen"), "role") == [winner]
+    assert (load_model(spark, Outputs(out_dir).model).model_id == 7) == (winner == "incumbent")
+
+    held_out = values(spark.read.parquet(f"{out_dir}/model_frame").where("is_test"), "reading_id")
+    rows = rows_of(data_dir, "by_time")
+    test = rows[rows.reading_id.isin(held_out)]
+    expected = metrics(test.power, ElasticNetProblem(rows.drop(test.index)).predict(test))
+    found = verdict.where("role = 'challenger'").select(*expected).first()
+    assert found.asDict() == pytest.approx(expected, abs=1e-5)
