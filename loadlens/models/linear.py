@@ -62,6 +62,11 @@ class LinearModel:
         sound = tuple(term for term in terms if term.feature in features and term.is_sound())
         return cls(row.intercept, sound, row.asDict().get("readings"), row.model_id, row.saved_at)
 
+    @property
+    def features(self) -> list[str]:
+        """The columns that the model predicts from."""
+        return sorted({term.feature for term in self.terms})
+
     def with_weights(self, intercept: float, weights: Sequence[float]) -> LinearModel:
         """The same scaling under other coefficients."""
         terms = tuple(

@@ -12,6 +12,7 @@ from loadlens.functions import ColumnOrName
 from loadlens.functions.calendar import ALL
 from loadlens.functions.clock import hour_start
 from loadlens.functions.numbers import finite_or_null, whole_quotient
+from loadlens.operators.tasks import in_fewer_tasks
 from loadlens.sources.folders import checkpointed
 
 HISTOGRAM_BINS = 50
@@ -65,7 +66,8 @@ def summarise(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
             F.max(value).alias("max_value"),
         )
 
-    return rows.agg(F.array(*map(summary, measures)).alias("measures")).select(F.inline("measures"))
+    summaries = F.array(*map(summary, measures)).alias("measures")
+    return in_fewer_tasks(rows).agg(summaries).select(F.inline("measures"))
 
 
 def power_quantiles(
@@ -122,7 +124,8 @@ def active_meters(readings: DataFrame) -> DataFrame:
         .otherwise(F.format_string("%04d-%02d", "year", "month"))
     )
     return (
-        readings.withColumn("meter_hour", F.xxhash64("meter_id", hour_start("read_at")))
+        in_fewer_tasks(readings)
+        .withColumn("meter_hour", F.xxhash64("meter_id", hour_start("read_at")))
         .groupBy("year", "month")
         .agg(
             F.count("*").alias("readings"),

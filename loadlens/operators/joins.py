@@ -7,6 +7,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadlens.operators.tasks import in_fewer_tasks
+
 # A key is hot from this share of the rows, and is then spread over this many tasks.
 HOT_SHARE = 0.001
 SALTS = 512
@@ -53,4 +55,4 @@ def _broadcast_limit(spark: SparkSession) -> int:
 def _hot_key_hashes(rows: DataFrame, key: str) -> list[int]:
     """At most ``1 / HOT_SHARE`` hashes of frequent keys. A wrong guess costs time, never rows."""
     hashes = rows.select(F.xxhash64(key).alias("key_hash")).sample(_PROBED_SHARE, seed=0)
-    return hashes.freqItems(["key_hash"], HOT_SHARE).first()[0]
+    return in_fewer_tasks(hashes).freqItems(["key_hash"], HOT_SHARE).first()[0]

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadlens.columns import POWER
 from loadlens.errors import InputError
 from loadlens.functions.clock import day_of
 from loadlens.functions.numbers import uniform_draw
-from loadlens.operators.filters import first_rows
 from loadlens.operators.readings import READING_KEY, once_per_id, usable
+from loadlens.operators.tasks import first_rows
 from loadlens.sources.folders import checkpointed
 
 SEED = 42
@@ -63,19 +64,33 @@ def earliest_readings(feed: DataFrame, count: int = SCATTER_POINTS) -> DataFrame
 
 
 def uniform_sample(
-    feed: DataFrame, count: int = DISTRIBUTION_POINTS, seed: int = SEED
+    rows: DataFrame,
+    key: str,
+    count: int,
+    seed: int = SEED,
+    sift: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """Exactly ``count`` distinct readings (all, if fewer), with their ``position`` by id.
+    """Exactly ``count`` rows (all, if fewer): those whose ``key`` has the lowest draws.
+
+    Only rows whose draw lies below a cut are looked at. The cut is raised in the rare case that
+    too few of them remain.
 
-    The sample is the readings with the lowest draws. Only rows below a cut are shuffled; the cut
-    is raised in the rare case that faults and repeats leave too few.
+    Args:
+        sift: Removes unusable rows and leaves one per key, if the rows need that.
     """
-    draw = uniform_draw(seed, "reading_id")
-    cut = _SPARE_FACTOR * count / max(feed.count(), 1)
+    draw = uniform_draw(seed, key)
+    cut = _SPARE_FACTOR * count / max(rows.count(), 1)
     while True:
-        candidates = checkpointed(once_per_id(feed.where(draw < cut)))
+        candidates = checkpointed(sift(rows.where(draw < cut)))
         if cut >= 1 or candidates.count() >= count:
-            break
+            return candidates.orderBy(draw, key).limit(count)
         cut *= _WIDENING_FACTOR
-    drawn = candidates.orderBy(draw, "reading_id").limit(count)
+
+
+def sample_of_readings(
+    feed: DataFrame, count: int = DISTRIBUTION_POINTS, seed: int = SEED
+) -> DataFrame:
+    """A `uniform_sample` of a feed's distinct readings, with their ``position`` by id."""
+    narrow = feed.select("reading_id", "read_at", POWER)
+    drawn = uniform_sample(narrow, "reading_id", count, seed, sift=once_per_id)
     return drawn.withColumn("position", F.row_number().over(Window.orderBy("reading_id")))

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.columns import FILE_HEADER, REQUIRED_HEADER
 from loadlens.errors import InputError
+from loadlens.operators.filters import first_per_key
+from loadlens.sources.folders import checkpointed
 
-NULL_COUNT_SCHEMA = "column_name string, total_rows bigint, null_rows bigint"
+# Rows are counted in this many groups, each of which supplies one example.
+_EXAMPLE_GROUPS = 1000
 
 
 def validate_raw(raw: DataFrame) -> DataFrame:
@@ -32,17 +35,25 @@ def table_shape(rows: DataFrame) -> DataFrame:
     return rows.agg(F.count("*").alias("rows"), F.lit(len(rows.columns)).alias("columns"))
 
 
-def null_counts(columns: Sequence[str]) -> Column:
-    """An aggregate for ``agg`` or ``observe``: an array with a `NULL_COUNT_SCHEMA` per column."""
+def null_counts(rows: DataFrame, key: str, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Each column's ``total_rows`` and ``null_rows``, and some example rows, from a single pass.
+
+    ``key`` is a unique integer column. The examples are in its order.
+    """
+    counts = [F.count(name).alias(f"_filled_{name}") for name in (key, *columns)]
+    grouped = rows.select(key, *columns, F.pmod(key, _EXAMPLE_GROUPS).alias("_group"))
+    groups = checkpointed(first_per_key(grouped, ["_group"], key, *counts))
+    filled = {name: F.coalesce(F.sum(f"_filled_{name}"), F.lit(0)) for name in (key, *columns)}
     per_column = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.count("*").alias("total_rows"),
-            F.count_if(F.isnull(name)).alias("null_rows"),
+            filled[key].alias("total_rows"),
+            (filled[key] - filled[name]).alias("null_rows"),
         )
         for name in columns
     ]
-    return F.array(*per_column).alias("null_counts")
+    report = groups.agg(F.array(*per_column).alias("columns")).select(F.inline("columns"))
+    return report, groups.orderBy(key).select(*columns)
 
 
 def preview(rows: DataFrame, count: int = 10) -> str:

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadlens.columns import POWER
 from loadlens.concurrency import run_together
 from loadlens.models import scoring
 from loadlens.models.linear import load_model
 from loadlens.operators import profiles
 from loadlens.operators.distribution import histogram
-from loadlens.operators.sampling import SCATTER_POINTS
+from loadlens.operators.sampling import SCATTER_POINTS, uniform_sample
 from loadlens.plans.batch import store_processed
 from loadlens.sources.outputs import Outputs
 from loadlens.sources.sinks import is_written, read_json, write_json, write_reports
@@ -33,14 +34,14 @@ def publish(readings: DataFrame, outputs: Outputs) -> DataFrame:
     """Write all dashboard data from the processed readings, and return the calendar panels.
 
     The folder ``dashboard`` receives ``panels``, ``cards``, ``seasons``, ``distribution`` and
-    ``predictions``. The model of a batch run is used, and its ``metrics`` are passed on, if they
-    lie in the same output folder.
+    ``predictions``, a uniform sample of 1,000 readings. The model of a batch run is used, and its
+    ``metrics`` are passed on, if they lie in the same output folder.
     """
-    spark = readings.sparkSession
-    panels, _ = run_together(
-        spark,
+    panels, *_ = run_together(
+        readings.sparkSession,
         lambda: _publish_panels(readings, outputs),
-        lambda: write_reports(spark, _other_reports(readings, outputs), outputs.path("dashboard")),
+        lambda: write_json(histogram(readings), outputs.path("dashboard", "distribution")),
+        lambda: _publish_model_views(readings, outputs),
     )
     return panels
 
@@ -53,15 +54,13 @@ def _publish_panels(readings: DataFrame, outputs: Outputs) -> DataFrame:
     return panels
 
 
-def _other_reports(readings: DataFrame, outputs: Outputs) -> dict[str, DataFrame]:
+def _publish_model_views(readings: DataFrame, outputs: Outputs) -> None:
     spark = readings.sparkSession
-    first = readings.orderBy("date_time", "line_id").limit(SCATTER_POINTS)
-    scatter = scoring.scatter_points(first, load_model(spark, outputs.model))
-    reports = {
-        "distribution": histogram(readings),
-        "predictions": scatter.select("actual", "predicted", "line_min", "line_max"),
-    }
+    model = load_model(spark, outputs.model)
+    inputs = readings.select("line_id", POWER, *(model.features if model else ()))
+    scatter = scoring.scatter_points(uniform_sample(inputs, "line_id", SCATTER_POINTS), model)
+    views = {"predictions": scatter.select("actual", "predicted", "line_min", "line_max")}
     if is_written(spark, outputs.metrics):
         metrics = read_json(spark, outputs.metrics, scoring.METRICS_SCHEMA)
-        reports["metrics"] = metrics.withColumn("r2_percent", 100 * F.col("r2"))
-    return reports
+        views["metrics"] = metrics.withColumn("r2_percent", 100 * F.col("r2"))
+    write_reports(spark, views, outputs.path("dashboard"))

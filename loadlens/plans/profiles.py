@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from loadlens.columns import MEASURES, POWER
 from loadlens.operators import distribution, profiles
 from loadlens.operators.features import with_calendar
-from loadlens.operators.sampling import uniform_sample
+from loadlens.operators.sampling import sample_of_readings
+from loadlens.operators.tasks import in_fewer_tasks
 from loadlens.plans.inputs import readings_by_id, readings_by_time, readings_with_repeats
 from loadlens.sources.tables import read_table
 
@@ -116,7 +117,7 @@ def distribution_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     Readings are drawn without replacement, each id with the same chance, and a rerun draws the same
     ones. ``position`` numbers them in order of their id.
     """
-    sample = uniform_sample(read_table(spark, data_dir, "meter_feed"))
+    sample = sample_of_readings(read_table(spark, data_dir, "meter_feed"))
     return sample.select("position", "reading_id", POWER)
 
 
@@ -147,7 +148,7 @@ def approx_hourly_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     the group's values, off by at most a thousandth of them in rank.
     """
     shares = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
-    readings = readings_with_repeats(spark, data_dir)
+    readings = in_fewer_tasks(readings_with_repeats(spark, data_dir))
     return distribution.power_quantiles(readings, ["season", "hour"], shares)
 
 

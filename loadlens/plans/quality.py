@@ -4,37 +4,30 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from loadlens.columns import FEATURES, MEASURES, POWER
 from loadlens.operators import cleaning, quality, repairs
 from loadlens.operators.features import with_calendar
-from loadlens.operators.validation import NULL_COUNT_SCHEMA, null_counts, preview
+from loadlens.operators.validation import null_counts, preview
 from loadlens.plans.inputs import feed_blocks, readings_by_time
 from loadlens.sources.outputs import Outputs
 from loadlens.sources.sinks import write_parquet
-from loadlens.sources.tables import read_as_stored, read_table, small_table
+from loadlens.sources.tables import read_as_stored, read_table
 
 log = logging.getLogger(__name__)
 
 
 def smoke_check(raw: DataFrame) -> DataFrame:
-    """Clean raw readings, log the resulting columns and ten rows, and count the nulls left.
-
-    Finding the ten earliest rows takes a pass over all of them, in which the nulls are counted.
-    """
+    """Clean raw readings, log the resulting columns and ten rows, and count the nulls left."""
     log.info("Processed columns: %s", ", ".join(cleaning.processed(raw).columns))
-    counts = Observation()
-    earliest_first = (
-        with_calendar(cleaning.clean_numbers(raw, MEASURES), "date_time")
-        .observe(counts, null_counts([*FEATURES, *MEASURES]))
-        .orderBy("date_time", "meter_id")
-    )
-    log.info("First rows:\n%s", preview(earliest_first.select(*FEATURES, POWER)))
-    rows = [row.asDict() for row in counts.get["null_counts"]]
-    if rows[0]["total_rows"] == 0:
+    readings = with_calendar(cleaning.clean_numbers(raw, MEASURES), "date_time")
+    report, examples = null_counts(readings, "line_id", [*FEATURES, *MEASURES])
+    if examples.isEmpty():
         log.warning("Cleaning leaves no rows, so there would be nothing to train on")
-    return small_table(raw.sparkSession, rows, NULL_COUNT_SCHEMA)
+    else:
+        log.info("First rows:\n%s", preview(examples.select(*FEATURES, POWER)))
+    return report
 
 
 def data_smoke_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 
 from loadlens.columns import MEASURES, POWER
 from loadlens.operators.distribution import histogram
-from loadlens.operators.sampling import Holdout, earliest_readings, uniform_sample
+from loadlens.operators.sampling import Holdout, earliest_readings, sample_of_readings
 from loadlens.plans import households, profiles, training
 from tests import awkward
 from tests.brute_force import rows_of
@@ -109,7 +109,7 @@ def test_sample_ignores_copies_and_order(spark):
     flooded = distinct[::-1] + distinct[:1] * 5000
 
     def drawn(rows):
-        return values(uniform_sample(frame(spark, "meter_feed", rows), count=10), "reading_id")
+        return values(sample_of_readings(frame(spark, "meter_feed", rows), count=10), "reading_id")
 
     assert len(set(drawn(flooded))) == 10
     assert drawn(flooded) == drawn(distinct)
