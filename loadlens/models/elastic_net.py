@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from loadlens.columns import FEATURES, POWER
 from loadlens.errors import InputError, NothingToTrainOn
 from loadlens.models.linear import LinearModel, Term
-from loadlens.operators.moments import cell_moments, mean_of, pooled_moments, variance_of
+from loadlens.operators.moments import cell_moments, mean_of, variance_of
 from loadlens.sources.folders import checkpointed
 
 _TOLERANCE = 1e-12
@@ -48,18 +48,27 @@ def training_cells(readings: DataFrame, *keys: str) -> DataFrame:
 def fit_scaling(cells: DataFrame) -> LinearModel:
     """A model with zero weights that holds each feature's mean and sample deviation.
 
-    ``cells`` needs only the features and the number of ``readings`` for each combination.
+    ``cells`` needs only the features and the number of ``readings`` for each combination. These
+    are whole numbers, so their sums are exact, and a constant feature has no deviation at all.
     """
-    moments = pooled_moments(cells, [], FEATURES, measures=())
-    pooled = moments.select("readings", *map(mean_of, FEATURES), *map(variance_of, FEATURES)).head()
-    if pooled.readings == 0:
+    weight = F.col("readings").cast("decimal(20, 0)")
+    sums = [
+        F.struct(F.sum(weight * F.col(name)), F.sum(weight * F.col(name) * F.col(name)))
+        for name in FEATURES
+    ]
+    count, *per_feature = cells.agg(F.sum("readings"), *sums).first()
+    if not count:
         raise NothingToTrainOn((*FEATURES, POWER))
-    to_sample = pooled.readings / max(pooled.readings - 1, 1)
     terms = tuple(
-        Term(name, pooled[mean_of(name)], math.sqrt(pooled[variance_of(name)] * to_sample))
-        for name in FEATURES
+        _scaling_term(name, count, int(total), int(squares))
+        for name, (total, squares) in zip(FEATURES, per_feature, strict=True)
     )
-    return LinearModel(0.0, terms, pooled.readings)
+    return LinearModel(0.0, terms, count)
+
+
+def _scaling_term(feature: str, count: int, total: int, squares: int) -> Term:
+    variance = (count * squares - total**2) / (count * max(count - 1, 1))
+    return Term(feature, total / count, math.sqrt(variance))
 
 
 def standardized(rows: DataFrame, scaling: LinearModel) -> DataFrame:

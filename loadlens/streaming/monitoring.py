@@ -146,16 +146,17 @@ def stream_overload_alerts(
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
         overloads = monitoring.overloads(batch, read_table(spark, data_dir, "meters"))
-        alerts = _alerts_around(new_readings(history, batch_id, overloads), history)
+        alerts = _alerts_around(new_readings(history, batch_id, overloads), history, batch_id)
         merge_batch(table, batch_id, alerts, replace_by(*ALERT_KEY))
 
     job.for_each_batch(readings, raise_alerts)
     return table.read()
 
 
-def _alerts_around(overloads: DataFrame, history: AppendedTable) -> DataFrame:
-    """The alerts of the windows that hold any of these overloads, counted over the history."""
+def _alerts_around(overloads: DataFrame, history: AppendedTable, batch_id: int) -> DataFrame:
+    """The alerts of the windows that hold any of a batch's overloads, earlier ones included."""
     ends = F.array(F.col("read_at") - F.lit(ALERT_WINDOW), F.col("read_at") + F.lit(ALERT_WINDOW))
-    nearby = history.read(history.partitions_of(overloads.select(F.explode(ends).alias("read_at"))))
+    reach = overloads.withColumn("read_at", F.explode(ends))
+    nearby = history.earlier_matches(batch_id, reach, "meter_id").unionByName(overloads)
     windows = monitoring.overload_windows(overloads)
     return monitoring.alerts(nearby).join(windows, list(ALERT_KEY), "left_semi")

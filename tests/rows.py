@@ -69,7 +69,9 @@ def add_file(data_dir: str | Path, table: str, rows: Sequence[dict]) -> None:
     folder = Path(table_path(str(data_dir), table))
     folder.mkdir(exist_ok=True)
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[table]))
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / f"{uuid.uuid4().hex}.parquet")
+    # Spark ignores the underscored name, so a running stream never sees half a file.
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / "_incoming")
+    (folder / "_incoming").rename(folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_tables(data_dir: Path, **rows: Sequence[dict]) -> str:

@@ -1,5 +1,7 @@
 """Streams end at the batch result, however their input is portioned and wherever they stop."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -147,6 +149,27 @@ def test_a_first_batch_that_stopped_before_it_wrote_a_file(spark, tables, out_di
     assert values(prediction.stream_score_readings(spark, data_dir, out_dir), "residual") == [2.0]
 
 
+def test_a_stream_with_an_interval_keeps_looking_for_input(spark, tables, out_dir):
+    def wait_for(batch_id: int) -> None:
+        deadline = time.monotonic() + 120
+        while not any(Path(out_dir).glob(f"progress/*/checkpoint/commits/{batch_id}")):
+            assert not running.done() and time.monotonic() < deadline
+            time.sleep(0.1)
+
+    data_dir = tables(meter_feed=[reading(1, "2021-06-01 12:00", 1.0)])
+    options = StreamOptions(interval="200 milliseconds")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(monitoring.stream_latest_reading, spark, data_dir, out_dir, options)
+        try:
+            wait_for(0)
+            add_file(data_dir, "meter_feed", [reading(2, "2021-06-01 13:00", 2.0)])
+            wait_for(1)
+        finally:
+            for stream in spark.streams.active:
+                stream.stop()
+    assert values(running.result(), "reading_id") == [2]
+
+
 def test_a_stream_leaves_the_session_as_it_was(spark, configure, empty_dir, out_dir):
     configure("spark.sql.shuffle.partitions", "200")
     assert intake.stream_clean_readings(spark, empty_dir).isEmpty()
