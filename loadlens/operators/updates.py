@@ -14,13 +14,12 @@ from loadlens.functions.numbers import is_finite
 from loadlens.functions.statistics import summed_power_totals
 from loadlens.operators.cleaning import valid_lines
 from loadlens.operators.features import with_calendar
-from loadlens.operators.readings import READING_KEY, once_per_id, usable
+from loadlens.operators.readings import READING_KEY, usable
 
 
-def delivered_readings(raw: DataFrame, *carried: str) -> DataFrame:
-    """The valid lines in the layout of the stored readings table, plus the ``carried`` columns."""
-    lines = valid_lines(raw)
-    return lines.select("meter_id", "date_time", "line_id", POWER, "received_at", *carried)
+def delivered_readings(raw: DataFrame) -> DataFrame:
+    """The valid lines in the layout of the stored readings table."""
+    return valid_lines(raw).select("meter_id", "date_time", "line_id", POWER, "received_at")
 
 
 def latest_deliveries(delivered: DataFrame) -> DataFrame:
@@ -102,9 +101,12 @@ def current_readings(versions: DataFrame) -> DataFrame:
     )
 
 
-def monthly_totals(feed: DataFrame, *keys: str) -> DataFrame:
-    """Peak and off-peak totals per month of reading (and ``keys``), with the last arrival year."""
-    singles = with_calendar(once_per_id(feed)).withColumns(
+def monthly_totals(readings: DataFrame, *keys: str) -> DataFrame:
+    """Peak and off-peak totals per month of reading (and ``keys``), with the last arrival year.
+
+    ``readings`` has one row per ``reading_id``.
+    """
+    singles = with_calendar(readings).withColumns(
         {
             "readings": F.lit(1),
             "total_power": F.col(POWER),

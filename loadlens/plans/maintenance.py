@@ -1,7 +1,7 @@
 """Jobs that keep stored tables current. Each can be stopped, and rerun on the same folder.
 
-A rerun takes up the rows received after the last finished batch. That relies on ``received_at``
-being stamped on arrival, and on a redelivery keeping the stamp of its first receipt.
+Those that merge read their input through a file stream that ends once it has caught up. Spark then
+remembers which files are done, so a rerun reads only new ones, whatever dates their rows bear.
 """
 
 from __future__ import annotations
@@ -12,18 +12,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.concurrency import run_together
-from loadlens.operators import cleaning, deliveries, updates
-from loadlens.operators.deliveries import ARRIVAL_YEAR, DELIVERY, pending_deliveries
+from loadlens.operators import cleaning, updates
 from loadlens.operators.readings import resample_hourly
 from loadlens.plans.inputs import readings_by_time
+from loadlens.sources.appended import BATCH
 from loadlens.sources.folders import checkpointed, scratch_folder
-from loadlens.sources.merged import MergedTable, reduce_with
+from loadlens.sources.merged import Combine, MergedTable, reduce_with
 from loadlens.sources.outputs import Outputs
-from loadlens.sources.sinks import write_parquet, write_partitions
+from loadlens.sources.sinks import write_parquet
 from loadlens.sources.tables import read_table
+from loadlens.streaming.arrivals import ArrivalLog, reading_stream
+from loadlens.streaming.runner import StreamJob, StreamOptions
 
-# Marks the batches of the versions table that came from the feed rather than from corrections.
-_FROM_FEED = "feed-"
+# A merge rewrites whole months, so it pays to take all new files together.
+_ALL_AT_ONCE = StreamOptions(max_bytes_per_batch=None)
+
+_ARRIVAL_YEAR = "arrival_year"
+
+
+def _with_arrival_year(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(_ARRIVAL_YEAR, F.year("received_at"))
+
+
+def _merge_year_by_year(table: MergedTable, run: int, changes: DataFrame, combine: Combine) -> None:
+    """Merge one batch per year of arrival, oldest first, skipping those already finished."""
+    for (year,) in sorted(changes.select(_ARRIVAL_YEAR).distinct().collect()):
+        batch = changes.where(F.col(_ARRIVAL_YEAR) == year).drop(_ARRIVAL_YEAR)
+        table.merge(f"{run}-{year}", batch, combine)
 
 
 def upsert_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -31,30 +46,26 @@ def upsert_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Loggers resend a line to put it right, so per meter and moment ``delivered_readings`` keeps the
     valid line that arrived last, however its date was spelt. Invalid lines replace nothing; they go
-    to ``invalid_lines`` with the reason. All pending deliveries are parsed together, then merged
-    and recorded one by one. Returns the table.
+    to ``invalid_lines`` with the reason. All new lines are parsed together, then merged and
+    recorded one year of arrival at a time. Returns the table.
     """
-    outputs = Outputs.of(spark, "upsert_deliveries", out_dir)
-    raw = read_table(spark, data_dir, "raw_readings")
+    job = StreamJob(spark, "upsert_deliveries", out_dir, _ALL_AT_ONCE)
+    raw = job.read(data_dir, "raw_readings")
     schema = updates.delivered_readings(raw).schema
-    table = MergedTable.by_month(spark, outputs.path("delivered_readings"), schema, "date_time")
-    pending = pending_deliveries(raw, table.finished_batches())
-    if not pending:
-        return table.read()
-
-    lines = deliveries.rows_of(raw, pending)
-    valid = updates.delivered_readings(lines, ARRIVAL_YEAR)
-    invalid = deliveries.labelled(cleaning.invalid_lines(lines), pending)
-    quarantine = outputs.path("invalid_lines")
-    latest_wins = reduce_with(updates.latest_deliveries)
-    with scratch_folder(spark) as inbox:
-        readings, _ = run_together(
-            spark,
-            lambda: write_parquet(valid, inbox, ARRIVAL_YEAR),
-            lambda: write_partitions(invalid, quarantine, DELIVERY, keep_others=True),
-        )
-        for delivery in pending:
-            table.merge(delivery.name, delivery.part_of(readings), latest_wins)
+    table = MergedTable.by_month(spark, job.outputs.path("delivered_readings"), schema, "date_time")
+
+    def load(lines: DataFrame, run: int) -> None:
+        valid = _with_arrival_year(updates.delivered_readings(lines))
+        quarantine = job.outputs.path("invalid_lines", f"{BATCH}={run}")
+        with scratch_folder(spark) as inbox:
+            readings, _ = run_together(
+                spark,
+                lambda: write_parquet(valid, inbox, _ARRIVAL_YEAR),
+                lambda: write_parquet(cleaning.invalid_lines(lines), quarantine),
+            )
+            _merge_year_by_year(table, run, readings, reduce_with(updates.latest_deliveries))
+
+    job.for_each_batch(raw, load)
     return table.read()
 
 
@@ -66,36 +77,27 @@ def apply_corrections(spark: SparkSession, data_dir: str, out_dir: str | None =
     known kind or a value. Returns the readings that are not deleted, with their ``origin``
     (``meter``, ``replaced`` or ``inserted``) and the correction that applied.
     """
-    outputs = Outputs.of(spark, "apply_corrections", out_dir)
-    feed = read_table(spark, data_dir, "meter_feed")
+    job = StreamJob(spark, "apply_corrections", out_dir, _ALL_AT_ONCE)
+    metered = updates.metered_versions(job.read(data_dir, "meter_feed"))
+    path = job.outputs.path("reading_versions")
+    table = MergedTable.by_month(spark, path, metered.schema, "read_at")
+
+    def store(versions: DataFrame, run: int) -> None:
+        table.merge(f"feed-{run}", versions, reduce_with(updates.latest_versions))
+
+    job.for_each_batch(metered, store)
     corrections = read_table(spark, data_dir, "reading_corrections")
     unusable = updates.unusable_corrections(corrections)
-    table = versions_table(feed, outputs.path("reading_versions"))
     run_together(
         spark,
-        lambda: merge_feed(table, feed),
-        lambda: write_parquet(unusable, outputs.path("unusable_corrections")),
+        lambda: merge_corrections(table, corrections),
+        lambda: write_parquet(unusable, job.outputs.path("unusable_corrections")),
     )
-    merge_corrections(table, corrections)
     return updates.current_readings(table.read())
 
 
-def versions_table(feed: DataFrame, path: str) -> MergedTable:
-    """The table of the latest version of each of a feed's readings."""
-    schema = updates.metered_versions(feed).schema
-    return MergedTable.by_month(feed.sparkSession, path, schema, "read_at")
-
-
-def merge_feed(table: MergedTable, feed: DataFrame) -> None:
-    """Add to a `versions_table` the readings that were received since it last took any."""
-    finished = [name for name in table.finished_batches() if name.startswith(_FROM_FEED)]
-    if delivery := deliveries.backlog(feed, [name.removeprefix(_FROM_FEED) for name in finished]):
-        versions = updates.metered_versions(feed.where(delivery.holds()))
-        table.merge(_FROM_FEED + delivery.name, versions, reduce_with(updates.latest_versions))
-
-
 def merge_corrections(table: MergedTable, corrections: DataFrame) -> None:
-    """Apply corrections to a `versions_table`. Those already in force rewrite nothing."""
+    """Apply corrections to a table of versions. Those already in force rewrite nothing."""
     latest = updates.latest_versions(updates.corrected_versions(corrections))
     in_force = table.read().where(F.isnotnull("correction_id"))
     changes = checkpointed(latest.join(in_force, "correction_id", "left_anti"))
@@ -113,16 +115,19 @@ def refresh_monthly_totals(
     a computation over all history without repeating one. Returns that table: per month and peak
     flag, the count, total, mean and greatest power, and the last year in which a reading arrived.
     """
-    outputs = Outputs.of(spark, "refresh_monthly_totals", out_dir)
-    feed = read_table(spark, data_dir, "meter_feed")
-    schema = updates.monthly_totals(feed).schema
+    job = StreamJob(spark, "refresh_monthly_totals", out_dir, _ALL_AT_ONCE)
+    readings = reading_stream(job, data_dir).drop("meter_id")
+    counted = ArrivalLog.at(spark, job.own_path("counted_readings"), readings.schema)
+    schema = updates.monthly_totals(readings).schema
     first_day = F.make_date("year", "month", F.lit(1))
-    table = MergedTable.by_month(spark, outputs.path("monthly_totals"), schema, first_day)
-    if pending := pending_deliveries(feed, table.finished_batches()):
-        arrivals = deliveries.rows_of(feed, pending)
-        totals = checkpointed(updates.monthly_totals(arrivals, ARRIVAL_YEAR))
-        for delivery in pending:
-            table.merge(delivery.name, delivery.part_of(totals), reduce_with(updates.summed_totals))
+    table = MergedTable.by_month(spark, job.outputs.path("monthly_totals"), schema, first_day)
+
+    def add_totals(arrivals: DataFrame, run: int) -> None:
+        unseen = _with_arrival_year(counted.take_in(arrivals, run))
+        totals = checkpointed(updates.monthly_totals(unseen, _ARRIVAL_YEAR))
+        _merge_year_by_year(table, run, totals, reduce_with(updates.summed_totals))
+
+    job.for_each_batch(readings, add_totals)
     return table.read()
 
 

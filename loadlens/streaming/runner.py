@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from loadlens.errors import InputError
 from loadlens.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from loadlens.sources import folders
 from loadlens.sources.merged import Combine, MergedTable
@@ -34,13 +35,13 @@ class StreamOptions:
     """How a stream is paced.
 
     Attributes:
-        max_bytes_per_batch: Splits a backlog into batches of about this size.
+        max_bytes_per_batch: Splits a backlog into batches of about this size, unless it is None.
         max_files_per_batch: Splits it by number of files instead.
         interval: Keep running and look for input this often, such as ``"1 hour"``. By default a
             job stops once it has caught up.
     """
 
-    max_bytes_per_batch: int = 256 * 1024**3
+    max_bytes_per_batch: int | None = 2 * 1024**4
     max_files_per_batch: int | None = None
     interval: str | None = None
 
@@ -69,7 +70,7 @@ class StreamJob:
         reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", _ANY_FILE_AGE)
         if self._options.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self._options.max_files_per_batch)
-        else:
+        elif self._options.max_bytes_per_batch:
             reader = reader.option("maxBytesPerTrigger", self._options.max_bytes_per_batch)
         return reader.parquet(path)
 
@@ -89,14 +90,21 @@ class StreamJob:
         _await(query)
 
     def _start(self, rows: DataFrame, handle: BatchHandler, mode: str) -> StreamingQuery:
+        # Without its checkpoint, a job would number new batches like those its tables already hold.
+        checkpoint, in_use = self.own_path("checkpoint"), self.outputs.path(f"_{self._name}")
+        if folders.exists(self.spark, in_use) and not folders.exists(self.spark, checkpoint):
+            raise InputError(f"{checkpoint} is gone; restore it, or start over in a new folder")
+
         def handle_and_log(batch: DataFrame, batch_id: int) -> None:
+            if batch_id == 0:
+                folders.touch(self.spark, in_use)
             handle(batch, batch_id)
             log.info("%s finished batch %d", self._name, batch_id)
 
         interval = self._options.interval
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).foreachBatch(handle_and_log).trigger(**trigger)
-        return writer.start(checkpointLocation=self.own_path("checkpoint"))
+        return writer.start(checkpointLocation=checkpoint)
 
 
 def _await(query: StreamingQuery) -> None:
