@@ -33,11 +33,6 @@ class MergedTable(PartitionedTable):
         """Whether any batch has been merged."""
         return folders.has_entries(self.spark, self._inside(_FINISHED))
 
-    def finished_batches(self) -> list[str]:
-        """The names of the batches that have been merged, once a stopped merge is completed."""
-        self._resume()
-        return folders.list_names(self.spark, self._inside(_FINISHED))
-
     def merge(
         self, batch: str, changes: DataFrame, combine: Combine, reach: Column | None = None
     ) -> None:
