@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -59,6 +59,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Such names tell what an element has or is filed under, not what it is.
+_STATE_NAME = re.compile(r"(?<![\w-])(?:has|no|tag|category)-[\w-]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
@@ -71,6 +73,7 @@ class Element:
     """
 
     tag: str
+    depth: int = 0
     is_block: bool = True
     block: Element | None = None
     tags: frozenset[str] = frozenset()
@@ -110,7 +113,7 @@ class _Reader:
     def __init__(self) -> None:
         self.blocks: list[Block] = []
         self._stack = [Element("")]
-        self._open = Counter()
+        self._open: dict[str, list[Element]] = defaultdict(list)
         self._texts: list[str] = []
         self._linked = 0
 
@@ -138,48 +141,44 @@ class _Reader:
 
     def open(self, tag: str, attributes: str) -> None:
         region, hidden = _describe(tag, attributes)
-        if tag in BLOCK_TAGS:
+        is_block = tag in BLOCK_TAGS or region == "advert"
+        # Within a hidden inline element, blocks neither show nor interrupt the text around them.
+        if self._stack[-1].unseen and not self._block.unseen:
+            is_block = False
+        if is_block:
             self.end_block()
-            while self._ends(self._block.tag, tag):
+            while tag in BLOCK_TAGS and (self._block.tag == "p" or self._block.tag in _ENDED_BY.get(tag, ())):
                 self.close(self._block.tag)
         elif tag == "br":
             self.add_text(" ")
         if tag in VOID_TAGS or (attributes.endswith("/") and tag in UNSEEN_TAGS):
             return
-        is_block = tag in BLOCK_TAGS or region == "advert"
-        if is_block:
-            self.end_block()
         top = self._stack[-1]
-        element = Element(tag, is_block, self._block, top.tags, top.regions, top.region)
+        element = Element(tag, len(self._stack), is_block, self._block, top.tags, top.regions, top.region)
         element.in_link, element.unseen = top.in_link or tag == "a", top.unseen or hidden
         if tag in BLOCK_TAGS:
             element.tags |= {tag}
-        if region and is_block:
+        if region and is_block and not (region == ARTICLE and tag != "main" and _holds_snippets(top)):
             element.regions, element.region = top.regions | {region}, region
         self._stack.append(element)
-        self._open[tag] += 1
+        self._open[tag].append(element)
 
     def close(self, tag: str) -> None:
-        if not self._open[tag]:
+        if not self._open.get(tag):
             return
-        # An inline end tag never ends a block that began after its start tag.
-        if tag not in BLOCK_TAGS and not any(e.tag == tag for e in self._stack[-8:] if self._is_current(e)):
+        element = self._open[tag][-1]
+        # The end of a visible inline element never ends a block that began within it.
+        if element.depth < self._block.depth and not (element.is_block or element.unseen):
             return
-        while True:
+        while len(self._stack) > element.depth:
             if self._stack[-1].is_block:
                 self.end_block()
-            closed = self._stack.pop().tag
-            self._open[closed] -= 1
-            if closed == tag:
-                return
+            self._open[self._stack.pop().tag].pop()
 
-    def _ends(self, open_tag: str, new_tag: str) -> bool:
-        if self._stack[-1].tag in UNSEEN_TAGS:
-            return False
-        return open_tag == "p" or open_tag in _ENDED_BY.get(new_tag, ())
 
-    def _is_current(self, element: Element) -> bool:
-        return element is self._block or (not element.is_block and element.block is self._block)
+def _holds_snippets(element: Element) -> bool:
+    """Whether what is called an article in here is only a comment, a teaser or the like."""
+    return element.region in ("comments", "advert", "notice") or not element.tags.isdisjoint(("aside", "footer", "nav"))
 
 
 @lru_cache(1024)
@@ -190,5 +189,5 @@ def _describe(tag: str, attributes: str) -> tuple[str | None, bool]:
     if tag in ("html", "body"):
         return None, False
     names = " ".join([tag, *(values.get(name, "") for name in ("class", "id", "role"))])
-    announced = {_REGION_OF.get(word.lower()) for word in _NAME_PART.findall(names)}
+    announced = {_REGION_OF.get(word.lower()) for word in _NAME_PART.findall(_STATE_NAME.sub("", names))}
     return next((region for region in REGIONS if region in announced), None), hidden

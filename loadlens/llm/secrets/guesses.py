@@ -19,9 +19,9 @@ import ahocorasick
 # Passwords and placeholders that are tried before any word of a language, the likeliest first.
 COMMON_PASSWORDS = tuple(
     """
-    password 123456 qwerty admin secret test changeme example letmein welcome default root guest
-    none null true false token key api your my here insert enter todo dummy sample placeholder
-    redacted hidden required optional string value user pass login iloveyou monkey dragon master
+    password your key here api secret token my example test changeme 123456 qwerty admin letmein welcome
+    default root guest none null true false insert enter todo dummy sample placeholder redacted hidden
+    required optional string value user pass login iloveyou monkey dragon master
     """.split()
 )
 # A QWERTY keyboard by rows, without and with the shift key; each row starts half a key further right.
@@ -36,6 +36,7 @@ LOOK_ALIKES = {"4": "a", "@": "a", "3": "e", "1": "i", "!": "i", "0": "o", "5":
 
 # Choosing the next kind of part costs the attacker this much.
 PART_BITS = 1.0
+SEPARATOR_BITS = 1.0
 YEARS = 150
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -111,8 +112,8 @@ class Guesser:
         for part in patterned:
             yield part._replace(bits=part.bits + PART_BITS)
         per_character = _character_bits(value)
-        for start in range(len(value)):
-            yield Part("brute_force", start, start + 1, per_character)
+        for start, character in enumerate(value):
+            yield Part("brute_force", start, start + 1, SEPARATOR_BITS if character in "_-. " else per_character)
 
     def _known_words(self, value: str) -> Iterator[Part]:
         lowered = value.translate(_LOWER)
