@@ -32,6 +32,16 @@ def pattern_spans(text: str) -> list[Span]:
     return [Span(kind, *match.span()) for kind in KINDS for match in matches[kind]]
 
 
+def trimmed(text: str, span: Span) -> Span:
+    """A tagged span without the punctuation of the sentence around it, and with both of its brackets."""
+    kind, start, end = span
+    value = text[start:end].lstrip(" \"'<(:")
+    start, value = end - len(value), value.rstrip(" \"'>).,;")
+    if ")" in value.partition("(")[0] and text[start - 1 : start] == "(":
+        return Span(kind, start - 1, start + len(value))
+    return Span(kind, start, start + len(value))
+
+
 def is_plausible(text: str, span: Span) -> bool:
     """Whether a tagged span cuts no word and could be of its kind. Unknown kinds can be anything."""
     _, start, end = span
@@ -47,7 +57,7 @@ def is_plausible(text: str, span: Span) -> bool:
             return _is_card(value, shortest=13)
         case "phone":
             return 9 <= len(_digits(value)) <= 15 and not any(map(str.isalpha, value))
-    return True
+    return bool(value)
 
 
 def luhn_remainder(digits: str) -> int:
