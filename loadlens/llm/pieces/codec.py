@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from functools import lru_cache
 from itertools import pairwise
 
@@ -55,26 +56,23 @@ class Codec:
         self._surfaces = pa.array(surfaces, pa.large_binary())
         self._segmenter = Segmenter(scores)
         self._cached_ids = lru_cache(CACHED_WORDS)(self._word_ids)
+        self._parted = _parted_bytes(scores)
 
-        within_words = all(" " not in piece.lstrip(" ") for piece in scores)
-        if not (
-            within_words
-            and len(self._byte_ids) == 256
-            and self.encode(pa.array([_PROBE])) == [self._begin + _packed(*reader.encode(_PROBE)) + self._end]
-        ):
+        expected = self._begin + _packed(*reader.encode(_PROBE)) + self._end
+        if len(self._byte_ids) < 256 or self.encode(pa.array([_PROBE])) != [expected]:
             raise InputError("Only merge-type models with byte fallback and no normalisation work")
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text as packed `ID_TYPE`, between the begin and the end id.
 
-        No piece has a space after another character, so a text falls into words that start with their
-        spaces, and each distinct word is split only once.
+        No merge joins two characters that are never neighbours within a piece, such as a letter and a
+        space. A text is cut at all such places, and each distinct word between them is split only once.
         """
         plain = pc.replace_substring(texts, _SPACE_MARK, " ")
         spaced = pc.if_else(pc.equal(plain, ""), plain, pc.utf8_replace_slice(plain, 0, 0, " "))
         data, bounds = raw_bytes(spaced)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] != ord(" "))
+        is_cut[1:-1] = self._parted[_neighbours(data)]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
@@ -113,5 +111,16 @@ def codec_of(model: bytes) -> Codec:
     return Codec(model)
 
 
+def _neighbours(data: np.ndarray) -> np.ndarray:
+    return data[:-1].astype(np.uint16) << 8 | data[1:]
+
+
+def _parted_bytes(pieces: Iterable[str]) -> np.ndarray:
+    """For each pair of `_neighbours`, whether a character starts between them and no piece holds both."""
+    parted = np.arange(1 << 16) & 0xC0 != 0x80
+    parted[_neighbours(np.frombuffer(b"\xff".join(piece.encode() for piece in pieces), np.uint8))] = False
+    return parted
+
+
 def _packed(*ids: int) -> bytes:
     return b"".join(i.to_bytes(ID_TYPE.itemsize, "little") for i in ids)
