@@ -55,11 +55,13 @@ def spot_signatures(
         adrift = F.transform(let(bounds, _beyond_gaps), lambda i: signature(content[i], content, i + 1))
         return F.sort_array(F.array_distinct(F.concat(anchored, adrift)))
 
+    def of_marked(words: Column, marked: Column) -> Column:
+        content = F.filter(words, lambda _, place: marked[place].isNull())
+        return let(content, lambda bound: let(F.array_compact(marked), partial(hashes, words, bound)))
+
     def of_words(words: Column) -> Column:
         marked = F.transform(words, lambda word, place: F.when(word.isin(*anchors), place))
-        places = F.filter(marked, lambda place: place.isNotNull())
-        content = F.filter(words, lambda word: ~word.isin(*anchors))
-        return let(content, lambda bound: let(places, partial(hashes, words, bound)))
+        return let(marked, partial(of_marked, words))
 
     lowered = F.lower(F.coalesce(text, F.lit("")))
     return let(F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{N}]+"), 0), of_words)
