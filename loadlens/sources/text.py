@@ -49,19 +49,19 @@ def read_logger_text(
 
     All files must share one header; a differing one fails the read instead of shifting columns.
     Text without a ``meter_id`` column belongs to the one household ``meter_id``. Text without a
-    ``line_id`` column has its lines numbered as they are read.
+    ``line_id`` column gets one that sorts lines by the path of their file, then by their place in it,
+    whatever the sizes of the files and however Spark splits them.
     """
     reader = spark.read.options(**text_format.options(), enforceSchema=False, nullValue=_NO_VALUE)
     if not text_format.header:
         reader = reader.schema(", ".join(f"{field} string" for field in FILE_HEADER))
-    text = reader.csv(path).withColumnsRenamed(FILE_HEADER)
-    fallbacks = {"line_id": F.monotonically_increasing_id(), "meter_id": F.lit(meter_id)}
-    return text.withColumns(
-        {
-            name: (F.col(name) if name in text.columns else fallback).cast("bigint")
-            for name, fallback in fallbacks.items()
-        }
+    text = reader.csv(path)
+    place = F.struct(
+        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("position")
     )
+    fallbacks = {"line_id": place, "meter_id": F.lit(meter_id).cast("bigint")}
+    ids = {name: F.col(name).cast("bigint") if name in text.columns else fallbacks[name] for name in fallbacks}
+    return text.withColumns(ids).withColumnsRenamed(FILE_HEADER)
 
 
 def write_logger_text(
