@@ -24,8 +24,6 @@ def solve(covariance: np.ndarray, l1: np.ndarray, l2: np.ndarray) -> np.ndarray:
     weights = np.zeros((count, size))
     unsettled = np.arange(count)
     for _ in range(MAX_SWEEPS):
-        if len(unsettled) == 0:
-            break
         matrix, current = covariance[unsettled], weights[unsettled]
         for j in range(size):
             current[:, j] = 0
@@ -36,7 +34,9 @@ def solve(covariance: np.ndarray, l1: np.ndarray, l2: np.ndarray) -> np.ndarray:
         moved = np.abs(current - weights[unsettled]).max(axis=1)
         weights[unsettled] = current
         unsettled = unsettled[moved > TOLERANCE * np.sqrt(matrix[:, size, size])]
-    return weights
+        if len(unsettled) == 0:
+            return weights
+    raise RuntimeError(f"{len(unsettled)} of {count} fits did not settle within {MAX_SWEEPS} sweeps")
 
 
 def _reciprocal(values: np.ndarray) -> np.ndarray:

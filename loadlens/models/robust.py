@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from loadlens.columns import FEATURES, POWER
 from loadlens.models.elastic_net import fit_scaling
 from loadlens.models.linear import LinearModel
-from loadlens.sources.folders import scratch_folder
+from loadlens.sources.folders import checkpointed, scratch_folder
 from loadlens.sources.sinks import write_parquet
 
 THRESHOLD_KW = 1.0
@@ -57,10 +57,13 @@ def fit_huber(
 
 
 def _minimise(levels: DataFrame, threshold: float) -> tuple[LinearModel, float] | None:
-    typical = levels.agg(F.percentile_approx(POWER, 0.5, 100)).first()[0]
+    # The median of the cells' medians is a start that surges don't pull, and comes with their counts.
+    middle = F.percentile_approx(POWER, 0.5, 100).alias(POWER)
+    cells = checkpointed(levels.groupBy(*FEATURES).agg(F.sum("readings").alias("readings"), middle))
+    typical = cells.agg(middle).first()[0]
     if typical is None:
         return None
-    scaling = fit_scaling(levels.groupBy(*FEATURES).agg(F.sum("readings").alias("readings")))
+    scaling = fit_scaling(cells)
     varies = np.array([True] + [term.std > 0 for term in scaling.terms])
 
     best = _measure(levels, scaling, np.array([typical] + [0.0] * len(FEATURES)), threshold)

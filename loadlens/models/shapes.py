@@ -90,4 +90,7 @@ def _best_fit(points: DataFrame, clusters: int, seeds: range) -> KMeansModel:
         in_use = sum(size > 0 for size in model.summary.clusterSizes)
         return clusters - in_use, round(model.summary.trainingCost, _SHAPE_DECIMALS)
 
-    return min(fits, key=shortfall)
+    settled = [model for model in fits if model.summary.numIter < _MAX_ITERATIONS]
+    if not settled:
+        raise RuntimeError(f"K-means did not settle within {_MAX_ITERATIONS} iterations from any start")
+    return min(settled, key=shortfall)
