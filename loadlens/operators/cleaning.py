@@ -52,21 +52,20 @@ def valid_lines(raw: DataFrame) -> DataFrame:
     return where_computed(with_date_time(with_numbers(raw)), _is_readable())
 
 
-def invalid_lines(raw: DataFrame) -> DataFrame:
-    """The lines that `valid_lines` leaves out, as written, with a ``reason``."""
-    return _with_a_fault(raw, is_duplicate=F.lit(False))
-
-
-def _with_a_fault(raw: DataFrame, is_duplicate: Column) -> DataFrame:
-    parsed = with_date_time(raw).withColumn("_power", parse_number(POWER))
+def with_faults(raw: DataFrame, is_duplicate: Column | None = None) -> DataFrame:
+    """Add ``_power``, ``date_time`` and the ``reason`` why a line is removed; null if there is none."""
     reason = (
         F.when(is_missing(POWER), "missing_power")
-        .when(is_duplicate, "duplicate")
+        .when(F.lit(False) if is_duplicate is None else is_duplicate, "duplicate")
         .when(F.isnull("_power"), "bad_power")
-        .otherwise("bad_time")
+        .when(F.isnull("date_time"), "bad_time")
     )
-    faulty = where_computed(parsed, is_duplicate | F.isnull("_power") | F.isnull("date_time"))
-    return faulty.withColumn("reason", reason).drop("_power", "date_time")
+    return with_date_time(raw).withColumn("_power", parse_number(POWER)).withColumn("reason", reason)
+
+
+def invalid_lines(raw: DataFrame, is_duplicate: Column | None = None) -> DataFrame:
+    """The lines that `valid_lines` leaves out, and any duplicates, as written, with a ``reason``."""
+    return where_computed(with_faults(raw, is_duplicate), F.isnotnull("reason")).drop("_power", "date_time")
 
 
 def _first_lines(raw: DataFrame, numbers: Sequence[str]) -> DataFrame:
@@ -142,16 +141,15 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
     key = F.struct(*LINE_KEY).alias("_key")
     has_power = ~is_missing(POWER)
     repeated = checkpointed(
-        raw.where(has_power)
-        .groupBy(*LINE_KEY)
-        .agg(F.min("line_id").alias("_kept"), F.count("*").alias("copies"))
+        raw.groupBy(*LINE_KEY)
+        .agg(F.min(F.when(has_power, F.col("line_id"))).alias("_kept"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
-        .select(key, "_kept")
+        .select(key, "_kept", "copies")
     )
     duplicate_of = F.when(has_power & (F.col("line_id") > F.col("_kept")), F.col("_kept"))
     return (
-        lookup(raw.select("*", key), repeated, "_key")
+        lookup(raw.select("*", key), repeated.drop("copies"), "_key", hot_keys=repeated)
         .withColumn("duplicate_of", duplicate_of)
         .drop("_key", "_kept")
-        .transform(_with_a_fault, F.isnotnull("duplicate_of"))
+        .transform(invalid_lines, F.isnotnull("duplicate_of"))
     )

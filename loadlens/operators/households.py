@@ -50,7 +50,7 @@ def energy_by_day(readings: DataFrame, meters: DataFrame, blocks: Blocks = WHOLE
     intervals = meters.select("meter_id", "interval_seconds")
     energy = F.col(POWER) * F.col("seconds") / SECONDS_PER_HOUR
     return (
-        with_neighbours(readings, blocks, per_meter=intervals)
+        with_neighbours(readings, blocks, per_meter=intervals, also_used=[POWER])
         .withColumn("seconds", F.least(seconds_between("read_at", "after_at"), planned_interval()))
         .groupBy("meter_id", "reading_day")
         .agg(

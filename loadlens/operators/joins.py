@@ -18,23 +18,33 @@ _BYTES_PER_FIELD = 8
 _UNIT_PREFIXES = ("", "k", "m", "g", "t", "p")
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, hot_keys: DataFrame | None = None
+) -> DataFrame:
     """Left-join rows to a table that has one row per key.
 
     A table measured to fit the session's broadcast threshold is broadcast. A larger one is
     shuffled: the rows of each hot key are spread over `SALTS` tasks, and only the table rows of
-    those keys are copied to meet them. Unique keys split evenly among the tasks, so each task
-    hashes its share of the table, and the rows need no sorting.
+    those keys are copied to meet them.
+
+    Args:
+        hot_keys: Keys with their number of ``copies`` among the rows. If the caller has no such
+            counts, a sample of the rows is scanned for frequent keys.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, "left")
-    is_hot = F.xxhash64(key).isin(_hot_key_hashes(rows, key))
+    if hot_keys is None:
+        hashes = _hot_key_hashes(rows, key)
+    else:
+        hottest = hot_keys.where(F.col("copies") > SALTS).orderBy(F.desc("copies")).select(F.xxhash64(key))
+        hashes = [key_hash for (key_hash,) in hottest.take(round(1 / HOT_SHARE))]
+    is_hot = F.xxhash64(key).isin(hashes)
     # The input partition also spreads identical rows. Both parts are the same when a task reruns.
     salt = F.pmod(F.xxhash64(F.struct("*"), F.spark_partition_id()), SALTS).cast("int")
     spread = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     last_salt = F.when(is_hot, SALTS - 1).otherwise(0)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return spread.join(copied.hint("shuffle_hash"), [key, "_salt"], "left").drop("_salt")
+    return spread.join(copied, [key, "_salt"], "left").drop("_salt")
 
 
 def fits_broadcast(table: DataFrame) -> bool:

@@ -20,6 +20,16 @@ from loadlens.functions.clock import day_of, time_of_day
 from loadlens.functions.statistics import power_totals, summed_power_totals
 from loadlens.operators.blocks import WHOLE_DAYS, Blocks
 
+_COUNTED = "_count > 0"
+
+
+def _count_of(columns: Sequence[str]) -> Column:
+    """A block's rows plus the nulls in some columns: a summary that needs them. `_COUNTED` keeps it.
+
+    Rows and their summaries share one scan and deduplication only if both need the same columns.
+    """
+    return F.sum(sum((F.isnull(name).cast("int") for name in columns), F.lit(1))).alias("_count")
+
 
 def with_neighbours(
     rows: DataFrame,
@@ -27,6 +37,7 @@ def with_neighbours(
     columns: Sequence[str] = (),
     eligible: Column | None = None,
     per_meter: DataFrame | None = None,
+    also_used: Sequence[str] = (),
 ) -> DataFrame:
     """Add the same meter's nearest earlier and later row, however far away.
 
@@ -38,6 +49,7 @@ def with_neighbours(
             not be null.
         per_meter: A table with one row per meter, whose columns are added too (null if it lacks
             the meter). It is joined to the block summaries, where no meter is hot.
+        also_used: The further columns of ``rows`` that the caller reads from the result.
     """
     offered = {"at": F.col("read_at")} | {name: F.col(name) for name in columns}
     if eligible is not None:
@@ -56,7 +68,9 @@ def with_neighbours(
             F.max("_own_at").alias("_last_at"),
             *(F.min_by(name, "_own_at").alias(f"_first_{name}") for name in columns),
             *(F.max_by(name, "_own_at").alias(f"_last_{name}") for name in columns),
+            _count_of(also_used),
         )
+        .where(_COUNTED)
         .select(
             *blocks.key,
             *(nearest("lag", f"_last_{name}", across).alias(f"before_{name}") for name in offered),
@@ -119,7 +133,7 @@ def runs(
 
     placed = blocks.assign(readings)
     if per_meter is not None:
-        in_use = placed.select(*blocks.key).distinct()
+        in_use = placed.groupBy(*blocks.key).agg(_count_of([POWER])).where(_COUNTED).drop("_count")
         placed = placed.join(in_use.join(per_meter, "meter_id"), blocks.key)
 
     within = Window.partitionBy(*blocks.key).orderBy("read_at")

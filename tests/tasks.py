@@ -3,14 +3,39 @@
 from __future__ import annotations
 
 import json
+import tempfile
 from collections.abc import Callable
 from pathlib import Path
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+class Work(NamedTuple):
+    """Rows that tasks read from files, sent into shuffles and wrote to files."""
+
+    read: int
+    shuffled: int
+    written: int
+
+
+def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
+    """What an action makes Spark do. A DataFrame that it returns is not computed."""
+    with tempfile.TemporaryDirectory() as folder:
+        tasks = _logged(spark, Path(folder), action)
+    return Work(
+        sum(task["Input Metrics"]["Records Read"] for task in tasks),
+        sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
+        sum(task["Output Metrics"]["Records Written"] for task in tasks),
+    )
+
+
 def task_metrics(spark: SparkSession, folder: Path, job: Callable[[], DataFrame]) -> list[dict]:
     """Run a job and compute its result with a log in ``folder``; return each task's metrics."""
+    return _logged(spark, folder, lambda: job().write.format("noop").mode("overwrite").save())
+
+
+def _logged(spark: SparkSession, folder: Path, action: Callable[[], object]) -> list[dict]:
     jvm, context = spark._jvm, spark._jsc.sc()
     settings = context.getConf().set("spark.eventLog.compress", "false")
     settings.set("spark.eventLog.rolling.enabled", "false")
@@ -20,7 +45,7 @@ def task_metrics(spark: SparkSession, folder: Path, job: Callable[[], DataFrame]
     recorder.start()
     context.addSparkListener(recorder)
     try:
-        job().write.format("noop").mode("overwrite").save()
+        action()
         context.listenerBus().waitUntilEmpty()
     finally:
         context.removeSparkListener(recorder)

@@ -12,7 +12,7 @@ from loadlens.sources.tables import table_path
 from tests import awkward
 from tests.compare import assert_same_rows, open_tables, query, sql_of
 from tests.rows import at, reading, write_tables
-from tests.tasks import task_metrics
+from tests.tasks import task_metrics, work_of
 
 ROWS = 90_000
 FILES = 8
@@ -52,7 +52,7 @@ SHUFFLING_JOBS = """
     apply_corrections year_over_year_trend load_duration_curve distribution_sample prediction_sample
     meter_summary daily_energy rolling_power high_load_episodes district_peak_demand meter_models
     forecast_accuracy stream_clean_readings stream_hourly_load stream_recording_sessions
-    stream_overload_alerts stream_forecast_errors""".split()
+    stream_overload_alerts stream_forecast_errors consolidate_channels""".split()
 
 ORDERED_JOBS = """
     reading_gaps fill_missing_power unusual_readings stuck_meter_runs daily_energy rolling_power
@@ -131,6 +131,18 @@ def test_summaries_scan_once_and_shuffle_only_partial_results(spark, skewed_dir,
     assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < 500
 
 
+@pytest.mark.parametrize("name", ["reading_gaps", "daily_energy", "high_load_episodes"])
+def test_two_scans_suffice_when_nothing_fits_a_broadcast(spark, configure, skewed_dir, tmp_path, name):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    tasks = task_metrics(spark, tmp_path, lambda: all_jobs()[name](spark, skewed_dir))
+    assert sum(task["Input Metrics"]["Records Read"] for task in tasks) < 2.1 * ROWS
+
+
+def test_the_quarantine_is_stored_after_two_scans(spark, configure, skewed_dir):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert work_of(spark, lambda: all_jobs()["quarantine_raw_readings"](spark, skewed_dir)).read == 2 * ROWS
+
+
 def test_a_profile_reads_two_columns_and_filters_in_the_scan(spark, small_dir, capsys):
     profiles.hourly_profile(spark, small_dir).explain("formatted")
     plan = capsys.readouterr().out
