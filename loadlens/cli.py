@@ -14,13 +14,16 @@ from loadlens.columns import FEATURES
 from loadlens.errors import InputError
 from loadlens.jobs import all_jobs
 from loadlens.models.elastic_net import ElasticNet
+from loadlens.models.store import ModelStore
 from loadlens.operators.sampling import Holdout
 from loadlens.operators.validation import validate_raw
-from loadlens.plans import dashboard
+from loadlens.plans import dashboard, deployment
 from loadlens.plans.batch import BatchConfig, run_batch
 from loadlens.plans.quality import smoke_check
 from loadlens.session import build_session
+from loadlens.sources.compaction import compact_table
 from loadlens.sources.outputs import Outputs
+from loadlens.sources.partitioned import GRAINS
 from loadlens.sources.sinks import write_parquet
 from loadlens.sources.text import TextFormat, read_logger_text
 from loadlens.streaming.runner import StreamOptions
@@ -40,6 +43,7 @@ def _batch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         Holdout(args.test_share, args.seed),
         ElasticNet(args.penalty, args.l1_share, args.max_iterations),
         tuple(args.features.split(",")),
+        args.spark_ml_folder,
     )
     return run_batch(spark, config)
 
@@ -50,19 +54,30 @@ def _smoke(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     outputs = Outputs(args.out_dir)
+    if args.model:
+        deployment.import_model(ModelStore(spark, outputs), args.model)
     return dashboard.publish(spark.read.parquet(outputs.processed), outputs)
 
 
+def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    raw = validate_raw(read_logger_text(spark, args.input_path, _text_format(args)))
+    return deployment.score_with_model_folder(raw, args.model, ModelStore(spark, Outputs(args.out_dir)))
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return compact_table(spark, args.path, args.time)
+
+
 def _job_arguments(args: argparse.Namespace) -> dict[str, object]:
     options = StreamOptions(interval=args.interval) if args.interval else None
-    given = {"out_dir": args.out_dir, "options": options}
+    given = {"out_dir": args.out_dir, "options": options, "grain": args.grain}
     return {name: value for name, value in given.items() if value}
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     job, arguments = all_jobs()[args.job], _job_arguments(args)
     if not arguments.keys() <= inspect.signature(job).parameters.keys():
-        raise InputError("--out-dir is for jobs that store results, and --interval is for streams")
+        raise InputError("--out-dir is for jobs that store results, --interval for streams, --grain for merges")
     return job(spark, args.data_dir, **arguments)
 
 
@@ -95,20 +110,33 @@ def _parser() -> argparse.ArgumentParser:
     ):
         batch.add_argument(flag, type=type(default), default=default, help=f"{purpose} ({default})")
     batch.add_argument("--features", default=",".join(FEATURES), help="the model's input columns")
+    batch.add_argument("--spark-ml-folder", action="store_true", help="also save a PipelineModel")
     batch.set_defaults(action=_batch)
 
     smoke = commands.add_parser("smoke", parents=[text], help="check what cleaning leaves of text")
     smoke.set_defaults(action=_smoke)
 
     panels = commands.add_parser("dashboard", parents=[common], help="publish the dashboard's data")
-    panels.add_argument("out_dir", help="the folder of a finished batch run")
+    panels.add_argument("out_dir", help="a folder with processed readings, from a batch run or a stream")
+    panels.add_argument("--model", help="first put the model of this Spark ML folder into use")
     panels.set_defaults(action=_dashboard)
 
+    score = commands.add_parser("score", parents=[text], help="score text with a model trained elsewhere")
+    score.add_argument("model", help="a Spark ML folder of assembler, scaler and linear regression")
+    score.add_argument("out_dir", help="where the results go; earlier ones are replaced")
+    score.set_defaults(action=_score)
+
+    compact = commands.add_parser("compact", parents=[common], help="merge a stored table's small files")
+    compact.add_argument("path", help="a partitioned Parquet table")
+    compact.add_argument("time", help="the column by which each file is ordered")
+    compact.set_defaults(action=_compact)
+
     run = commands.add_parser("run", parents=[common], help="run one job on a folder of tables")
     run.add_argument("job", choices=all_jobs(), metavar="job", help="see the jobs command")
     run.add_argument("data_dir", help="the folder of the input tables")
     run.add_argument("--out-dir", help="where the job stores its tables, and resumes from")
     run.add_argument("--interval", help="keep a stream running, looking for input this often")
+    run.add_argument("--grain", choices=GRAINS, help="how finely a merged table is partitioned")
     run.set_defaults(action=_run)
 
     jobs = commands.add_parser("jobs", help="list the jobs, or describe one")

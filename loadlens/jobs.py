@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from loadlens.plans import (
     dashboard,
+    deployment,
     households,
     ingestion,
     maintenance,
@@ -27,6 +28,7 @@ _MODULES = (
     profiles,
     households,
     training,
+    deployment,
     scoring,
     intake,
     monitoring,

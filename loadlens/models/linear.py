@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.columns import FEATURES, POSSIBLE_FEATURES
-from loadlens.sources.sinks import is_written, write_parquet
+from loadlens.sources.sinks import is_written, mark_written, write_parquet
 from loadlens.sources.tables import SCHEMAS, small_table
 
 MODEL_SCHEMA = f"{SCHEMAS['saved_models']}, readings bigint"
@@ -56,11 +56,17 @@ class LinearModel:
     saved_at: datetime | None = None
 
     @classmethod
-    def from_row(cls, row: Row, features: Collection[str] = FEATURES) -> LinearModel:
-        """Read a stored model, leaving out terms that are not sound or name other features."""
+    def from_row(cls, row: Row, features: Collection[str] | None = None) -> LinearModel:
+        """Read a stored model, leaving out terms that are not sound or name other features.
+
+        By default a row of ``saved_models`` may use the usual features, and one of the library's own,
+        which tells its number of readings, any that a model can be trained on.
+        """
+        fields = row.asDict()
+        features = features or (FEATURES if fields.get("readings") is None else POSSIBLE_FEATURES)
         terms = (Term(**term.asDict()) for term in row.terms if term is not None)
         sound = tuple(term for term in terms if term.feature in features and term.is_sound())
-        return cls(row.intercept, sound, row.asDict().get("readings"), row.model_id, row.saved_at)
+        return cls(row.intercept, sound, fields.get("readings"), fields.get("model_id", 0), fields.get("saved_at"))
 
     @property
     def features(self) -> list[str]:
@@ -100,12 +106,6 @@ def _newest_first(saved: DataFrame) -> DataFrame:
     return saved.orderBy(F.desc("saved_at"), F.desc("model_id"))
 
 
-def newest_model(saved: DataFrame) -> LinearModel | None:
-    """The model saved last; of equals, the one with the highest id."""
-    row = _newest_first(saved).first()
-    return None if row is None else LinearModel.from_row(row)
-
-
 def model_history(saved: DataFrame, portion: int = MODELS_PER_PASS) -> Iterator[list[LinearModel]]:
     """All saved models, newest first, in portions. The last portion is short, and may be empty."""
     for start in count(step=portion):
@@ -117,8 +117,9 @@ def model_history(saved: DataFrame, portion: int = MODELS_PER_PASS) -> Iterator[
 
 def save_model(spark: SparkSession, model: LinearModel, path: str) -> None:
     """Store a model with its scaling, replacing the one at ``path``."""
-    stamped = replace(model, saved_at=datetime.now(UTC).replace(tzinfo=None))
+    stamped = replace(model, saved_at=model.saved_at or datetime.now(UTC).replace(tzinfo=None))
     write_parquet(small_table(spark, [asdict(stamped)], MODEL_SCHEMA), path)
+    mark_written(spark, path)
 
 
 def load_model(spark: SparkSession, path: str) -> LinearModel | None:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadlens.columns import POWER
+from loadlens.errors import InputError
 from loadlens.functions.clock import hour_start, wall_clock
 from loadlens.functions.statistics import error_metrics
 from loadlens.models.linear import LinearModel
@@ -35,6 +36,8 @@ def scored(readings: DataFrame, model: LinearModel | None) -> DataFrame:
     """Add ``model_id`` and ``prediction``. Without a model nothing is scored, so no rows remain."""
     if model is None:
         return scored(readings, LinearModel(0.0, ())).where(F.lit(False))
+    if lacking := set(model.features).difference(readings.columns):
+        raise InputError(f"Model {model.model_id} needs {', '.join(sorted(lacking))}, which these rows lack")
     return readings.withColumns(
         {"model_id": F.lit(model.model_id).cast("bigint"), "prediction": model.prediction()}
     )

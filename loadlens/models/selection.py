@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +26,8 @@ PENALTIES = (0.01, 0.1, 1.0)
 L1_SHARES = (0.0, 0.5, 1.0)
 GRID = tuple(ElasticNet(penalty, share) for penalty in PENALTIES for share in L1_SHARES)
 
+_LEAST_GAIN = 1e-9
+
 _SCORES_SCHEMA = "penalty double, l1_share double, cv_rmse double, cv_mae double, is_best boolean"
 _VERDICT_SCHEMA = """
     role string, readings bigint, rmse double, mae double, r2 double, is_chosen boolean"""
@@ -75,12 +77,21 @@ def backtest(readings: DataFrame, settings: ElasticNet = ElasticNet()) -> DataFr
     )
 
 
-def challenge(
-    train: DataFrame, test: DataFrame, incumbent: LinearModel | None
-) -> tuple[DataFrame, LinearModel]:
-    """Fit a challenger, and return both models' test metrics and the model to use from now on.
+@dataclass(frozen=True)
+class Verdict:
+    """The outcome of a `challenge`: a row per model, and the chosen model with its test metrics."""
+
+    rows: DataFrame
+    model: LinearModel
+    metrics: dict[str, float | None]
+    is_new: bool
+
+
+def challenge(train: DataFrame, test: DataFrame, incumbent: LinearModel | None) -> Verdict:
+    """Fit a challenger, and measure it and the incumbent on the same readings.
 
-    The incumbent stays unless the challenger has the lower RMSE, or is alone in having one.
+    The incumbent stays unless the challenger's RMSE is lower by more than rounding, or it is alone in
+    having one.
     """
     models = {"challenger": fit(training_cells(train))}
     if incumbent is not None:
@@ -89,6 +100,8 @@ def challenge(
     numbered = [replace(models[role], model_id=number) for number, role in enumerate(roles)]
     scores = {roles[row.model_id]: row.asDict() for row in compare(test, [numbered]).collect()}
     errors = {role: score["rmse"] for role, score in scores.items() if math.isfinite(score["rmse"])}
-    chosen = min(roles, key=lambda role: errors.get(role, math.inf))
+    handicaps = {"incumbent": 1, "challenger": 1 + _LEAST_GAIN}
+    chosen = min(roles, key=lambda role: errors.get(role, math.inf) * handicaps[role])
     rows = [scores.get(role, {}) | {"role": role, "is_chosen": role == chosen} for role in roles]
-    return small_table(train.sparkSession, rows, _VERDICT_SCHEMA), models[chosen]
+    table = small_table(train.sparkSession, rows, _VERDICT_SCHEMA)
+    return Verdict(table, models[chosen], scores.get(chosen, {}), chosen == "challenger")

@@ -10,16 +10,16 @@ import posixpath
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.feature import StandardScaler, StandardScalerModel, VectorAssembler
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
-from loadlens.columns import FEATURES, POWER
-from loadlens.errors import NothingToTrainOn
+from loadlens.columns import FEATURES, POSSIBLE_FEATURES, POWER
+from loadlens.errors import InputError, NothingToTrainOn
 from loadlens.models.elastic_net import ElasticNet
 from loadlens.models.linear import LinearModel, Term
 from loadlens.operators.readings import complete
-from loadlens.sources.sinks import is_written
+from loadlens.sources.folders import has_entries
 
 
 def build_estimator(
@@ -28,9 +28,10 @@ def build_estimator(
     """Assemble the features, standardise them, and regress the target on them."""
     return Pipeline(
         stages=[
-            VectorAssembler(inputCols=list(features), outputCol="assembled"),
-            StandardScaler(inputCol="assembled", outputCol="features", withMean=True),
+            VectorAssembler(inputCols=list(features), outputCol="features"),
+            StandardScaler(inputCol="features", outputCol="scaled_features", withMean=True),
             LinearRegression(
+                featuresCol="scaled_features",
                 labelCol=target,
                 regParam=settings.penalty,
                 elasticNetParam=settings.l1_share,
@@ -49,13 +50,10 @@ def fit(
 ) -> PipelineModel:
     """Fit on the rows in which the features and the target are all finite."""
     columns = [*features, target]
-    frame = complete(rows.select(*columns), columns).persist()
-    try:
-        if frame.isEmpty():
-            raise NothingToTrainOn(columns)
-        return build_estimator(features, target, settings).fit(frame)
-    finally:
-        frame.unpersist()
+    frame = complete(rows.select(*columns), columns)
+    if frame.isEmpty():
+        raise NothingToTrainOn(columns)
+    return build_estimator(features, target, settings).fit(frame)
 
 
 def save(model: PipelineModel, path: str) -> None:
@@ -64,8 +62,30 @@ def save(model: PipelineModel, path: str) -> None:
 
 
 def load(spark: SparkSession, path: str) -> PipelineModel | None:
-    """The fitted pipeline at ``path``, if any."""
-    return PipelineModel.load(path) if is_written(spark, posixpath.join(path, "metadata")) else None
+    """The fitted pipeline at ``path``, if any. One that was not saved in full fails to load."""
+    return PipelineModel.load(path) if has_entries(spark, posixpath.join(path, "metadata")) else None
+
+
+def read_linear_model(spark: SparkSession, path: str) -> LinearModel:
+    """The model of a folder with assembly, scaling and regression stages, wherever it was trained.
+
+    Its inputs are matched to the library's columns regardless of case and underscores, so that
+    ``DayOfWeek`` is ``day_of_week``.
+    """
+    model = load(spark, path)
+    if model is None:
+        raise InputError(f"There is no model folder at {path}")
+    if [type(stage) for stage in model.stages] != [VectorAssembler, StandardScalerModel, LinearRegressionModel]:
+        raise InputError(f"{path} is not an assembler, a standard scaler and a linear regression")
+    columns = {_letters(name): name for name in POSSIBLE_FEATURES}
+    inputs = model.stages[0].getInputCols()
+    if unmatched := [name for name in inputs if _letters(name) not in columns]:
+        raise InputError(f"No column of the processed readings matches {', '.join(unmatched)} in {path}")
+    return to_linear_model(model, [columns[_letters(name)] for name in inputs])
+
+
+def _letters(name: str) -> str:
+    return "".join(filter(str.isalnum, name.lower()))
 
 
 def to_linear_model(model: PipelineModel, features: Sequence[str] | None = None) -> LinearModel:

@@ -26,9 +26,15 @@ GROUP_ACCURACY = 1_000
 SKETCH_BITS = 14
 
 
-def histogram(readings: DataFrame, bins: int = HISTOGRAM_BINS, value: str = POWER) -> DataFrame:
-    """Counts in equal bins from the least to the greatest value. Empty bins are absent."""
-    scale = readings.agg(
+def histogram(
+    readings: DataFrame, bins: int = HISTOGRAM_BINS, value: str = POWER, extremes: DataFrame | None = None
+) -> DataFrame:
+    """Counts in equal bins from the least to the greatest value. Empty bins are absent.
+
+    Args:
+        extremes: A few rows that hold the least and the greatest value, which saves a pass.
+    """
+    scale = (readings if extremes is None else extremes).agg(
         F.struct(F.min(value).alias("low"), ((F.max(value) - F.min(value)) / bins).alias("width"))
     ).scalar()
     low, width = scale["low"], scale["width"]

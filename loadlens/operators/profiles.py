@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from loadlens.columns import POWER
 from loadlens.functions import calendar, statistics
 from loadlens.functions.numbers import finite_or_null
+from loadlens.operators.moments import mean_of
 
 MONTHS_PER_YEAR = len(calendar.MONTH_NAMES)
 
@@ -57,6 +58,17 @@ def by_peak_period(rows: DataFrame) -> DataFrame:
     )
 
 
+def charts_of_cells(cells: DataFrame) -> dict[str, DataFrame]:
+    """What `by_hour` and `by_peak_period` give for some usable readings, from their moments."""
+    readings = F.sum("readings")
+    total_power = F.sum(F.col("readings") * F.col(mean_of(POWER)))
+    totals = [readings.alias("readings"), (total_power / readings).alias("avg_power")]
+    periods = cells.groupBy("is_peak_hour").agg(
+        calendar.period_name("is_peak_hour").alias("period"), readings.alias("records"), *totals
+    )
+    return {"hourly": cells.groupBy("hour").agg(*totals).orderBy("hour"), "peak": periods.orderBy("is_peak_hour")}
+
+
 def by_season(readings: DataFrame) -> DataFrame:
     """Each season's mean power, and its percentage of the sum of the (at most four) means."""
     return _with_season_shares(profile(readings, "season"))

@@ -69,6 +69,7 @@ def uniform_sample(
     count: int,
     seed: int = SEED,
     sift: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    total: int | None = None,
 ) -> DataFrame:
     """Exactly ``count`` rows (all, if fewer): those whose ``key`` has the lowest draws.
 
@@ -77,9 +78,10 @@ def uniform_sample(
 
     Args:
         sift: Removes unusable rows and leaves one per key, if the rows need that.
+        total: About how many rows there are, if that is known. It saves counting them.
     """
     draw = uniform_draw(seed, key)
-    cut = _SPARE_FACTOR * count / max(rows.count(), 1)
+    cut = _SPARE_FACTOR * count / max(rows.count() if total is None else total, 1)
     while True:
         candidates = checkpointed(sift(rows.where(draw < cut)))
         if cut >= 1 or candidates.count() >= count:

@@ -10,16 +10,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.columns import POWER
+from loadlens.functions import column_named
 from loadlens.functions.numbers import is_finite
 from loadlens.functions.statistics import summed_power_totals
-from loadlens.operators.cleaning import valid_lines
+from loadlens.operators.cleaning import with_faults
 from loadlens.operators.features import with_calendar
 from loadlens.operators.readings import READING_KEY, usable
 
+TOTALS_KEY = ("year", "month", "is_peak_hour")
 
-def delivered_readings(raw: DataFrame) -> DataFrame:
-    """The valid lines in the layout of the stored readings table."""
-    return valid_lines(raw).select("meter_id", "date_time", "line_id", POWER, "received_at")
+
+def sifted_deliveries(raw: DataFrame) -> DataFrame:
+    """Each line in the layout of the stored readings table, from one parse.
+
+    A line that is not valid also has ``invalid``: the whole line as written, with the ``reason``.
+    """
+    whole_line = F.struct(*map(column_named, raw.columns), "reason")
+    return with_faults(raw).select(
+        "meter_id",
+        "date_time",
+        "line_id",
+        F.col("_power").alias(POWER),
+        "received_at",
+        F.when(F.isnotnull("reason"), whole_line).alias("invalid"),
+    )
 
 
 def latest_deliveries(delivered: DataFrame) -> DataFrame:
@@ -119,6 +133,6 @@ def monthly_totals(readings: DataFrame, *keys: str) -> DataFrame:
 
 def summed_totals(totals: DataFrame, *keys: str) -> DataFrame:
     """Add up `monthly_totals` of separate sets of readings."""
-    return totals.groupBy(*keys, "year", "month", "is_peak_hour").agg(
+    return totals.groupBy(*keys, *TOTALS_KEY).agg(
         *summed_power_totals(), F.max("last_batch").alias("last_batch")
     )

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from loadlens.errors import InputError
 from loadlens.operators.filters import first_per_key
 from loadlens.sources.folders import checkpointed
 
+log = logging.getLogger(__name__)
+
 # Rows are counted in this many groups, each of which supplies one example.
 _EXAMPLE_GROUPS = 1000
 
@@ -58,4 +62,10 @@ def null_counts(rows: DataFrame, key: str, columns: Sequence[str]) -> tuple[Data
 
 def preview(rows: DataFrame, count: int = 10) -> str:
     """A few rows laid out as text, for a log."""
-    return rows.limit(count).toPandas().to_string(index=False)
+    return pd.DataFrame(rows.take(count), columns=rows.columns).to_string(index=False, max_colwidth=40)
+
+
+def log_preview(title: str, rows: DataFrame, count: int) -> None:
+    """Log the number of columns and a `preview`. Nothing is read unless the log would show it."""
+    if log.isEnabledFor(logging.INFO):
+        log.info("%s, in %d columns:\n%s", title, len(rows.columns), preview(rows, count))

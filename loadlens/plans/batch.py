@@ -17,13 +17,15 @@ from loadlens.concurrency import run_together
 from loadlens.errors import InputError
 from loadlens.models import elastic_net, scoring, spark_ml
 from loadlens.models.elastic_net import ElasticNet
-from loadlens.models.linear import LinearModel, load_model, save_model
+from loadlens.models.linear import LinearModel
+from loadlens.models.store import ModelStore
 from loadlens.operators import cleaning, profiles
 from loadlens.operators.readings import complete
 from loadlens.operators.sampling import Holdout
-from loadlens.operators.validation import validate_raw
+from loadlens.operators.validation import log_preview, validate_raw
+from loadlens.sources.appended import AppendedTable
 from loadlens.sources.outputs import Outputs
-from loadlens.sources.sinks import write_csv, write_json, write_parquet, write_reports
+from loadlens.sources.sinks import write_csv, write_json, write_reports
 from loadlens.sources.tables import small_table
 from loadlens.sources.text import TextFormat, read_logger_text
 
@@ -44,6 +46,8 @@ class BatchConfig:
         input_path: A file or folder of logger text.
         out_dir: Where the results go.
         features: What power is predicted from. Readings that lack one are left out of the model.
+        spark_ml_folder: Whether to fit every row with Spark ML, and also save the result as a
+            ``PipelineModel`` in ``spark_ml/model`` for other applications.
     """
 
     input_path: str
@@ -52,6 +56,7 @@ class BatchConfig:
     holdout: Holdout = Holdout()
     model: ElasticNet = ElasticNet()
     features: tuple[str, ...] = FEATURES
+    spark_ml_folder: bool = False
 
     def __post_init__(self) -> None:
         if not self.features or not set(self.features) <= set(POSSIBLE_FEATURES):
@@ -61,16 +66,19 @@ class BatchConfig:
 def store_processed(raw: DataFrame, outputs: Outputs) -> tuple[DataFrame, dict[str, int]]:
     """Clean raw readings into the processed table; return it as read back, and the audit."""
     observation = Observation()
-    stored = write_parquet(cleaning.processed(raw, observation), outputs.processed, "year")
+    rows = cleaning.processed(raw, observation)
+    table = AppendedTable.by_month(raw.sparkSession, outputs.processed, rows.schema, "date_time")
+    table.replace_all(rows)
     observed = observation.get
     audit = {name: observed.get(name) or 0 for name in cleaning.AUDIT_COUNTS}
     log.info("Cleaning: %s", audit)
-    return stored, audit
+    return table.read(), audit
 
 
 def build_processed(spark: SparkSession, config: BatchConfig) -> tuple[DataFrame, dict[str, int]]:
     """The first half of the run: read and check the text, then `store_processed`."""
     raw = validate_raw(read_logger_text(spark, config.input_path, config.text_format))
+    log_preview("Raw readings", raw.drop("line_id"), 5)
     return store_processed(raw, Outputs(config.out_dir))
 
 
@@ -101,41 +109,46 @@ def run_batch(spark: SparkSession, config: BatchConfig) -> DataFrame:
     """
     outputs = Outputs(config.out_dir)
     readings, audit = build_processed(spark, config)
-    reports = {
-        "audit": small_table(spark, [audit], _AUDIT_SCHEMA),
-        "charts/hourly": profiles.by_hour(readings),
-        "charts/peak": profiles.by_peak_period(readings),
-    }
+    is_test = config.holdout.is_test(("meter_id", "date_time"))
+    frame = readings.select(POWER, *dict.fromkeys((*FEATURES, *config.features)), is_test.alias("is_test"))
+    cells = elastic_net.training_cells(frame, "is_test")
+    reports = {f"charts/{name}": rows for name, rows in profiles.charts_of_cells(cells).items()}
+    reports["audit"] = small_table(spark, [audit], _AUDIT_SCHEMA)
     evaluation, _ = run_together(
         spark,
-        lambda: _train_and_test(readings, config),
+        lambda: _train_and_test(complete(frame, config.features), cells, config),
         lambda: write_reports(spark, reports, outputs.root),
     )
     summary = small_table(spark, [audit | evaluation], _SUMMARY_SCHEMA)
     return write_json(summary, outputs.path("summary"))
 
 
-def _train_and_test(readings: DataFrame, config: BatchConfig) -> dict[str, float | None]:
-    spark, outputs = readings.sparkSession, Outputs(config.out_dir)
-    frame = complete(readings, config.features)
-    is_test = config.holdout.is_test(("meter_id", "date_time"))
-    fitted = _fit(frame.where(~is_test), config)
-    save_model(spark, fitted, outputs.model)
+def _train_and_test(frame: DataFrame, cells: DataFrame, config: BatchConfig) -> dict[str, float | None]:
+    spark, outputs = frame.sparkSession, Outputs(config.out_dir)
+    store = ModelStore(spark, outputs)
+    model = store.add(_fit(frame.where("NOT is_test"), cells.where("NOT is_test"), config))
 
-    test = scoring.scored(frame.where(is_test), load_model(spark, outputs.model))
-    evaluation, _ = run_together(
+    test = scoring.scored(frame.where("is_test"), model)
+    evaluation, *_ = run_together(
         spark,
         lambda: export_evaluation(test, outputs),
         lambda: write_json(scoring.density(test), outputs.path("charts", "actual_vs_predicted")),
+        lambda: log_preview("Predictions", test.select(POWER, "prediction"), 10),
     )
     line = small_table(spark, [evaluation], _LINE_SCHEMA)
-    write_json(line, outputs.path("charts", "identity_line"))
-    return evaluation | {"train_rows": fitted.readings}
+    run_together(
+        spark,
+        lambda: write_json(line, outputs.path("charts", "identity_line")),
+        lambda: store.record_metrics(model.model_id, evaluation),
+    )
+    return evaluation | {"train_rows": model.readings}
 
 
-def _fit(train: DataFrame, config: BatchConfig) -> LinearModel:
-    """Readings condense into cells under the usual features; under others every row is fitted."""
-    if config.features == FEATURES:
-        return elastic_net.fit(elastic_net.training_cells(train), config.model)
+def _fit(train: DataFrame, cells: DataFrame, config: BatchConfig) -> LinearModel:
+    """The cells suffice under the usual features; Spark ML's own pipeline takes every row."""
+    if config.features == FEATURES and not config.spark_ml_folder:
+        return elastic_net.fit(cells, config.model)
     fitted = spark_ml.fit(train, config.features, POWER, config.model)
+    if config.spark_ml_folder:
+        spark_ml.save(fitted, Outputs(config.out_dir).within("spark_ml").model)
     return replace(spark_ml.to_linear_model(fitted), readings=train.count())

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.columns import POWER
 from loadlens.concurrency import run_together
 from loadlens.models import scoring
-from loadlens.models.linear import load_model
+from loadlens.models.store import ModelStore
 from loadlens.operators import profiles
+from loadlens.operators.cleaning import LINE_KEY
 from loadlens.operators.distribution import histogram
 from loadlens.operators.sampling import SCATTER_POINTS, uniform_sample
 from loadlens.plans.batch import store_processed
 from loadlens.sources.outputs import Outputs
-from loadlens.sources.sinks import is_written, read_json, write_json, write_reports
+from loadlens.sources.sinks import write_json, write_reports
 from loadlens.sources.tables import read_as_stored
 
 
@@ -33,34 +36,40 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
 def publish(readings: DataFrame, outputs: Outputs) -> DataFrame:
     """Write all dashboard data from the processed readings, and return the calendar panels.
 
-    The folder ``dashboard`` receives ``panels``, ``cards``, ``seasons``, ``distribution`` and
-    ``predictions``, a uniform sample of 1,000 readings. The model of a batch run is used, and its
-    ``metrics`` are passed on, if they lie in the same output folder.
+    The folder ``dashboard`` receives ``panels``, ``cards``, ``seasons``, ``distribution`` and the
+    views of `publish_model_views`. The panels' total gives the others their range and number of rows,
+    so the readings are scanned three times in all.
     """
-    panels, *_ = run_together(
-        readings.sparkSession,
-        lambda: _publish_panels(readings, outputs),
-        lambda: write_json(histogram(readings), outputs.path("dashboard", "distribution")),
-        lambda: _publish_model_views(readings, outputs),
+    spark = readings.sparkSession
+    panels = write_json(profiles.panels(profiles.panel_cells(readings)), outputs.path("dashboard", "panels"))
+    total = panels.where(F.col("panel") == "total")
+    extremes = total.select(F.explode(F.array("min_power", "max_power")).alias(POWER))
+    views = {
+        "cards": profiles.cards(panels),
+        "seasons": profiles.season_pie(panels),
+        "distribution": histogram(readings, extremes=extremes),
+    }
+    count = sum(row.readings for row in total.collect())
+    run_together(
+        spark,
+        lambda: write_reports(spark, views, outputs.path("dashboard")),
+        lambda: publish_model_views(readings, LINE_KEY, ModelStore(spark, outputs), count),
     )
     return panels
 
 
-def _publish_panels(readings: DataFrame, outputs: Outputs) -> DataFrame:
-    cells = profiles.panel_cells(readings)
-    panels = write_json(profiles.panels(cells), outputs.path("dashboard", "panels"))
-    views = {"cards": profiles.cards(panels), "seasons": profiles.season_pie(panels)}
-    write_reports(readings.sparkSession, views, outputs.path("dashboard"))
-    return panels
-
+def publish_model_views(readings: DataFrame, key: Sequence[str], store: ModelStore, count: int | None = None) -> None:
+    """Write the dashboard's ``predictions`` and ``metrics``, both of the store's newest model.
 
-def _publish_model_views(readings: DataFrame, outputs: Outputs) -> None:
-    spark = readings.sparkSession
-    model = load_model(spark, outputs.model)
-    inputs = readings.select("line_id", POWER, *(model.features if model else ()))
-    scatter = scoring.scatter_points(uniform_sample(inputs, "line_id", SCATTER_POINTS), model)
-    views = {"predictions": scatter.select("actual", "predicted", "line_min", "line_max")}
-    if is_written(spark, outputs.metrics):
-        metrics = read_json(spark, outputs.metrics, scoring.METRICS_SCHEMA)
-        views["metrics"] = metrics.withColumn("r2_percent", 100 * F.col("r2"))
-    write_reports(spark, views, outputs.path("dashboard"))
+    The predictions are those of 1,000 readings, drawn uniformly by their ``key``; without a model they
+    are the actual values. The metrics are empty unless that very model has been measured.
+    """
+    model = store.newest()
+    inputs = readings.select(F.struct(*key).alias("key"), POWER, *(model.features if model else ()))
+    scatter = scoring.scatter_points(uniform_sample(inputs, "key", SCATTER_POINTS, total=count), model)
+    model_id = F.lit(model and model.model_id).cast("bigint").alias("model_id")
+    views = {
+        "predictions": scatter.select("actual", "predicted", "line_min", "line_max", model_id),
+        "metrics": store.metrics_of(model).withColumn("r2_percent", 100 * F.col("r2")),
+    }
+    write_reports(store.spark, views, store.outputs.path("dashboard"))

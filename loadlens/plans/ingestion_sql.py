@@ -37,12 +37,15 @@ SELECT file_id, meter_id, {_FIELDS}
 FROM (SELECT file_id, meter_id, header, unnest(body) AS line FROM checked WHERE status = 'ok')
 """
 
-PROCESS_READING_FILES = f"""{CHECKED_FILES},
+FILE_LINES = f"""{CHECKED_FILES},
 fields AS (
     SELECT file_id, line_number, meter_id, received_at, {_FIELDS}
     FROM (SELECT file_id, meter_id, received_at, header, unnest(body) AS line,
                  generate_subscripts(body, 1)::INT AS line_number
-          FROM checked WHERE status = 'ok')),
+          FROM checked WHERE status = 'ok'))
+"""
+
+PROCESS_READING_FILES = f"""{FILE_LINES},
 firsts AS (
     SELECT *, {number(POWER)} AS power, ({REAL_DATE}) + ({REAL_TIME}) AS date_time
     FROM fields WHERE trim({POWER}, ' ') NOT IN ('', '?')

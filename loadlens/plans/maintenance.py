@@ -6,26 +6,21 @@ remembers which files are done, so a rerun reads only new ones, whatever dates t
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.concurrency import run_together
-from loadlens.operators import cleaning, updates
-from loadlens.operators.readings import resample_hourly
+from loadlens.operators import channels, updates
+from loadlens.operators.readings import READING_KEY, resample_hourly
 from loadlens.plans.inputs import readings_by_time
 from loadlens.sources.appended import BATCH
 from loadlens.sources.folders import checkpointed, scratch_folder
-from loadlens.sources.merged import Combine, MergedTable, reduce_with
+from loadlens.sources.merged import MergedTable, Rule, reduce_with
 from loadlens.sources.outputs import Outputs
 from loadlens.sources.sinks import write_parquet
 from loadlens.sources.tables import read_table
 from loadlens.streaming.arrivals import ArrivalLog, reading_stream
-from loadlens.streaming.runner import StreamJob, StreamOptions
-
-# A merge rewrites whole months, so it pays to take all new files together.
-_ALL_AT_ONCE = StreamOptions(max_bytes_per_batch=None)
+from loadlens.streaming.runner import ALL_AT_ONCE, StreamJob, merge_batch
 
 _ARRIVAL_YEAR = "arrival_year"
 
@@ -34,78 +29,76 @@ def _with_arrival_year(rows: DataFrame) -> DataFrame:
     return rows.withColumn(_ARRIVAL_YEAR, F.year("received_at"))
 
 
-def _merge_year_by_year(table: MergedTable, run: int, changes: DataFrame, combine: Combine) -> None:
+def _merge_year_by_year(table: MergedTable, run: int, changes: DataFrame, rule: Rule) -> None:
     """Merge one batch per year of arrival, oldest first, skipping those already finished."""
     for (year,) in sorted(changes.select(_ARRIVAL_YEAR).distinct().collect()):
         batch = changes.where(F.col(_ARRIVAL_YEAR) == year).drop(_ARRIVAL_YEAR)
-        table.merge(f"{run}-{year}", batch, combine)
+        table.merge(f"{run}-{year}", batch, rule)
 
 
-def upsert_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def upsert_deliveries(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, grain: str = "month"
+) -> DataFrame:
     """Merge each year's raw deliveries into a readings table, where a resent reading wins.
 
     Loggers resend a line to put it right, so per meter and moment ``delivered_readings`` keeps the
     valid line that arrived last, however its date was spelt. Invalid lines replace nothing; they go
     to ``invalid_lines`` with the reason. All new lines are parsed together, then merged and
-    recorded one year of arrival at a time. Returns the table.
+    recorded one year of arrival at a time. Returns the table, which is partitioned by ``grain``.
     """
-    job = StreamJob(spark, "upsert_deliveries", out_dir, _ALL_AT_ONCE)
+    job = StreamJob(spark, "upsert_deliveries", out_dir, ALL_AT_ONCE)
     raw = job.read(data_dir, "raw_readings")
-    schema = updates.delivered_readings(raw).schema
-    table = MergedTable.by_month(spark, job.outputs.path("delivered_readings"), schema, "date_time")
+    schema = updates.sifted_deliveries(raw).drop("invalid").schema
+    table = MergedTable.by_time(spark, job.outputs.path("delivered_readings"), schema, "date_time", grain)
+    rule = reduce_with(updates.latest_deliveries, "meter_id", "date_time")
 
     def load(lines: DataFrame, run: int) -> None:
-        valid = _with_arrival_year(updates.delivered_readings(lines))
+        # The invalid lines get a partition of their own, the null year.
+        year = F.when(F.isnull("invalid"), F.year("received_at"))
         quarantine = job.outputs.path("invalid_lines", f"{BATCH}={run}")
         with scratch_folder(spark) as inbox:
-            readings, _ = run_together(
+            sifted = updates.sifted_deliveries(lines).withColumn(_ARRIVAL_YEAR, year)
+            sifted = write_parquet(sifted, inbox, _ARRIVAL_YEAR)
+            valid = sifted.where(F.isnotnull(_ARRIVAL_YEAR)).drop("invalid")
+            run_together(
                 spark,
-                lambda: write_parquet(valid, inbox, _ARRIVAL_YEAR),
-                lambda: write_parquet(cleaning.invalid_lines(lines), quarantine),
+                lambda: _merge_year_by_year(table, run, valid, rule),
+                lambda: write_parquet(sifted.where(F.isnull(_ARRIVAL_YEAR)).select("invalid.*"), quarantine),
             )
-            _merge_year_by_year(table, run, readings, reduce_with(updates.latest_deliveries))
 
     job.for_each_batch(raw, load)
     return table.read()
 
 
-def apply_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def apply_corrections(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, grain: str = "month"
+) -> DataFrame:
     """Store the feed's readings, then merge hand-entered replacements and deletions into them.
 
     Per meter and time, the correction issued last applies, even if its reading arrives after it.
-    ``reading_versions`` holds the outcome, and ``unusable_corrections`` those without a time, a
+    ``reading_versions`` holds the outcome by ``grain``, and ``unusable_corrections`` those without a time, a
     known kind or a value. Returns the readings that are not deleted, with their ``origin``
     (``meter``, ``replaced`` or ``inserted``) and the correction that applied.
     """
-    job = StreamJob(spark, "apply_corrections", out_dir, _ALL_AT_ONCE)
+    job = StreamJob(spark, "apply_corrections", out_dir, ALL_AT_ONCE)
+    corrections = job.read(data_dir, "reading_corrections")
     metered = updates.metered_versions(job.read(data_dir, "meter_feed"))
-    path = job.outputs.path("reading_versions")
-    table = MergedTable.by_month(spark, path, metered.schema, "read_at")
+    versions = metered.unionByName(updates.corrected_versions(corrections))
+    table = MergedTable.by_time(spark, job.outputs.path("reading_versions"), versions.schema, "read_at", grain)
+    rule = reduce_with(updates.latest_versions, *READING_KEY)
 
-    def store(versions: DataFrame, run: int) -> None:
-        table.merge(f"feed-{run}", versions, reduce_with(updates.latest_versions))
+    def set_aside(unusable: DataFrame, run: int) -> None:
+        write_parquet(unusable, job.outputs.path("unusable_corrections", f"{BATCH}={run}"))
 
-    job.for_each_batch(metered, store)
-    corrections = read_table(spark, data_dir, "reading_corrections")
-    unusable = updates.unusable_corrections(corrections)
+    quarantine = StreamJob(spark, "quarantine_corrections", job.outputs.root, ALL_AT_ONCE)
     run_together(
         spark,
-        lambda: merge_corrections(table, corrections),
-        lambda: write_parquet(unusable, job.outputs.path("unusable_corrections")),
+        lambda: job.for_each_batch(versions, lambda batch, run: merge_batch(table, run, batch, rule)),
+        lambda: quarantine.for_each_batch(updates.unusable_corrections(corrections), set_aside),
     )
     return updates.current_readings(table.read())
 
 
-def merge_corrections(table: MergedTable, corrections: DataFrame) -> None:
-    """Apply corrections to a table of versions. Those already in force rewrite nothing."""
-    latest = updates.latest_versions(updates.corrected_versions(corrections))
-    in_force = table.read().where(F.isnotnull("correction_id"))
-    changes = checkpointed(latest.join(in_force, "correction_id", "left_anti"))
-    if not changes.isEmpty():
-        batch = f"corrections-{uuid.uuid4().hex}"
-        table.merge(batch, changes, reduce_with(updates.latest_versions))
-
-
 def refresh_monthly_totals(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -115,7 +108,7 @@ def refresh_monthly_totals(
     a computation over all history without repeating one. Returns that table: per month and peak
     flag, the count, total, mean and greatest power, and the last year in which a reading arrived.
     """
-    job = StreamJob(spark, "refresh_monthly_totals", out_dir, _ALL_AT_ONCE)
+    job = StreamJob(spark, "refresh_monthly_totals", out_dir, ALL_AT_ONCE)
     readings = reading_stream(job, data_dir).drop("meter_id")
     counted = ArrivalLog.at(spark, job.own_path("counted_readings"), readings.schema)
     schema = updates.monthly_totals(readings).schema
@@ -125,7 +118,7 @@ def refresh_monthly_totals(
     def add_totals(arrivals: DataFrame, run: int) -> None:
         unseen = _with_arrival_year(counted.take_in(arrivals, run))
         totals = checkpointed(updates.monthly_totals(unseen, _ARRIVAL_YEAR))
-        _merge_year_by_year(table, run, totals, reduce_with(updates.summed_totals))
+        _merge_year_by_year(table, run, totals, reduce_with(updates.summed_totals, *updates.TOTALS_KEY))
 
     job.for_each_batch(readings, add_totals)
     return table.read()
@@ -142,3 +135,16 @@ def hourly_resample(spark: SparkSession, data_dir: str, out_dir: str | None = No
     hours = resample_hourly(readings_by_time(spark, data_dir))
     by_year = hours.withColumn("year", F.year("hour_start"))
     return write_parquet(by_year, outputs.path("hourly_readings"), "year").drop("year")
+
+
+def consolidate_channels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Combine the feed, the logger lines and the uploads into one stored history per meter.
+
+    Per meter and moment, ``reading_history`` takes the feed's reading if there is one, else the
+    logger's, else an upload's; within a channel, the valid one with the lowest id. Each row tells how
+    many channels have that moment and how far their powers lie apart, so that disagreements show.
+    """
+    outputs = Outputs.of(spark, "consolidate_channels", out_dir)
+    tables = (read_table(spark, data_dir, name) for name in ("meter_feed", "raw_readings", "reading_files"))
+    by_year = channels.consolidated(*tables).withColumn("year", F.year("date_time"))
+    return write_parquet(by_year, outputs.path("reading_history"), "year").drop("year")

@@ -1,6 +1,7 @@
 """The results of `loadlens.plans.maintenance` in DuckDB's SQL, each as one computation."""
 
-from loadlens.plans.inputs_sql import SHARED
+from loadlens.plans.ingestion_sql import FILE_LINES
+from loadlens.plans.inputs_sql import REAL_DATE, REAL_TIME, SHARED, number
 
 UPSERT_DELIVERIES = f"""{SHARED}
 SELECT meter_id, date_time, line_id, power AS global_active_power, received_at FROM valid
@@ -35,3 +36,21 @@ SELECT meter_id, date_trunc('hour', read_at) AS hour_start, count(*) AS readings
        avg(voltage) FILTER (isfinite(voltage)) AS avg_voltage
 FROM by_time GROUP BY ALL
 """
+
+CONSOLIDATE_CHANNELS = f"""{SHARED},
+uploaded AS (
+    SELECT *, {number("global_active_power")} AS power, ({REAL_DATE}) + ({REAL_TIME}) AS date_time
+    FROM ({FILE_LINES} SELECT * FROM fields)),
+offers AS (
+    SELECT 1 AS rank, meter_id, read_at AS date_time, reading_id AS id, 0 AS place, power FROM usable
+    UNION ALL SELECT 2, meter_id, date_time, line_id, 0, power FROM valid
+    UNION ALL SELECT 3, meter_id, date_time, file_id, line_number, power
+              FROM uploaded WHERE power IS NOT NULL AND date_time IS NOT NULL),
+winners AS (
+    SELECT * FROM offers
+    QUALIFY row_number() OVER (PARTITION BY rank, meter_id, date_time ORDER BY id, place) = 1)
+SELECT meter_id, date_time, ['feed', 'logger', 'upload'][min(rank)] AS channel,
+       arg_min(id, rank) AS source_id, arg_min(power, rank) AS global_active_power,
+       count(*)::INT AS channels, max(power) - min(power) AS spread_kw
+FROM winners GROUP BY meter_id, date_time
+"""

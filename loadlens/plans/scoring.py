@@ -1,6 +1,7 @@
 """Jobs that apply saved models, and judge them and issued forecasts against the readings.
 
-The newest model is the one saved last; of equals, that with the highest id. Unless a job says
+The saved models are those of the table ``saved_models``, and any that training has added in
+``out_dir``. The newest is the one saved last; of equals, that with the highest id. Unless a job says
 otherwise, it counts every usable row of the feed, and returns no rows if no model is saved. An
 error is the actual power minus the predicted one.
 """
@@ -11,22 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadlens.columns import POWER
 from loadlens.models import scoring
-from loadlens.models.linear import LinearModel, model_history, newest_model
+from loadlens.models.store import ModelStore
 from loadlens.operators import forecasts
 from loadlens.operators.features import with_calendar
 from loadlens.operators.sampling import earliest_readings
 from loadlens.plans.inputs import readings_by_time, readings_with_repeats
-from loadlens.sources.outputs import Outputs
 from loadlens.sources.sinks import write_csv, write_json, write_parquet
 from loadlens.sources.tables import read_table
 
 
-def _newest_model(spark: SparkSession, data_dir: str) -> LinearModel | None:
-    return newest_model(read_table(spark, data_dir, "saved_models"))
-
-
-def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoring.scored(readings_with_repeats(spark, data_dir), _newest_model(spark, data_dir))
+def _predictions(store: ModelStore) -> DataFrame:
+    return scoring.scored(readings_with_repeats(store.spark, store.data_dir), store.newest())
 
 
 def score_with_saved_model(
@@ -38,9 +34,9 @@ def score_with_saved_model(
     ``scored_readings`` is for tools outside Spark. The result also has the ids of the reading and
     the model.
     """
-    outputs = Outputs.of(spark, "score_with_saved_model", out_dir)
-    predictions = _predictions(spark, data_dir)
-    write_csv(predictions.select(POWER, "prediction"), outputs.path("scored_readings"))
+    store = ModelStore.of(spark, "score_with_saved_model", data_dir, out_dir)
+    predictions = _predictions(store)
+    write_csv(predictions.select(POWER, "prediction"), store.outputs.path("scored_readings"))
     return predictions.select("reading_id", "model_id", POWER, "prediction")
 
 
@@ -51,15 +47,18 @@ def evaluate_saved_models(
 
     Models from different runs can only be compared on the same readings. ``saved_model_metrics``
     has each one's RMSE, MAE and R², and the range that a scatter's axes must span. Models without a
-    finite intercept are left out.
+    finite intercept are left out. A dashboard in the same folder then shows the newest one.
     """
-    outputs = Outputs.of(spark, "evaluate_saved_models", out_dir)
-    history = model_history(read_table(spark, data_dir, "saved_models"))
-    metrics = scoring.compare(readings_with_repeats(spark, data_dir), history)
-    return write_json(metrics, outputs.path("saved_model_metrics"))
+    store = ModelStore.of(spark, "evaluate_saved_models", data_dir, out_dir)
+    scores = scoring.compare(readings_with_repeats(spark, data_dir), store.history())
+    metrics = write_json(scores, store.outputs.path("saved_model_metrics"))
+    if (newest := store.newest()) and (measured := metrics.where(metrics.model_id == newest.model_id).first()):
+        store.keep(newest)
+        store.record_metrics(newest.model_id, measured.asDict())
+    return metrics
 
 
-def prediction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_sample(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The first 1,000 readings with their predictions, for the actual-against-predicted scatter.
 
     Readings are taken in order of time, then id, each id once. ``line_min`` and ``line_max`` are
@@ -67,35 +66,36 @@ def prediction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     stands in for the prediction.
     """
     sample = with_calendar(earliest_readings(read_table(spark, data_dir, "meter_feed")))
-    points = scoring.scatter_points(sample, _newest_model(spark, data_dir))
+    points = scoring.scatter_points(sample, ModelStore.of(spark, "prediction_sample", data_dir, out_dir).newest())
     return points.select("reading_id", "read_at", "actual", "predicted", "line_min", "line_max")
 
 
-def prediction_density(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_density(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Actual against predicted power of all readings, as counts in cells of 0.125 kW.
 
     A scatter shows only a sample; this grid shows every reading and is as quick to draw at any size
     of data. A cell's number is eight times its lower edge in kW. Empty cells are absent.
     """
-    return scoring.density(_predictions(spark, data_dir))
+    return scoring.density(_predictions(ModelStore.of(spark, "prediction_density", data_dir, out_dir)))
 
 
-def residual_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def residual_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The newest model's errors by month and hour, to show where it is too high or too low.
 
     A pattern in ``bias``, the mean error, is something that the model has failed to learn. Each
     month of the year and hour of the day also has its number of readings, mean power, MAE and RMSE.
     """
-    return scoring.residuals_by(_predictions(spark, data_dir), "month", "hour")
+    store = ModelStore.of(spark, "residual_profile", data_dir, out_dir)
+    return scoring.residuals_by(_predictions(store), "month", "hour")
 
 
-def model_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_drift_by_month(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The monthly errors of whichever model was in force, to show when retraining was due.
 
     Each reading is scored by the newest model that had been saved when it was taken; readings older
     than all models are left out. A month in which the model changed has a row for each.
     """
-    history = model_history(read_table(spark, data_dir, "saved_models"))
+    history = ModelStore.of(spark, "model_drift_by_month", data_dir, out_dir).history()
     predictions = scoring.scored_as_of(readings_with_repeats(spark, data_dir), history)
     keys = ("year", "month", "model_id")
     return scoring.residuals_by(predictions, *keys).select(*keys, "readings", "bias", "rmse", "mae")
@@ -109,10 +109,10 @@ def week_ahead_forecast(
     The newest model gives the course over the week, and the meter's mean error so far shifts it up
     or down. ``week_ahead`` starts for each meter with the clock hour after its last reading.
     """
-    outputs = Outputs.of(spark, "week_ahead_forecast", out_dir)
+    store = ModelStore.of(spark, "week_ahead_forecast", data_dir, out_dir)
     readings = readings_with_repeats(spark, data_dir)
-    forecast = scoring.forecast_ahead(readings, _newest_model(spark, data_dir))
-    return write_parquet(forecast, outputs.path("week_ahead"))
+    forecast = scoring.forecast_ahead(readings, store.newest())
+    return write_parquet(forecast, store.outputs.path("week_ahead"))
 
 
 def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:

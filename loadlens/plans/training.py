@@ -1,7 +1,8 @@
 """Jobs that prepare features, and fit, tune and test models of power.
 
 The *calendar model* is an elastic net of power on five standardised features: hour, weekday, month,
-year and peak flag (see `loadlens.models.elastic_net`).
+year and peak flag (see `loadlens.models.elastic_net`). A job that stores it as ``model`` gives it a new
+id and thereby puts it into use for the scoring jobs and the dashboard of the same ``out_dir``.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from loadlens.concurrency import run_together
 from loadlens.models import (
     curves,
     elastic_net,
+    feature_sets,
     grouped,
     hourly,
     scoring,
@@ -21,8 +23,9 @@ from loadlens.models import (
     shapes,
     spark_ml,
 )
-from loadlens.models.linear import load_model, newest_model, save_model, term_table
+from loadlens.models.linear import save_model, term_table
 from loadlens.models.robust import fit_huber
+from loadlens.models.store import ModelStore
 from loadlens.operators.features import CALENDAR_COLUMNS, LABEL_COLUMNS, with_calendar, with_labels
 from loadlens.operators.moments import correlations
 from loadlens.operators.profiles import profile
@@ -94,10 +97,9 @@ def elastic_net_fit(spark: SparkSession, data_dir: str, out_dir: str | None = No
     counts, and the job fails if there is none. The result is ``model`` as read back: a row per
     feature, whose weight is in kW per standard deviation, and one for the intercept.
     """
-    outputs = Outputs.of(spark, "elastic_net_fit", out_dir)
+    store = ModelStore.of(spark, "elastic_net_fit", data_dir, out_dir)
     cells = elastic_net.training_cells(readings_with_repeats(spark, data_dir))
-    save_model(spark, elastic_net.fit(cells), outputs.model)
-    return term_table(spark, load_model(spark, outputs.model))
+    return term_table(spark, store.add(elastic_net.fit(cells)))
 
 
 def _split_readings(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
@@ -117,31 +119,30 @@ def train_and_score_holdout(
     Returns every reading, one per meter and time, with its side and the reloaded model's
     prediction.
     """
-    outputs = Outputs.of(spark, "train_and_score_holdout", out_dir)
-    readings = _split_readings(spark, data_dir, outputs)
-    cells = elastic_net.training_cells(readings.where(~F.col("is_test")))
-    save_model(spark, elastic_net.fit(cells), outputs.model)
-    predictions = scoring.scored(readings, load_model(spark, outputs.model))
-    export_evaluation(predictions.where("is_test"), outputs)
+    store = ModelStore.of(spark, "train_and_score_holdout", data_dir, out_dir)
+    readings = _split_readings(spark, data_dir, store.outputs)
+    model = store.add(elastic_net.fit(elastic_net.training_cells(readings.where(~F.col("is_test")))))
+    predictions = scoring.scored(readings, model)
+    store.record_metrics(model.model_id, export_evaluation(predictions.where("is_test"), store.outputs))
     return predictions.select(*_HOLDOUT_COLUMNS)
 
 
 def challenge_saved_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Retrain the calendar model, but put it into use only if it beats the newest saved one.
+    """Retrain the calendar model, but put it into use only if it beats the model in use.
 
     This makes retraining safe to schedule. Both are measured on the readings held out from the new
-    fit, and the one with the lower RMSE is stored as ``model``. The result, also written to
-    ``model_verdict``, has the metrics of the ``incumbent``, if any, and of the ``challenger``.
+    fit. A challenger with the lower RMSE becomes ``model`` under a new id; otherwise the incumbent
+    stays as it is. The result, also written to ``model_verdict``, has the metrics of the
+    ``incumbent``, if any, and of the ``challenger``.
     """
-    outputs = Outputs.of(spark, "challenge_saved_model", out_dir)
-    readings = _split_readings(spark, data_dir, outputs)
-    train, test = readings.where(~F.col("is_test")), readings.where("is_test")
-    incumbent = newest_model(read_table(spark, data_dir, "saved_models"))
-    verdict, chosen = selection.challenge(train, test, incumbent)
-    save_model(spark, chosen, outputs.model)
-    return write_json(verdict, outputs.path("model_verdict"))
+    store = ModelStore.of(spark, "challenge_saved_model", data_dir, out_dir)
+    readings = _split_readings(spark, data_dir, store.outputs)
+    verdict = selection.challenge(readings.where(~F.col("is_test")), readings.where("is_test"), store.newest())
+    chosen = store.add(verdict.model) if verdict.is_new else store.keep(verdict.model)
+    store.record_metrics(chosen.model_id, verdict.metrics)
+    return write_json(verdict.rows, store.outputs.path("model_verdict"))
 
 
 def spark_ml_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -153,7 +154,7 @@ def spark_ml_holdout(spark: SparkSession, data_dir: str, out_dir: str | None = N
     outputs = Outputs.of(spark, "spark_ml_holdout", out_dir).within("spark_ml")
     readings = _split_readings(spark, data_dir, outputs)
     spark_ml.save(spark_ml.fit(readings.where(~F.col("is_test"))), outputs.model)
-    model = spark_ml.to_linear_model(spark_ml.load(spark, outputs.model))
+    model = spark_ml.read_linear_model(spark, outputs.model)
     predictions = scoring.scored(readings, model)
     export_evaluation(predictions.where("is_test"), outputs)
     return predictions.select(*_HOLDOUT_COLUMNS)
@@ -200,13 +201,25 @@ def tune_elastic_net(spark: SparkSession, data_dir: str, out_dir: str | None = N
     are too alike to test each other. Every usable row counts. Each setting is returned with its
     held-out RMSE and MAE; the best is refitted on all rows and stored as ``model``.
     """
-    outputs = Outputs.of(spark, "tune_elastic_net", out_dir)
     scores, best = selection.tune(readings_with_repeats(spark, data_dir))
     if best is not None:
-        save_model(spark, best, outputs.model)
+        ModelStore.of(spark, "tune_elastic_net", data_dir, out_dir).add(best)
     return scores
 
 
+def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what each feature is worth on held-out days, and what unused ones would add.
+
+    Every fifth day of the year is held out. Nine models are fitted on the other days: the calendar
+    model, five that each lack one feature, and three that add the day of the month, the season or the
+    other electrical measures. Rows count if all four measures are finite, so that all models see the
+    same ones. Each gets its RMSE, MAE and R²; there are no rows if either side is empty.
+    """
+    readings = complete(readings_with_repeats(spark, data_dir), MEASURES)
+    is_test = F.dayofyear("read_at") % 5 == 0
+    return feature_sets.score_feature_sets(readings.where(~is_test), readings.where(is_test))
+
+
 def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each year from the years before it, and compare with predicting their mean.
 

@@ -4,49 +4,98 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Collection
+from dataclasses import dataclass
+from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
+from loadlens.errors import InputError
+from loadlens.functions import column_named
+from loadlens.functions.clock import day_of, month_number
 from loadlens.sources import folders
 from loadlens.sources.partitioned import PartitionedTable
 from loadlens.sources.sinks import write_partitions
 
 BATCH = "batch"
+DAY = "stored_day"
 
+# What a whole table is stored as, so that every batch of a stream counts it as earlier.
+BASE_BATCH = -1
 
-class AppendedTable(PartitionedTable):
+# Parquet skips whole pages. These are a tenth of the usual size, so that a day is read nearly alone.
+PAGE_ROWS = 2000
+
+
+class BatchedTable(PartitionedTable):
     """Within each partition, every batch has a folder of its own.
 
     A batch that runs again after a stop replaces its own folders, and never takes its first
     attempt for earlier rows. A stream can therefore use the table as its memory.
     """
 
+    def read_earlier(self, batch_id: int, partitions: Collection[int], *more: StructField) -> DataFrame:
+        """The rows that the batches before this one stored in some partitions."""
+        numbered = StructType([*self.schema.fields, *more, StructField(BATCH, LongType())])
+        rows = self._scan(self._folders(partitions), numbered)
+        return rows.where(F.col(BATCH) < batch_id).drop(BATCH)
+
+
+@dataclass(frozen=True, eq=False)
+class AppendedTable(BatchedTable):
+    """Batches by the month of ``time``. Files are in the order of `DAY`, a column that they add."""
+
+    time: str
+
+    @classmethod
+    def by_month(cls, spark: SparkSession, path: str, schema: StructType, time: str) -> AppendedTable:
+        """The table at ``path``, of rows that are dated by the column ``time``."""
+        return cls(spark, path, schema, "year_month", month_number(time), time)
+
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Store the rows of a batch."""
-        placed = self._placed(rows).withColumn(BATCH, F.lit(batch_id))
-        write_partitions(placed, self.path, self.partition_name, BATCH, keep_others=True)
+        self._store(batch_id, self._placed(rows), keep_others=True)
+
+    def replace_all(self, rows: DataFrame) -> None:
+        """Store rows as the whole table, each written by the task that holds it."""
+        columns = map(column_named, self.schema.names)
+        self._store(BASE_BATCH, rows.select(*columns, self.partition_value.alias(self.partition_name)), False)
+
+    def require_same_types(self) -> None:
+        """Fail if the rows that `replace_all` stored have a column of another type than this table."""
+        bases = (posixpath.join(folder, f"{BATCH}={BASE_BATCH}") for folder in self._folders())
+        if base := next((path for path in bases if folders.exists(self.spark, path)), None):
+            stored = dict(self.spark.read.parquet(base).dtypes)
+            own = {field.name: field.dataType.simpleString() for field in self.schema}
+            if differing := [name for name in own if stored.get(name, own[name]) != own[name]]:
+                raise InputError(f"{self.path} has other types in {', '.join(differing)}; use a new folder")
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows that one batch stored."""
         paths = (posixpath.join(folder, f"{BATCH}={batch_id}") for folder in self._folders())
         return self._scan([path for path in paths if folders.exists(self.spark, path)], self.schema)
 
-    def read_earlier(self, batch_id: int, partitions: Collection[int]) -> DataFrame:
-        """The rows that the batches before this one stored in some partitions."""
-        numbered = StructType([*self.schema.fields, StructField(BATCH, LongType())])
-        rows = self._scan(self._folders(partitions), numbered)
-        return rows.where(F.col(BATCH) < batch_id).drop(BATCH)
+    def earlier_on_days_of(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """The rows that earlier batches stored for the days on which ``rows`` lie.
 
-    def earlier_matches(self, batch_id: int, rows: DataFrame, key: str) -> DataFrame:
-        """The rows of earlier batches that may share a partition and the id ``key`` with ``rows``.
-
-        Only the partitions of ``rows`` are listed. The range of their ids goes to the scan, which
-        skips the files that lie outside it: nearly all, if ids rise with time.
+        Only those days' months are listed, and the scan skips the pages of their other days.
         """
-        if batch_id == 0:
+        if not self.stored_partitions():
             return self.read([])
-        extent = rows.agg(F.collect_set(self.partition_value), F.min(key), F.max(key))
-        partitions, lowest, highest = extent.first()
-        return self.read_earlier(batch_id, partitions).where(F.col(key).between(lowest, highest))
+        places = rows.select(self.partition_value, F.unix_date(day_of(self.time))).distinct().collect()
+        stored = self.read_earlier(batch_id, {month for month, _ in places}, StructField(DAY, DateType()))
+        return stored.where(_is_among([day for _, day in places])).drop(DAY)
+
+    def _store(self, batch_id: int, placed: DataFrame, keep_others: bool) -> None:
+        dated = placed.withColumns({DAY: day_of(self.time), BATCH: F.lit(batch_id)})
+        ordered = dated.sortWithinPartitions(self.partition_name, BATCH, DAY)
+        write_partitions(ordered, self.path, self.partition_name, BATCH, keep_others=keep_others, page_rows=PAGE_ROWS)
+
+
+def _is_among(days: Collection[int]) -> Column:
+    """Whether `DAY` is one of some days since 1970, as ranges; a long list would reach Parquet as one."""
+    stretches = groupby(enumerate(sorted(days)), key=lambda numbered: numbered[1] - numbered[0])
+    ends = ([day for _, day in stretch] for _, stretch in stretches)
+    ranges = [f"{DAY} >= date_from_unix_date({run[0]}) AND {DAY} <= date_from_unix_date({run[-1]})" for run in ends]
+    return F.expr(" OR ".join(ranges) or "false")

@@ -42,7 +42,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -78,6 +78,16 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
+def move_files(spark: SparkSession, source: str, target: str, prefix: str = "") -> None:
+    """Move a folder's files into another, which is made if need be, with ``prefix`` before each name."""
+    file_system, folder = _locate(spark, target)
+    file_system.mkdirs(folder)
+    for entry in file_system.listStatus(_locate(spark, source)[1]):
+        file = entry.getPath()
+        if not file_system.rename(file, folder.suffix(f"/{prefix}{file.getName()}")):
+            raise OSError(f"{file.toString()} could not be moved to {target}")
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, parent: str | None = None) -> Iterator[str]:
     """A new folder under ``parent``, or the shared folder, that is removed when the block ends.

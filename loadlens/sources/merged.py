@@ -3,72 +3,129 @@
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from functools import reduce
+from itertools import accumulate
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadlens.errors import InputError
 from loadlens.sources import folders
 from loadlens.sources.partitioned import PartitionedTable
-from loadlens.sources.sinks import is_written, write_partitions
+from loadlens.sources.sinks import is_written, mark_written, write_partitions
 
-# Takes the stored rows of the touched partitions and a batch; returns those partitions' new rows.
-Combine = Callable[[DataFrame, DataFrame], DataFrame]
+# At most this many rows of a batch have their keys broadcast, which takes some tens of megabytes.
+MAX_BROADCAST_KEYS = 500_000
 
 # Spark skips names that start with an underscore, so these folders don't show in the table.
+_FIRST = "_first"
 _FINISHED = "_finished"
 _STAGED = "_staged"
-_REACHED = "_reached"
+_REPLACED = "_replaced"
+
+
+@dataclass(frozen=True)
+class Rule:
+    """How a batch changes the stored rows.
+
+    Attributes:
+        keys: A row of the batch concerns only the stored rows that equal it in these columns.
+        combine: Takes the rows concerned, perhaps with others, and the batch; returns the new rows.
+        near: A further condition for being concerned, on ``stored.<column>`` and ``batch.<column>``.
+    """
+
+    keys: tuple[str, ...]
+    combine: Callable[[DataFrame, DataFrame], DataFrame]
+    near: Column | None = None
+
+    def sift(self, stored: DataFrame, batch: DataFrame, how: str) -> DataFrame:
+        """The stored rows that a small batch concerns (``semi``) or not (``anti``); none is shuffled."""
+        equal = [F.col(f"stored.{key}") == F.col(f"batch.{key}") for key in self.keys]
+        condition = reduce(and_, equal if self.near is None else [*equal, self.near])
+        return stored.alias("stored").join(F.broadcast(batch).alias("batch"), condition, how)
+
+
+def replace_by(*keys: str) -> Rule:
+    """The upsert rule: a row of the batch replaces the stored row with the same keys."""
+    return Rule(keys, lambda stored, batch: stored.join(batch, list(keys), "anti").unionByName(batch))
+
+
+def reduce_with(reducer: Callable[[DataFrame], DataFrame], *keys: str, near: Column | None = None) -> Rule:
+    """The rule that pools stored and new rows, then reduces those of each key to the rows to keep."""
+    return Rule(keys, lambda stored, batch: reducer(stored.unionByName(batch)), near)
 
 
 class MergedTable(PartitionedTable):
-    """A table that one writer updates through dynamic partition overwrite.
+    """A table that one writer updates a batch at a time.
 
-    Only the partitions that a batch touches are listed, read and rewritten. Overwriting them is
-    not atomic, so their new rows are staged first: after a stop, the next merge publishes the
-    staged rows again instead of merging into half-replaced partitions.
+    Only the partitions that a batch touches are listed and read. One in which it concerns no stored
+    row just gains a file. The others are overwritten, which is not atomic, so their new rows are
+    staged first: after a stop, the next merge publishes the staged rows again instead of merging into
+    half-replaced partitions.
     """
 
     def has_batches(self) -> bool:
         """Whether any batch has been merged."""
         return folders.has_entries(self.spark, self._inside(_FINISHED))
 
-    def merge(
-        self, batch: str, changes: DataFrame, combine: Combine, reach: Column | None = None
-    ) -> None:
+    def merge(self, batch: str, changes: DataFrame, rule: Rule, reach: Column | None = None) -> None:
         """Merge a batch, unless it is already finished.
 
         Args:
-            changes: The batch. Unless it is the first, it is read twice: once for its partitions.
-            combine: Must keep rows in their partitions, unless ``reach`` is given.
+            changes: The batch. Unless it is the first, it is read several times.
+            rule: Must keep rows in their partitions, unless ``reach`` is given.
             reach: For changes that can absorb rows of other partitions: the earliest partition
-                that a change may affect. All partitions from there on are then combined.
+                that a change may affect. All partitions from there on are then searched.
         """
         self._resume()
         if self._is_finished(batch):
             return
         if not self.has_batches():
-            # A stop cannot lose anything yet, so the first batch needs no staging.
-            self._write(combine(self.read([]), changes), keep_others=False)
-            self._finish(batch)
+            self._start(batch, rule.combine(self.read([]), changes))
             return
+        rows, replaced = self._new_content(changes, rule, reach)
         with folders.scratch_folder(self.spark, self._inside(_STAGED)) as staging:
-            if reach is None:
-                touched = self.partitions_of(changes)
-            else:
-                touched = self._note_reached(staging, changes.agg(F.min(reach)).first()[0])
-            combined = combine(self.read(touched), changes)
-            write_partitions(combined, posixpath.join(staging, batch), keep_others=False)
+            for partition in replaced:
+                folders.touch(self.spark, posixpath.join(staging, _REPLACED, str(partition)))
+            write_partitions(rows, posixpath.join(staging, batch), self.partition_name, keep_others=False)
+            mark_written(self.spark, posixpath.join(staging, batch))
             self._publish(staging, batch)
 
-    def _note_reached(self, staging: str, earliest: int | None) -> set[int]:
-        """The stored partitions from ``earliest`` on, noted because they may be emptied."""
-        if earliest is None:
-            return set()
-        reached = {partition for partition in self.stored_partitions() if partition >= earliest}
-        for partition in reached:
-            folders.touch(self.spark, posixpath.join(staging, _REACHED, str(partition)))
-        return reached
+    def _start(self, batch: str, rows: DataFrame) -> None:
+        """Write the first batch. A stop cannot lose anything yet, so it needs no staging."""
+        if self.stored_partitions() and not folders.exists(self.spark, self._inside(_FIRST, batch)):
+            raise InputError(f"{self._inside(_FINISHED)} is gone; restore it, or start over in a new folder")
+        folders.touch(self.spark, self._inside(_FIRST, batch))
+        self._write(self._placed(rows))
+        self._finish(batch)
+
+    def _new_content(self, changes: DataFrame, rule: Rule, reach: Column | None) -> tuple[DataFrame, set[int]]:
+        """The rows to publish, and the partitions whose stored rows they replace.
+
+        Where a batch has few rows, as it does in all but the latest partitions, their keys are
+        broadcast, and the stored rows that they don't concern pass by the shuffle.
+        """
+        counts = dict(changes.groupBy(self.partition_value if reach is None else reach).count().collect())
+        stored = self.stored_partitions()
+        if reach is None:
+            light = _lightest({partition: counts[partition] for partition in stored.intersection(counts)})
+            heavy = stored.intersection(counts) - light
+            few = changes.where(self.partition_value.isin(*light))
+        else:
+            reached = {partition for partition in stored if counts and partition >= min(counts)}
+            light = reached if sum(counts.values()) <= MAX_BROADCAST_KEYS else set()
+            heavy, few = reached - light, changes
+
+        concerned, opened = self.read([]), set()
+        if light:
+            concerned = folders.checkpointed(rule.sift(self.read(light), few, "semi"))
+            opened = self.partitions_of(concerned)
+        combined = self._placed(rule.combine(self.read(heavy).unionByName(concerned), changes))
+        passed = rule.sift(self.read(opened), few, "anti").withColumn(self.partition_name, self.partition_value)
+        return combined.unionByName(passed), heavy | opened
 
     def _resume(self) -> None:
         """Publish the batch, if any, that an earlier run staged in full but did not finish."""
@@ -80,16 +137,22 @@ class MergedTable(PartitionedTable):
                     self._publish(staging, batch)
 
     def _publish(self, staging: str, batch: str) -> None:
-        staged = self.spark.read.schema(self.schema).parquet(posixpath.join(staging, batch))
-        self._write(staged, keep_others=True)
-        if reached := folders.list_names(self.spark, posixpath.join(staging, _REACHED)):
-            for emptied in set(map(int, reached)) - self.partitions_of(staged):
-                write_partitions(self.read([]), self._folder_of(emptied), keep_others=False)
+        staged = self.at_path(posixpath.join(staging, batch))
+        filled = staged.stored_partitions()
+        replaced = set(map(int, folders.list_names(self.spark, posixpath.join(staging, _REPLACED))))
+        if filled & replaced:
+            self._write(staged.read(replaced).withColumn(self.partition_name, self.partition_value))
+        for extended in filled - replaced:
+            folders.move_files(self.spark, staged._folder_of(extended), self._folder_of(extended))
+        for emptied in replaced - filled:
+            self._empty(emptied)
         self._finish(batch)
 
-    def _write(self, rows: DataFrame, keep_others: bool) -> None:
-        placed = self._placed(rows)
-        write_partitions(placed, self.path, self.partition_name, keep_others=keep_others)
+    def _write(self, placed: DataFrame) -> None:
+        write_partitions(placed, self.path, self.partition_name, keep_others=True)
+
+    def _empty(self, partition: int) -> None:
+        write_partitions(self.read([]), self._folder_of(partition), keep_others=False)
 
     def _is_finished(self, batch: str) -> bool:
         return folders.exists(self.spark, self._inside(_FINISHED, batch))
@@ -98,11 +161,8 @@ class MergedTable(PartitionedTable):
         folders.touch(self.spark, self._inside(_FINISHED, batch))
 
 
-def replace_by(*keys: str) -> Combine:
-    """The upsert rule: a row of the batch replaces the stored row with the same keys."""
-    return lambda stored, batch: stored.join(batch, list(keys), "left_anti").unionByName(batch)
-
-
-def reduce_with(reduce: Callable[[DataFrame], DataFrame]) -> Combine:
-    """The rule that pools stored and new rows, then reduces them to the rows to keep."""
-    return lambda stored, batch: reduce(stored.unionByName(batch))
+def _lightest(counts: Mapping[int, int]) -> set[int]:
+    """The partitions with the fewest rows, as many as have `MAX_BROADCAST_KEYS` between them."""
+    ordered = sorted(counts, key=counts.get)
+    totals = accumulate(counts[partition] for partition in ordered)
+    return {partition for partition, total in zip(ordered, totals, strict=True) if total <= MAX_BROADCAST_KEYS}

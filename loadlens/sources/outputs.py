@@ -37,17 +37,17 @@ class Outputs:
 
     @property
     def processed(self) -> str:
-        """Parquet: cleaned readings with calendar features, partitioned by year."""
+        """Parquet: cleaned readings with calendar features, by month and batch."""
         return self.path("processed")
 
     @property
     def model(self) -> str:
-        """Parquet: the linear model with its scaling."""
+        """Parquet: the linear model in use, with its scaling."""
         return self.path("model")
 
     @property
     def metrics(self) -> str:
-        """JSON: the model's errors on held-out readings."""
+        """JSON: the errors on held-out readings in the last run that held any out."""
         return self.path("metrics")
 
     @property

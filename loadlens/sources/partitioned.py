@@ -4,20 +4,37 @@ from __future__ import annotations
 
 import posixpath
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from loadlens.functions import ColumnOrName
-from loadlens.functions.clock import month_number
+from loadlens.errors import InputError
+from loadlens.functions import ColumnOrName, column_named
+from loadlens.functions.clock import day_number, month_number
 from loadlens.sources import folders
+from loadlens.sources.sinks import is_written
 from loadlens.sources.tables import small_table
 
 METER_BUCKETS = 16
 
+# How finely dated rows can be partitioned: the partition column, and how it follows from the time.
+GRAINS = {"month": ("year_month", month_number), "day": ("year_month_day", day_number)}
+
+# Where compaction copies the rows that it is about to overwrite, and what marks a copy as spent.
+COPIES = "_copies"
+RESTORED = "_restored"
+
+
+def unrestored_copies(spark: SparkSession, path: str) -> list[str]:
+    """The copies left by stopped compactions of a table, whose rows the table itself may lack."""
+    copies = (posixpath.join(path, COPIES, name) for name in folders.list_names(spark, posixpath.join(path, COPIES)))
+    return [
+        copy for copy in copies if is_written(spark, copy) and not folders.exists(spark, posixpath.join(copy, RESTORED))
+    ]
+
 
 @dataclass(frozen=True, eq=False)
 class PartitionedTable:
@@ -42,6 +59,14 @@ class PartitionedTable:
         """A table of dated rows, of which a batch mostly touches the latest months."""
         return cls(spark, path, schema, "year_month", month_number(time))
 
+    @classmethod
+    def by_time(cls, spark: SparkSession, path: str, schema: StructType, time: ColumnOrName, grain: str) -> Self:
+        """A table of dated rows in one of the `GRAINS`. The finer it is, the less a late row rewrites."""
+        if grain not in GRAINS:
+            raise InputError(f"Choose the grain from {', '.join(GRAINS)}")
+        name, number = GRAINS[grain]
+        return cls(spark, path, schema, name, number(time))
+
     @classmethod
     def by_meter(
         cls, spark: SparkSession, path: str, schema: StructType, buckets: int = METER_BUCKETS
@@ -50,6 +75,10 @@ class PartitionedTable:
         bucket = F.pmod(F.xxhash64("meter_id"), buckets).cast("int")
         return cls(spark, path, schema, "meter_bucket", bucket)
 
+    def at_path(self, path: str) -> Self:
+        """A table of the same layout elsewhere."""
+        return replace(self, path=path)
+
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The stored rows, of all partitions or of those given. No other folders are listed."""
         return self._scan(self._folders(partitions), self.schema)
@@ -58,6 +87,10 @@ class PartitionedTable:
         """The partitions that have a folder."""
         prefix = f"{self.partition_name}="
         names = folders.list_names(self.spark, self.path)
+        if any("=" in name and not name.startswith(prefix) for name in names):
+            raise InputError(f"{self.path} is not partitioned by {self.partition_name}")
+        if COPIES in names and unrestored_copies(self.spark, self.path):
+            raise InputError(f"A compaction of {self.path} was stopped; run it again first")
         return {int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)}
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
@@ -73,7 +106,7 @@ class PartitionedTable:
         if not paths:
             return small_table(self.spark, [], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*paths).select(schema.names)
+        return reader.parquet(*paths).select(*map(column_named, schema.names))
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         """Rows ready to be written: a small partition gets one file, a large one many tasks."""

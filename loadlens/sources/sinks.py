@@ -10,13 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loadlens.concurrency import run_together
-from loadlens.sources.folders import exists
+from loadlens.sources.folders import exists, touch
 
+# Hadoop's own _SUCCESS marker can be switched off, so the library relies on one of its own.
+_WRITTEN = "_written"
 
-def write_partitions(rows: DataFrame, path: str, *partition_by: str, keep_others: bool) -> None:
+
+def write_partitions(
+    rows: DataFrame, path: str, *partition_by: str, keep_others: bool, page_rows: int | None = None
+) -> None:
     """Replace the partitions of a Parquet table that occur in the rows, or else the whole table."""
     mode = "dynamic" if keep_others else "static"
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
+    if page_rows:
+        writer = writer.option("parquet.page.row.count.limit", page_rows)
     writer.partitionBy(*partition_by).parquet(path)
 
 
@@ -35,6 +42,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def write_json(rows: DataFrame, path: str) -> DataFrame:
     """Write one JSON object per row, nulls spelled out, and return the rows as read back."""
     rows.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    mark_written(rows.sparkSession, path)
     return read_json(rows.sparkSession, path, rows.schema)
 
 
@@ -53,6 +61,11 @@ def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataF
     return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
 
 
+def mark_written(spark: SparkSession, path: str) -> None:
+    """Note that a write to this folder ran to its end. The next write removes the note first."""
+    touch(spark, posixpath.join(path, _WRITTEN))
+
+
 def is_written(spark: SparkSession, path: str) -> bool:
-    """Whether a write to this folder ran to its end."""
-    return exists(spark, posixpath.join(path, "_SUCCESS"))
+    """Whether `mark_written` followed the last write to this folder."""
+    return exists(spark, posixpath.join(path, _WRITTEN))

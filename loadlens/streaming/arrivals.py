@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from loadlens.columns import POWER
 from loadlens.functions.clock import day_number
 from loadlens.operators.readings import READING_KEY, usable
-from loadlens.sources.appended import BATCH, AppendedTable
+from loadlens.sources.appended import BATCH, AppendedTable, BatchedTable
 from loadlens.sources.sinks import write_parquet
 from loadlens.streaming.runner import StreamJob
 
@@ -30,7 +30,7 @@ def _unseen(batch: DataFrame, seen: DataFrame) -> DataFrame:
     return batch.dropDuplicates(["reading_id"]).join(seen, "reading_id", "left_anti")
 
 
-class ArrivalLog(AppendedTable):
+class ArrivalLog(BatchedTable):
     """Each reading once, in a folder per batch that is filed under the batch's latest receipt.
 
     A redelivery keeps the time of its first receipt, so its original can only lie in a batch filed
@@ -59,5 +59,5 @@ class ArrivalLog(AppendedTable):
 
 def new_readings(table: AppendedTable, batch_id: int, batch: DataFrame) -> DataFrame:
     """`ArrivalLog.take_in` for a table that a job also searches by the time of its readings."""
-    table.append(batch_id, _unseen(batch, table.earlier_matches(batch_id, batch, "reading_id")))
+    table.append(batch_id, _unseen(batch, table.earlier_on_days_of(batch_id, batch)))
     return table.read_batch(batch_id)

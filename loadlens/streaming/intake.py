@@ -22,20 +22,21 @@ def stream_clean_readings(
     out_dir: str | None = None,
     options: StreamOptions = StreamOptions(),
 ) -> DataFrame:
-    """Append each valid raw line, once per meter, date and time, to a processed table.
+    """Append each valid raw line, once per meter, date and time, to the processed table.
 
-    This keeps typed readings with calendar features current between batch runs. Of several lines
-    with the same meter, date text and time text, the first to arrive is kept; within a batch, that
-    with the lowest id. ``live_processed`` holds all columns, the result those that models need.
+    This keeps ``processed``, from which the dashboard is published, current between batch runs. Of
+    several lines with the same meter, date text and time text, the one already stored is kept; within
+    a batch, that with the lowest id. The table holds all columns, the result those that models need.
     """
     job = StreamJob(spark, "stream_clean_readings", out_dir, options)
     lines = cleaning.valid_lines(job.read(data_dir, "raw_readings"))
     schema = with_calendar(lines, "date_time").schema
-    table = AppendedTable.by_month(spark, job.outputs.path("live_processed"), schema, "date_time")
+    table = AppendedTable.by_month(spark, job.outputs.processed, schema, "date_time")
+    table.require_same_types()
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
         firsts = first_per_key(batch, TIMED_LINE_KEY, "line_id")
-        seen = table.earlier_matches(batch_id, batch, "meter_id")
+        seen = table.earlier_on_days_of(batch_id, batch)
         unseen = firsts.join(seen, list(TIMED_LINE_KEY), "left_anti")
         table.append(batch_id, with_calendar(unseen, "date_time"))
 
@@ -69,7 +70,7 @@ def stream_file_intake(
             spark,
             lambda: store(uploads.accepted_lines(batch), "uploaded_lines"),
             lambda: store(uploads.refused_files(batch), "refused_files"),
-            lambda: merge_batch(ledger, batch_id, entries, reduce_with(uploads.summed_ledger)),
+            lambda: merge_batch(ledger, batch_id, entries, reduce_with(uploads.summed_ledger, "meter_id")),
         )
 
     job.for_each_batch(files, take_in)

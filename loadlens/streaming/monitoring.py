@@ -42,7 +42,7 @@ def stream_hourly_load(
 
     def add_hours(batch: DataFrame, batch_id: int) -> None:
         hours = hours_of(counted.take_in(batch, batch_id))
-        merge_batch(table, batch_id, hours, reduce_with(monitoring.summed_district_hours))
+        merge_batch(table, batch_id, hours, reduce_with(monitoring.summed_district_hours, "district", "hour_start"))
 
     job.for_each_batch(readings, add_hours)
     return table.read().drop("total_power")
@@ -60,7 +60,7 @@ def stream_dashboard_profiles(
     ``dashboard/live_panels`` as JSON, so that a page can stay current without a full refresh. Every
     usable row counts, as often as it was delivered. The result has one row per panel and label.
     """
-    job = StreamJob(spark, "stream_dashboard_profiles", out_dir, options)
+    job = StreamJob(spark, "stream_dashboard_profiles", out_dir, options, small_state=True)
     path = job.outputs.path("dashboard", "live_panels")
     cells = profiles.panel_cells(with_calendar(usable(job.read(data_dir, "meter_feed"))))
 
@@ -90,7 +90,7 @@ def stream_latest_reading(
 
     def keep_latest(batch: DataFrame, batch_id: int) -> None:
         candidates = monitoring.latest_readings(batch)
-        merge_batch(table, batch_id, candidates, reduce_with(monitoring.latest_readings))
+        merge_batch(table, batch_id, candidates, reduce_with(monitoring.latest_readings, "meter_id"))
 
     job.for_each_batch(readings.select(schema.names), keep_latest)
     return table.read()
@@ -106,8 +106,8 @@ def stream_recording_sessions(
 
     A pause of over two hours ends a session, so ``sessions`` shows which periods a meter's data
     covers: each one's start, end, number of readings, and mean and greatest power. The table is
-    laid out by the month in which sessions end; those that ended before a batch's earliest reading
-    could reach them are left as they are.
+    laid out by the month in which sessions end; a month is rewritten only if a new reading lies
+    within two hours of one of its sessions.
     """
     job = StreamJob(spark, "stream_recording_sessions", out_dir, options)
     readings = reading_stream(job, data_dir)
@@ -115,10 +115,12 @@ def stream_recording_sessions(
     schema = monitoring.recording_sessions(readings).schema
     table = MergedTable.by_month(spark, job.outputs.path("sessions"), schema, "end_at")
     reach = month_number(F.col("start_at") - F.lit(SESSION_GAP))
+    apart = F.greatest("stored.start_at", "batch.start_at") - F.least("stored.end_at", "batch.end_at")
+    rule = reduce_with(monitoring.joined_sessions, "meter_id", near=apart <= F.lit(SESSION_GAP))
 
     def add_sessions(batch: DataFrame, batch_id: int) -> None:
         sessions = monitoring.recording_sessions(counted.take_in(batch, batch_id))
-        merge_batch(table, batch_id, sessions, reduce_with(monitoring.joined_sessions), reach)
+        merge_batch(table, batch_id, sessions, rule, reach)
 
     job.for_each_batch(readings, add_sessions)
     return table.read().drop("total_power")
@@ -157,6 +159,6 @@ def _alerts_around(overloads: DataFrame, history: AppendedTable, batch_id: int)
     """The alerts of the windows that hold any of a batch's overloads, earlier ones included."""
     ends = F.array(F.col("read_at") - F.lit(ALERT_WINDOW), F.col("read_at") + F.lit(ALERT_WINDOW))
     reach = overloads.withColumn("read_at", F.explode(ends))
-    nearby = history.earlier_matches(batch_id, reach, "meter_id").unionByName(overloads)
+    nearby = history.earlier_on_days_of(batch_id, reach).unionByName(overloads)
     windows = monitoring.overload_windows(overloads)
     return monitoring.alerts(nearby).join(windows, list(ALERT_KEY), "left_semi")

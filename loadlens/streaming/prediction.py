@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.columns import FEATURES, POWER
 from loadlens.concurrency import run_together
 from loadlens.models import elastic_net
-from loadlens.models.linear import load_model, newest_model, save_model, term_table
+from loadlens.models.linear import load_model, term_table
 from loadlens.models.scoring import scored
+from loadlens.models.store import ModelStore
 from loadlens.operators.features import with_calendar
 from loadlens.operators.forecasts import outcomes, paired_errors, timely
 from loadlens.operators.moments import cell_moments
 from loadlens.operators.readings import READING_KEY
 from loadlens.sources.appended import AppendedTable
 from loadlens.sources.sinks import write_parquet
-from loadlens.sources.tables import read_table
 from loadlens.streaming.arrivals import ArrivalLog, new_readings, reading_stream
 from loadlens.streaming.runner import StreamJob, StreamOptions
 
@@ -36,7 +34,7 @@ def stream_score_readings(
     stays unread, and is scored in full by the first run that finds one.
     """
     job = StreamJob(spark, "stream_score_readings", out_dir, options)
-    model = newest_model(read_table(spark, data_dir, "saved_models"))
+    model = ModelStore(spark, job.outputs, data_dir).newest()
     residual = (F.col(POWER) - F.col("prediction")).alias("residual")
     predictions = scored(with_calendar(reading_stream(job, data_dir)), model).select(
         "reading_id", *READING_KEY, "prediction", residual, "received_at"
@@ -57,8 +55,8 @@ def stream_forecast_errors(
 
     ``forecast_errors`` gives forecasters their feedback: one row per timely forecast and reading of
     the same meter and time, with power minus forecast. Either side may wait for the other for any
-    length of time, so both are stored by the month they concern, and a batch is joined to those
-    months only. A pair is logged by the batch that brings its second half.
+    length of time, so both are stored by the month they concern, and a batch is joined to its own
+    days only. A pair is logged by the batch that brings its second half.
     """
     job = StreamJob(spark, "stream_forecast_errors", out_dir, options)
     forecasts = timely(job.read(data_dir, "issued_forecasts")).drop("issued_at")
@@ -78,8 +76,8 @@ def stream_forecast_errors(
             lambda: foretold.append(batch_id, batch.where(F.isnotnull("forecast_id"))),
         )
         issued = foretold.read_batch(batch_id)
-        known = measured.earlier_matches(batch_id, issued, "meter_id").unionByName(arrived)
-        waiting = foretold.earlier_matches(batch_id, arrived, "meter_id")
+        known = measured.earlier_on_days_of(batch_id, issued).unionByName(arrived)
+        waiting = foretold.earlier_on_days_of(batch_id, arrived)
         pairs = paired_errors(issued, known).unionByName(paired_errors(waiting, arrived))
         errors.append(batch_id, pairs)
 
@@ -98,14 +96,14 @@ def stream_model_refit(
     This keeps ``model`` current without reading any reading twice: the state is the model's
     training cells, which the calendar bounds. The result is the last model's weight per term.
     """
-    job = StreamJob(spark, "stream_model_refit", out_dir, options)
+    job = StreamJob(spark, "stream_model_refit", out_dir, options, small_state=True)
+    store = ModelStore(spark, job.outputs, data_dir)
     cells = cell_moments(with_calendar(reading_stream(job, data_dir)), FEATURES)
 
     def refit(all_cells: DataFrame, batch_id: int) -> None:
         stored = write_parquet(all_cells, job.own_path("training_cells"))
         if not stored.isEmpty():
-            model = replace(elastic_net.fit(stored), model_id=batch_id)
-            save_model(spark, model, job.outputs.model)
+            store.add(elastic_net.fit(stored), origin=f"stream_model_refit-{batch_id}")
 
     job.for_each_total(cells, refit)
     return term_table(spark, load_model(spark, job.outputs.model)).drop("mean", "std")

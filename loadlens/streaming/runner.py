@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loadlens.errors import InputError
 from loadlens.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from loadlens.sources import folders
-from loadlens.sources.merged import Combine, MergedTable
+from loadlens.sources.merged import MergedTable, Rule
 from loadlens.sources.outputs import Outputs
 from loadlens.sources.tables import SCHEMAS, table_path
 
@@ -46,13 +46,20 @@ class StreamOptions:
     interval: str | None = None
 
 
+# A merge rewrites whole partitions, so it pays to take all new files together.
+ALL_AT_ONCE = StreamOptions(max_bytes_per_batch=None)
+
+
 class StreamJob:
-    """One run of a streaming job, with its output folder and the checkpoint inside it."""
+    """One run of a streaming job, with its output folder and the checkpoint inside it.
+
+    A job with a ``small_state`` runs in a session of its own, which has few shuffle partitions.
+    """
 
     def __init__(
-        self, spark: SparkSession, name: str, out_dir: str | None, options: StreamOptions
+        self, spark: SparkSession, name: str, out_dir: str | None, options: StreamOptions, small_state: bool = False
     ) -> None:
-        self.spark = spark
+        self.spark = _session_for_small_state(spark) if small_state else spark
         self.outputs = Outputs.of(spark, name, out_dir)
         self._name = name
         self._options = options
@@ -80,14 +87,7 @@ class StreamJob:
 
     def for_each_total(self, totals: DataFrame, handle: BatchHandler) -> None:
         """Run a small streaming aggregate, handing all its rows to ``handle`` after each batch."""
-        # A query copies the session's settings as it starts, so they can be restored at once.
-        usual = shuffle_partitions(self.spark)
-        self.spark.conf.set(SHUFFLE_PARTITIONS, min(usual, SMALL_STATE_PARTITIONS))
-        try:
-            query = self._start(totals, handle, "complete")
-        finally:
-            self.spark.conf.set(SHUFFLE_PARTITIONS, usual)
-        _await(query)
+        _await(self._start(totals, handle, "complete"))
 
     def _start(self, rows: DataFrame, handle: BatchHandler, mode: str) -> StreamingQuery:
         # Without its checkpoint, a job would number new batches like those its tables already hold.
@@ -107,6 +107,14 @@ class StreamJob:
         return writer.start(checkpointLocation=checkpoint)
 
 
+def _session_for_small_state(spark: SparkSession) -> SparkSession:
+    separate = spark.newSession()
+    for key, value in spark.conf.getAll.items() - separate.conf.getAll.items():
+        separate.conf.set(key, value)
+    separate.conf.set(SHUFFLE_PARTITIONS, min(shuffle_partitions(spark), SMALL_STATE_PARTITIONS))
+    return separate
+
+
 def _await(query: StreamingQuery) -> None:
     try:
         query.awaitTermination()
@@ -118,13 +126,13 @@ def merge_batch(
     table: MergedTable,
     batch_id: int,
     summary: DataFrame,
-    combine: Combine,
+    rule: Rule,
     reach: Column | None = None,
 ) -> None:
-    """`MergedTable.merge` for the summary of a batch, cached where the merge will read it twice."""
+    """`MergedTable.merge` for the summary of a batch, cached where the merge reads it again."""
     if table.has_batches():
         summary.persist()
     try:
-        table.merge(str(batch_id), summary, combine, reach)
+        table.merge(str(batch_id), summary, rule, reach)
     finally:
         summary.unpersist()

@@ -20,6 +20,8 @@ def spark() -> SparkSession:
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        # Tests are many short jobs, on which the optimising compiler costs more than it gains.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
     }
@@ -43,6 +45,15 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def no_success_markers(spark: SparkSession) -> Iterator[None]:
+    """Switch off Hadoop's ``_SUCCESS`` files, as some clusters do."""
+    hadoop, setting = spark._jsc.hadoopConfiguration(), "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    hadoop.set(setting, "false")
+    yield
+    hadoop.unset(setting)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -5,6 +5,7 @@ from datetime import timedelta
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.ml import PipelineModel
 
 from loadlens import cli
 from loadlens.columns import POWER
@@ -13,7 +14,7 @@ from loadlens.jobs import all_jobs
 from loadlens.models.linear import LinearModel, load_model, save_model
 from loadlens.operators import cleaning, profiles
 from loadlens.plans.batch import BatchConfig, build_processed, run_batch
-from loadlens.plans.dashboard import dashboard_refresh
+from loadlens.plans.dashboard import dashboard_refresh, publish
 from loadlens.plans.quality_sql import CLEANING_AUDIT
 from loadlens.sources.outputs import Outputs
 from loadlens.sources.tables import read_table
@@ -22,6 +23,7 @@ from tests.brute_force import ElasticNetProblem, metrics, rows_of
 from tests.compare import assert_same_rows, query
 from tests.files import csv_rows, json_rows
 from tests.rows import HEADER, at, values
+from tests.tasks import work_of
 
 
 def household_lines(count: int) -> list[str]:
@@ -59,6 +61,7 @@ def test_text_round_trip_keeps_padding_quotes_and_line_breaks(spark, awkward_dir
     assert_same_rows(typed, raw)
 
 
+@pytest.mark.usefixtures("no_success_markers")
 def test_run_writes_results_that_agree_with_each_other(spark, awkward_dir, awkward_run, out_dir):
     summary = run_batch(spark, awkward_run).first().asDict()
     audit = query(awkward_dir, CLEANING_AUDIT).drop_columns("received_month").to_pandas().sum()
@@ -135,6 +138,41 @@ def test_a_run_with_other_features(spark, text_file, out_dir):
     assert cli.main(["batch", path, out_dir, *settings, "season"]) == 1
 
 
+def test_the_stored_readings_are_read_at_most_three_times(spark, text_file, out_dir, caplog):
+    count = 40_000
+    lines = [f"{n % 7 + 1}/1/2021;{n // 3600:02}:{n // 60 % 60:02}:{n % 60:02};{n % 5};0;230;1" for n in range(count)]
+    config = BatchConfig(text_file(HEADER, *lines), out_dir)
+    with caplog.at_level(logging.WARNING, "loadlens"):
+        assert work_of(spark, lambda: run_batch(spark, config)).read < (1 + 3.3) * count
+    outputs = Outputs(out_dir)
+    assert work_of(spark, lambda: publish(spark.read.parquet(outputs.processed), outputs)).read < 3.3 * count
+
+
+def test_a_run_saves_a_model_folder_that_scores_other_text(spark, text_file, out_dir, tmp_path, caplog):
+    text, folder = text_file(HEADER, *household_lines(200)), f"{out_dir}/spark_ml/model"
+    assert cli.main(["batch", text, out_dir, "--spark-ml-folder"]) == 0
+    previews = {lines[0]: len(lines) - 2 for lines in map(str.splitlines, caplog.messages) if "columns:" in lines[0]}
+    assert previews == {"Raw readings, in 10 columns:": 5, "Predictions, in 2 columns:": 10}
+
+    assert cli.main(["score", text, folder, str(tmp_path / "scored")]) == 0
+    expected = PipelineModel.load(folder).transform(spark.read.parquet(Outputs(out_dir).processed))
+    exported = csv_rows(str(tmp_path), "scored", "predictions")
+    assert sorted(exported.prediction) == pytest.approx(values(expected, "prediction"))
+
+
+@pytest.mark.parametrize(("padded", "split_bytes"), [("a.txt", "128m"), ("b.txt", "128m"), ("b.txt", "700")])
+def test_the_first_line_by_file_name_survives_whatever_the_sizes(
+    spark, configure, text_file, tmp_path, padded, split_bytes
+):
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+    for name, power in (("a.txt", 1), ("b.txt", 9)):
+        others = household_lines(100 if name == padded else 30)
+        twice = [f"1/1/2021;00:00:00;{power + later};0;230;1" for later in (0, 1)]
+        text_file(HEADER, *others[:20], twice[0], *others[20:], twice[1], name=name)
+    cleaned = cleaning.processed(read_logger_text(spark, str(tmp_path / "text")))
+    assert values(cleaned.where("year = 2021"), POWER) == [1.0]
+
+
 def test_other_columns_ride_along(spark, text_file, out_dir):
     path = text_file(f"{HEADER};Firmware v1.2", f"{household_lines(1)[0]};beta")
     stored, _ = build_processed(spark, BatchConfig(path, out_dir))

@@ -2,14 +2,17 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from loadlens import cli
 from loadlens.columns import POWER
 from loadlens.jobs import all_jobs
 from loadlens.operators.cleaning import LINE_KEY
+from loadlens.plans.dashboard import dashboard_refresh
 from loadlens.plans.ingestion_sql import INGEST_READING_FILES, VALIDATE_READING_FILES
 from loadlens.plans.training import elastic_net_fit
 from loadlens.sources.merged import MergedTable
@@ -19,8 +22,9 @@ from loadlens.streaming.runner import SMALL_STATE_PARTITIONS, StreamOptions
 from tests import awkward
 from tests.brute_force import rows_of
 from tests.compare import assert_same_rows, query, sql_of
-from tests.files import data_files
-from tests.rows import add_file, at, reading, saved_model, values
+from tests.files import data_files, json_rows
+from tests.rows import add_file, at, line, reading, saved_model, values
+from tests.tasks import work_of
 
 STATIC_TABLES = ("meters", "saved_models")
 STREAMS = [job for name, job in all_jobs().items() if name.startswith("stream_")]
@@ -36,7 +40,7 @@ def forget_last_commit(out_dir: str) -> None:
 
 
 @pytest.fixture
-def run_with_a_stop(spark, tables, out_dir):
+def run_with_a_stop(spark, tables, out_dir, no_success_markers):
     """Feed a job the awkward tables in three unordered portions, replaying the second."""
 
     def run(job):
@@ -106,7 +110,7 @@ def test_a_session_that_outlasts_its_month_leaves_it(spark, tables, out_dir, is_
     if is_stopped:
         with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
             # This fails after January has been written, and before December is emptied.
-            patch.setattr(MergedTable, "partitions_of", lambda *_: 1 / 0)
+            patch.setattr(MergedTable, "_empty", lambda *_: 1 / 0)
             job(spark, data_dir, out_dir)
     job(spark, data_dir, out_dir)
     stored = spark.read.parquet(Outputs(out_dir).path("sessions"))
@@ -178,3 +182,24 @@ def test_a_stream_leaves_the_session_as_it_was(spark, configure, empty_dir, out_
     assert spark.streams.active == []
     stores = Path(out_dir).glob("progress/*/checkpoint/state/0/[0-9]*")
     assert len(list(stores)) == SMALL_STATE_PARTITIONS
+
+
+def test_a_batch_of_two_days_does_not_read_their_whole_month(spark, tables, out_dir):
+    moments = [at("2021-03-01") + timedelta(minutes=n * 7919 % 40_000) for n in range(40_000)]
+    lines = [line(n, f"{moment:%d/%m/%Y}", f"{moment:%H:%M:%S}", "1") for n, moment in enumerate(moments)]
+    data_dir = tables(raw_readings=lines)
+    intake.stream_clean_readings(spark, data_dir, out_dir)
+    repeated, new = line(-1, "02/03/2021", "00:00:00", "9"), line(-2, "27/03/2021", "00:00:30", "2")
+    add_file(data_dir, "raw_readings", [repeated, new])
+    assert work_of(spark, lambda: intake.stream_clean_readings(spark, data_dir, out_dir)).read < len(lines) / 4
+    assert values(spark.read.parquet(Outputs(out_dir).processed).where("line_id < 0"), "line_id") == [-2]
+
+
+def test_the_dashboard_shows_streamed_lines_on_top_of_a_refresh(spark, tables, out_dir):
+    data_dir = tables(raw_readings=[line(1, "1/1/2021", "00:00:00", "1")])
+    dashboard_refresh(spark, data_dir, out_dir)
+    add_file(data_dir, "raw_readings", [line(2, "1/1/2021", "00:00:00", "9"), line(3, "1/2/2021", "08:00:00", "4")])
+    assert values(intake.stream_clean_readings(spark, data_dir, out_dir), "line_id") == [1, 3]
+    assert cli.main(["dashboard", out_dir]) == 0
+    (cards,) = json_rows(out_dir, "dashboard", "cards")
+    assert (cards["total_records"], cards["total_power"]) == (2, 5.0)
