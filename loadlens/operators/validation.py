@@ -42,10 +42,10 @@ def table_shape(rows: DataFrame) -> DataFrame:
 def null_counts(rows: DataFrame, key: str, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Each column's ``total_rows`` and ``null_rows``, and some example rows, from a single pass.
 
-    ``key`` is a unique integer column. The examples are in its order.
+    ``key`` is a unique column. The examples are in its order.
     """
     counts = [F.count(name).alias(f"_filled_{name}") for name in (key, *columns)]
-    grouped = rows.select(key, *columns, F.pmod(key, _EXAMPLE_GROUPS).alias("_group"))
+    grouped = rows.select(key, *columns, F.pmod(F.xxhash64(key), _EXAMPLE_GROUPS).alias("_group"))
     groups = checkpointed(first_per_key(grouped, ["_group"], key, *counts))
     filled = {name: F.coalesce(F.sum(f"_filled_{name}"), F.lit(0)) for name in (key, *columns)}
     per_column = [
