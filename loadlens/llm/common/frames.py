@@ -50,6 +50,7 @@ def bounded_sample(
 
     The rows with the smallest hash of ``key`` are chosen, so partitioning has no say. Counts tell
     how small those hashes will be, and only about twice ``size`` rows of a stratum are shuffled.
+    Rows with equal keys count once, so a flood of copies can fill neither the sample nor a task.
     """
     group = F.col(stratum).cast("string") if stratum else F.lit("")
     counts = rows.groupBy(group).count().dropna().limit(MAX_STRATA + 1).collect()
@@ -65,6 +66,7 @@ def bounded_sample(
     return (
         rows.where(draw < F.try_element_at(shares, group))
         .select(F.struct("*").alias("row"), group.alias("stratum"), draw.alias("draw"))
+        .dropDuplicates(["stratum", "draw"])
         .withColumn("place", place)
         .where(F.col("place") <= size)
         .select("row.*")

@@ -65,3 +65,8 @@ def test_a_sample_is_bounded_per_stratum_and_ignores_partitioning(spark):
     rows = spark.range(3000).selectExpr("id", "CASE WHEN id < 4 THEN 'rare' WHEN id > 9 THEN 'common' END AS kind")
     first, second = (sorted(bounded_sample(rows.repartition(n), 20, "id", "kind").collect()) for n in (1, 5))
     assert first == second and [kind for _, kind in first] == ["rare"] * 4 + ["common"] * 20
+
+
+def test_copies_take_one_place_in_a_sample(spark):
+    rows = spark.range(60).selectExpr("greatest(id, 50) AS key")
+    assert len(set(bounded_sample(rows, 11, "key").collect())) == 11
