@@ -47,7 +47,7 @@ def linked_components(
 ) -> DataFrame:
     """The `connected_components` of the graph of all similar nodes.
 
-    ``postings`` has a row for each ``node`` and leading ``token``, with the node's least ``size``,
+    ``postings`` is stored, with a row for each ``node`` and leading ``token``: the node's least ``size``,
     its greatest ``reach`` from that token, and a ``weight``. ``verify`` takes pairs ``(left, right)``
     and returns those that are similar.
 
@@ -55,7 +55,6 @@ def linked_components(
     of near copies in linear work. Then every pair that could still join two components is compared.
     Pairs within a component can't change the result and are never formed.
     """
-    postings = stored(postings, folder)
     with_hubs = stored(_pairs_with_hubs(postings), folder)
     components = connected_components(verify(with_hubs), folder)
     across = _pairs_across(postings, components, folder).join(with_hubs, ["left", "right"], "anti")
@@ -65,6 +64,11 @@ def linked_components(
     return connected_components(verify(across).union(components), folder)
 
 
+def all_candidates(postings: DataFrame) -> DataFrame:
+    """Every pair ``(left, right)`` of nodes that could be similar, also within a component."""
+    return _distinct_pairs(postings.alias("own").join(postings.alias("other"), "token"), "own", "other")
+
+
 def _in_reach(own: str, other: str) -> Column:
     return (F.col(f"{other}.size") <= F.col(f"{own}.reach")) & (
         F.col(f"{own}.size") <= F.col(f"{other}.reach")

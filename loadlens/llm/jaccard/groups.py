@@ -96,6 +96,26 @@ def linked_pairs(batches: Batches, threshold: Threshold) -> Batches:
         yield batch.select(["left", "right"]).filter(pa.array(linked, pa.bool_()))
 
 
+def similar_counts(batches: Batches, threshold: Threshold) -> Batches:
+    """For each member ``doc_id`` of a pair of groups, the ``similar`` documents in the other group.
+
+    A member stands for as many documents as its group's ``copies`` say. A group may meet itself.
+    """
+    for batch in batches:
+        members, counts = [], []
+        for records in zip(batch["left_group"], batch["right_group"], strict=True):
+            left, right = map(Group.read, records)
+            left_copies, right_copies = (record["copies"].values.to_numpy() for record in records)
+            similar = np.zeros((len(left.members), len(right.members)), np.int64)
+            for row, held in zip(similar, left.masks(), strict=True):
+                row[right.search(left.tokens[held], threshold)] = 1
+            are_two = left.members[0] != right.members[0]
+            members += [left.members, right.members]
+            counts += [similar @ right_copies, left_copies @ similar * are_two]
+        if members:
+            yield pa.record_batch({"doc_id": np.concatenate(members), "similar": np.concatenate(counts)})
+
+
 def _bitmap(places: np.ndarray, length: int) -> np.ndarray:
     bits = np.zeros(-(-length // 64) * 64, bool)
     bits[places] = True

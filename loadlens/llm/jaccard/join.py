@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from loadlens.llm.common.batches import map_batches, readable, with_computed
 from loadlens.llm.common.frames import join_narrow, stored
-from loadlens.llm.common.linking import Threshold, linked_components
+from loadlens.llm.common.linking import Threshold, all_candidates, linked_components
 from loadlens.llm.jaccard import groups as group_tasks
 from loadlens.llm.jaccard.private import private_counts
 from loadlens.llm.jaccard.shingles import shingle_sets
@@ -32,7 +32,9 @@ BUCKET_MEMBERS = 128
 BUCKET_TOKENS = 250_000
 
 
-def similar_components(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
+def similar_components(
+    docs: DataFrame, width: int = 5, similarity: float = 0.8, count_links: bool = False
+) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for each row of ``docs``.
 
     Two documents link if their sets of ``width``-word shingles have a Jaccard similarity of at least
@@ -41,6 +43,10 @@ def similar_components(docs: DataFrame, width: int = 5, similarity: float = 0.8)
     A null text or one without words has no shingles and links with nothing. A text of fewer words
     than ``width`` is one shingle. Texts of any length count whole. Repeated rows get equal results,
     and a row without an id gets no component. Other columns are ignored; no rows give no rows.
+
+    Args:
+        count_links: Add ``n_links``, the number of other rows that each links with. This opens every
+            pair of groups within a family of near copies, which components alone never need.
     """
     threshold = Threshold.of(similarity)
     texts = docs.select(F.col("doc_id").cast("long"), readable().alias("text"))
@@ -50,11 +56,14 @@ def similar_components(docs: DataFrame, width: int = 5, similarity: float = 0.8)
     with scratch_folder(docs.sparkSession) as folder:
         outlines = stored(outlines.drop("text"), folder)
         sets = outlines.dropna().groupBy("digest", "n_shingles", "smallest")
-        sets = stored(sets.agg(F.min("doc_id").alias("doc_id")), folder)
+        sets = stored(sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), folder)
         candidates = stored(_able_to_link(sets, identified, width, threshold), folder)
         groups = stored(_grouped(candidates, identified, width, threshold, folder), folder)
         verify = partial(_opened, groups=groups, threshold=threshold)
-        components = linked_components(_postings(groups, threshold), verify, folder)
+        postings = stored(_postings(groups, threshold), folder)
+        components = linked_components(postings, verify, folder)
+        if count_links:
+            sets = _with_link_counts(sets, groups, postings, threshold)
         return stored(_per_document(outlines, sets, groups, components))
 
 
@@ -106,7 +115,7 @@ def _grouped(
 
 
 def _records(groups: DataFrame, key: str, name: str) -> DataFrame:
-    record = F.struct("members", "tokens", "bitmaps")
+    record = F.struct(*groups.drop("group_id").columns)
     return groups.select(F.col("group_id").alias(key), record.alias(name))
 
 
@@ -124,11 +133,26 @@ def _postings(groups: DataFrame, threshold: Threshold) -> DataFrame:
     return map_batches(described, post, group_tasks.POSTINGS)
 
 
-def _opened(pairs: DataFrame, groups: DataFrame, threshold: Threshold) -> DataFrame:
+def _with_records(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     for side in ("left", "right"):
         pairs = pairs.join(_records(groups, side, f"{side}_group"), side)
+    return pairs
+
+
+def _opened(pairs: DataFrame, groups: DataFrame, threshold: Threshold) -> DataFrame:
     compare = partial(group_tasks.linked_pairs, threshold=threshold)
-    return map_batches(pairs, compare, "left bigint, right bigint")
+    return map_batches(_with_records(pairs, groups), compare, "left bigint, right bigint")
+
+
+def _with_link_counts(sets: DataFrame, groups: DataFrame, postings: DataFrame, threshold: Threshold) -> DataFrame:
+    members = groups.select("group_id", F.posexplode("members").alias("place", "doc_id")).join(sets, "doc_id")
+    copies = F.sort_array(F.collect_list(F.struct("place", "copies")))["copies"].alias("copies")
+    weighted = groups.join(members.groupBy("group_id").agg(copies), "group_id")
+    pairs = all_candidates(postings).union(groups.select("group_id", "group_id"))
+    count = partial(group_tasks.similar_counts, threshold=threshold)
+    counts = map_batches(_with_records(pairs, weighted), count, "doc_id bigint, similar bigint")
+    totals = counts.groupBy("doc_id").agg(F.sum("similar").alias("similar"))
+    return sets.join(totals, "doc_id", "left").withColumn("n_links", F.coalesce("similar", "copies") - 1)
 
 
 def _per_document(
@@ -137,10 +161,12 @@ def _per_document(
     linked = groups.join(components, F.col("group_id") == F.col("node"), "left").select(
         F.explode("members").alias("doc_id"), F.coalesce("component", "group_id").alias("component")
     )
+    counted = ["n_links"] if "n_links" in sets.columns else []
     by_digest = sets.join(linked, "doc_id", "left").select(
-        "digest", F.coalesce("component", "doc_id").alias("component_id")
+        "digest", F.coalesce("component", "doc_id").alias("component_id"), *counted
     )
     takes_part = F.col("doc_id").isNotNull() & F.col("digest").isNotNull()
     joined = outlines.where(takes_part).join(by_digest, "digest")
-    alone = outlines.where(~takes_part).withColumn("component_id", F.col("doc_id"))
-    return joined.unionByName(alone).select("doc_id", "n_shingles", "component_id")
+    alone = outlines.where(~takes_part).withColumns({"component_id": F.col("doc_id"), "n_links": F.lit(0)})
+    columns = ["doc_id", "n_shingles", "component_id", *counted]
+    return joined.select(columns).union(alone.select(columns))

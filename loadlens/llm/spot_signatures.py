@@ -116,7 +116,7 @@ def matching_components(signed: DataFrame, similarity: float = 0.8) -> DataFrame
         sets = rows.withColumnRenamed("doc_id", "node").join(firsts, ["node", "digest"], "semi")
         sets = stored(sets.drop("digest").dropDuplicates(["node"]), folder)
         verify = partial(_matching, sets=sets, threshold=threshold)
-        components = linked_components(_postings(sets, similarity), verify, folder)
+        components = linked_components(stored(_postings(sets, similarity), folder), verify, folder)
 
         by_digest = firsts.join(components, "node", "left").select(
             "digest", F.coalesce("component", "node").alias("component_id")

@@ -1,6 +1,7 @@
 """The Jaccard join finds exactly the components that comparing all pairs does."""
 
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -27,8 +28,10 @@ def test_families_around_the_threshold_in_small_buckets_and_without_broadcasts(s
     texts = [*families(), *nine_of_ten, "x y", "X\ty", "x", "É", "é", "", "", None]
     sets = {n: shingles(text, 3) for n, text in enumerate(texts)}
     components = brute_force_components(sets, lambda overlap, union: 100 * overlap >= 90 * union)
-    found = join.similar_components(documents(spark, rows_of(texts)), width=3, similarity=0.9)
-    assert sorted(found.collect()) == [(n, len(sets[n]), components[n]) for n in sets]
+    found = join.similar_components(documents(spark, rows_of(texts)), width=3, similarity=0.9, count_links=True)
+    pairs = combinations(sets.items(), 2)
+    links = Counter(end for (n, a), (m, b) in pairs if a & b and 10 * len(a & b) >= 9 * len(a | b) for end in (n, m))
+    assert sorted(found.collect()) == [(n, len(sets[n]), components[n], links[n]) for n in sets]
 
 
 def test_a_typical_corpus_agrees_with_sql(spark, medium_dir):
