@@ -18,6 +18,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
+# No value of any kind is longer than an e-mail address may be.
+_LONGEST_VALUE = 320
 _MASKED_EMAIL = re.compile(r"\S+ ?(@|[\[(]at[\])]| at ) ?[\w-]+(( ?[\[(]dot[\])] ?| dot |\.)[\w-]+)+")
 
 
@@ -32,7 +34,24 @@ def pattern_spans(text: str) -> list[Span]:
     return [Span(kind, *match.span()) for kind in KINDS for match in matches[kind]]
 
 
-def trimmed(text: str, span: Span) -> Span:
+def confirmed(text: str, tagged: Span) -> list[Span]:
+    """What a tagged span holds: one value of its kind, two values that ran together, or nothing."""
+    span = _trimmed(text, tagged)
+    if _is_plausible(text, span):
+        return [span]
+    for gap in (span.start + blank.start() for blank in re.finditer(" ", text[span.start : span.end])):
+        halves = [_as_any_kind(text, span.start, gap), _as_any_kind(text, gap + 1, span.end)]
+        if all(halves):
+            return halves
+    return []
+
+
+def _as_any_kind(text: str, start: int, end: int) -> Span | None:
+    spans = (_trimmed(text, Span(kind, start, end)) for kind in KINDS if end - start <= _LONGEST_VALUE)
+    return next((span for span in spans if _is_plausible(text, span)), None)
+
+
+def _trimmed(text: str, span: Span) -> Span:
     """A tagged span without the punctuation of the sentence around it, and with both of its brackets."""
     kind, start, end = span
     value = text[start:end].lstrip(" \"'<(:")
@@ -42,7 +61,7 @@ def trimmed(text: str, span: Span) -> Span:
     return Span(kind, start, start + len(value))
 
 
-def is_plausible(text: str, span: Span) -> bool:
+def _is_plausible(text: str, span: Span) -> bool:
     """Whether a tagged span cuts no word and could be of its kind. Unknown kinds can be anything."""
     _, start, end = span
     if any(0 < cut < len(text) and text[cut - 1 : cut + 1].isalnum() for cut in (start, end)):
@@ -50,7 +69,7 @@ def is_plausible(text: str, span: Span) -> bool:
     value = text[start:end]
     match span.kind:
         case "email":
-            return bool(_MASKED_EMAIL.fullmatch(value.lower()))
+            return len(value) <= _LONGEST_VALUE and bool(_MASKED_EMAIL.fullmatch(value.lower()))
         case "ip":
             return _is_address(value.replace("[.]", "."))
         case "card":

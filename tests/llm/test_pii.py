@@ -101,6 +101,7 @@ def test_redaction_covers_other_spellings_and_leaves_numbers_alone(spark, tagger
     changes = {
         f"𝒳 mail jo.12@mail.example.com from 10.0.0.1 with {CARD} now": "𝒳 mail [EMAIL] from [IP] with [CARD] now",
         "call 202-555-0143 or jo [at] example [dot] org today": "call [PHONE] or [EMAIL] today",
+        f"use +1 (202) 555-0143 {CARD} now": "use [PHONE] [CARD] now",
         "write to 10.0.0.1@example.com now": "write to [EMAIL] now",
     }
     clean = "version 2.0.1 of 2021-03-14 costs $1,299.00 and sold 1,204,310 times in 1998"
