@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
@@ -56,4 +57,5 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 def sql_of(job: Callable) -> str | None:
     """The SQL that stands beside a job, if its result can be stated exactly."""
-    return getattr(import_module(f"{job.__module__}_sql"), job.__name__.upper(), None)
+    module = f"{job.__module__}_sql"
+    return getattr(import_module(module), job.__name__.upper(), None) if find_spec(module) else None
