@@ -1,15 +1,16 @@
 """How hard a value is to guess, in bits (after Wheeler, 2016).
 
 An attacker tries words, dates, repeats and keyboard walks before arbitrary characters. A value costs
-as much as its cheapest segmentation into such parts, which dynamic programming finds in linear time.
+as much as its cheapest segmentation into such parts, which dynamic programming finds.
 """
 
 from __future__ import annotations
 
 import re
 import string
-from collections import defaultdict
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import chain, groupby, pairwise
 from math import log2
 from typing import NamedTuple
@@ -86,34 +87,33 @@ class Guesser:
         return sum(part.bits for part in self.cheapest(value))
 
     def cheapest(self, value: str) -> list[Part]:
-        """The segmentation of least cost."""
-        ending_at = defaultdict(list)
-        for part in self.parts(value):
-            ending_at[part.end].append(part)
-        costs, last_parts = [0.0], [None]
-        for end in range(1, len(value) + 1):
-            best = min(ending_at.pop(end), key=lambda part: costs[part.start] + part.bits)
-            costs.append(costs[best.start] + best.bits)
-            last_parts.append(best)
-
-        path, end = [], len(value)
-        while end:
-            part = last_parts[end]
-            if path and part.pattern == path[-1].pattern == "brute_force":
-                following = path.pop()
-                part = part._replace(end=following.end, bits=part.bits + following.bits)
-            path.append(part)
-            end = part.start
-        return path[::-1]
-
-    def parts(self, value: str) -> Iterator[Part]:
-        """Every way to guess a stretch of the value, single characters by brute force included."""
-        patterned = chain(self._known_words(value), _dates(value), self._repeats(value), _walks(value))
-        for part in patterned:
+        """The segmentation of least cost.
+
+        Brute force costs the same wherever it is cut, so the search needs a state only where a pattern
+        ends: ``saved[k]`` is the most that the first k patterns can save on brute force without overlap.
+        """
+        brute_force = partial(_brute_force, value, _character_bits(value))
+        parts = sorted(self.patterns(value), key=lambda part: part.end)
+        ends = [part.end for part in parts]
+        before = [bisect_right(ends, part.start) for part in parts]
+        saved = [0.0]
+        for part, earlier in zip(parts, before, strict=True):
+            saved.append(max(saved[-1], saved[earlier] + brute_force(part.start, part.end).bits - part.bits))
+
+        path, end, count = [], len(value), len(parts)
+        while count:
+            if saved[count] == saved[count - 1]:
+                count -= 1
+                continue
+            part = parts[count - 1]
+            path += [brute_force(part.end, end), part]
+            end, count = part.start, before[count - 1]
+        return [part for part in reversed([*path, brute_force(0, end)]) if part.start < part.end]
+
+    def patterns(self, value: str) -> Iterator[Part]:
+        """Every word, date, repeat and walk in a value."""
+        for part in chain(self._known_words(value), _dates(value), self._repeats(value), _walks(value)):
             yield part._replace(bits=part.bits + PART_BITS)
-        per_character = _character_bits(value)
-        for start, character in enumerate(value):
-            yield Part("brute_force", start, start + 1, SEPARATOR_BITS if character in "_-. " else per_character)
 
     def _known_words(self, value: str) -> Iterator[Part]:
         lowered = value.translate(_LOWER)
@@ -129,6 +129,11 @@ class Guesser:
             yield Part("repeat", *match.span(), self.bits(match[1]) + log2(len(match[0]) / len(match[1])))
 
 
+def _brute_force(value: str, character_bits: float, start: int, end: int) -> Part:
+    separators = sum(value.count(separator, start, end) for separator in "_-. ")
+    return Part("brute_force", start, end, separators * SEPARATOR_BITS + (end - start - separators) * character_bits)
+
+
 def _character_bits(value: str) -> float:
     """Brute force tries every character of the alphabets that the value draws on."""
     used = set(value)

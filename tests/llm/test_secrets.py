@@ -10,8 +10,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from loadlens.llm import jobs
-from loadlens.llm.secrets import scan
-from loadlens.llm.secrets.guesses import Guesser
+from loadlens.llm.secrets import guesses, scan
+from loadlens.llm.secrets.guesses import Guesser, Part
 from tests.llm.corpus import documents, odd_rows, rows_of
 
 GUESSER = Guesser(["summer", "horse"])
@@ -39,7 +39,8 @@ def test_the_cheapest_segmentation(value, patterns):
 @given(st.lists(st.sampled_from(["horse", "H0rse", "1999", "0102", "asd", "aa", "x", "7", "!", "İ"]), max_size=6))
 def test_no_segmentation_is_cheaper(pieces):
     value = "".join(pieces)
-    parts = list(GUESSER.parts(value))
+    per_character = guesses._character_bits(value)
+    parts = [*GUESSER.patterns(value), *(Part("brute_force", n, n + 1, per_character) for n in range(len(value)))]
 
     @cache
     def all_costs(start: int) -> set[float]:
@@ -75,6 +76,7 @@ def test_only_hard_values_in_a_credential_context_are_added(context):
 def test_a_very_long_value_is_priced_whole():
     value = hashlib.shake_128().hexdigest(25_000)
     assert 3.5 * len(value) < GUESSER.bits(value) < 5.2 * len(value)
+    assert GUESSER.bits("a" * 500_000) < 25
 
 
 def test_the_report_uses_the_words_of_the_corpus(spark, corpus_dir):
