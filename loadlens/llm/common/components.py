@@ -11,7 +11,7 @@ from loadlens.llm.common.frames import stored
 def connected_components(links: DataFrame, folder: str | None = None) -> DataFrame:
     """``node`` and ``component``, the smallest node that links ``(left, right)`` lead to from it.
 
-    The smallest node of a component has no row. The rounds needed grow with the logarithm of a
+    The smallest node of a component has no row. The passes needed grow with the logarithm of a
     component's size, and each is written to ``folder``. A node's neighbours are never gathered:
     minima are aggregated, and joined back in joins that Spark can split.
     """

@@ -140,7 +140,7 @@ class _Reader:
             self._texts, self._linked = [], 0
 
     def open(self, tag: str, attributes: str) -> None:
-        region, hidden = _describe(tag, attributes)
+        region, hidden = (_describe_common if len(attributes) < 200 else _describe)(tag, attributes)
         is_block = tag in BLOCK_TAGS or region == "advert"
         # Within a hidden inline element, blocks neither show nor interrupt the text around them.
         if self._stack[-1].unseen and not self._block.unseen:
@@ -181,7 +181,6 @@ def _holds_snippets(element: Element) -> bool:
     return element.region in ("comments", "advert", "notice") or not element.tags.isdisjoint(("aside", "footer", "nav"))
 
 
-@lru_cache(1024)
 def _describe(tag: str, attributes: str) -> tuple[str | None, bool]:
     """The region that a start tag announces, if any, and whether it hides its content."""
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
@@ -191,3 +190,6 @@ def _describe(tag: str, attributes: str) -> tuple[str | None, bool]:
     names = " ".join([tag, *(values.get(name, "") for name in ("class", "id", "role"))])
     announced = {_REGION_OF.get(word.lower()) for word in _NAME_PART.findall(_STATE_NAME.sub("", names))}
     return next((region for region in REGIONS if region in announced), None), hidden
+
+
+_describe_common = lru_cache(4096)(_describe)
