@@ -33,6 +33,7 @@ class Rule:
 
     Attributes:
         keys: A row of the batch concerns only the stored rows that equal it in these columns.
+            Without any, partitions are always combined whole, which is quicker if they are small.
         combine: Takes the rows concerned, perhaps with others, and the batch; returns the new rows.
         near: A further condition for being concerned, on ``stored.<column>`` and ``batch.<column>``.
     """
@@ -109,14 +110,14 @@ class MergedTable(PartitionedTable):
         broadcast, and the stored rows that they don't concern pass by the shuffle.
         """
         counts = dict(changes.groupBy(self.partition_value if reach is None else reach).count().collect())
-        stored = self.stored_partitions()
+        stored, most = self.stored_partitions(), MAX_BROADCAST_KEYS if rule.keys else 0
         if reach is None:
-            light = _lightest({partition: counts[partition] for partition in stored.intersection(counts)})
+            light = _lightest({partition: counts[partition] for partition in stored.intersection(counts)}, most)
             heavy = stored.intersection(counts) - light
             few = changes.where(self.partition_value.isin(*light))
         else:
             reached = {partition for partition in stored if counts and partition >= min(counts)}
-            light = reached if sum(counts.values()) <= MAX_BROADCAST_KEYS else set()
+            light = reached if sum(counts.values()) <= most else set()
             heavy, few = reached - light, changes
 
         concerned, opened = self.read([]), set()
@@ -161,8 +162,8 @@ class MergedTable(PartitionedTable):
         folders.touch(self.spark, self._inside(_FINISHED, batch))
 
 
-def _lightest(counts: Mapping[int, int]) -> set[int]:
-    """The partitions with the fewest rows, as many as have `MAX_BROADCAST_KEYS` between them."""
+def _lightest(counts: Mapping[int, int], most: int) -> set[int]:
+    """The partitions with the fewest rows, as many as have at most ``most`` between them."""
     ordered = sorted(counts, key=counts.get)
     totals = accumulate(counts[partition] for partition in ordered)
-    return {partition for partition, total in zip(ordered, totals, strict=True) if total <= MAX_BROADCAST_KEYS}
+    return {partition for partition, total in zip(ordered, totals, strict=True) if total <= most}
