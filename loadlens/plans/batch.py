@@ -23,7 +23,6 @@ from loadlens.operators import cleaning, profiles
 from loadlens.operators.readings import complete
 from loadlens.operators.sampling import Holdout
 from loadlens.operators.validation import log_preview, validate_raw
-from loadlens.sources.appended import AppendedTable
 from loadlens.sources.outputs import Outputs
 from loadlens.sources.sinks import write_csv, write_json, write_reports
 from loadlens.sources.tables import small_table
@@ -67,7 +66,7 @@ def store_processed(raw: DataFrame, outputs: Outputs) -> tuple[DataFrame, dict[s
     """Clean raw readings into the processed table; return it as read back, and the audit."""
     observation = Observation()
     rows = cleaning.processed(raw, observation)
-    table = AppendedTable.by_month(raw.sparkSession, outputs.processed, rows.schema, "date_time")
+    table = outputs.processed_table(raw.sparkSession, rows.schema)
     table.replace_all(rows)
     observed = observation.get
     audit = {name: observed.get(name) or 0 for name in cleaning.AUDIT_COUNTS}

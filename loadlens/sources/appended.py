@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from loadlens.errors import InputError
-from loadlens.functions import column_named
-from loadlens.functions.clock import day_of, month_number
+from loadlens.functions.clock import day_of
 from loadlens.sources import folders
-from loadlens.sources.partitioned import PartitionedTable
+from loadlens.sources.partitioned import GRAINS, PartitionedTable
 from loadlens.sources.sinks import write_partitions
 
 BATCH = "batch"
@@ -44,14 +43,15 @@ class BatchedTable(PartitionedTable):
 
 @dataclass(frozen=True, eq=False)
 class AppendedTable(BatchedTable):
-    """Batches by the month of ``time``. Files are in the order of `DAY`, a column that they add."""
+    """Batches of rows dated by ``time``. Files are in the order of `DAY`, a column that they add."""
 
     time: str
 
     @classmethod
-    def by_month(cls, spark: SparkSession, path: str, schema: StructType, time: str) -> AppendedTable:
+    def by_time(cls, spark: SparkSession, path: str, schema: StructType, time: str, grain: str) -> AppendedTable:
         """The table at ``path``, of rows that are dated by the column ``time``."""
-        return cls(spark, path, schema, "year_month", month_number(time), time)
+        name, number = GRAINS[grain]
+        return cls(spark, path, schema, name, number(time), time)
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Store the rows of a batch."""
@@ -59,8 +59,7 @@ class AppendedTable(BatchedTable):
 
     def replace_all(self, rows: DataFrame) -> None:
         """Store rows as the whole table, each written by the task that holds it."""
-        columns = map(column_named, self.schema.names)
-        self._store(BASE_BATCH, rows.select(*columns, self.partition_value.alias(self.partition_name)), False)
+        self._store(BASE_BATCH, self._labelled(rows), keep_others=False)
 
     def require_same_types(self) -> None:
         """Fail if the rows that `replace_all` stored have a column of another type than this table."""
@@ -79,12 +78,12 @@ class AppendedTable(BatchedTable):
     def earlier_on_days_of(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """The rows that earlier batches stored for the days on which ``rows`` lie.
 
-        Only those days' months are listed, and the scan skips the pages of their other days.
+        Only those days' partitions are listed, and the scan skips the pages of their other days.
         """
         if not self.stored_partitions():
             return self.read([])
         places = rows.select(self.partition_value, F.unix_date(day_of(self.time))).distinct().collect()
-        stored = self.read_earlier(batch_id, {month for month, _ in places}, StructField(DAY, DateType()))
+        stored = self.read_earlier(batch_id, {partition for partition, _ in places}, StructField(DAY, DateType()))
         return stored.where(_is_among([day for _, day in places])).drop(DAY)
 
     def _store(self, batch_id: int, placed: DataFrame, keep_others: bool) -> None:

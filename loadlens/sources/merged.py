@@ -125,7 +125,7 @@ class MergedTable(PartitionedTable):
             concerned = folders.checkpointed(rule.sift(self.read(light), few, "semi"))
             opened = self.partitions_of(concerned)
         combined = self._placed(rule.combine(self.read(heavy).unionByName(concerned), changes))
-        passed = rule.sift(self.read(opened), few, "anti").withColumn(self.partition_name, self.partition_value)
+        passed = self._labelled(rule.sift(self.read(opened), few, "anti"))
         return combined.unionByName(passed), heavy | opened
 
     def _resume(self) -> None:
@@ -142,7 +142,7 @@ class MergedTable(PartitionedTable):
         filled = staged.stored_partitions()
         replaced = set(map(int, folders.list_names(self.spark, posixpath.join(staging, _REPLACED))))
         if filled & replaced:
-            self._write(staged.read(replaced).withColumn(self.partition_name, self.partition_value))
+            self._write(self._labelled(staged.read(replaced)))
         for extended in filled - replaced:
             folders.move_files(self.spark, staged._folder_of(extended), self._folder_of(extended))
         for emptied in replaced - filled:

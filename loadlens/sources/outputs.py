@@ -8,7 +8,9 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
+from loadlens.sources.appended import AppendedTable
 from loadlens.sources.folders import shared_folder
 
 log = logging.getLogger(__name__)
@@ -37,9 +39,13 @@ class Outputs:
 
     @property
     def processed(self) -> str:
-        """Parquet: cleaned readings with calendar features, by month and batch."""
+        """Parquet: cleaned readings with calendar features, by year and batch."""
         return self.path("processed")
 
+    def processed_table(self, spark: SparkSession, schema: StructType) -> AppendedTable:
+        """`processed` in the one layout in which batch runs replace it and the cleaning stream extends it."""
+        return AppendedTable.by_time(spark, self.processed, schema, "date_time", "year")
+
     @property
     def model(self) -> str:
         """Parquet: the linear model in use, with its scaling."""

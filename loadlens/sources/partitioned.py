@@ -21,7 +21,7 @@ from loadlens.sources.tables import small_table
 METER_BUCKETS = 16
 
 # How finely dated rows can be partitioned: the partition column, and how it follows from the time.
-GRAINS = {"month": ("year_month", month_number), "day": ("year_month_day", day_number)}
+GRAINS = {"year": ("year", F.year), "month": ("year_month", month_number), "day": ("year_month_day", day_number)}
 
 # Where compaction copies the rows that it is about to overwrite, and what marks a copy as spent.
 COPIES = "_copies"
@@ -41,7 +41,7 @@ class PartitionedTable:
     """Plain Parquet at ``path``, which any Spark job can also read directly.
 
     Attributes:
-        schema: The table's columns, without the partition column.
+        schema: The table's columns. The partition column need not be among them.
         partition_name: The name of the partition column.
         partition_value: How a row's partition, an integer, follows from its columns.
     """
@@ -57,7 +57,7 @@ class PartitionedTable:
         cls, spark: SparkSession, path: str, schema: StructType, time: ColumnOrName
     ) -> Self:
         """A table of dated rows, of which a batch mostly touches the latest months."""
-        return cls(spark, path, schema, "year_month", month_number(time))
+        return cls.by_time(spark, path, schema, time, "month")
 
     @classmethod
     def by_time(cls, spark: SparkSession, path: str, schema: StructType, time: ColumnOrName, grain: str) -> Self:
@@ -110,8 +110,11 @@ class PartitionedTable:
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         """Rows ready to be written: a small partition gets one file, a large one many tasks."""
-        placed = rows.select(*self.schema.names, self.partition_value.alias(self.partition_name))
-        return placed.hint("rebalance", self.partition_name)
+        return self._labelled(rows).hint("rebalance", self.partition_name)
+
+    def _labelled(self, rows: DataFrame) -> DataFrame:
+        """The table's columns and the partition column."""
+        return rows.select(*map(column_named, self.schema.names)).withColumn(self.partition_name, self.partition_value)
 
     def _folder_of(self, partition: int) -> str:
         return self._inside(f"{self.partition_name}={partition}")

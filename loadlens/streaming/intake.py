@@ -10,7 +10,7 @@ from loadlens.operators import cleaning, uploads
 from loadlens.operators.cleaning import LINE_KEY, TIMED_LINE_KEY
 from loadlens.operators.features import CALENDAR_COLUMNS, with_calendar
 from loadlens.operators.filters import first_per_key
-from loadlens.sources.appended import BATCH, AppendedTable
+from loadlens.sources.appended import BATCH
 from loadlens.sources.merged import MergedTable, reduce_with
 from loadlens.sources.sinks import write_parquet
 from loadlens.streaming.runner import StreamJob, StreamOptions, merge_batch
@@ -31,7 +31,7 @@ def stream_clean_readings(
     job = StreamJob(spark, "stream_clean_readings", out_dir, options)
     lines = cleaning.valid_lines(job.read(data_dir, "raw_readings"))
     schema = with_calendar(lines, "date_time").schema
-    table = AppendedTable.by_month(spark, job.outputs.processed, schema, "date_time")
+    table = job.outputs.processed_table(spark, schema)
     table.require_same_types()
 
     def append_unseen(batch: DataFrame, batch_id: int) -> None:
