@@ -20,6 +20,10 @@ import loadlens
 from loadlens.llm.common.expressions import text_or_empty
 
 SLICE_BYTES = 1 << 20
+# A little under two slices, so that the row which fills a batch seldom starts a third.
+BATCH_BYTES = 2_000_000
+
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -40,9 +44,21 @@ def ship_library(spark: SparkSession) -> None:
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
-    """``mapInArrow`` with a function that uses this library."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    """``mapInArrow`` with a function that uses this library.
+
+    Spark's batches of 10,000 rows are tens of megabytes of text, held several times over on both sides.
+    Unless the session has a limit of its own, they are therefore limited to `BATCH_BYTES` from now on.
+    """
+    spark = rows.sparkSession
+    ship_library(spark)
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, BATCH_BYTES)
+
+    def mapped(batches: Batches) -> Batches:
+        yield from function(batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(mapped, schema)
 
 
 def readable(name: str = "text") -> Column:

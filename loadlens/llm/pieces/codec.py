@@ -16,7 +16,7 @@ from loadlens.errors import InputError
 from loadlens.llm.common.batches import raw_bytes
 from loadlens.llm.pieces.backtracking import Segmenter
 
-CACHED_WORDS = 1 << 18
+CACHED_WORDS = 200_000
 LONGEST_CACHED_WORD = 32
 ID_TYPE = np.dtype("<i4")
 

@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from loadlens.llm.common import chains
-from loadlens.llm.common.batches import Words
+from loadlens.llm.common.batches import BATCH_BYTES, Words, map_batches
 from loadlens.llm.common.components import connected_components
 from loadlens.llm.common.frames import bounded_sample
 from loadlens.llm.common.spans import Span, clear_of
@@ -69,4 +69,12 @@ def test_a_sample_is_bounded_per_stratum_and_ignores_partitioning(spark):
 
 def test_copies_take_one_place_in_a_sample(spark):
     rows = spark.range(60).selectExpr("greatest(id, 50) AS key")
-    assert len(set(bounded_sample(rows, 11, "key").collect())) == 11
+    assert len(set(bounded_sample(rows, 10, "key").collect())) == 10
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    texts = spark.range(1000, numPartitions=1).selectExpr("repeat('x', 10000) AS text")
+    assert max(map_batches(texts, sizes, "size bigint").collect()).size < 1.1 * BATCH_BYTES
