@@ -59,8 +59,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-# Such names tell what an element has or is filed under, not what it is.
-_STATE_NAME = re.compile(r"(?<![\w-])(?:has|no|tag|category)-[\w-]+")
+# Such names tell what an element has, how it looks or where it is filed, not what it is.
+_STATE_NAME = re.compile(r"(?<![\w-])(?:has|no|tag|category|align|border|margin|padding)-[\w-]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 

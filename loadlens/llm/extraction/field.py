@@ -15,9 +15,9 @@ from loadlens.llm.common import chains
 from loadlens.llm.common.learning import Adam
 from loadlens.llm.extraction.blocks import ARTICLE, Block, Element, leaf_blocks
 
-EPOCHS = 40
-LEARNING_RATE = 0.15
-PENALTY = 1e-4
+EPOCHS = 80
+LEARNING_RATE = 0.4
+PENALTY = 3e-5
 
 _OTHER, _MAIN = range(2)
 _CONTAINERS = frozenset(["", "article", "aside", "body", "div", "form", "html", "main", "section", "td"])
@@ -87,19 +87,24 @@ def train_extractor(labelled: Sequence[tuple[str, str]]) -> Extractor:
             by_emission, moves = chains.loss_gradients(emissions, transitions, labels, lengths)
             by_weight += np.tensordot(by_emission[:, _MAIN].astype(np.float32), design) / n_blocks
             by_transition += moves / n_blocks
-        optimiser.step([by_weight, by_transition], LEARNING_RATE * min(1, 4 - 4 * epoch / EPOCHS))
+        # The gradient soon becomes tiny, and at its true length the steps would stall with it.
+        length = np.linalg.norm(by_weight) + np.linalg.norm(by_transition)
+        optimiser.step([by_weight / length, by_transition / length], LEARNING_RATE * (1 - epoch / EPOCHS))
     return Extractor(dict(zip(names, weights.tolist(), strict=True)), transitions)
 
 
 def block_features(blocks: Sequence[Block]) -> list[list[str]]:
     """The names of each block's features: of its ancestors, of its text and of its place in the page."""
     containers = [_containers(block.element) for block in blocks]
+    has_article = any(block.element.region == ARTICLE for block in blocks)
+    has_tag = any(block.element.region == ARTICLE and ARTICLE in block.element.tags for block in blocks)
+    # The core is the container with the most prose, among those that the markup leaves open.
     prose = Counter()
     for block, around in zip(blocks, containers, strict=True):
-        if around and block.element.region in (None, ARTICLE) and "comments" not in block.element.regions:
+        is_open = block.element.region == (ARTICLE if has_article else None)
+        if around and is_open and (ARTICLE in block.element.tags) == has_tag:
             prose[around[0]] += len(block.text) * (1 - block.link_share)
     core = max(prose, key=prose.get, default=None)
-    has_article = any(block.element.region == ARTICLE for block in blocks)
 
     features = []
     for block, around in zip(blocks, containers, strict=True):
@@ -108,6 +113,8 @@ def block_features(blocks: Sequence[Block]) -> list[list[str]]:
         names = [f"tag:{element.tag}", f"core:{place}", f"innermost:{element.region}:{has_article}"]
         names += [f"in:{tag}" for tag in sorted(element.tags)]
         names += [f"region:{region}" for region in sorted(element.regions)]
+        if has_tag and ARTICLE not in element.tags:
+            names.append("outside_article_tag")
         if element.region not in (None, ARTICLE):
             names.append("title_of_article" if element.tag == "h1" and ARTICLE in element.regions else "aside")
         features.append(names + _text_features(block))
@@ -118,7 +125,7 @@ def _text_features(block: Block) -> list[str]:
     text = block.text
     size = min((text.count(" ") + 1).bit_length(), 6)
     names = [f"words:{size}", f"links:{round(3 * block.link_share)}", f"sentence:{text[-1] in '.!?。'}"]
-    if size < 6 and _SMALL_PRINT.search(text.lower()):
+    if size < 6 and block.element.region != ARTICLE and _SMALL_PRINT.search(text.lower()):
         names.append("small_print")
     return names
 

@@ -40,16 +40,17 @@ class _Page:
         self._lines: list[str] = []
 
     def compose(self) -> tuple[str, str]:
-        before = self._some("notice", "header", "menu", "advert", "sidebar", "form")
-        middle = self._article() + self._some("comments", "advert", "form", "sidebar")
+        before = self._some("notice", "header", "menu", "advert", "sidebar", "form", unmarked=0.2)
+        middle = self._article() + self._some("comments", "advert", "form", "sidebar", unmarked=0.4)
         if self._chance(0.4):
-            middle = self._region(ARTICLE, middle)
+            middle = f"<main>{middle}</main>" if self._style == "semantic" else self._region(ARTICLE, middle)
         if self._style != "bare" and self._chance(0.1):
             middle = f'<div class="layout with-sidebar">{middle}</div>'
-        after = self._some("sidebar", "advert", "menu", "footer", "notice")
+        after = self._some("sidebar", "advert", "menu", "footer", "notice", unmarked=0.2)
         body = before + middle + after
         if self._chance(0.3):
-            body = f"<div>{body}</div>"
+            tag = "form" if self._style != "bare" and self._chance(0.3) else "div"
+            body = f"<{tag}>{body}</{tag}>"
         return f"<html><body>{body}</body></html>", "\n".join(self._lines)
 
     def _chance(self, probability: float) -> bool:
@@ -84,6 +85,8 @@ class _Page:
         body += "".join(self._passage(paragraph) for _ in range(self._rng.randint(0, 12)))
         wrapper = self._rng.choice(("{}", "{}", "<div>{}</div>", "<section>{}</section>"))
         parts.append(wrapper.format(body))
+        if self._style != "bare" and self._chance(0.3):
+            parts.append(wrapper.format(self._passage(paragraph) + self._main(paragraph, self._prose(80))))
         if self._style != "bare" and self._chance(0.4):
             parts.append(self._some("menu", "footer", "comments"))
         return self._region(ARTICLE, "".join(parts))
@@ -103,11 +106,11 @@ class _Page:
                 return self._aside(self._rng.choice(("advert", "sidebar", "form", "notice", "menu")))
         return self._main(paragraph, self._prose(80))
 
-    def _some(self, *regions: str) -> str:
-        return "".join(self._aside(region) for region in regions if self._chance(0.5))
+    def _some(self, *regions: str, unmarked: float = 0.0) -> str:
+        return "".join(self._aside(region, self._chance(unmarked)) for region in regions if self._chance(0.5))
 
-    def _aside(self, region: str) -> str:
-        """A part of the page that isn't the article. Without markup, its wording has to give it away."""
+    def _aside(self, region: str, is_unmarked: bool = False) -> str:
+        """A part of the page that isn't the article. On a bare page, its wording has to give it away."""
         is_bare = self._style == "bare"
         phrase = ""
         if region in _SMALL_PRINT and (is_bare or self._chance(0.3)):
@@ -124,13 +127,14 @@ class _Page:
             case "form":
                 return f"<form>{note}<label>{self._words(3)}</label><input><button>Go</button></form>"
             case "comments" if not is_bare:
-                content = "".join(self._comment() for _ in range(self._rng.randint(1, 4)))
+                content = "".join(self._comment(is_unmarked) for _ in range(self._rng.randint(1, 4)))
             case _:
                 content = note + self._links(3) * self._chance(0.3)
-        return self._region(region, content)
+        return f"<div>{content}</div>" if is_unmarked else self._region(region, content)
 
-    def _comment(self) -> str:
-        frame = self._rng.choice(("{}", "<article>{}</article>", '<div class="content">{}</div>', "<li>{}</li>"))
+    def _comment(self, is_unmarked: bool) -> str:
+        frames = ("{}", "<li>{}</li>", "<article>{}</article>", '<div class="content">{}</div>')
+        frame = self._rng.choice(frames[:2] if is_unmarked else frames)
         return frame.format(f"<h4>{self._words(2)}</h4>" * self._chance(0.5) + f"<p>{self._prose(80)}</p>")
 
     def _region(self, region: str, content: str) -> str:

@@ -28,6 +28,10 @@ PAGES = {
         <h2>Title</h2><div>{FIRST}</div><div class="share-links">Share this</div><div>{SECOND}</div></div>
         <ol class="comment-list"><li><div class="content"><p>{CHATTER}</p></div></ol>
         <form><p>{CHATTER}</p><input></form><div id="footer"><p>{CHATTER}</p></div>""",
+    "half marked": f"""
+        <form><div class="c1">{CHATTER}</div><main><article class="post tag-social"><h1>Title</h1>
+        <section><p class="margin-top">{FIRST}</p></section><section><p>{SECOND}</p></section></article>
+        <div class="c2"><p>{CHATTER}</p><p>{CHATTER}</p><p>{CHATTER}</p></div></main></form>""",
     "bare": f"""
         <table><tr><td>{MENU}<td><h1>Title</h1><p>{FIRST}<p>{SECOND}</table>
         <div>&copy; 2020 Daily Site. All rights reserved.</div>""",
