@@ -27,6 +27,8 @@ TARGET_FILE_BYTES = 128_000_000
 
 # An empty file here names each set of files that is known to be compact, so it isn't read again.
 _VERIFIED = "_compact"
+# Readers of a table with this folder see only the files that it lists.
+_FILE_SINK_LOG = "_spark_metadata"
 
 
 def compact_table(spark: SparkSession, path: str, time: str, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
@@ -44,11 +46,11 @@ def compact_table(spark: SparkSession, path: str, time: str, target_bytes: int =
     copies = unrestored_copies(spark, path)
     inner = [name for copy in copies for name in folders.list_names(spark, copy)]
     keys = {name.partition("=")[0] for name in names + inner if "=" in name}
-    if len(keys) > 1 or any(name.endswith(".parquet") for name in names):
-        raise InputError(f"{path} is not laid out in folders of one partition column")
     table = _Layout(spark, path, min(keys, default="partition"))
-
     before = table.sizes()
+    if "" in before or _FILE_SINK_LOG in names:
+        raise InputError(f"{path} is not plain Parquet in folders of one partition column")
+
     due = _due(table, before, time, target_bytes).union(*(table.at(copy).values() for copy in copies))
     if due:
         _rewrite(table, _restored_rows(table, before, due, copies), copies, time, target_bytes)
@@ -99,8 +101,8 @@ class _Layout:
         return posixpath.join(self.path, f"{self.key}={value}")
 
     def named_in(self, file_path: str, part: int = 1) -> Column:
-        """The partition's value (1) or the batch's number (2) in the path of a file."""
-        return F.regexp_extract(file_path, f".*/{self.key}=([^/]*)/(?:{BATCH}=([^/]*)/)?", part)
+        """The partition's value (1) or the batch's number (2) in a file's path; empty if it has none."""
+        return F.regexp_extract(file_path, f".*/{self.key}=([^/]*)/(?:{BATCH}=([^/]*)/)?[^/]*$", part)
 
     def sizes(self) -> dict[str, _Size]:
         """The data files of each partition that has any, listed by Spark without being opened."""

@@ -16,9 +16,8 @@ from loadlens.sources import compaction
 from loadlens.sources.compaction import compact_table
 from loadlens.sources.outputs import Outputs
 from loadlens.streaming.intake import stream_clean_readings
-from tests.files import data_files
+from tests.files import data_files, forget_last_commit
 from tests.rows import add_file, at, frame, line, reading, values
-from tests.test_streaming import forget_last_commit
 
 
 @pytest.fixture
@@ -63,6 +62,12 @@ def test_only_months_with_many_or_unordered_files_are_rewritten(spark, table):
     assert data_files(table) == files and spark.read.parquet(table).count() == rows.total()
 
 
+def test_a_table_in_another_layout_is_refused(spark, load, table):
+    load("2021-04/meter_id=1", reading(9, "2021-04-01", 1.0))
+    with pytest.raises(InputError, match="one partition column"):
+        compact_table(spark, table, "read_at")
+
+
 def test_a_large_month_is_cut_to_the_target_size(spark, load, out_dir):
     load("2021-01", *(reading(n, at("2021-01-01") + timedelta(seconds=97 * n), n / 7) for n in range(20_000)))
     assert compact_table(spark, out_dir, "read_at", target_bytes=100_000).first().files_after > 2

@@ -22,7 +22,7 @@ from loadlens.streaming.runner import SMALL_STATE_PARTITIONS, StreamOptions
 from tests import awkward
 from tests.brute_force import rows_of
 from tests.compare import assert_same_rows, query, sql_of
-from tests.files import data_files, json_rows
+from tests.files import data_files, forget_last_commit, json_rows
 from tests.rows import add_file, at, line, reading, saved_model, values
 from tests.tasks import work_of
 
@@ -30,15 +30,6 @@ STATIC_TABLES = ("meters", "saved_models")
 STREAMS = [job for name, job in all_jobs().items() if name.startswith("stream_")]
 
 
-def forget_last_commit(out_dir: str) -> None:
-    """Leave the checkpoint as a stop between writing a batch and recording it would."""
-    (commits,) = Path(out_dir).glob("progress/*/checkpoint/commits")
-    last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
-    for file in commits.iterdir():
-        if file.name.strip(".").split(".")[0] == str(last):
-            file.unlink()
-
-
 @pytest.fixture
 def run_with_a_stop(spark, tables, out_dir, no_success_markers):
     """Feed a job the awkward tables in three unordered portions, replaying the second."""
