@@ -124,9 +124,10 @@ class MergedTable(PartitionedTable):
         if light:
             concerned = folders.checkpointed(rule.sift(self.read(light), few, "semi"))
             opened = self.partitions_of(concerned)
-        combined = self._placed(rule.combine(self.read(heavy).unionByName(concerned), changes))
-        passed = self._labelled(rule.sift(self.read(opened), few, "anti"))
-        return combined.unionByName(passed), heavy | opened
+        rows = self._placed(rule.combine(self.read(heavy).unionByName(concerned), changes))
+        if opened:
+            rows = rows.unionByName(self._labelled(rule.sift(self.read(opened), few, "anti")))
+        return rows, heavy | opened
 
     def _resume(self) -> None:
         """Publish the batch, if any, that an earlier run staged in full but did not finish."""
