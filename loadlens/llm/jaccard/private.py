@@ -4,6 +4,7 @@ This is a group-by over every token of the corpus. A Spark row per token would s
 the text, so tokens travel in packed parcels to *cells* of about a million. One shuffle sorts parcels
 into at most `FAN_OUT` routes, which keeps them well filled; a larger corpus takes further shuffles.
 Equal tokens are combined before each, so a token in every document loads no cell more than another.
+A document has tokens in many cells, so the cells' counts travel back in parcels too.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadlens.llm.common.batches import Batches, map_batches, runs, raw_bytes
+from loadlens.llm.common.batches import Batches, map_batches, raw_bytes, runs, scramble
 from loadlens.llm.jaccard.shingles import rows_with_sets
 
 CELL_TOKENS = 1 << 20
@@ -25,6 +26,8 @@ FAN_OUT = 4096
 _SHARED = np.iinfo(np.int64).min
 _LOW_HALF = (1 << 32) - 1
 _PARCELS = "route bigint, cells binary, tails binary, owners binary"
+_TALLIES = "route bigint, id_steps binary, counts binary"
+_COUNTS = "doc_id bigint, n_private bigint"
 
 # Keys, each a cell above the low half of a token, and the documents that own them.
 _Entries = tuple[np.ndarray, np.ndarray]
@@ -44,8 +47,13 @@ def private_counts(texts: DataFrame, width: int, total_tokens: int) -> DataFrame
         span //= FAN_OUT
         by_route = parcels.repartition("route").sortWithinPartitions("route")
         parcels = map_batches(by_route, partial(_forward, span=span), _PARCELS)
-    per_cell = parcels.groupBy("route").applyInArrow(_count, "doc_id bigint, n_private bigint")
-    return per_cell.groupBy("doc_id").agg(F.sum("n_private").alias("n_private"))
+
+    def count(cell: pa.Table) -> pa.Table:
+        return _tallies(cell, routes=min(cells, FAN_OUT))
+
+    tallies = parcels.groupBy("route").applyInArrow(count, _TALLIES)
+    sums = map_batches(tallies.repartition("route").sortWithinPartitions("route"), _add_up, _COUNTS)
+    return sums.groupBy("doc_id").agg(F.sum("n_private").alias("n_private"))
 
 
 def _send(batches: Batches, width: int, cells: int, span: int) -> Batches:
@@ -61,10 +69,33 @@ def _forward(batches: Batches, span: int) -> Batches:
         yield _pack(*_combine(keys, owners), span)
 
 
-def _count(parcels: pa.Table) -> pa.Table:
-    _, owners = _combine(*_unpack(parcels.combine_chunks().to_batches()[0]))
+def _tallies(cell: pa.Table, routes: int) -> pa.Table:
+    """A cell's private tokens per owner. Ids go as steps from one to the next, which compress well."""
+    _, owners = _combine(*_unpack(cell.combine_chunks().to_batches()[0]))
     doc_ids, counts = np.unique(owners[owners != _SHARED], return_counts=True)
-    return pa.table({"doc_id": doc_ids, "n_private": counts})
+    order, bounds, in_use = _by_route((scramble(doc_ids.view(np.uint64)) % routes).view(np.int64))
+    id_steps = [np.diff(doc_ids[order[a:b]], prepend=0).tobytes() for a, b in bounds]
+    packed = [counts[order[a:b]].astype(np.uint32).tobytes() for a, b in bounds]
+    return pa.table({"route": in_use, "id_steps": pa.array(id_steps, "binary"), "counts": pa.array(packed, "binary")})
+
+
+def _add_up(batches: Batches) -> Batches:
+    """The tallies of one load at a time, summed per document."""
+    rows = (row for batch in batches for row in zip(batch["id_steps"], batch["counts"], strict=True))
+    tallies = (
+        (np.frombuffer(steps.as_py(), np.int64).cumsum(), np.frombuffer(counts.as_py(), np.uint32))
+        for steps, counts in rows
+    )
+    for owners, counts in _in_loads(tallies):
+        doc_ids, places = np.unique(owners, return_inverse=True)
+        yield pa.record_batch({"doc_id": doc_ids, "n_private": np.bincount(places, counts).astype(np.int64)})
+
+
+def _by_route(routes: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int]], np.ndarray]:
+    """The stable order of entries by route, each route's stretch in that order, and those routes."""
+    placed = np.sort((routes << 32) | np.arange(len(routes)))
+    bounds = runs(placed >> 32)
+    return placed & _LOW_HALF, bounds, placed[[start for start, _ in bounds]] >> 32
 
 
 def _in_loads(entries: Iterable[_Entries]) -> Iterator[_Entries]:
@@ -93,17 +124,15 @@ def _combine(keys: np.ndarray, owners: np.ndarray) -> _Entries:
 
 def _pack(keys: np.ndarray, owners: np.ndarray, span: int) -> pa.RecordBatch:
     """One parcel for every ``span`` cells. Runs of equal cells and owners compress in the shuffle."""
-    placed = np.sort(((keys >> 32) // span << 32) | np.arange(len(keys)))
-    routes, order = placed >> 32, placed & _LOW_HALF
+    order, bounds, in_use = _by_route((keys >> 32) // span)
     keys = keys[order]
     fields = {
         "cells": (keys >> 32).astype(np.uint32),
         "tails": keys.astype(np.uint32),
         "owners": owners[order],
     }
-    bounds = runs(routes)
     packed = {name: [values[a:b].tobytes() for a, b in bounds] for name, values in fields.items()}
-    return pa.record_batch({"route": routes[[start for start, _ in bounds]], **packed})
+    return pa.record_batch({"route": in_use, **packed})
 
 
 def _unpack(parcels: pa.RecordBatch) -> _Entries:
