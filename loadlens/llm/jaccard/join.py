@@ -41,8 +41,9 @@ def similar_components(
     ``similarity``. A component is named after the smallest id that links lead to.
 
     A null text or one without words has no shingles and links with nothing. A text of fewer words
-    than ``width`` is one shingle. Texts of any length count whole. Repeated rows get equal results,
-    and a row without an id gets no component. Other columns are ignored; no rows give no rows.
+    than ``width`` is one shingle. Texts of any length count whole. Rows that share an id must share
+    their text, and get equal results; a row without an id gets no component. Other columns are ignored,
+    and no rows give no rows.
 
     Args:
         count_links: Add ``n_links``, the number of other rows that each links with. This opens every
