@@ -11,7 +11,7 @@ import re
 import string
 from collections.abc import Iterator, Sequence
 from functools import lru_cache, partial
-from itertools import islice
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +27,10 @@ from loadlens.llm.common.batches import (
     readable,
     with_computed,
 )
+from loadlens.llm.common.frames import stored
 from loadlens.llm.common.spans import Span, clear_of
 from loadlens.llm.secrets.guesses import Guesser
+from loadlens.sources.folders import scratch_folder
 
 KINDS = ("assign", "access", "hex", "credential")
 SHORTEST_ASSIGNED = 8
@@ -62,10 +64,19 @@ _SLICES_PER_COUNT = 16
 
 
 def common_words(docs: DataFrame, count: int = 30_000) -> list[str]:
-    """The ``count`` most frequent words of 3 to 20 letters in all texts, in lower case and in order."""
+    """The most frequent words of 3 to 20 letters in all texts, in lower case and in order.
+
+    They are at most ``count``; equally frequent words that don't all fit are left out together. The
+    least frequency is found first, because a plain top list would fetch ``count`` words from each task.
+    """
     counted = map_batches(docs.select(readable()), _word_counts, "word string, uses bigint")
-    totals = counted.groupBy("word").agg(F.sum("uses").alias("uses"))
-    return [row.word for row in totals.orderBy(F.desc("uses"), "word").limit(count).collect()]
+    with scratch_folder(docs.sparkSession) as folder:
+        totals = stored(counted.groupBy("word").agg(F.sum("uses").alias("uses")), folder)
+        levels = totals.groupBy("uses").count().orderBy(F.desc("uses")).take(count + 1)
+        sizes = accumulate(words for _, words in levels)
+        too_rare = next((level.uses for level, size in zip(levels, sizes, strict=True) if size > count), 0)
+        rows = totals.where(F.col("uses") > too_rare).collect()
+    return [row.word for row in sorted(rows, key=lambda row: (-row.uses, row.word))]
 
 
 def with_secrets(docs: DataFrame, words: Sequence[str] = (), min_bits: float = 24.0) -> DataFrame:
