@@ -7,20 +7,22 @@ matrix product, and the windows of a batch lie along the last axis, so all arith
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
 from loadlens.llm.common import chains
 
-EMBEDDING_SIZE = 8
-HIDDEN_SIZE = 16
+EMBEDDING_SIZE = 6
+HIDDEN_SIZE = 8
 
 # A step's input is a character's embedding, the previous hidden state and a constant 1.
 _CHARACTER = slice(0, EMBEDDING_SIZE)
 _HIDDEN = slice(EMBEDDING_SIZE, EMBEDDING_SIZE + HIDDEN_SIZE)
 _INPUT_SIZE = EMBEDDING_SIZE + HIDDEN_SIZE + 1
 _WRITE, _KEEP, _SHOW, _CONTENT = range(4)
+_SHUT, _OPEN = np.float32(0), np.float32(1)
 
 
 class Network(NamedTuple):
@@ -48,57 +50,55 @@ class Network(NamedTuple):
 
     def emissions(self, symbols: np.ndarray) -> np.ndarray:
         """The tag scores (steps, tags, windows) for symbols (steps, windows)."""
-        return self._project(self._unroll(symbols))
+        scores = np.zeros((len(symbols), len(self.transitions), symbols.shape[1]), self.output.dtype)
+        for step, (_, _, _, hidden) in enumerate(self._unroll(symbols)):
+            forwards, backwards = self.output @ hidden
+            scores[step] += forwards
+            scores[-1 - step] += backwards
+        return scores
 
     def gradients(self, symbols: np.ndarray, tags: np.ndarray) -> Network:
         """The gradient of the windows' summed negative log-likelihood, by back-propagation."""
         steps, windows = symbols.shape
-        trace = []
-        inputs = self._unroll(symbols, trace)
+        inputs, gate, cell, hidden = map(np.stack, zip(*self._unroll(symbols), strict=True))
+        scores = self.output @ hidden
         by_emission, by_transition = chains.loss_gradients(
-            self._project(inputs), self.transitions, tags, np.full(windows, steps)
+            scores[:, 0] + scores[::-1, 1], self.transitions, tags, np.full(windows, steps)
         )
         by_emission = np.stack([by_emission, by_emission[::-1]], axis=1).astype(inputs.dtype)
-        by_gate = self._back_through_time(self.output.swapaxes(1, 2) @ by_emission, trace)
+        by_gate = self._back_through_time(self.output.swapaxes(1, 2) @ by_emission, gate, cell)
 
         by_character = self.gates[:, :, _CHARACTER].swapaxes(1, 2) @ by_gate
         by_character = (by_character[:, 0] + by_character[::-1, 1]).swapaxes(0, 1)
         n_symbols = self.embedding.shape[1]
         return Network(
             np.stack([np.bincount(symbols.ravel(), row.ravel(), n_symbols) for row in by_character]),
-            (by_gate @ inputs[:-1].swapaxes(2, 3)).sum(axis=0),
-            (by_emission @ inputs[1:, :, _HIDDEN].swapaxes(2, 3)).sum(axis=0),
+            (by_gate @ inputs.swapaxes(2, 3)).sum(axis=0),
+            (by_emission @ hidden.swapaxes(2, 3)).sum(axis=0),
             by_transition,
         )
 
-    def _unroll(self, symbols: np.ndarray, trace: list | None = None) -> np.ndarray:
-        """The input of every step and of one more. ``trace`` receives each step's gates and cell."""
-        steps, windows = symbols.shape
-        embedded = self.embedding.take(symbols, axis=1).swapaxes(0, 1)
-        inputs = np.empty((steps + 1, 2, _INPUT_SIZE, windows), embedded.dtype)
-        inputs[:-1, 0, _CHARACTER], inputs[:-1, 1, _CHARACTER] = embedded, embedded[::-1]
-        inputs[0, :, _HIDDEN], inputs[:, :, -1] = 0, 1
-        cell = np.zeros_like(inputs[0, :, _HIDDEN])
-        for step in range(steps):
-            gate = (self.gates @ inputs[step]).reshape(2, 4, HIDDEN_SIZE, windows)
+    def _unroll(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Each step's input, gates, cell and hidden state. They are small enough to stay in the cache."""
+        windows = symbols.shape[1]
+        embedded = self.embedding.take(symbols, axis=1)
+        inputs = np.zeros((2, _INPUT_SIZE, windows), embedded.dtype)
+        cell = np.zeros_like(inputs[:, _HIDDEN])
+        for step in range(len(symbols)):
+            inputs[0, _CHARACTER], inputs[1, _CHARACTER], inputs[:, -1] = embedded[:, step], embedded[:, -1 - step], 1
+            gate = (self.gates @ inputs).reshape(2, 4, HIDDEN_SIZE, windows)
             valves, content = gate[:, :_CONTENT], gate[:, _CONTENT]
-            valves.clip(0, 1, out=valves)
-            content.clip(-1, 1, out=content)
+            valves.clip(_SHUT, _OPEN, out=valves)
+            content.clip(-_OPEN, _OPEN, out=content)
             cell = gate[:, _KEEP] * cell
             cell += gate[:, _WRITE] * content
-            cell.clip(-1, 1, out=cell)
-            np.multiply(gate[:, _SHOW], cell, out=inputs[step + 1, :, _HIDDEN])
-            if trace is not None:
-                trace.append((gate, cell))
-        return inputs
-
-    def _project(self, inputs: np.ndarray) -> np.ndarray:
-        scores = self.output @ inputs[1:, :, _HIDDEN]
-        return scores[:, 0] + scores[::-1, 1]
+            cell.clip(-_OPEN, _OPEN, out=cell)
+            following = np.empty_like(inputs)
+            yield inputs, gate, cell, np.multiply(gate[:, _SHOW], cell, out=following[:, _HIDDEN])
+            inputs = following
 
-    def _back_through_time(self, by_hidden: np.ndarray, trace: list) -> np.ndarray:
+    def _back_through_time(self, by_hidden: np.ndarray, gate: np.ndarray, cell: np.ndarray) -> np.ndarray:
         """The gradient by every step's gates before clipping, from that by its hidden state."""
-        gate, cell = map(np.stack, zip(*trace, strict=True))
         steps, _, _, _, windows = gate.shape
         write, keep, show, content = np.moveaxis(gate, 2, 0)
         previous = np.concatenate([np.zeros_like(cell[:1]), cell[:-1]])

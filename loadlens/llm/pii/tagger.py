@@ -18,8 +18,8 @@ from loadlens.llm.common.spans import Span
 from loadlens.llm.pii.network import Network
 
 WINDOW = 320
-OVERLAP = 64
-BATCH_WINDOWS = 256
+OVERLAP = 48
+BATCH_WINDOWS = 800
 
 TRAINING_WINDOW = 64
 TRAINING_BATCH = 48
@@ -85,12 +85,12 @@ class Tagger:
         padded = np.full((len(windows), WINDOW), _BLANK, np.uint8)
         padded[np.arange(WINDOW) < lengths[:, None]] = np.concatenate(windows)
         # Scores are shifted so that the path without spans has 0; only better ones are traced back.
-        gains = self.network.emissions(np.ascontiguousarray(padded.T))
-        gains -= gains[:, [_OUTSIDE]]
+        output = self.network.output - self.network.output[:, [_OUTSIDE]]
+        gains = self.network._replace(output=output).emissions(np.ascontiguousarray(padded.T))
         transitions = self.network.transitions - self.network.transitions[_OUTSIDE, _OUTSIDE]
         lattice = chains.best_scores(gains, transitions)
         better = np.flatnonzero(lattice[lengths - 1, :, np.arange(len(windows))].max(axis=1) > 0)
-        paths = chains.best_paths(lattice[:, :, better], transitions, lengths[better])
+        paths = chains.best_paths(lattice.take(better, axis=2), transitions, lengths[better])
         for index, tags in zip(better.tolist(), paths.T, strict=True):
             for span in self._spans(tags[: lengths[index]]):
                 steps = np.arange(span.start, span.end)
@@ -105,7 +105,7 @@ class Tagger:
             yield Span(self.kinds[(tags[start] - 1) // 2], start, end)
 
 
-def train_tagger(examples: Sequence[Example], steps: int = 400, seed: int = 0) -> Tagger:
+def train_tagger(examples: Sequence[Example], steps: int = 600, seed: int = 0) -> Tagger:
     """Fit a tagger by maximum likelihood on windows of the examples, most of them around a span."""
     kinds = tuple(sorted({span.kind for example in examples for span in example.spans}))
     if not kinds:
