@@ -165,22 +165,29 @@ def _fails_base(stats: Column) -> Column:
 
 
 def _repeated_words(all_words: Column) -> Column:
-    """Sorting brings equal windows together, so a long text needs no comparison of all pairs."""
-
-    def window(last: Column, start: Column) -> Column:
-        text = F.concat_ws(" ", all_words[start], all_words[start + 1], last)
-        return F.struct(text.alias("text"), start.alias("start"))
-
-    def repeated(ordered: Column) -> Column:
-        return F.filter(
-            ordered,
-            lambda own, i: (own.text == F.get(ordered, i - 1).text)
-            | (own.text == F.get(ordered, i + 1).text),
-        )
-
-    windows = F.transform(F.slice(all_words, 3, F.size(all_words)), window)
-    places = F.transform(
-        let(F.sort_array(windows), repeated),
-        lambda own: F.array(own.start, own.start + 1, own.start + 2),
-    )
+    """Windows are first sorted as a hash above their start; only those that tie are compared as text."""
+
+    def window(start: Column) -> list[Column]:
+        return [all_words[start + step] for step in range(3)]
+
+    def hashed(_: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), 32) + start
+
+    def spelled(key: Column) -> Column:
+        start = key.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
+
+    keys = F.transform(F.slice(all_words, 3, F.size(all_words)), hashed)
+    suspects = _having_equals(keys, lambda key: F.shiftright(key, 32))
+    repeated = _having_equals(F.transform(suspects, spelled), lambda own: own.text)
+    places = F.transform(repeated, lambda own: F.array(own.start, own.start + 1, own.start + 2))
     return F.size(F.array_distinct(F.flatten(places)))
+
+
+def _having_equals(values: Column, lead: Callable[[Column], Column]) -> Column:
+    """The elements that share their ``lead``, the part by which they sort first, with another."""
+
+    def beside_an_equal(ordered: Column) -> Column:
+        return F.filter(ordered, lambda own, i: lead(own).isin(*(lead(F.get(ordered, i + step)) for step in (-1, 1))))
+
+    return let(F.sort_array(values), beside_an_equal)
