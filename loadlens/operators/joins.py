@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.operators.tasks import in_fewer_tasks
@@ -19,7 +19,7 @@ _UNIT_PREFIXES = ("", "k", "m", "g", "t", "p")
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, hot_keys: DataFrame | None = None
+    rows: DataFrame, table: DataFrame, key: str, hot_keys: DataFrame | None = None, spread_by: Column | None = None
 ) -> DataFrame:
     """Left-join rows to a table that has one row per key.
 
@@ -30,6 +30,8 @@ def lookup(
     Args:
         hot_keys: Keys with their number of ``copies`` among the rows. If the caller has no such
             counts, a sample of the rows is scanned for frequent keys.
+        spread_by: What tells a hot key's rows apart. By default the whole row is hashed, which
+            is slow for wide rows and impossible for maps.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, "left")
@@ -39,8 +41,9 @@ def lookup(
         hottest = hot_keys.where(F.col("copies") > SALTS).orderBy(F.desc("copies")).select(F.xxhash64(key))
         hashes = [key_hash for (key_hash,) in hottest.take(round(1 / HOT_SHARE))]
     is_hot = F.xxhash64(key).isin(hashes)
+    identity = F.struct("*") if spread_by is None else spread_by
     # The input partition also spreads identical rows. Both parts are the same when a task reruns.
-    salt = F.pmod(F.xxhash64(F.struct("*"), F.spark_partition_id()), SALTS).cast("int")
+    salt = F.pmod(F.xxhash64(identity, F.spark_partition_id()), SALTS).cast("int")
     spread = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     last_salt = F.when(is_hot, SALTS - 1).otherwise(0)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
