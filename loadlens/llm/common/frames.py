@@ -1,15 +1,17 @@
-"""Intermediate tables, bounded samples and joins by id, all in plain DataFrame operations."""
+"""Intermediate tables, ranks, bounded samples and joins by id, all in plain DataFrame operations."""
 
 from __future__ import annotations
 
 import posixpath
 import uuid
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadlens.errors import InputError
 from loadlens.sources.folders import shared_folder
+from loadlens.sources.tables import small_table
 
 # At a few numbers a row, this many rows make a hash table of under 100 MB.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -37,6 +39,21 @@ def join_narrow(wide: DataFrame, narrow: DataFrame, on: str, how: str = "inner")
     return wide.join(F.broadcast(narrow) if fits else narrow, on, how)
 
 
+def with_rank(rows: DataFrame, order: Column, folder: str | None = None) -> DataFrame:
+    """Add ``rank``, each row's place from 0 in an order that has no ties.
+
+    Rows are numbered within ranges of that order, and only the size of each range is collected.
+    """
+    ranges = rows.repartitionByRange(order).select(F.struct("*").alias("row"), F.spark_partition_id().alias("range"))
+    ranges = stored(ranges, folder)
+    sizes = dict(sorted(ranges.groupBy("range").count().collect()))
+    starts = zip(sizes, accumulate(sizes.values(), initial=0), strict=False)
+    firsts = small_table(rows.sparkSession, [{"range": r, "rank": n} for r, n in starts], "range int, rank bigint")
+    placed = ranges.join(F.broadcast(firsts), "range").select("row.*", "rank")
+    within_range = F.row_number().over(Window.partitionBy("rank").orderBy(order)) - 1
+    return placed.withColumn("rank", F.col("rank") + within_range)
+
+
 def uniform(*keys: Column | str, seed: int = 0) -> Column:
     """A number strictly between 0 and 1 that looks random and depends only on keys and seed."""
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 12)

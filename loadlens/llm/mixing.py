@@ -5,7 +5,8 @@ of the source. The rest buys a weighted sample without replacement (Efraimidis a
 a document's key is an exponential draw divided by its quality, and documents are taken in the order
 of their keys for as long as that brings the sum of their sizes nearer to the budget.
 
-The outcome is one row per source with its last key, so the texts are neither sorted nor shuffled.
+The outcome is one row per source with its last key, so the texts are never sorted. They are shuffled
+only if those rows are too many to broadcast. No task sees all sources, or all rows of a large one.
 
 Null is a source of its own. A document without words, as with a null text, is never taken. Rows with
 the same id and text have the same key, and are taken or left together. No rows give no rows.
@@ -21,7 +22,9 @@ from pyspark.sql import functions as F
 
 from loadlens.errors import InputError
 from loadlens.llm.common.expressions import WORD, count_characters, count_matches, text_or_empty
-from loadlens.llm.common.frames import stored, uniform
+from loadlens.llm.common.frames import stored, uniform, with_rank
+from loadlens.operators.joins import lookup
+from loadlens.sources.folders import scratch_folder
 
 LEAST_QUALITY = 1e-3
 
@@ -62,7 +65,7 @@ def allot(docs: DataFrame, recipe: Recipe = Recipe(), quality: Column | None = N
     """
     keyed = stored(_keyed(docs, recipe, quality))
     copies = _copies(F.col("plan"), F.col("key"), F.col("size") > 0)
-    return keyed.join(_plan(keyed, recipe), "origin").select(
+    return _with_source(keyed, _plan(keyed, recipe)).select(
         "doc_id",
         "origin.source",
         "size",
@@ -75,7 +78,8 @@ def allot(docs: DataFrame, recipe: Recipe = Recipe(), quality: Column | None = N
 
 def mix(docs: DataFrame, recipe: Recipe = Recipe(), quality: Column | None = None) -> DataFrame:
     """The rows of ``docs``, each as many times as `allot` gives it copies."""
-    plan = _plan(stored(_keyed(docs, recipe, quality)), recipe)
+    with scratch_folder(docs.sparkSession) as folder:
+        plan = _plan(stored(_keyed(docs, recipe, quality), folder), recipe)
     rows = docs.select(
         F.struct("*").alias("row"),
         _origin(),
@@ -83,7 +87,7 @@ def mix(docs: DataFrame, recipe: Recipe = Recipe(), quality: Column | None = Non
         text_or_empty().rlike(WORD).alias("has_words"),
     )
     copies = _copies(F.col("plan"), F.col("key"), F.col("has_words")).cast("int")
-    repeated = rows.join(plan, "origin").select("row", F.explode(F.array_repeat(F.lit(0), copies)))
+    repeated = _with_source(rows, plan).select("row", F.explode(F.array_repeat(F.lit(0), copies)))
     return repeated.select("row.*")
 
 
@@ -110,39 +114,42 @@ def _copies(plan: Column, key: Column, has_words: Column) -> Column:
     return F.when(has_words, plan.epochs + sampled.cast("long")).otherwise(0)
 
 
-def _source_weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
+def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """Rows beside their source's. Sources too many to broadcast are shuffled, the large ones salted."""
+    return lookup(rows, sources, "origin", sources.select("origin", F.col("rows").alias("copies")), F.col("key"))
+
+
+def _weighted(sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float], folder: str) -> DataFrame:
     source = F.col("origin.source")
     if isinstance(weights, Mapping):
         named = [F.when(source.eqNullSafe(name), float(weight)) for name, weight in weights.items()]
-        return F.coalesce(*named, F.lit(0.0))
-    turn = F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1
-    return F.lit([float(weight) for weight in weights])[turn % len(weights)]
+        return sources.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
+    in_turn = F.lit([float(weight) for weight in weights])[F.col("rank") % len(weights)]
+    return with_rank(sources, source.asc_nulls_last(), folder).withColumn("weight", in_turn).drop("rank")
 
 
-def _targets(keyed: DataFrame, recipe: Recipe) -> DataFrame:
-    """Each source's size and target. The windows here see one row per source.
+def _with_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
+    """Add each source's ``target``: its weight times a common level of words, or all that it can supply.
 
-    Sources run out in the order of their supply per weight. Supposing that the first k do gives the
-    others a level of words per weight, and the highest such level is the true one.
+    Each pass shares what the exhausted sources leave among the others, which raises the level. That is
+    Newton's method on a concave, piecewise linear sum, so a few passes do for any number of sources.
     """
-    sources = keyed.groupBy("origin").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
-    weight, supply = F.col("weight"), F.col("source_size") * recipe.max_epochs
-    in_order = Window.orderBy(F.try_divide(supply, weight).asc_nulls_last(), "origin")
-    everything = Window.partitionBy()
-    exhausted = F.sum(F.when(weight > 0, supply)).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    earlier_weight = F.sum(weight).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    left = F.sum("source_size").over(everything) * float(recipe.share) - F.zeroifnull(exhausted)
-    level = F.when(weight > 0, F.try_divide(left, F.sum(weight).over(everything) - F.zeroifnull(earlier_weight)))
-    target = F.least(supply.cast("double"), F.zeroifnull(F.max("level").over(everything)) * weight)
-    return (
-        sources.withColumn("weight", _source_weight(recipe.weights))
-        .withColumn("level", level)
-        .select("origin", "rows", "source_size", target.alias("target"))
-    )
+    weight, supply = F.col("weight"), (F.col("source_size") * recipe.max_epochs).cast("double")
+    wanted = F.sum("source_size") * float(recipe.share)
+
+    def reshared(level: float) -> float:
+        exhausted = supply <= weight * level
+        left = wanted - F.zeroifnull(F.sum(F.when(exhausted, supply)))
+        return sources.agg(F.try_divide(left, F.sum(F.when(~exhausted, weight)))).first()[0] or 0.0
+
+    level = 0.0
+    while (raised := reshared(level)) > level:
+        level = raised
+    return sources.withColumn("target", F.least(supply, weight * level))
 
 
 def _plan(keyed: DataFrame, recipe: Recipe) -> DataFrame:
-    """Per ``origin``, a ``plan``: its target, its complete epochs, and where its sample ends.
+    """Per ``origin``, its ``rows`` and a ``plan``: its target, its complete epochs, and where its sample ends.
 
     The end is found in two prefix sums, over bands of keys and then within one band. Both have about
     the square root of a source's rows, so a source that holds most of the corpus fits no worse.
@@ -153,14 +160,16 @@ def _plan(keyed: DataFrame, recipe: Recipe) -> DataFrame:
         "epochs": ((words - words % size) / size).cast("long"),
         "bands": F.ceil(F.sqrt("rows") / 8),
     }
-    sources = stored(_targets(keyed, recipe).withColumns(budgets))
-    banded = keyed.join(sources, "origin").withColumn("band", F.floor(F.log("key") * F.col("bands")))
-    last_band = _where_budget_ends(banded, "band").select("origin", "band", "budget")
-    last = _where_budget_ends(banded.drop("budget").join(last_band, ["origin", "band"]), "key")
-    takes_last = 2 * F.col("budget") >= F.col("words")
-    ends = last.select("origin", F.col("key").alias("last_key"), takes_last.alias("takes_last"))
-    plan = F.struct("source_size", "target", "epochs", "last_key", "takes_last")
-    return stored(sources.join(ends, "origin", "left").select("origin", plan.alias("plan")))
+    sizes = keyed.groupBy("origin").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
+    with scratch_folder(keyed.sparkSession) as folder:
+        sources = _with_targets(stored(_weighted(sizes, recipe.weights, folder), folder), recipe).withColumns(budgets)
+        banded = _with_source(keyed, sources).withColumn("band", F.floor(F.log("key") * F.col("bands")))
+        last_band = _where_budget_ends(banded, "band").select("origin", "band", "budget")
+        last = _where_budget_ends(banded.drop("budget").join(last_band, ["origin", "band"]), "key")
+        takes_last = 2 * F.col("budget") >= F.col("words")
+        ends = last.select("origin", F.col("key").alias("last_key"), takes_last.alias("takes_last"))
+        plan = F.struct("source_size", "target", "epochs", "last_key", "takes_last")
+        return stored(sources.join(ends, "origin", "left").select("origin", "rows", plan.alias("plan")))
 
 
 def _where_budget_ends(rows: DataFrame, order: str) -> DataFrame:

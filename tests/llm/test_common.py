@@ -7,11 +7,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from loadlens.llm.common import chains
 from loadlens.llm.common.batches import BATCH_BYTES, Words, map_batches
 from loadlens.llm.common.components import connected_components
-from loadlens.llm.common.frames import bounded_sample
+from loadlens.llm.common.frames import bounded_sample, with_rank
 from loadlens.llm.common.spans import Span, clear_of
 from tests.llm.corpus import words_of
 
@@ -61,6 +62,13 @@ def test_components_of_a_shuffled_path_and_a_star(spark):
     assert sorted(found.collect()) == [(n, 0) for n in range(1, 40)] + [(n, 50) for n in range(51, 100)]
 
 
+def test_ranks_run_on_across_ranges(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = spark.range(500).selectExpr("nullif(id * 7 % 500, 499) AS value")
+    ranked = with_rank(rows, F.col("value").asc_nulls_last())
+    assert dict(ranked.collect()) == {value: value for value in range(499)} | {None: 499}
+
+
 def test_a_sample_is_bounded_per_stratum_and_ignores_partitioning(spark):
     rows = spark.range(3000).selectExpr("id", "CASE WHEN id < 4 THEN 'rare' WHEN id > 9 THEN 'common' END AS kind")
     first, second = (sorted(bounded_sample(rows.repartition(n), 20, "id", "kind").collect()) for n in (1, 5))

@@ -1,6 +1,7 @@
 """Sources get their targets, in complete epochs and then in the order of their keys."""
 
 from collections import Counter
+from functools import cache
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from loadlens.errors import InputError
 from loadlens.llm import jobs, mixing
 from loadlens.llm.mixing import Recipe
 from tests.llm.corpus import by_id, documents, odd_rows, prose
+from tests.tasks import task_metrics
 
 
 def shared_out(sizes: dict, weights: dict) -> dict:
@@ -52,6 +54,25 @@ def test_quality_raises_the_chance_and_the_mix_holds_what_was_allotted(spark):
     assert len(taken) == 400 and 335 < sum(doc_id % 2 == 0 for doc_id in taken) < 380
 
 
+@pytest.mark.parametrize("operator", [mixing.allot, mixing.mix])
+def test_no_task_gets_a_hot_source_or_all_sources(spark, configure, tmp_path, operator):
+    count = 30_000
+    docs = spark.range(count, numPartitions=8).selectExpr(
+        "id AS doc_id",
+        "repeat('word ', 1 + id % 7) AS text",
+        "if(id % 3 = 0, 'hot', concat('site', id)) AS source",
+        "map('crawl', id) AS tags",
+    )
+    expected = sorted(operator(docs).collect(), key=lambda row: row.doc_id)
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.shuffle.partitions", "16")
+    job = cache(lambda: operator(docs))
+    tasks = task_metrics(spark, tmp_path, job)
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < count / 6
+    assert sorted(job().collect(), key=lambda row: row.doc_id) == expected
+
+
 def test_odd_rows_under_named_weights(odd_docs):
     mixed = mixing.mix(odd_docs, Recipe({None: 1, "web": 1}, share=9.0, max_epochs=2), F.lit(float("nan")))
     assert mixed.columns == odd_docs.columns
