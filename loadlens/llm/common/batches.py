@@ -67,16 +67,17 @@ def readable(name: str = "text") -> Column:
 
 
 def with_computed(
-    rows: DataFrame, source: Column, compute: Callable[[pa.Array], Sequence], added: str
+    rows: DataFrame, source: Column, compute: Callable[[pa.Array], Sequence], added: str, without: Sequence[str] = ()
 ) -> DataFrame:
     """Add the columns that the schema ``added`` declares, in place of any with the same names.
 
     ``compute`` gets about `SLICE_BYTES` of ``source`` at a time, but always whole values, and returns
-    an array or list for each new column.
+    an array or list for each new column. Spark can't prune what passes through Python, so columns that
+    are no longer needed should be named in ``without``.
     """
     new = StructType.fromDDL(added)
     types = to_arrow_schema(new).types
-    replaced = {name.lower() for name in new.names}
+    replaced = {name.lower() for name in (*new.names, *without)}
     kept = [field for field in rows.schema if field.name.lower() not in replaced]
     fields = [*kept, *new]
     # Positional names keep Spark from parsing odd ones, and the source from clashing with any.

@@ -16,9 +16,10 @@ from functools import partial
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadlens.functions import column_named
 from loadlens.llm.common.batches import map_batches, readable, with_computed
 from loadlens.llm.common.frames import join_narrow, stored
 from loadlens.llm.common.linking import Threshold, all_candidates, linked_components
@@ -41,9 +42,9 @@ def similar_components(
     ``similarity``. A component is named after the smallest id that links lead to.
 
     A null text or one without words has no shingles and links with nothing. A text of fewer words
-    than ``width`` is one shingle. Texts of any length count whole. Rows that share an id must share
-    their text, and get equal results; a row without an id gets no component. Other columns are ignored,
-    and no rows give no rows.
+    than ``width`` is one shingle. Texts of any length count whole. Rows that share an id are one
+    document, for which the longest of their texts stands; a row without an id gets no component. Other
+    columns are ignored, and no rows give no rows.
 
     Args:
         count_links: Add ``n_links``, the number of other rows that each links with. This opens every
@@ -51,11 +52,9 @@ def similar_components(
     """
     threshold = Threshold.of(similarity)
     texts = docs.select(F.col("doc_id").cast("long"), readable().alias("text"))
-    outline = "n_shingles bigint, digest binary, smallest bigint"
-    outlines = with_computed(texts, F.col("text"), partial(_outline, width=width), outline)
-    identified = texts.where(F.col("doc_id").isNotNull())
     with scratch_folder(docs.sparkSession) as folder:
-        outlines = stored(outlines.drop("text"), folder)
+        outlines, repeated_ids = _outlined(texts, width, folder)
+        identified = _once_per_id(texts.where(F.col("doc_id").isNotNull()), repeated_ids)
         sets = outlines.dropna().groupBy("digest", "n_shingles", "smallest")
         sets = stored(sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), folder)
         candidates = stored(_able_to_link(sets, identified, width, threshold), folder)
@@ -71,17 +70,43 @@ def similar_components(
 def drop_near_duplicates(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
     """``docs`` with only the smallest id of each of the `similar_components`.
 
-    Of rows that repeat an id, one stays. Documents without words or without an id all stay.
+    Of rows that repeat an id, one with the longest text stays. Documents without words or without an
+    id all stay.
     """
     members = similar_components(docs, width, similarity).dropna()
     is_first = F.col("doc_id") == F.col("component_id")
     surplus = members.groupBy("doc_id", is_first.alias("is_first")).count()
     surplus = stored(surplus.where(~F.col("is_first") | (F.col("count") > 1)))
-    kept = join_narrow(docs, surplus.select("doc_id"), "doc_id", "anti")
-    repeated = surplus.where("is_first").select("doc_id")
-    if not repeated.isEmpty():
-        kept = kept.union(join_narrow(docs, repeated, "doc_id", "semi").dropDuplicates(["doc_id"]))
-    return kept.to(docs.schema)
+    kept = join_narrow(docs, surplus.where("NOT is_first").select("doc_id"), "doc_id", "anti")
+    kept = _once_per_id(kept, surplus.where("is_first").select("doc_id"))
+    return kept.select(*map(column_named, docs.columns))
+
+
+def _precedence() -> Column:
+    """Greatest for the text that stands for its id. A hash decides among equally long ones."""
+    return F.struct(F.octet_length(readable()).alias("bytes"), F.xxhash64(readable()).alias("hash"))
+
+
+def _once_per_id(docs: DataFrame, repeated_ids: DataFrame) -> DataFrame:
+    """Of the rows of each repeated id, only the one that stands for it. Repeats shrink before the shuffle."""
+    if repeated_ids.isEmpty():
+        return docs
+    versions = join_narrow(docs, repeated_ids, "doc_id", "semi").groupBy("doc_id")
+    chosen = versions.agg(F.max_by(F.struct("*"), _precedence()).alias("row")).select("row.*")
+    return join_narrow(docs, repeated_ids, "doc_id", "anti").union(chosen)
+
+
+def _outlined(texts: DataFrame, width: int, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Per row, the size, digest and smallest token of its document's set; and the ids that repeat."""
+    schema = "n_shingles bigint, digest binary, smallest bigint"
+    ranked, outline = texts.withColumn("precedence", _precedence()), partial(_outline, width=width)
+    outlines = stored(with_computed(ranked, F.col("text"), outline, schema, without=["text"]), folder)
+    own = F.struct("n_shingles", "digest", "smallest")
+    versions = outlines.where(F.col("doc_id").isNotNull()).groupBy("doc_id")
+    versions = versions.agg(F.max_by(own, "precedence").alias("chosen"), F.count("*").alias("rows"))
+    repeated = stored(versions.where("rows > 1").drop("rows"), folder)
+    outlines = join_narrow(outlines, repeated, "doc_id", "left").withColumn("chosen", F.coalesce("chosen", own))
+    return outlines.select("doc_id", "chosen.*"), repeated.select("doc_id")
 
 
 def _outline(texts: pa.Array, width: int) -> tuple[list, list, list]:

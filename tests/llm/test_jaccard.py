@@ -13,7 +13,8 @@ from loadlens.llm.common.linking import Threshold
 from loadlens.llm.jaccard import join, private
 from loadlens.llm.jaccard.groups import Group
 from tests.compare import assert_same_rows, open_tables
-from tests.llm.corpus import brute_force_components, documents, families, rows_of, words_of
+from tests.llm.corpus import brute_force_components, documents, edited, families, prose, rows_of, words_of
+from tests.tasks import task_metrics
 
 
 def shingles(text: str | None, width: int) -> set:
@@ -64,6 +65,22 @@ def test_odd_rows(odd_docs):
     assert Counter(row.doc_id for row in kept.collect()) == Counter([0, 1, 2, 3, 4, 5, 7, 8, None])
 
 
+def test_the_longest_text_stands_for_a_repeated_id(spark):
+    long, short = prose(200, 1), prose(150, 2)
+    texts = [(1, short), (1, long), (1, None), (2, edited(long, 1, 0)), (3, short), (4, ""), (4, None)]
+    docs = documents(spark, [{"doc_id": doc_id, "text": text} for doc_id, text in texts])
+    expected = [(1, 196, 1)] * 3 + [(2, 196, 1), (3, 146, 3)] + [(4, 0, 4)] * 2
+    assert sorted(join.similar_components(docs).collect()) == expected
+    kept = join.drop_near_duplicates(docs).collect()
+    assert sorted((row.doc_id, row.text or "") for row in kept) == [(1, long), (3, short), (4, "")]
+
+
+def test_no_task_gets_all_repeats_of_a_row(spark, tmp_path):
+    repeats = spark.range(3000, numPartitions=4).selectExpr("0L AS doc_id", f"'{prose(50)}' AS text")
+    tasks = task_metrics(spark, tmp_path, lambda: join.similar_components(repeats))
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 100
+
+
 def test_no_rows_and_no_threshold(no_docs):
     assert join.similar_components(no_docs).isEmpty()
     with pytest.raises(InputError):
