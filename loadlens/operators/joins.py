@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadlens.operators.tasks import in_fewer_tasks
+from loadlens.session import size_setting
 
 # A key is hot from this share of the rows, and is then spread over this many tasks.
 HOT_SHARE = 0.001
@@ -15,7 +14,6 @@ SALTS = 512
 
 _PROBED_SHARE = 0.02
 _BYTES_PER_FIELD = 8
-_UNIT_PREFIXES = ("", "k", "m", "g", "t", "p")
 
 
 def lookup(
@@ -52,19 +50,13 @@ def lookup(
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table, uncompressed, against ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = _broadcast_limit(table.sparkSession)
+    limit = size_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
     if limit < 0:
         return False
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_FIELD * len(table.columns)
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, prefix = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(amount) * 1024 ** _UNIT_PREFIXES.index(prefix)
-
-
 def _hot_key_hashes(rows: DataFrame, key: str) -> list[int]:
     """At most ``1 / HOT_SHARE`` hashes of frequent keys. A wrong guess costs time, never rows."""
     hashes = rows.select(F.xxhash64(key).alias("key_hash")).sample(_PROBED_SHARE, seed=0)

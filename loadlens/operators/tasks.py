@@ -8,17 +8,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadlens.functions import ColumnOrName
-from loadlens.session import shuffle_partitions
+from loadlens.session import shuffle_partitions, size_setting
+
+# How many file splits one task may be given: 4 GB at Spark's default split size.
+SPLITS_PER_TASK = 32
+
+_MOST_PARTITIONS = 2**31 - 1
 
 
 def in_fewer_tasks(rows: DataFrame) -> DataFrame:
-    """The same rows in no more tasks than a shuffle has, or the cluster has cores. Nothing moves.
+    """The same rows in as many tasks as a shuffle has, or the cluster has cores. Nothing moves.
 
     This is for sketches of few groups. Every task sends its own sketch to the group's one merging
-    task, and a large scan has hundreds of thousands of tasks.
+    task, and a large scan has hundreds of thousands of tasks. Where that would give a task more than
+    `SPLITS_PER_TASK` splits by Spark's estimate, there are more tasks, so a scan widens with its input.
     """
     spark = rows.sparkSession
-    return rows.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    splits = size // size_setting(spark, "spark.sql.files.maxPartitionBytes")
+    by_size = min(splits // SPLITS_PER_TASK, _MOST_PARTITIONS)
+    return rows.coalesce(max(by_size, shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
 
 
 def first_rows(rows: DataFrame, count: int, *order: ColumnOrName) -> DataFrame:

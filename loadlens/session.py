@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -17,6 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_UNIT_PREFIXES = ("", "k", "m", "g", "t", "p")
+
 
 def build_session(
     app_name: str = "loadlens",
@@ -36,3 +39,9 @@ def build_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many partitions the session shuffles, before adaptive execution merges any."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+def size_setting(spark: SparkSession, key: str) -> int:
+    """A setting such as ``128MB``, in bytes."""
+    amount, prefix = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(key).strip().lower()).groups()
+    return int(amount) * 1024 ** _UNIT_PREFIXES.index(prefix)

@@ -7,6 +7,7 @@ import pytest
 
 from loadlens.jobs import all_jobs
 from loadlens.operators import blocks
+from loadlens.operators.tasks import SPLITS_PER_TASK, in_fewer_tasks
 from loadlens.plans import profiles
 from loadlens.sources.tables import table_path
 from tests import awkward
@@ -156,3 +157,14 @@ def test_text_is_parsed_once_and_without_python(spark, small_dir, capsys, name):
     plan = capsys.readouterr().out
     assert plan.count("RLIKE(reading_date") == 1
     assert "Python" not in plan
+
+
+def test_a_sketched_scan_widens_with_its_input(spark, configure):
+    configure("spark.sql.files.maxPartitionBytes", "8k")
+
+    def tasks(splits: int) -> int:
+        return in_fewer_tasks(spark.range(1024 * splits, numPartitions=2000)).rdd.getNumPartitions()
+
+    assert tasks(10) == max(8, spark.sparkContext.defaultParallelism)
+    assert tasks(500 * SPLITS_PER_TASK) == 500
+    assert tasks(10**15) == 2000
