@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -56,11 +58,18 @@ def map_batches(
 
     def mapped(batches: Batches) -> Batches:
         yield from function(batches)
-        pa.default_memory_pool().release_unused()
+        _release_memory()
 
     return rows.mapInArrow(mapped, schema)
 
 
+def _release_memory() -> None:
+    """Give freed memory back to the system. Workers are reused, and would keep their peak otherwise."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def readable(name: str = "text") -> Column:
     """A text column as Python can take it: null is empty, and bytes that aren't UTF-8 are U+FFFD."""
     return F.make_valid_utf8(text_or_empty(name))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -57,16 +58,22 @@ def private_counts(texts: DataFrame, width: int, total_tokens: int) -> DataFrame
 
 
 def _send(batches: Batches, width: int, cells: int, span: int) -> Batches:
-    entries = ((tokens, np.full(len(tokens), i)) for i, tokens in rows_with_sets(batches, width))
-    for tokens, owners in _in_loads(entries):
-        cell = ((tokens >> 32) & _LOW_HALF) % cells
-        yield _pack(*_combine((cell << 32) | (tokens & _LOW_HALF), owners), span)
+    entries = ((_keys(tokens, cells), np.full(len(tokens), i)) for i, tokens in rows_with_sets(batches, width))
+    return _parcels(entries, span)
+
+
+def _keys(tokens: np.ndarray, cells: int) -> np.ndarray:
+    return ((((tokens >> 32) & _LOW_HALF) % cells) << 32) | (tokens & _LOW_HALF)
+
+
+def _parcels(entries: Iterable[_Entries], span: int) -> Batches:
+    """Loads, combined and packed. No name holds a step's arrays, so each is freed after the next step."""
+    return starmap(partial(_pack, span=span), starmap(_combine, _in_loads(entries)))
 
 
 def _forward(batches: Batches, span: int) -> Batches:
     parcels = (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
-    for keys, owners in _in_loads(map(_unpack, parcels)):
-        yield _pack(*_combine(keys, owners), span)
+    return _parcels(map(_unpack, parcels), span)
 
 
 def _tallies(cell: pa.Table, routes: int) -> pa.Table:
@@ -105,10 +112,17 @@ def _in_loads(entries: Iterable[_Entries]) -> Iterator[_Entries]:
         load.append(entry)
         size += len(entry[0])
         if size >= CELL_TOKENS:
-            yield tuple(map(np.concatenate, zip(*load, strict=True)))
-            load, size = [], 0
+            yield _drained(load)
+            size = 0
     if size:
-        yield tuple(map(np.concatenate, zip(*load, strict=True)))
+        yield _drained(load)
+
+
+def _drained(load: list[_Entries]) -> _Entries:
+    """The entries joined. The list is emptied, so that they aren't held twice."""
+    joined = tuple(map(np.concatenate, zip(*load, strict=True)))
+    load.clear()
+    return joined
 
 
 def _combine(keys: np.ndarray, owners: np.ndarray) -> _Entries:
@@ -131,8 +145,14 @@ def _pack(keys: np.ndarray, owners: np.ndarray, span: int) -> pa.RecordBatch:
         "tails": keys.astype(np.uint32),
         "owners": owners[order],
     }
-    packed = {name: [values[a:b].tobytes() for a, b in bounds] for name, values in fields.items()}
-    return pa.record_batch({"route": in_use, **packed})
+    cuts = np.array([0, *(end for _, end in bounds)], np.int32)
+    return pa.record_batch({"route": in_use} | {name: _cut(values, cuts) for name, values in fields.items()})
+
+
+def _cut(values: np.ndarray, cuts: np.ndarray) -> pa.BinaryArray:
+    """The bytes of the values between each two cuts, without a copy."""
+    buffers = [None, pa.py_buffer(cuts * values.itemsize), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
 
 
 def _unpack(parcels: pa.RecordBatch) -> _Entries:
