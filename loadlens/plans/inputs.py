@@ -22,7 +22,7 @@ def readings_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def readings_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """One usable reading per meter and time."""
-    return with_calendar(once_per_time(read_table(spark, data_dir, "meter_feed")))
+    return with_calendar(once_per_time(read_table(spark, data_dir, "meter_feed", small_tasks=True)))
 
 
 def feed_blocks(spark: SparkSession, data_dir: str) -> Blocks:

@@ -134,7 +134,7 @@ def fill_missing_power(spark: SparkSession, data_dir: str) -> DataFrame:
     usable power gets a row, with the times of the nearest readings. Its power is interpolated
     linearly if those lie at most six hours apart, and is null otherwise.
     """
-    feed = read_table(spark, data_dir, "meter_feed")
+    feed = read_table(spark, data_dir, "meter_feed", small_tasks=True)
     return quality.filled_holes(feed, feed_blocks(spark, data_dir))
 
 

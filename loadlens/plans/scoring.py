@@ -122,5 +122,6 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     They are matched to the one reading of that meter and time. Each forecaster gets the number of
     forecasts and of matches, and the bias, RMSE, MAE and R² of those. No saved model is needed.
     """
-    issued = read_table(spark, data_dir, "issued_forecasts")
-    return forecasts.accuracy(issued, readings_by_time(spark, data_dir))
+    readings = readings_by_time(spark, data_dir)
+    issued = read_table(readings.sparkSession, data_dir, "issued_forecasts")
+    return forecasts.accuracy(issued, readings)

@@ -8,6 +8,15 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_MERGED_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_SPLIT_BYTES = "spark.sql.files.maxPartitionBytes"
+
+# `with_small_tasks` merges shuffle partitions up to this size, which is under a million narrow rows.
+SMALL_SHUFFLE_BYTES = 16 * 1024**2
+
+# Every scan task writes a block for every partition, so beyond this many tasks the blocks get too small.
+MOST_SMALL_TASKS = 4000
 
 # Adaptive execution sizes the shuffles, so no partition count is pinned here. Jobs that work in
 # batches repeat more generated classes than Spark keeps by default.
@@ -36,6 +45,37 @@ def build_session(
     return spark
 
 
+def with_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
+    """A new session that differs from ``spark`` only in some settings. ``spark`` stays as it is."""
+    separate = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - separate.conf.getAll.items())
+    for key, value in {**inherited, **settings}.items():
+        separate.conf.set(key, value)
+    return separate
+
+
+def with_small_tasks(spark: SparkSession, input_bytes: int, task_bytes: int) -> SparkSession:
+    """A session for grouping or sorting every row of an input: more input gives more tasks, not larger ones.
+
+    Spark sizes tasks by compressed bytes, but a reading takes some twenty times those in a hash table
+    or a sort. Here a scan task gets ``task_bytes`` of the input, and a shuffle partition the rows of half
+    as many, up to `MOST_SMALL_TASKS` tasks. Settings of ``spark`` that give smaller tasks still hold.
+    """
+    if input_bytes <= task_bytes:
+        return spark
+    configured = int(spark.conf.get(_INITIAL_PARTITIONS, None) or 0)
+    needed = min(2 * input_bytes // task_bytes + 1, MOST_SMALL_TASKS)
+    partitions = max(needed, configured, shuffle_partitions(spark))
+    split_bytes = max(task_bytes, input_bytes // MOST_SMALL_TASKS)
+    settings = {
+        SHUFFLE_PARTITIONS: partitions,
+        _INITIAL_PARTITIONS: partitions,
+        _MERGED_BYTES: min(SMALL_SHUFFLE_BYTES, size_setting(spark, _MERGED_BYTES)),
+        _SPLIT_BYTES: min(split_bytes, size_setting(spark, _SPLIT_BYTES)),
+    }
+    return with_settings(spark, settings)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many partitions the session shuffles, before adaptive execution merges any."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS))

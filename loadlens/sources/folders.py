@@ -58,6 +58,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files at or below a path, which may be a pattern; 0 if there are none."""
+    file_system, location = _locate(spark, path)
+    matches = file_system.globStatus(location) or []
+    return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder is absent."""
     file_system, location = _locate(spark, folder)

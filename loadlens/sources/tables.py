@@ -10,6 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from loadlens.session import with_small_tasks
+from loadlens.sources.folders import total_bytes
+
+# About a million readings, as Parquet.
+TASK_BYTES = 8 * 1024**2
+
 SCHEMAS = {
     "raw_readings": """
         line_id bigint, meter_id bigint, reading_date string, reading_time string,
@@ -43,9 +49,19 @@ def table_path(data_dir: str, name: str) -> str:
     return posixpath.join(data_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table under its declared schema, which spares Spark a look at the files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def sized_for(spark: SparkSession, data_dir: str, *names: str) -> SparkSession:
+    """A session `with_small_tasks`, for a job that groups or sorts all rows of these tables."""
+    input_bytes = sum(total_bytes(spark, table_path(data_dir, name)) for name in names)
+    return with_small_tasks(spark, input_bytes, TASK_BYTES)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, small_tasks: bool = False) -> DataFrame:
+    """An input table under its declared schema, which spares Spark a look at the files.
+
+    With ``small_tasks``, whatever is derived from the table runs in a session `sized_for` it.
+    """
+    session = sized_for(spark, data_dir, name) if small_tasks else spark
+    return session.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from loadlens.errors import InputError
-from loadlens.session import SHUFFLE_PARTITIONS, shuffle_partitions
+from loadlens.session import SHUFFLE_PARTITIONS, shuffle_partitions, with_settings
 from loadlens.sources import folders
 from loadlens.sources.merged import MergedTable, Rule
 from loadlens.sources.outputs import Outputs
@@ -108,11 +108,7 @@ class StreamJob:
 
 
 def _session_for_small_state(spark: SparkSession) -> SparkSession:
-    separate = spark.newSession()
-    for key, value in spark.conf.getAll.items() - separate.conf.getAll.items():
-        separate.conf.set(key, value)
-    separate.conf.set(SHUFFLE_PARTITIONS, min(shuffle_partitions(spark), SMALL_STATE_PARTITIONS))
-    return separate
+    return with_settings(spark, {SHUFFLE_PARTITIONS: min(shuffle_partitions(spark), SMALL_STATE_PARTITIONS)})
 
 
 def _await(query: StreamingQuery) -> None:
