@@ -21,7 +21,7 @@ from loadlens.functions.clock import month_start
 from loadlens.functions.parsing import is_missing, parse_date_time, parse_number
 from loadlens.operators.features import with_calendar
 from loadlens.operators.filters import first_per_key, where_computed
-from loadlens.operators.joins import lookup
+from loadlens.operators.joins import lookup, with_possible_match
 from loadlens.sources.folders import checkpointed
 
 LINE_KEY = ("meter_id", "reading_date", "reading_time")
@@ -136,7 +136,11 @@ def audit_by_month(raw: DataFrame) -> DataFrame:
 
 
 def rejected_lines(raw: DataFrame) -> DataFrame:
-    """The lines that `clean` removes, as written, with ``duplicate_of`` and ``reason``."""
+    """The lines that `clean` removes, as written, with ``duplicate_of`` and ``reason``.
+
+    Only faulty lines and those whose key may repeat are joined to the repeated keys, so the bulk of
+    the lines is never shuffled whole.
+    """
     # As fields of a struct, null dates and times match each other in the join.
     key = F.struct(*LINE_KEY).alias("_key")
     has_power = ~is_missing(POWER)
@@ -147,8 +151,11 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
         .select(key, "_kept", "copies")
     )
     duplicate_of = F.when(has_power & (F.col("line_id") > F.col("_kept")), F.col("_kept"))
+    marked = with_faults(with_possible_match(raw.select("*", key), repeated, "_key", "_may_repeat"))
+    suspects = where_computed(marked, F.col("_may_repeat") | F.isnotnull("reason"))
+    as_written = suspects.select(*map(column_named, raw.columns), "_key")
     return (
-        lookup(raw.select("*", key), repeated.drop("copies"), "_key", hot_keys=repeated)
+        lookup(as_written, repeated.drop("copies"), "_key", hot_keys=repeated)
         .withColumn("duplicate_of", duplicate_of)
         .drop("_key", "_kept")
         .transform(invalid_lines, F.isnotnull("duplicate_of"))

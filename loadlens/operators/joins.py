@@ -12,6 +12,10 @@ from loadlens.session import size_setting
 HOT_SHARE = 0.001
 SALTS = 512
 
+# The filter of `with_possible_match` has a 64-bit word for every few keys, and at most this many words.
+MOST_FILTER_WORDS = 2**20
+_KEYS_PER_WORD = 4
+
 _PROBED_SHARE = 0.02
 _BYTES_PER_FIELD = 8
 
@@ -48,6 +52,29 @@ def lookup(
     return spread.join(copied, [key, "_salt"], "left").drop("_salt")
 
 
+def with_possible_match(rows: DataFrame, table: DataFrame, key: str, name: str) -> DataFrame:
+    """Add a flag ``name``, true for every row whose key is in the table and for few others. No row moves.
+
+    The table's keys are broadcast as a Bloom filter, in which each sets three bits of one word. Under 1%
+    of the other rows are flagged until the filter has `MOST_FILTER_WORDS`; then that share slowly rises.
+    The table is read twice, and its key must have the same type as the rows'.
+    """
+    words = min(table.count() // _KEYS_PER_WORD + 1, MOST_FILTER_WORDS)
+    key_hash = F.xxhash64(key)
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.shiftright(key_hash, by).bitwiseAND(63).cast("int"))
+        for by in (0, 6, 12)
+    )
+    place = {"_word": F.shiftrightunsigned(key_hash, 18) % words, "_bits": first.bitwiseOR(second).bitwiseOR(third)}
+    sieve = table.withColumns(place).groupBy("_word").agg(F.bit_or("_bits").alias("_set"))
+    return (
+        rows.withColumns(place)
+        .join(F.broadcast(sieve), "_word", "left")
+        .withColumn(name, F.col("_set").bitwiseAND(F.col("_bits")).eqNullSafe(F.col("_bits")))
+        .drop(*place, "_set")
+    )
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table, uncompressed, against ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = size_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")

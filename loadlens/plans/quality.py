@@ -67,7 +67,7 @@ def quarantine_raw_readings(
     judged, as they were written.
     """
     outputs = Outputs.of(spark, "quarantine_raw_readings", out_dir)
-    rejected = cleaning.rejected_lines(read_as_stored(spark, data_dir, "raw_readings"))
+    rejected = cleaning.rejected_lines(read_as_stored(spark, data_dir, "raw_readings", small_tasks=True))
     stored = write_parquet(rejected, outputs.path("rejected_lines"))
     return stored.select("line_id", *cleaning.LINE_KEY, POWER, "reason", "duplicate_of")
 

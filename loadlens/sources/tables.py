@@ -64,9 +64,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str, small_tasks: bool
     return session.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with the columns that its files have, for jobs that check or carry them."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_as_stored(spark: SparkSession, data_dir: str, name: str, small_tasks: bool = False) -> DataFrame:
+    """`read_table` with the columns that the files have, for jobs that check or carry them."""
+    session = sized_for(spark, data_dir, name) if small_tasks else spark
+    return session.read.parquet(table_path(data_dir, name))
 
 
 def small_table(

@@ -9,7 +9,7 @@ from loadlens.jobs import all_jobs
 from loadlens.sources.tables import table_path
 from tests.compare import assert_same_rows, open_tables, query, sql_of
 from tests.rows import write_tables
-from tests.tasks import task_metrics
+from tests.tasks import task_metrics, work_of
 
 ROWS = 24_000
 
@@ -76,3 +76,16 @@ def test_small_tasks_change_no_result(spark, monkeypatch, awkward_dir, name):
     result = job(spark, awkward_dir)
     assert result.sparkSession is not spark
     assert_same_rows(result, query(awkward_dir, sql_of(job)))
+
+
+def test_the_quarantine_shuffles_only_suspect_lines_whole(spark, configure, large_dir):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert work_of(spark, lambda: all_jobs()["quarantine_raw_readings"](spark, large_dir)).shuffled < 1.2 * ROWS
+
+
+@pytest.mark.parametrize("words", [1, 1000])
+def test_the_quarantine_is_exact_however_full_its_filter_is(spark, configure, monkeypatch, awkward_dir, words):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr("loadlens.operators.joins.MOST_FILTER_WORDS", words)
+    job = all_jobs()["quarantine_raw_readings"]
+    assert_same_rows(job(spark, awkward_dir), query(awkward_dir, sql_of(job)))
