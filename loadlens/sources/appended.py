@@ -57,6 +57,10 @@ class AppendedTable(BatchedTable):
         """Store the rows of a batch."""
         self._store(batch_id, self._placed(rows), keep_others=True)
 
+    def append_in_place(self, batch_id: int, rows: DataFrame) -> None:
+        """`append` for rows that a shuffle has just spread evenly: each is written by the task that holds it."""
+        self._store(batch_id, self._labelled(rows), keep_others=True)
+
     def replace_all(self, rows: DataFrame) -> None:
         """Store rows as the whole table, each written by the task that holds it."""
         self._store(BASE_BATCH, self._labelled(rows), keep_others=False)

@@ -13,6 +13,7 @@ from loadlens.operators.filters import first_per_key
 from loadlens.sources.appended import BATCH
 from loadlens.sources.merged import MergedTable, reduce_with
 from loadlens.sources.sinks import write_parquet
+from loadlens.sources.tables import sized_for
 from loadlens.streaming.runner import StreamJob, StreamOptions, merge_batch
 
 
@@ -27,8 +28,9 @@ def stream_clean_readings(
     This keeps ``processed``, from which the dashboard is published, current between batch runs. Of
     several lines with the same meter, date text and time text, the one already stored is kept; within
     a batch, that with the lowest id. The table holds all columns, the result those that models need.
+    The stream runs in a session `sized_for` the lines that are there when it starts.
     """
-    job = StreamJob(spark, "stream_clean_readings", out_dir, options)
+    job = StreamJob(sized_for(spark, data_dir, "raw_readings"), "stream_clean_readings", out_dir, options)
     lines = cleaning.valid_lines(job.read(data_dir, "raw_readings"))
     schema = with_calendar(lines, "date_time").schema
     table = job.outputs.processed_table(spark, schema)
@@ -38,7 +40,7 @@ def stream_clean_readings(
         firsts = first_per_key(batch, TIMED_LINE_KEY, "line_id")
         seen = table.earlier_on_days_of(batch_id, batch)
         unseen = firsts.join(seen, list(TIMED_LINE_KEY), "left_anti")
-        table.append(batch_id, with_calendar(unseen, "date_time"))
+        table.append_in_place(batch_id, with_calendar(unseen, "date_time"))
 
     job.for_each_batch(lines, append_unseen)
     return table.read().select(*LINE_KEY, "line_id", POWER, "date_time", *CALENDAR_COLUMNS)

@@ -89,3 +89,16 @@ def test_the_quarantine_is_exact_however_full_its_filter_is(spark, configure, mo
     monkeypatch.setattr("loadlens.operators.joins.MOST_FILTER_WORDS", words)
     job = all_jobs()["quarantine_raw_readings"]
     assert_same_rows(job(spark, awkward_dir), query(awkward_dir, sql_of(job)))
+
+
+def test_the_cleaning_stream_shuffles_each_line_once(spark, large_dir):
+    assert 0 < work_of(spark, lambda: all_jobs()["stream_clean_readings"](spark, large_dir)).shuffled <= ROWS
+
+
+def test_the_cleaning_stream_splits_a_backlog_and_resumes(spark, largest_task, tables, large_dir, out_dir):
+    job, data_dir = all_jobs()["stream_clean_readings"], tables()
+    backlog = Path(table_path(large_dir, "raw_readings"), "large.parquet").read_bytes()
+    Path(table_path(data_dir, "raw_readings"), "first.parquet").write_bytes(backlog)
+    assert largest_task(lambda: job(spark, data_dir, out_dir).limit(0)) < ROWS / 2
+    Path(table_path(data_dir, "raw_readings"), "again.parquet").write_bytes(backlog)
+    assert job(spark, data_dir, out_dir).count() == len({n - (n % 50 == 1) for n in range(ROWS) if n % 99})
