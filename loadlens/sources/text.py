@@ -8,9 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadlens.columns import FILE_HEADER
+from loadlens.session import with_small_tasks
+from loadlens.sources.folders import total_bytes
 
 FIELD_SEPARATOR = ";"
 
+# Somewhat under a million lines, as plain and as gzipped text.
+TASK_BYTES = 80 * 1024**2
+GZIPPED_TASK_BYTES = 20 * 1024**2
+
 # With a null token that no field holds, an absent field still reads as null, but "" as empty text.
 _NO_VALUE = "\0"
 
@@ -24,11 +30,13 @@ class TextFormat:
         header: Whether files start with a header. Without one, the usual columns are assumed.
         multi_line: Whether quoted fields may hold line breaks. Such a file cannot be split among
             tasks, so turn this on only for input that comes as many files.
+        gzipped: Whether files are compressed with gzip. Those cannot be split among tasks either.
     """
 
     separator: str = FIELD_SEPARATOR
     header: bool = True
     multi_line: bool = False
+    gzipped: bool = False
 
     def options(self) -> dict[str, str | bool]:
         """CSV options under which fields, padding included, survive writing and reading."""
@@ -51,8 +59,12 @@ def read_logger_text(
     Text without a ``meter_id`` column belongs to the one household ``meter_id``. Text without a
     ``line_id`` column gets one that sorts lines by the path of their file, then by their place in it,
     whatever the sizes of the files and however Spark splits them.
+
+    Cleaning sorts every line, so the text is read in a session `with_small_tasks`.
     """
-    reader = spark.read.options(**text_format.options(), enforceSchema=False, nullValue=_NO_VALUE)
+    task_bytes = GZIPPED_TASK_BYTES if text_format.gzipped else TASK_BYTES
+    session = with_small_tasks(spark, total_bytes(spark, path), task_bytes)
+    reader = session.read.options(**text_format.options(), enforceSchema=False, nullValue=_NO_VALUE)
     if not text_format.header:
         reader = reader.schema(", ".join(f"{field} string" for field in FILE_HEADER))
     text = reader.csv(path)
@@ -72,10 +84,11 @@ def write_logger_text(
     A task starts a new file after ``lines_per_file`` lines, unless that is 0.
     """
     header = {name: field for field, name in FILE_HEADER.items()}
+    packing = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"} if text_format.gzipped else {}
     (
         raw.withColumnsRenamed(header)
         .write.mode("overwrite")
-        .options(**text_format.options(), maxRecordsPerFile=lines_per_file)
+        .options(**text_format.options(), **packing, maxRecordsPerFile=lines_per_file)
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
         .csv(path)
     )

@@ -6,7 +6,9 @@ import pytest
 
 from loadlens import session
 from loadlens.jobs import all_jobs
-from loadlens.sources.tables import table_path
+from loadlens.plans.batch import BatchConfig, build_processed
+from loadlens.sources.tables import read_table, table_path
+from loadlens.sources.text import TextFormat, read_logger_text, write_logger_text
 from tests.compare import assert_same_rows, open_tables, query, sql_of
 from tests.rows import write_tables
 from tests.tasks import task_metrics, work_of
@@ -102,3 +104,20 @@ def test_the_cleaning_stream_splits_a_backlog_and_resumes(spark, largest_task, t
     assert largest_task(lambda: job(spark, data_dir, out_dir).limit(0)) < ROWS / 2
     Path(table_path(data_dir, "raw_readings"), "again.parquet").write_bytes(backlog)
     assert job(spark, data_dir, out_dir).count() == len({n - (n % 50 == 1) for n in range(ROWS) if n % 99})
+
+
+def test_gzipped_text_reads_back_like_plain_text(spark, awkward_dir, tmp_path):
+    read_back = []
+    for name, gzipped in {"plain": False, "packed": True}.items():
+        text_format = TextFormat(multi_line=True, gzipped=gzipped)
+        write_logger_text(read_table(spark, awkward_dir, "raw_readings"), str(tmp_path / name), text_format)
+        read_back.append(read_logger_text(spark, str(tmp_path / name / "part-*"), text_format))
+    assert {file.suffix for file in tmp_path.glob("packed/part-*")} == {".gz"}
+    assert_same_rows(*read_back)
+
+
+def test_long_text_is_cleaned_in_several_tasks(spark, monkeypatch, largest_task, large_dir, tmp_path, out_dir):
+    monkeypatch.setattr("loadlens.sources.text.TASK_BYTES", 8 * 1024**2)
+    config = BatchConfig(str(tmp_path / "text"), out_dir)
+    write_logger_text(read_table(spark, large_dir, "raw_readings"), config.input_path)
+    assert largest_task(lambda: build_processed(spark, config)[0]) < ROWS / 2
