@@ -88,7 +88,7 @@ def sub_meter_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     raw lines carry these values, so the job cleans those. A circuit's unreadable value leaves the
     other two in the count.
     """
-    return households.circuit_energy_by_hour(read_table(spark, data_dir, "raw_readings"))
+    return households.circuit_energy_by_hour(read_table(spark, data_dir, "raw_readings", small_tasks=True))
 
 
 def dwelling_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ def data_smoke_check(spark: SparkSession, data_dir: str) -> DataFrame:
     Run this before training. It logs the processed columns and ten rows, and returns a row for each
     of the five features and four measures. Features and power must show no nulls.
     """
-    return smoke_check(read_as_stored(spark, data_dir, "raw_readings"))
+    return smoke_check(read_as_stored(spark, data_dir, "raw_readings", small_tasks=True))
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     A stage whose count jumps marks the month in which a fault began. A line counts at the first
     stage that removes it, so the four stages and the clean rows add up to the raw rows.
     """
-    return cleaning.audit_by_month(read_table(spark, data_dir, "raw_readings"))
+    return cleaning.audit_by_month(read_table(spark, data_dir, "raw_readings", small_tasks=True))
 
 
 def quarantine_raw_readings(
@@ -82,7 +82,7 @@ def repair_raw_readings(
     row per meter and moment that such a line supplies and no valid line does.
     """
     outputs = Outputs.of(spark, "repair_raw_readings", out_dir)
-    recovered = repairs.recovered_readings(read_table(spark, data_dir, "raw_readings"))
+    recovered = repairs.recovered_readings(read_table(spark, data_dir, "raw_readings", small_tasks=True))
     return write_parquet(recovered, outputs.path("repaired_readings"))
 
 

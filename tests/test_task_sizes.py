@@ -121,3 +121,8 @@ def test_long_text_is_cleaned_in_several_tasks(spark, monkeypatch, largest_task,
     config = BatchConfig(str(tmp_path / "text"), out_dir)
     write_logger_text(read_table(spark, large_dir, "raw_readings"), config.input_path)
     assert largest_task(lambda: build_processed(spark, config)[0]) < ROWS / 2
+
+
+@pytest.mark.parametrize("name", ["data_smoke_check", "cleaning_audit", "repair_raw_readings", "sub_meter_breakdown"])
+def test_reports_clean_many_lines_in_several_tasks(spark, largest_task, large_dir, name):
+    assert largest_task(lambda: all_jobs()[name](spark, large_dir)) < ROWS / 2
