@@ -6,7 +6,7 @@ import pytest
 
 from loadlens import session
 from loadlens.jobs import all_jobs
-from loadlens.plans.batch import BatchConfig, build_processed
+from loadlens.plans.batch import BatchConfig, build_processed, run_batch
 from loadlens.sources.tables import read_table, table_path
 from loadlens.sources.text import TextFormat, read_logger_text, write_logger_text
 from tests.compare import assert_same_rows, open_tables, query, sql_of
@@ -126,3 +126,11 @@ def test_long_text_is_cleaned_in_several_tasks(spark, monkeypatch, largest_task,
 @pytest.mark.parametrize("name", ["data_smoke_check", "cleaning_audit", "repair_raw_readings", "sub_meter_breakdown"])
 def test_reports_clean_many_lines_in_several_tasks(spark, largest_task, large_dir, name):
     assert largest_task(lambda: all_jobs()[name](spark, large_dir)) < ROWS / 2
+
+
+def test_a_batch_run_gives_the_same_summary_in_small_tasks(spark, monkeypatch, large_dir, tmp_path, out_dir):
+    config = BatchConfig(str(tmp_path / "text"), out_dir, TextFormat(gzipped=True))
+    write_logger_text(read_table(spark, large_dir, "raw_readings"), config.input_path, config.text_format)
+    usual = run_batch(spark, config).first().asDict()
+    monkeypatch.setattr("loadlens.sources.text.GZIPPED_TASK_BYTES", 64 * 1024)
+    assert run_batch(spark, config).first().asDict() == pytest.approx(usual)
