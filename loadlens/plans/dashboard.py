@@ -29,7 +29,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None =
     count, total, mean, extremes and deviation of power. `publish` lists what is written.
     """
     outputs = Outputs.of(spark, "dashboard_refresh", out_dir)
-    readings, _ = store_processed(read_as_stored(spark, data_dir, "raw_readings"), outputs)
+    readings, _ = store_processed(read_as_stored(spark, data_dir, "raw_readings", small_tasks=True), outputs)
     return publish(readings, outputs)
 
 

@@ -134,3 +134,7 @@ def test_a_batch_run_gives_the_same_summary_in_small_tasks(spark, monkeypatch, l
     usual = run_batch(spark, config).first().asDict()
     monkeypatch.setattr("loadlens.sources.text.GZIPPED_TASK_BYTES", 64 * 1024)
     assert run_batch(spark, config).first().asDict() == pytest.approx(usual)
+
+
+def test_many_lines_are_cleaned_and_stored_in_several_tasks(spark, largest_task, large_dir):
+    assert largest_task(lambda: all_jobs()["dashboard_refresh"](spark, large_dir)) < ROWS / 2
