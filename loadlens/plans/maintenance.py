@@ -18,7 +18,7 @@ from loadlens.sources.folders import checkpointed, scratch_folder
 from loadlens.sources.merged import MergedTable, Rule, reduce_with
 from loadlens.sources.outputs import Outputs
 from loadlens.sources.sinks import write_parquet
-from loadlens.sources.tables import read_table
+from loadlens.sources.tables import read_table, sized_for
 from loadlens.streaming.arrivals import ArrivalLog, reading_stream
 from loadlens.streaming.runner import ALL_AT_ONCE, StreamJob, merge_batch
 
@@ -145,6 +145,8 @@ def consolidate_channels(spark: SparkSession, data_dir: str, out_dir: str | None
     many channels have that moment and how far their powers lie apart, so that disagreements show.
     """
     outputs = Outputs.of(spark, "consolidate_channels", out_dir)
-    tables = (read_table(spark, data_dir, name) for name in ("meter_feed", "raw_readings", "reading_files"))
+    names = ("meter_feed", "raw_readings", "reading_files")
+    session = sized_for(spark, data_dir, *names)
+    tables = (read_table(session, data_dir, name) for name in names)
     by_year = channels.consolidated(*tables).withColumn("year", F.year("date_time"))
     return write_parquet(by_year, outputs.path("reading_history"), "year").drop("year")

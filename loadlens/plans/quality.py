@@ -93,7 +93,7 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     and moment with two or more valid lines is returned with the number of copies and of date
     spellings, the first line, the range of the power, and whether it is ``conflicting``.
     """
-    return quality.repeated_readings(read_table(spark, data_dir, "raw_readings"))
+    return quality.repeated_readings(read_table(spark, data_dir, "raw_readings", small_tasks=True))
 
 
 def meter_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +102,7 @@ def meter_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     This tells field staff which meters to visit. Every meter that is registered or has sent a line
     gets a row, with its numbers of lines, valid lines and distinct moments, and the span of those.
     """
-    raw = read_table(spark, data_dir, "raw_readings")
+    raw = read_table(spark, data_dir, "raw_readings", small_tasks=True)
     return quality.meter_scores(raw, read_table(spark, data_dir, "meters"))
 
 

@@ -138,3 +138,8 @@ def test_a_batch_run_gives_the_same_summary_in_small_tasks(spark, monkeypatch, l
 
 def test_many_lines_are_cleaned_and_stored_in_several_tasks(spark, largest_task, large_dir):
     assert largest_task(lambda: all_jobs()["dashboard_refresh"](spark, large_dir)) < ROWS / 2
+
+
+@pytest.mark.parametrize("name", ["duplicate_conflicts", "meter_data_quality", "consolidate_channels"])
+def test_many_lines_are_grouped_by_moment_in_several_tasks(spark, largest_task, large_dir, name):
+    assert largest_task(lambda: all_jobs()[name](spark, large_dir)) < ROWS / 2
