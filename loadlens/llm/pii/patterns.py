@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import ipaddress
 import re
+from collections.abc import Iterator, Sequence
 
 from loadlens.llm.common.spans import Span
 
@@ -22,6 +23,9 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LONGEST_VALUE = 320
 _MASKED_EMAIL = re.compile(r"\S+ ?(@|[\[(]at[\])]| at ) ?[\w-]+(( ?[\[(]dot[\])] ?| dot |\.)[\w-]+)+")
 
+# What may stand between two groups of digits of one number.
+_DIGIT_GAP = re.compile(r"[ ().-]{0,2}")
+
 
 def pattern_spans(text: str) -> list[Span]:
     """The leftmost non-overlapping matches of each kind that pass its check, by kind and start."""
@@ -46,6 +50,17 @@ def confirmed(text: str, tagged: Span) -> list[Span]:
     return []
 
 
+def all_confirmed(text: str, tagged: Sequence[Span]) -> Iterator[Span]:
+    """`confirmed` for a text's spans in order. Neighbours that hold nothing alone are tried as one."""
+    fragment = None
+    for span in tagged:
+        found = confirmed(text, span)
+        if not found and fragment and _DIGIT_GAP.fullmatch(text, fragment.end, span.start):
+            found = confirmed(text, Span(fragment.kind, fragment.start, span.end))
+        fragment = None if found else span
+        yield from found
+
+
 def _as_any_kind(text: str, start: int, end: int) -> Span | None:
     spans = (_trimmed(text, Span(kind, start, end)) for kind in KINDS if end - start <= _LONGEST_VALUE)
     return next((span for span in spans if _is_plausible(text, span)), None)
