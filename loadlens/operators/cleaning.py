@@ -22,6 +22,7 @@ from loadlens.functions.parsing import is_missing, parse_date_time, parse_number
 from loadlens.operators.features import with_calendar
 from loadlens.operators.filters import first_per_key, where_computed
 from loadlens.operators.joins import lookup, with_possible_match
+from loadlens.operators.line_days import LineDays
 from loadlens.sources.folders import checkpointed
 
 LINE_KEY = ("meter_id", "reading_date", "reading_time")
@@ -68,12 +69,24 @@ def invalid_lines(raw: DataFrame, is_duplicate: Column | None = None) -> DataFra
     return where_computed(with_faults(raw, is_duplicate), F.isnotnull("reason")).drop("_power", "date_time")
 
 
-def _first_lines(raw: DataFrame, numbers: Sequence[str]) -> DataFrame:
+def _first_lines(raw: DataFrame, numbers: Sequence[str], key: Sequence[str] = TIMED_LINE_KEY) -> DataFrame:
     """Per key, the line that passes stages 1 and 2, and how many lines entered each of them."""
     ranked = raw.withColumn("line_id", F.when(~is_missing(POWER), F.col("line_id")))
     counts = (F.count("*").alias("_lines"), F.count("line_id").alias("_with_power"))
     parsed = with_date_time(with_numbers(ranked, numbers))
-    return first_per_key(parsed, TIMED_LINE_KEY, "line_id", *counts)
+    return first_per_key(parsed, key, "line_id", *counts)
+
+
+def _first_lines_by_day(raw: DataFrame, numbers: Sequence[str], days: LineDays) -> DataFrame:
+    """`_first_lines`, with each ordinary day in one task, and in one piece within it.
+
+    Crowded days are spread by the whole key instead, and their copies shrink before the shuffle.
+    """
+    key = (*LINE_KEY, "date_time")
+    ordinary = _first_lines(days.gathered(raw), numbers, key)
+    if not days.crowded:
+        return ordinary
+    return ordinary.union(_first_lines(raw.where(days.is_crowded()), numbers, key))
 
 
 def _late_stage_counts() -> list[Column]:
@@ -86,7 +99,7 @@ def _late_stage_counts() -> list[Column]:
 
 
 def clean(
-    raw: DataFrame, audit: Observation | None = None, numbers: Sequence[str] = MEASURES
+    raw: DataFrame, audit: Observation | None = None, numbers: Sequence[str] = MEASURES, days: LineDays | None = None
 ) -> DataFrame:
     """The lines that pass all stages, with ``date_time``, from one scan and one shuffle.
 
@@ -94,8 +107,10 @@ def clean(
         audit: Receives `AUDIT_COUNTS` from the first action on the result. They are taken after
             the shuffle, so tasks that rerun to restore shuffle files don't add twice.
         numbers: The columns to turn into numbers, the power among them. Others ride along.
+        days: With these, lines move by meter and day, which takes far fewer bytes for whole lines.
+            The result is the same. Crowded days, if there are any, take a scan of their own.
     """
-    lines = _first_lines(raw, numbers)
+    lines = _first_lines(raw, numbers) if days is None else _first_lines_by_day(raw, numbers, days)
     if audit is not None:
         lines = lines.observe(
             audit,
@@ -108,9 +123,9 @@ def clean(
     return survivors.select(*map(column_named, raw.columns), "date_time")
 
 
-def processed(raw: DataFrame, audit: Observation | None = None) -> DataFrame:
+def processed(raw: DataFrame, audit: Observation | None = None, days: LineDays | None = None) -> DataFrame:
     """Cleaned lines with their calendar features: the table that profiles and models start from."""
-    return with_calendar(clean(raw, audit), "date_time")
+    return with_calendar(clean(raw, audit, days=days), "date_time")
 
 
 def clean_numbers(raw: DataFrame, numbers: Sequence[str]) -> DataFrame:

@@ -1,7 +1,7 @@
 """The batch run: from logger text to stored readings, a model, its metrics and chart data.
 
-The text is scanned once. The cleaning audit is taken during that pass, and every later stage
-starts from the stored table.
+A first scan of the text only counts the lines of each meter's day. The cleaning audit is taken
+during the pass that stores them, and no later stage reads the text.
 """
 
 from __future__ import annotations
@@ -20,11 +20,12 @@ from loadlens.models.elastic_net import ElasticNet
 from loadlens.models.linear import LinearModel
 from loadlens.models.store import ModelStore
 from loadlens.operators import cleaning, profiles
+from loadlens.operators.line_days import LineDays
 from loadlens.operators.readings import complete
 from loadlens.operators.sampling import Holdout
 from loadlens.operators.validation import log_preview, validate_raw
 from loadlens.sources.outputs import Outputs
-from loadlens.sources.sinks import write_csv, write_json, write_reports
+from loadlens.sources.sinks import read_csv, write_csv, write_json, write_reports
 from loadlens.sources.tables import small_table
 from loadlens.sources.text import TextFormat, read_logger_text
 
@@ -65,7 +66,7 @@ class BatchConfig:
 def store_processed(raw: DataFrame, outputs: Outputs) -> tuple[DataFrame, dict[str, int]]:
     """Clean raw readings into the processed table; return it as read back, and the audit."""
     observation = Observation()
-    rows = cleaning.processed(raw, observation)
+    rows = cleaning.processed(raw, observation, LineDays.counted(raw))
     table = outputs.processed_table(raw.sparkSession, rows.schema)
     table.replace_all(rows)
     observed = observation.get
@@ -127,16 +128,17 @@ def _train_and_test(frame: DataFrame, cells: DataFrame, config: BatchConfig) ->
     store = ModelStore(spark, outputs)
     model = store.add(_fit(frame.where("NOT is_test"), cells.where("NOT is_test"), config))
 
-    test = scoring.scored(frame.where("is_test"), model)
-    evaluation, *_ = run_together(
+    test = scoring.scored(frame.where("is_test"), model).select(POWER, "prediction")
+    evaluation, _ = run_together(
         spark,
         lambda: export_evaluation(test, outputs),
-        lambda: write_json(scoring.density(test), outputs.path("charts", "actual_vs_predicted")),
-        lambda: log_preview("Predictions", test.select(POWER, "prediction"), 10),
+        lambda: log_preview("Predictions", test, 10),
     )
+    exported = read_csv(spark, outputs.predictions, test.schema)
     line = small_table(spark, [evaluation], _LINE_SCHEMA)
     run_together(
         spark,
+        lambda: write_json(scoring.density(exported), outputs.path("charts", "actual_vs_predicted")),
         lambda: write_json(line, outputs.path("charts", "identity_line")),
         lambda: store.record_metrics(model.model_id, evaluation),
     )

@@ -17,14 +17,19 @@ _WRITTEN = "_written"
 
 
 def write_partitions(
-    rows: DataFrame, path: str, *partition_by: str, keep_others: bool, page_rows: int | None = None
+    rows: DataFrame,
+    path: str,
+    *partition_by: str,
+    keep_others: bool,
+    page_rows: int | None = None,
+    codec: str | None = None,
 ) -> None:
     """Replace the partitions of a Parquet table that occur in the rows, or else the whole table."""
     mode = "dynamic" if keep_others else "static"
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
     if page_rows:
         writer = writer.option("parquet.page.row.count.limit", page_rows)
-    writer.partitionBy(*partition_by).parquet(path)
+    writer.partitionBy(*partition_by).parquet(path, compression=codec)
 
 
 def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
@@ -39,6 +44,11 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").csv(path, header=True)
 
 
+def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read what `write_csv` wrote, under a declared schema."""
+    return spark.read.schema(schema).option("mode", "FAILFAST").csv(path, header=True)
+
+
 def write_json(rows: DataFrame, path: str) -> DataFrame:
     """Write one JSON object per row, nulls spelled out, and return the rows as read back."""
     rows.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
